@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.model import POSTING_COLUMNS, SITES, text_fields
+from postloom.model import POSTING_COLUMNS, SITES, count_fields, text_fields
 from postloom.storage import files
 
 _DETAIL_FETCH = "fetch_id bigint, run_date date, posting_ref string, fetched_at timestamp_ntz, http_status int"
