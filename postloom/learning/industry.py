@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,15 @@ from postloom.functions.text import character_grams, company_key, prefixed, spac
 from postloom.learning.base import FEATURE_WORD_PATTERN, Learner, used_for
 from postloom.model import AGENCY, OTHER_INDUSTRY
 
-HASHED_FEATURES = 2**16
+VOCABULARY_SIZE = 2**17
 SMOOTHING = 0.05
 
 
 class IndustryClassifier(Learner):
-    """Naive Bayes over the hashed words of title and description and the parts of the company's name.
+    """Naive Bayes over the words of title and description and the parts of the company's name.
 
-    It needs one pass over the training rows, and hashing fixes its size whatever the vocabulary.
+    Training only counts, so it does not iterate. Terms that no training row has are ignored; hashing
+    them into the model would count them as evidence for the smallest industries.
     """
 
     def examples(self, postings: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ class IndustryClassifier(Learner):
     def fit(self, training: DataFrame, training_rows: int, model_path: str) -> None:
         stages = [
             StringIndexer(inputCol="industry", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
             NaiveBayes(smoothing=SMOOTHING),
         ]
         # Every task sends dense counts per industry, so tasks are limited to one per core.

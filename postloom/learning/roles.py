@@ -30,7 +30,8 @@ def assign_roles(postings: DataFrame, roles: int = 7) -> DataFrame:
         return sets.select("row_id", "skills", F.lit(0).alias("cluster_no"))
     stages = [
         CountVectorizer(inputCol="skills", outputCol="features", vocabSize=MAX_DIMENSIONS),
-        KMeans(k=roles, weightCol="count", maxIter=MAX_ITERATIONS, seed=SEED),
+        # The default block solver fails when there are fewer distinct sets than clusters.
+        KMeans(k=roles, weightCol="count", maxIter=MAX_ITERATIONS, seed=SEED, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(weighted)
     occupied = [cluster for cluster, size in enumerate(model.stages[-1].summary.clusterSizes) if size]

@@ -6,6 +6,7 @@ bounded by the calendar rather than by the data, which lets it travel inside exp
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,12 @@ class Calendar:
     def before_each(self, days: Iterable[date]) -> list[date]:
         """The days that directly precede one of ``days``."""
         chosen = set(days)
-        return [earlier for earlier, later in zip(self.days, self.days[1:]) if later in chosen]
+        return [earlier for earlier, later in pairwise(self.days) if later in chosen]
+
+    def after_each(self, days: Iterable[date]) -> list[date]:
+        """The days that directly follow one of ``days``."""
+        chosen = set(days)
+        return [later for earlier, later in pairwise(self.days) if earlier in chosen]
 
 
 def _look_up(day: ColumnOrName, keys: list[date], values: list[date]) -> Column:

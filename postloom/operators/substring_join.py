@@ -9,7 +9,7 @@ import math
 import string
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 # An automaton takes some tens of bytes per character of its keywords.
 MAX_DICTIONARY_BYTES = 8 * 2**20
-TEXT_BLOCK_BYTES = 256 * 2**20
+TEXT_BLOCK_BYTES = 64 * 2**20
 
 TEXT, NEEDLE, SHARD, BLOCK = "_text", "_needle", "_shard", "_block"
 WORD_CHARACTERS = frozenset(string.ascii_letters + string.digits)
@@ -49,12 +49,9 @@ def substring_join(
         shared = texts.sparkSession.sparkContext.broadcast(needles.toArrow())
         return haystacks.mapInArrow(lambda batches: _matches(batches, shared.value), schema)
 
-    def match_block(
-        batches: Iterator[pa.RecordBatch], shard: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        entries = list(shard)
-        if entries:
-            yield from _matches(batches, pa.Table.from_batches(entries))
+    def match_block(block: pa.Table, shard: pa.Table) -> pa.Table:
+        hits = list(_matches(block.to_batches(), shard))
+        return pa.Table.from_batches(hits) if hits else pa.table({})
 
     blocks = _parts_needed(haystacks, F.col(TEXT), text_block_bytes)
     text_blocks = haystacks.select("*", _part_of(haystacks, blocks).alias(BLOCK), _each(shards).alias(SHARD))
@@ -76,7 +73,7 @@ def _each(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _matches(batches: Iterator[pa.RecordBatch], dictionary: pa.Table) -> Iterator[pa.RecordBatch]:
+def _matches(batches: Iterable[pa.RecordBatch], dictionary: pa.Table) -> Iterator[pa.RecordBatch]:
     entries_of = defaultdict(list)
     for entry, needle in enumerate(dictionary[NEEDLE].to_pylist()):
         entries_of[needle].append(entry)

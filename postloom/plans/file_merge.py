@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postloom.operators.calendar import days_in
 from postloom.plans.concurrency import run_together
@@ -24,9 +23,8 @@ FILE_ORDER = ("source", "file_id", "record_no")
 
 def load_files(spark: SparkSession, inbox: str, output_dir: str, days: Sequence[date]) -> DataFrame:
     """Store the inbox's files of ``days`` as ``loaded`` records and a ``quarantine``; return the records."""
-    delivered = collector_files.read_inbox(spark, inbox).where(F.col("run_date").isin(*days))
     # Opening many small files is the costly part, so it is done once for both tables.
-    texts = materialize(delivered, "file-texts")
+    texts = materialize(collector_files.read_inbox(spark, inbox, days), "file-texts")
     loaded = DatedTable(spark, f"{output_dir}/loaded", collector_files.RECORD_SCHEMA)
     quarantine = DatedTable(spark, f"{output_dir}/quarantine", collector_files.QUARANTINE_SCHEMA)
     run_together(

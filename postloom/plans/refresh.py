@@ -61,17 +61,24 @@ class Refresh:
         )
 
     def run(self, source_rows: DataFrame, days: Sequence[date]) -> None:
-        """Merge the rows of ``days``. Repeating a run replaces its results and logs it once."""
+        """Merge the rows of ``days``. Repeating a run replaces its results and logs it once.
+
+        A stored day that follows one of ``days`` now has another former state, so its new postings and
+        its history row are worked out again.
+        """
         if not days:
             return
+        tables = self.warehouse
         log_rows = self._count_deliveries(source_rows, days)
         self.store_snapshots(source_rows, days)
-        snapshots, calendar = self._with_former_state(days)
-        summaries = history_rows(snapshots, calendar).where(F.col("history_date").isin(*days))
-        tables = self.warehouse
+
+        stored = Calendar(tables.all_jobs.days())
+        compared = sorted({*days, *stored.after_each(days)})
+        snapshots, calendar = self._with_former_state(compared, stored)
+        summaries = history_rows(snapshots, calendar).where(F.col("history_date").isin(*compared))
         run_together(
             tables.spark,
-            lambda: tables.new_jobs.replace(new_postings(snapshots, calendar), days),
+            lambda: tables.new_jobs.replace(new_postings(snapshots, calendar), compared),
             lambda: tables.active_jobs.replace(active_postings(snapshots), days),
             lambda: tables.run_log.append_missing(log_rows, log_rows.columns),
             lambda: tables.record_history(summaries),
@@ -91,9 +98,8 @@ class Refresh:
                 log.warning("No rows from %s on %s.", ", ".join(silent_sites), row.run_date)
         return small_table(self.warehouse.spark, counts, self.warehouse.run_log.schema)
 
-    def _with_former_state(self, days: Sequence[date]) -> tuple[DataFrame, Calendar]:
+    def _with_former_state(self, days: Sequence[date], stored: Calendar) -> tuple[DataFrame, Calendar]:
         """The snapshots of ``days`` and of the day before each, and nothing older."""
-        stored = Calendar(self.warehouse.all_jobs.days())
         needed = [*days, *stored.before_each(days)]
         snapshots = self.warehouse.all_jobs.read(needed)
         if self.earlier_snapshots is not None and stored.days[0] in days:

@@ -62,7 +62,7 @@ def site1_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_source_table(spark, data_dir, site1.SITE)
 
 
-SITE1_SOURCE_TABLE_SQL = f"""
+SITE1_POSTINGS = f"""
     WITH listed AS (
         SELECT *, item ->> '$.id' AS posting_ref, {_text_sql("item", "position")} AS title FROM {_items_sql("site1")}
     ), firsts AS (
@@ -76,10 +76,13 @@ SITE1_SOURCE_TABLE_SQL = f"""
            coalesce(experience, '') AS experience, coalesce(employment_type, '미공개') AS employment_type,
            '' AS salary, coalesce(skills, '') AS skills,
            coalesce(nullif(item ->> '$.due_time', ''), '상시채용') AS deadline,
-           'https://site1.example/wd/' || posting_ref AS url, coalesce(description, '') AS description, crawled_at
+           'https://site1.example/wd/' || posting_ref AS url, coalesce(description, '') AS description, crawled_at,
+           firsts.fetch_id, item_no
     FROM firsts LEFT JOIN ({SITE1_DETAIL_PARSE_SQL}) USING (run_date, posting_ref)
 """
 
+SITE1_SOURCE_TABLE_SQL = f"SELECT * EXCLUDE (fetch_id, item_no) FROM ({SITE1_POSTINGS})"
+
 
 def site2_card_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting cards on site 2's landed pages."""
@@ -158,15 +161,17 @@ def site4_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_source_table(spark, data_dir, site4.SITE)
 
 
-SITE4_SOURCE_TABLE_SQL = f"""
+SITE4_POSTINGS = f"""
     SELECT run_date, keyword, job_label, 'site4' AS source, company, title, industry, location, experience, salary,
            skills, deadline, 'https://site4.example/job/postings/' || posting_ref AS url,
-           left(description, 2000) AS description, crawled_at
+           left(description, 2000) AS description, crawled_at, fetch_id, item_no
     FROM (SELECT *, {found_in("skill", "description")} AS skills FROM {_SITE4_ITEMS})
     WHERE posting_ref <> '' AND skills <> '' AND NOT EXISTS (SELECT 1 {matching("title_exclude", "title")})
     QUALIFY row_number() OVER (PARTITION BY run_date, posting_ref ORDER BY fetch_id, item_no) = 1
 """
 
+SITE4_SOURCE_TABLE_SQL = f"SELECT * EXCLUDE (fetch_id, item_no) FROM ({SITE4_POSTINGS})"
+
 
 def _list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "list_pages", spread=True)

@@ -6,7 +6,8 @@ binds by position and judges single records, so files are read as text and split
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import date
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -17,9 +18,12 @@ from postloom.functions.expressions import ColumnOrName, constant, first_element
 from postloom.functions.text import BYTE_ORDER_MARK, or_empty, trimmed
 from postloom.model import POSTING_COLUMNS, text_fields
 from postloom.operators.conform import conform
-from postloom.operators.frames import with_settled_column
+from postloom.operators.frames import no_rows, with_settled_column
+from postloom.sources.tables import SCHEMAS
 from postloom.storage import files
 
+PATH_PATTERN = r"/run_date=([0-9-]+)/source=([^/]+)/(-?[0-9]+)\.csv\z"
+
 # A field is an optional quoted part followed by bare text; a lone carriage return is ordinary text.
 QUOTED = '"(?:[^"]++|"")*+"'
 FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -56,13 +60,17 @@ def lay_out(texts: DataFrame, inbox: str) -> None:
     texts.mapInArrow(write, "file_id bigint").count()
 
 
-def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """One row per non-empty file; filters on ``run_date`` and ``source`` skip whole folders."""
-    reader = spark.read.schema("value string, run_date date, source string")
-    return reader.text(inbox, wholetext=True, pathGlobFilter="[0-9]*.csv").select(
-        F.regexp_extract("_metadata.file_name", "[0-9]+", 0).cast("bigint").alias("file_id"),
-        "run_date",
-        "source",
+def read_inbox(spark: SparkSession, inbox: str, days: Iterable[date]) -> DataFrame:
+    """One row per non-empty file of ``days``; the folders of other days are not even listed."""
+    folders = [folder for day in days if files.exists(spark, folder := f"{inbox}/run_date={day}")]
+    if not folders:
+        return no_rows(spark, SCHEMAS["source_files"])
+    run_date, source, file_id = (F.regexp_extract("_metadata.file_path", PATH_PATTERN, group) for group in (1, 2, 3))
+    texts = spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
+    return texts.where(F.col("_metadata.file_path").rlike(PATH_PATTERN)).select(
+        file_id.cast("bigint").alias("file_id"),
+        run_date.cast("date").alias("run_date"),
+        source.alias("source"),
         F.col("value").alias("csv_text"),
     )
 

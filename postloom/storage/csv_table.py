@@ -16,6 +16,8 @@ class CsvTable(DatedTable):
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
+        # Left unset this is NUL, which the reader then swallows next to a quote.
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": "true",
         "multiLine": "true",
         # Naming the separator keeps the reader from rewriting line breaks inside values.
