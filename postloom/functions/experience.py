@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions.expressions import ColumnOrName, column, let
 from postloom.functions.keywords import first_label
-from postloom.functions.text import SPACE_PATTERN, or_empty, spaced, trimmed, whole_number
+from postloom.functions.text import SPACE_PATTERN, if_blank, or_empty, spaced, trimmed, whole_number
 from postloom.model import NAN_TEXT
 
 # Words for "entry level", "experienced" and "does not matter".
@@ -73,7 +73,7 @@ def numeric_years(experience: ColumnOrName) -> Column:
 def whole_years(experience: ColumnOrName) -> Column:
     """Stored experience as whole years below 100, else ``UNKNOWN_YEARS``."""
     digits = F.regexp_extract(trimmed(experience), r"\A([0-9]{1,2})(\.0)?\z", 1)
-    return F.coalesce(digits.try_cast("int"), F.lit(UNKNOWN_YEARS))
+    return if_blank(digits, str(UNKNOWN_YEARS)).cast("int")
 
 
 def _pattern(phrase: str) -> str:

@@ -47,13 +47,20 @@ def found_keywords(text: ColumnOrName, keywords: Iterable[str]) -> Column:
 
 
 def occurrences(text: Column, keywords: Column) -> Column:
-    """The occurrences of an array of non-empty keywords, each counted on its own and without overlap."""
+    """The occurrences of an array of non-empty keywords, each counted on its own and without overlap.
+
+    Most keywords are absent from most texts, and ruling one out is much faster than counting it.
+    """
 
     def count(keyword: Column) -> Column:
         removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, keyword))
         return (removed_bytes / F.octet_length(keyword)).cast("bigint")
 
-    return F.aggregate(keywords, F.lit(0).cast("bigint"), lambda total, keyword: total + count(keyword))
+    def held_by(haystack: Column) -> Column:
+        return F.filter(keywords, lambda keyword: F.contains(haystack, keyword.cast("binary")))
+
+    present = let(text.cast("binary"), held_by)
+    return F.aggregate(present, F.lit(0).cast("bigint"), lambda total, keyword: total + count(keyword))
 
 
 def _search(text: ColumnOrName, rules: Iterable[tuple[str, str]], how: Search, ignore_case: bool) -> Column:

@@ -1,158 +1,159 @@
-"""Selecting elements of landed HTML.
+"""Selecting elements of landed HTML with Spark's own regular expressions, so pages never leave the JVM.
 
-Spark has no HTML tokeniser, so ``elements`` borrows Python's to flatten a page into an array in
-document order. Everything after that is an array expression: an element's descendants are simply
-the ``descendants`` entries that follow it.
+An *element* is a string: a start tag and everything up to its end tag. ``page_element`` turns a raw page
+into one, and the other functions read an element or select among its descendants. An element that is
+never closed runs to the end of the one it was selected from. Repeated groups in the patterns are
+possessive, so that long or broken pages cannot overflow the stack.
 """
 
-import sys
-from collections import Counter
-from collections.abc import Callable, Collection
-from html.parser import HTMLParser
+import html
+import re
+from collections.abc import Sequence
+from html.entities import html5
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-from postloom.functions.expressions import ColumnOrName, column, first_element, let
-from postloom.functions.text import or_empty, trimmed
-
-ELEMENT_LIST = pa.list_(
-    pa.struct(
-        {
-            "position": pa.int32(),
-            "descendants": pa.int32(),
-            "enclosing_div": pa.int32(),
-            "tag": pa.string(),
-            "classes": pa.list_(pa.string()),
-            "attributes": pa.map_(pa.string(), pa.string()),
-            "pieces": pa.list_(pa.string()),
-        }
-    )
-)
+
+from postloom.functions.expressions import ColumnOrName, constant, let
+from postloom.functions.text import SPACE_PATTERN, or_empty, trimmed
+
+# An element with more levels of its own tag inside it is read as never closed.
+MAX_NESTING = 24
+
+REST_OF_TAG = r"""(?:[^<>"']+|"[^"]*"|'[^']*')*+>"""
+ANY_TAG = f"</?[a-zA-Z]{REST_OF_TAG}"
+ANY_ATTRIBUTE = r"""[\s/]*+[^\s/<>=]++(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*))?+"""
+ATTRIBUTE_VALUE = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+# Comments, declarations, scripts and style sheets.
+UNSHOWN = r"(?is)<(?:!--.*?(?:-->|\z)|[!?][^>]*+>?|(script|style)[\s/>].*?(?:</\1\s*+>|\z))"
+
+# Characters that would be taken for markup stay escaped until a value is read. The ampersand comes last.
+MARKUP_ESCAPES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'", "&amp;": "&"}
+REFERENCE = "(?:#[0-9]++|#[xX][0-9a-fA-F]++|[a-zA-Z0-9]++);?+"
+# Browsers read these control codes as the Windows-1252 characters of the same number.
+WINDOWS_CODES = range(0x80, 0xA0)
+
+NUMBER_ATTRIBUTE = "postloom-number"
+
+
+def page_element(page: ColumnOrName) -> Column:
+    """A raw page or fragment as one element, without the parts that a browser does not show."""
+    shown = F.regexp_replace(page, UNSHOWN, "<br>")
+    parts = F.split(F.concat(F.lit("<html>"), shown), f"&(?!amp;)(?={REFERENCE})")
+    decoded = F.transform(parts, lambda part, index: F.when(index == 0, part).otherwise(_decode_reference(part)))
+    return F.array_join(decoded, "")
 
 
-def elements(html: ColumnOrName, text_tags: Collection[str]) -> Column:
-    """The page's divs and ``text_tags`` elements; only the latter carry their pieces of text."""
+def select_all(element: ColumnOrName, tag: str, *classes: str) -> Column:
+    """The descendants of that tag which have every one of the classes, in page order."""
+    start = _start_tag(tag, classes)
+    pattern = rf"\G{_anything_before(start)}(?=({start}{_content(tag)})){ANY_TAG}"
+    return F.regexp_extract_all(element, F.lit(pattern), 1)
 
-    @F.arrow_udf(from_arrow_type(ELEMENT_LIST))
-    def flatten(pages: pa.Array) -> pa.Array:
-        return pa.array([_Flattener(text_tags).run(page or "") for page in pages.to_pylist()], ELEMENT_LIST)
 
-    return flatten(html)
+def select_first(element: ColumnOrName, tag: str, *classes: str) -> Column:
+    """The first descendant of that tag which has every one of the classes; empty if there is none."""
+    start = _start_tag(tag, classes)
+    return F.regexp_extract(element, rf"\A{_anything_before(start)}({start}{_content(tag)})", 1)
 
 
-def select_all(scope: ColumnOrName, tag: str, *classes: str) -> Column:
-    """The elements of that tag which have every one of the classes."""
-    return F.filter(scope, _matcher(tag, classes))
+def without(element: ColumnOrName, tag: str) -> Column:
+    """The element with its descendants of that tag, and all that they hold, cut out."""
+    start = _start_tag(tag)
+    return F.regexp_replace(element, rf"\G({_anything_before(start)}){start}{_content(tag)}", "$1")
 
 
-def select_first(scope: ColumnOrName, tag: str, *classes: str) -> Column:
-    """The first element of that tag which has every one of the classes, else null."""
-    return first_element(select_all(scope, tag, *classes))
+def numbered(element: ColumnOrName, tag: str) -> Column:
+    """The element with a distinct ``NUMBER_ATTRIBUTE`` on each descendant of that tag, to recognise it by."""
 
+    def restore(part: Column, index: Column) -> Column:
+        return F.when(index == 0, part).otherwise(F.concat(F.lit(f"<{tag} {NUMBER_ATTRIBUTE}="), index, part))
 
-def inside(scope: ColumnOrName, element: Column) -> Column:
-    """The descendants of an element of ``scope``; null if the element is."""
-    scope = column(scope)
-    start = first_element(scope)["position"]
-    return let(element, lambda parent: F.slice(scope, parent["position"] - start + 2, parent["descendants"]))
+    return F.array_join(F.transform(F.split(element, f"<{_tag_name(tag)}"), restore), "")
 
 
-def attribute(element: Column, name: str) -> Column:
+def numbers_in(element: ColumnOrName) -> Column:
+    """The numbers that ``numbered`` gave to the element and its descendants."""
+    return F.regexp_extract_all(element, F.lit(f" {NUMBER_ATTRIBUTE}=([0-9]+)"), 1)
+
+
+def attribute(element: ColumnOrName, name: str) -> Column:
     """The attribute's decoded value; empty if it or the element is missing."""
-    return or_empty(F.try_element_at(element["attributes"], F.lit(name)))
+    return _unescaped(F.regexp_extract(element, rf"\A<\w++{_up_to_value(name)}{ATTRIBUTE_VALUE}", 1))
 
 
-def flowing_text(element: Column) -> Column:
+def flowing_text(element: ColumnOrName) -> Column:
     """The element's text as a browser shows it, trimmed at its ends."""
-    return trimmed(or_empty(F.array_join(element["pieces"], "")))
-
-
-def packed_text(element: Column) -> Column:
-    """The element's pieces of text, each trimmed, joined without a separator."""
-    return or_empty(F.array_join(F.transform(element["pieces"], lambda piece: trimmed(piece)), ""))
-
-
-def _matcher(tag: str, classes: Collection[str]) -> Callable[[Column], Column]:
-    def matches(element: Column) -> Column:
-        condition = element["tag"] == tag
-        for name in classes:
-            condition &= F.array_contains(element["classes"], name)
-        return condition
-
-    return matches
-
-
-class _Flattener(HTMLParser):
-    """Lists the elements of one page; an end tag also closes whatever was left open inside it."""
-
-    def __init__(self, text_tags: Collection[str]):
-        super().__init__()
-        self.text_tags = text_tags
-        self.listed: list[dict] = []
-        self.open: list[dict] = []
-        self.open_tags: Counter[str] = Counter()
-        self.pending_text: list[str] = []
-
-    def run(self, page: str) -> list[dict]:
-        try:
-            self.feed(page)
-            self.close()
-        except (AssertionError, ValueError):
-            # The tokeniser gives up on some broken declarations; the elements before them still count.
-            pass
-        self._end_piece()
-        while self.open:
-            self._close_innermost()
-        return self.listed
-
-    def handle_starttag(self, tag, attrs):
-        self._end_piece()
-        if tag != "div" and tag not in self.text_tags:
-            return
-        attributes = dict(reversed(attrs))
-        parent = self.open[-1] if self.open else {}
-        element = {
-            "position": len(self.listed),
-            "enclosing_div": parent.get("position" if parent.get("tag") == "div" else "enclosing_div"),
-            "tag": tag,
-            "classes": (attributes.pop("class", None) or "").split(),
-            "attributes": list(attributes.items()),
-            "pieces": [],
-        }
-        self.listed.append(element)
-        self.open.append(element)
-        self.open_tags[tag] += 1
-
-    def handle_endtag(self, tag):
-        self._end_piece()
-        while self.open_tags[tag] and self._close_innermost() != tag:
-            pass
-
-    def handle_comment(self, data):
-        self._end_piece()
-
-    def handle_data(self, data):
-        if not self.cdata_elem:
-            self.pending_text.append(data)
-
-    def _end_piece(self) -> None:
-        if self.pending_text:
-            piece = "".join(self.pending_text)
-            self.pending_text.clear()
-            for element in self.open:
-                if element["tag"] in self.text_tags:
-                    element["pieces"].append(piece)
-
-    def _close_innermost(self) -> str:
-        element = self.open.pop()
-        element["descendants"] = len(self.listed) - element["position"] - 1
-        self.open_tags[element["tag"]] -= 1
-        return element["tag"]
-
-
-# Tasks receive the tokeniser with the query, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return trimmed(_unescaped(F.regexp_replace(element, ANY_TAG, "")))
+
+
+def packed_text(element: ColumnOrName) -> Column:
+    """The element's pieces of text between tags, each trimmed, joined without a separator."""
+    padded_tags = f"(?<!{SPACE_PATTERN}){SPACE_PATTERN}*+(?:{ANY_TAG}{SPACE_PATTERN}*+)++"
+    return trimmed(_unescaped(F.regexp_replace(element, padded_tags, "")))
+
+
+def _tag_name(tag: str) -> str:
+    return rf"(?i:{tag})(?=[\s/>])"
+
+
+def _up_to_value(name: str) -> str:
+    """From behind a tag's name to the value of its first attribute called ``name``."""
+    named = rf"[\s/]*+(?i:{name})"
+    return rf"(?:(?!{named}[\s/=>]){ANY_ATTRIBUTE})*+{named}\s*+=\s*+"
+
+
+def _start_tag(tag: str, classes: Sequence[str] = ()) -> str:
+    """A start tag with all the classes, other than that of the element being searched."""
+    earlier_classes = r"""(?:"(?:[^"]*\s)?|'(?:[^']*\s)?)?"""
+    checks = (rf"""(?={_up_to_value("class")}{earlier_classes}{re.escape(name)}[\s"'>])""" for name in classes)
+    return rf"(?!\A)<{_tag_name(tag)}{''.join(checks)}{REST_OF_TAG}"
+
+
+def _anything_before(stop: str) -> str:
+    """Text and whole tags up to the next ``stop``, which therefore is never found inside an attribute."""
+    return f"(?:[^<]+|(?!{stop})(?:{ANY_TAG}|<))*+"
+
+
+def _content(tag: str) -> str:
+    """What follows a start tag up to its own end tag, stepping over inner elements of the same tag."""
+    name, content = _tag_name(tag), "(?s:.*+)"
+    for _ in range(MAX_NESTING + 1):
+        inner_element = f"<{name}{REST_OF_TAG}{content}(?:</[^>]*+>)?+"
+        content = f"(?:[^<]+|(?!</?{name})(?:{ANY_TAG}|<)|{inner_element})*+"
+    return content
+
+
+def _decode_reference(part: Column) -> Column:
+    """Decode the character reference that a text starts with; its ampersand has been cut off."""
+    # Maps are searched from the start, so the Latin characters that pages use most come first.
+    named = {name: html.escape(html5[name]) for name in sorted(html5, key=html5.get)}
+
+    def decode(reference: Column) -> Column:
+        digits = F.btrim(reference, F.lit("#xX;"))
+        is_hex = reference.rlike(r"\A#[xX]0*+\p{XDigit}{1,6}\b")
+        code = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
+        character = F.when(reference.startswith("#"), let(code, _character)).otherwise(
+            F.try_element_at(constant(named, "map<string, string>"), reference)
+        )
+        return F.concat(character, F.substr(part, F.length(reference) + 1))
+
+    return F.coalesce(let(F.regexp_extract(part, REFERENCE, 0), decode), F.concat(F.lit("&"), part))
+
+
+def _character(code: Column) -> Column:
+    special = [*map(ord, MARKUP_ESCAPES.values()), *WINDOWS_CODES]
+    spellings = {number: html.escape(html.unescape(f"&#{number};")) for number in special}
+    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    return F.coalesce(
+        F.try_element_at(constant(spellings, "map<string, string>"), code.cast("string")),
+        F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")),
+        F.lit("\N{REPLACEMENT CHARACTER}"),
+    )
+
+
+def _unescaped(text: Column) -> Column:
+    text = or_empty(text)
+    for escape, character in MARKUP_ESCAPES.items():
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return text

@@ -24,6 +24,6 @@ def yearly_pay(salary: ColumnOrName) -> Column:
     """The lower end of the yearly pay named in the text; null if it names no plausible amount."""
     amount = let(
         F.regexp_extract(F.replace(salary, F.lit(",")), AMOUNT_PATTERN, 1),
-        lambda digits: F.when(F.length(digits) <= MAX_AMOUNT_DIGITS, digits.try_cast("bigint")),
+        lambda digits: F.when(F.length(digits).between(1, MAX_AMOUNT_DIGITS), F.nullifzero(digits.cast("bigint"))),
     )
-    return F.nullifzero(amount) * F.when(column(salary).contains(MONTHLY_PAY), 12).otherwise(1)
+    return amount * F.when(column(salary).contains(MONTHLY_PAY), 12).otherwise(1)

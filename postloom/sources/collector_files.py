@@ -25,8 +25,8 @@ from postloom.storage import files
 PATH_PATTERN = r"/run_date=([0-9-]+)/source=([^/]+)/(-?[0-9]+)\.csv\z"
 
 # A field is an optional quoted part followed by bare text; a lone carriage return is ordinary text.
-QUOTED = '"(?:[^"]++|"")*+"'
-FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+QUOTED = '"(?:[^"]+|"")*+"'
+FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]+|\r(?!\n))*+"
 RECORD_PATTERN = rf"\G(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
 FIELD_PATTERN = f",({FIELD})"
 
@@ -164,7 +164,7 @@ def _records(split_files: DataFrame) -> DataFrame:
 
 def _fields(record: ColumnOrName) -> Column:
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
+        inner = F.regexp_replace(field, r'\A"((?:[^"]+|"")*+)"', "$1")
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), unquoted)

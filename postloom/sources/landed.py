@@ -19,6 +19,8 @@ STORED_DESCRIPTION_CHARS = 2000
 
 # The order in which a site's listings arrived: by page, then by place in the page.
 LISTING_ORDER = ("fetch_id", "item_no")
+# What a listing takes over from its page.
+PAGE_COLUMNS = ("run_date", "source", "keyword", "crawled_at")
 
 QUARANTINE_SCHEMA = "run_date date, landed_table string, fetch_id bigint, item_no int, reason string, content string"
 
@@ -49,16 +51,15 @@ def site_pages(list_pages: DataFrame, site: str) -> DataFrame:
     Copies of a fetch stay in. They are dropped after parsing, when rows are a fraction of the size.
     """
     answered = list_pages.where((F.col("source") == site) & (F.col("http_status") == HTTP_OK))
-    return answered.where(outcome("list_pages") == USABLE).select(
-        "fetch_id", "run_date", "source", "keyword", minute_text("fetched_at").alias("crawled_at"), "body"
-    )
+    usable = answered.where(outcome("list_pages") == USABLE)
+    return usable.withColumn("crawled_at", minute_text("fetched_at")).select("fetch_id", *PAGE_COLUMNS, "body")
 
 
 def page_items(pages: DataFrame, items: Column) -> DataFrame:
     """One row per element of an array made from each page, as ``item`` with its ``item_no`` from 1."""
     listed = pages.select("*", F.posexplode(items).alias("index", "item"))
     item_no = (F.col("index") + 1).alias("item_no")
-    return listed.select("fetch_id", item_no, "run_date", "source", "keyword", "crawled_at", "item")
+    return listed.select("fetch_id", item_no, *PAGE_COLUMNS, "item")
 
 
 def unusable_fetches(fetches: DataFrame, table: str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from postloom.functions.deadlines import card_deadline
 from postloom.functions.experience import ENTRY_LEVEL, EXPERIENCED
-from postloom.functions.expressions import let
 from postloom.functions.json_text import decode_json
 from postloom.functions.keywords import contains_any, found_keywords
-from postloom.functions.markup import attribute, elements, inside, packed_text, select_all, select_first
+from postloom.functions.markup import attribute, packed_text, page_element, select_all, select_first
 from postloom.functions.text import if_blank, trimmed
 from postloom.model import DISPATCHED, FIXED_TERM, FREELANCE, INTERN, POSTING_COLUMNS, REGULAR
 from postloom.operators.ranking import first_per
@@ -29,19 +28,26 @@ SCHOOLING = "학력"
 
 
 def listings(list_pages: DataFrame) -> DataFrame:
-    """One row per card with a linked heading; ``item_no`` counts all of a page's cards."""
-    pages = landed.site_pages(list_pages, SITE).withColumn(
-        "page", elements(decode_json("body", PAGE_SCHEMA)["innerHTML"], {"a", "h2", "span", "strong"})
-    )
-    cards = F.transform(
-        select_all("page", "div", "item_recruit"),
-        lambda card: let(inside("page", card), lambda parts: _card_fields(card, parts)),
-    )
+    """One row per card with a linked heading; ``item_no`` counts all of a page's cards.
+
+    The title is the link's tooltip, which is free of search highlights, or else its text.
+    """
+    page = page_element(decode_json("body", PAGE_SCHEMA)["innerHTML"])
+    cards = landed.page_items(landed.site_pages(list_pages, SITE), select_all(page, "div", "item_recruit"))
+    heading_links = select_all(select_first("item", "h2", "job_tit"), "a")
     return (
-        landed.page_items(pages, cards)
-        .where(F.col("item.title").isNotNull())
-        .select("*", "item.*", "item.conditions.*")
-        .drop("item", "conditions")
+        cards.withColumn("link", F.explode(F.slice(heading_links, 1, 1)))
+        .withColumns(
+            {
+                "posting_ref": attribute("item", "value"),
+                "title": if_blank(trimmed(attribute("link", "title")), packed_text("link")),
+                "company": packed_text(select_first("item", "strong", "corp_name")),
+                "date_label": packed_text(select_first("item", "span", "date")),
+                "conditions": _conditions(select_first("item", "div", "job_condition")),
+            }
+        )
+        .select("*", "conditions.*")
+        .drop("item", "link", "conditions")
     )
 
 
@@ -64,40 +70,24 @@ def source_table(list_pages: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def _card_fields(card: Column, parts: Column) -> Column:
-    heading_link = select_first(inside(parts, select_first(parts, "h2", "job_tit")), "a")
-    condition_box = inside(parts, select_first(parts, "div", "job_condition"))
-    return F.struct(
-        attribute(card, "value").alias("posting_ref"),
-        let(heading_link, _title).alias("title"),
-        packed_text(select_first(parts, "strong", "corp_name")).alias("company"),
-        packed_text(select_first(parts, "span", "date")).alias("date_label"),
-        let(condition_box, _conditions).alias("conditions"),
-    )
-
-
-def _title(link: Column) -> Column:
-    """The link's tooltip, which is free of search highlights, or else its text; null without a link."""
-    return F.when(link.isNotNull(), if_blank(trimmed(attribute(link, "title")), packed_text(link)))
-
-
 def _conditions(box: Column) -> Column:
     """Sort the box's unlabelled spans into fields: the first location and the last of the others win."""
 
     def read(span: Column) -> Column:
-        link_texts = F.transform(select_all(inside(box, span), "a"), lambda link: packed_text(link))
+        link_texts = F.transform(select_all(span, "a"), lambda link: packed_text(link))
         return F.struct(packed_text(span).alias("text"), link_texts.alias("links"))
 
     def assign(fields: Column, span: Column) -> Column:
         text, links = span["text"], span["links"]
         is_location = (F.size(links) > 0) & (fields["location"] == "")
         is_experience = (text.contains(ENTRY_LEVEL) | text.contains(EXPERIENCED)) & ~text.contains(SCHOOLING)
+        is_employment = contains_any(text, EMPLOYMENT_WORDS, ignore_case=False)
         return (
             F.when(is_location, fields.withField("location", F.array_join(links, " ")))
             .when(is_experience, fields.withField("experience", text))
-            .when(contains_any(text, EMPLOYMENT_WORDS), fields.withField("employment_type", text))
+            .when(is_employment, fields.withField("employment_type", text))
             .otherwise(fields)
         )
 
     unfilled = F.struct(*(F.lit("").alias(name) for name in CONDITION_FIELDS))
-    return F.coalesce(F.aggregate(F.transform(select_all(box, "span"), read), unfilled, assign), unfilled)
+    return F.aggregate(F.transform(select_all(box, "span"), read), unfilled, assign)

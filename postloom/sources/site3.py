@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postloom.functions import markup
 from postloom.functions.deadlines import OPEN_LABELS, summary_deadline
 from postloom.functions.experience import ENTRY_LEVEL, EXPERIENCED
-from postloom.functions.expressions import constant, let
+from postloom.functions.expressions import constant
 from postloom.functions.keywords import contains_any, found_keywords
-from postloom.functions.markup import attribute, elements, flowing_text, inside, select_all, select_first
 from postloom.functions.text import if_blank, or_empty, trimmed
 from postloom.model import ALWAYS_OPEN, POSTING_COLUMNS
+from postloom.operators.frames import with_settled_column
 from postloom.operators.ranking import first_per
 from postloom.operators.screening import drop_unsuitable_titles
 from postloom.sources import landed
@@ -17,6 +18,8 @@ from postloom.sources.rules import RuleBook
 
 SITE = "site3"
 POSTING_PATH = "/Recruit/GI_Read/"
+# A link's id follows the first posting path in its target and runs up to the parameters.
+POSTING_REF_PATTERN = rf"(?s)\A(?>.*?{POSTING_PATH})([0-9]++)(?:\?|\z)"
 URL_PREFIX = f"https://site3.example{POSTING_PATH}"
 COLUMNS = ("keyword", *POSTING_COLUMNS)
 
@@ -35,14 +38,28 @@ def listings(list_pages: DataFrame) -> DataFrame:
 
     ``item_no`` counts all of a page's posting links, and every link variant gives the same ``url``.
     """
-    pages = _with_elements(landed.site_pages(list_pages, SITE))
-    cards = let(_posting_links("page"), lambda links: let(links["posting_ref"], lambda refs: _cards(links, refs)))
+    pages = _with_links(landed.site_pages(list_pages, SITE))
+    # A div is the card of the links that lie in it but in none of its inner divs.
+    links = (
+        pages.withColumns({"link_numbers": F.col("links.number"), "link_refs": F.col("links.posting_ref")})
+        .withColumn("card", F.explode(markup.select_all("page", "div")))
+        .where(F.col("card").contains(TITLE_CLASS))
+        .withColumn("number", F.explode(markup.numbers_in(markup.without("card", "div"))))
+        .withColumn("item_no", F.array_position("link_numbers", F.col("number")).cast("int"))
+        .withColumn("posting_ref", F.get("link_refs", F.col("item_no") - 1))
+    )
+    first_links = links.where(F.array_position("link_refs", F.col("posting_ref")) == F.col("item_no"))
     return (
-        landed.page_items(pages, cards)
-        .where(F.col("item.title") != "")
-        .select("*", "item.*")
-        .drop("item")
-        .withColumn("url", F.concat(F.lit(URL_PREFIX), "posting_ref"))
+        with_settled_column(first_links, "title", _span_text("card", TITLE_CLASS))
+        .where(F.col("title") != "")
+        .select(
+            *landed.LISTING_ORDER,
+            *landed.PAGE_COLUMNS,
+            "posting_ref",
+            "title",
+            _span_text("card", *COMPANY_CLASSES).alias("company"),
+            F.concat(F.lit(URL_PREFIX), "posting_ref").alias("url"),
+        )
     )
 
 
@@ -87,11 +104,11 @@ def company_label_audit(list_pages: DataFrame, rules: RuleBook) -> DataFrame:
     A page that does not line up points to a new menu label or to a changed layout.
     """
     answered = list_pages.where((F.col("source") == SITE) & (F.col("http_status") == landed.HTTP_OK))
-    texts = F.transform(select_all("page", "span", LABEL_CLASS), lambda span: flowing_text(span))
+    texts = F.transform(markup.select_all("page", "span", LABEL_CLASS), lambda span: markup.flowing_text(span))
     menu_labels = constant(rules.keywords("ui_label"), "array<string>")
-    posting_refs = F.array_distinct(F.array_compact(_posting_links("page")["posting_ref"]))
+    posting_refs = F.array_distinct(F.array_compact("links.posting_ref"))
     counted = (
-        _with_elements(answered)
+        _with_links(answered)
         .withColumn("labels", F.array_remove(texts, ""))
         .withColumns(
             {
@@ -113,44 +130,28 @@ def company_label_audit(list_pages: DataFrame, rules: RuleBook) -> DataFrame:
     ).distinct()
 
 
-def _with_elements(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("page", elements("body", {"a", "span"}))
-
-
-def _count(values: Column | str) -> Column:
-    return F.size(values).cast("bigint")
-
-
-def _posting_links(page: str) -> Column:
-    """Each posting link's id, null if it is malformed, and the position of the div around the link."""
+def _with_links(pages: DataFrame) -> DataFrame:
+    """Add the ``page`` element and its posting ``links``: each one's number and id, null if that is malformed."""
 
     def read(link: Column) -> Column:
-        named = F.regexp_extract(attribute(link, "href"), f"{POSTING_PATH}([^?]*)", 1)
-        return F.struct(
-            let(named, lambda ref: F.when(ref.rlike(r"\A[0-9]+\z"), ref)).alias("posting_ref"),
-            link["enclosing_div"].alias("card_position"),
-        )
+        return F.struct(markup.numbers_in(link)[0].alias("number"), markup.attribute(link, "href").alias("target"))
 
-    links = F.filter(select_all(page, "a"), lambda link: attribute(link, "href").contains(POSTING_PATH))
-    return F.transform(links, read)
+    def identify(link: Column) -> Column:
+        posting_ref = F.regexp_extract(link["target"], POSTING_REF_PATTERN, 1)
+        return F.struct(link["number"].alias("number"), F.nullif(posting_ref, F.lit("")).alias("posting_ref"))
 
+    every_link = F.transform(markup.select_all("page", "a"), read)
+    posting_links = F.transform(F.filter(every_link, lambda link: link["target"].contains(POSTING_PATH)), identify)
+    page = markup.numbered(markup.page_element(or_empty("body")), "a")
+    return with_settled_column(with_settled_column(pages, "page", page), "links", posting_links)
 
-def _cards(links: Column, posting_refs: Column) -> Column:
-    """The card around each link; null for all but a posting's first link."""
 
-    def read(link: Column, index: Column) -> Column:
-        is_first = F.array_position(posting_refs, link["posting_ref"]) == index + 1
-        card = let(
-            inside("page", F.get("page", link["card_position"])),
-            lambda parts: F.struct(
-                link["posting_ref"].alias("posting_ref"),
-                flowing_text(select_first(parts, "span", TITLE_CLASS)).alias("title"),
-                flowing_text(select_first(parts, "span", *COMPANY_CLASSES)).alias("company"),
-            ),
-        )
-        return F.when(is_first, card)
+def _span_text(element: str, *classes: str) -> Column:
+    return markup.flowing_text(markup.select_first(element, "span", *classes))
 
-    return F.transform(links, read)
+
+def _count(values: Column | str) -> Column:
+    return F.size(values).cast("bigint")
 
 
 def _fill_slots(texts: Column, regions: list[str]) -> Column:

@@ -1,14 +1,15 @@
 """Building test input and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +85,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_sort_key)
 
 
+def check(spark: SparkSession, function: Callable[..., Column], cases: dict, schema: str = "text string") -> None:
+    """Apply ``function`` to the columns of each case's key and expect the case's value."""
+    rows = spark.createDataFrame([key if isinstance(key, tuple) else (key,) for key in cases], schema)
+    results = [value for (value,) in rows.select(function(*map(F.col, rows.columns))).collect()]
+    wrong = {key: result for key, result in zip(cases, results, strict=True) if result != cases[key]}
+    assert not wrong, wrong
+
+
 def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) -> None:
     """Both hold the same rows equally often, with the same columns in the same order."""
     actual, expected = (sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected))

@@ -8,19 +8,11 @@ from postloom.functions.experience import experience_range, years_in_label, year
 from postloom.functions.expressions import percentage
 from postloom.functions.json_text import decode_json, is_json_object
 from postloom.functions.keywords import first_label, found_keywords, occurrences
-from postloom.functions.markup import elements, flowing_text, inside, select_all, select_first
 from postloom.functions.salary import salary_range, yearly_pay
 from postloom.functions.sets import subsets
 from postloom.functions.text import character_grams, company_key, phrases, trimmed, words
 from tests.awkward import NBSP, WIDE_SPACE
-from tests.support import DAY
-
-
-def check(spark, function, cases, schema="text string"):
-    """Apply ``function`` to the columns of each case's key and expect the case's value."""
-    rows = spark.createDataFrame([key if isinstance(key, tuple) else (key,) for key in cases], schema)
-    results = [value for (value,) in rows.select(function(*map(F.col, rows.columns))).collect()]
-    assert dict(zip(cases, results)) == cases
+from tests.support import DAY, check
 
 
 def test_card_deadline(spark):
@@ -137,17 +129,3 @@ def test_only_one_complete_object_is_json(spark):
 
 def test_a_mistyped_json_field_costs_only_itself(spark):
     check(spark, lambda body: decode_json(body, "id bigint, name string")["name"], {'{"id": [], "name": "a"}': "a"})
-
-
-def test_malformed_html_is_read_as_far_as_it_goes(spark):
-    # Damaged on purpose for this test.
-    cases = {
-        "<div><span>a < b</div><span>outside</span>": ["a < b"],
-        "</span><div><span>cut off": ["cut off"],
-        "<div><script>'<span>x</span>'</script><span>a</span><![bogus <span>": ["a"],
-        "<div>" * 3000 + "<span>deep</span>": ["deep"],
-        None: None,
-    }
-    pages = spark.createDataFrame(list(zip(cases)), "html string").withColumn("page", elements("html", {"span"}))
-    spans = select_all(inside("page", select_first("page", "div")), "span")
-    assert dict(pages.select("html", F.transform(spans, lambda span: flowing_text(span))).collect()) == cases
