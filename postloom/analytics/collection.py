@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.deadlines import is_active
-from postloom.functions.text import trimmed
-from postloom.model import ALWAYS_OPEN, NAN_TEXT, POSTING_COLUMNS, SITES, SKILLS_UNKNOWN, UNDISCLOSED
+from postloom.functions.text import has_content
+from postloom.model import PLACEHOLDERS, POSTING_COLUMNS, SITES
 from postloom.operators.distribution import broadcast_if_small
 from postloom.operators.duplicates import first_per_url, first_per_vacancy
 from postloom.operators.enrichment import is_relevant, with_skills
@@ -13,9 +13,9 @@ from postloom.sources import landed
 from postloom.sources.rules import RuleBook
 
 PROFILED_FIELDS = [name for name in POSTING_COLUMNS if name != "source"]
-PLACEHOLDERS = (UNDISCLOSED, SKILLS_UNKNOWN, ALWAYS_OPEN)
 DIGEST_BYTES = 64
 DELIVERY = ["run_date", "source"]
+NEVER_FETCHED = "never_fetched"
 
 
 def fetch_outcomes(fetches: DataFrame, table: str) -> DataFrame:
@@ -48,6 +48,28 @@ def crawl_gaps(list_pages: DataFrame) -> DataFrame:
     )
 
 
+def missing_details(listings: DataFrame, detail_fetches: DataFrame, table: str) -> DataFrame:
+    """The listings without a usable fetch in a landed table of details, with their ``attempts`` so far.
+
+    These postings reach the merge without a description, where most are dropped for naming no skill.
+    """
+    attempts = (
+        detail_fetches.withColumn("outcome", landed.outcome(table))
+        .groupBy(*landed.POSTING_KEY)
+        .agg(
+            F.bool_or(F.col("outcome") == landed.USABLE).alias("has_landed"),
+            F.count_distinct("fetch_id").alias("attempts"),
+            F.max_by("outcome", "fetch_id").alias("last_outcome"),
+        )
+    )
+    return (
+        listings.join(attempts, landed.POSTING_KEY, "left")
+        .fillna({"has_landed": False, "attempts": 0, "last_outcome": NEVER_FETCHED})
+        .where(~F.col("has_landed"))
+        .select(*DELIVERY, "posting_ref", "url", "title", "attempts", "last_outcome")
+    )
+
+
 def volume_check(source_rows: DataFrame, lookback_days: int = 7) -> DataFrame:
     """Each site's rows on every calendar day against the median of its deliveries in the days before."""
     delivered = source_rows.groupBy(*DELIVERY).agg(
@@ -74,11 +96,10 @@ def field_profile(source_rows: DataFrame) -> DataFrame:
     Long values are told apart by their SHA-256 digest, so descriptions are not shuffled.
     """
     value = F.col("value")
-    is_present = ~trimmed(value).isin("", NAN_TEXT)
     identity = F.when(F.octet_length(value) < DIGEST_BYTES, value).otherwise(F.sha2(value, 256))
     return (
         source_rows.unpivot(DELIVERY, PROFILED_FIELDS, "field_name", "value")
-        .withColumn("value", F.when(is_present, value))
+        .withColumn("value", F.when(has_content(value), value))
         .groupBy(*DELIVERY, "field_name")
         .agg(
             F.count("*").alias("row_count"),

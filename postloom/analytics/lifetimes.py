@@ -1,6 +1,6 @@
 """How long postings stay listed and how long applicants have left."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.deadlines import real_date
@@ -39,12 +39,41 @@ def survival_curves(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def deadline_outcomes(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per site, how far the deadlines of its urls could be relied on.
+
+    Of the urls that have ``closed`` and ever named a date, those ``closed_early`` were gone while their
+    last deadline was still running, by ``mean_days_lost`` including that day. ``overstayed`` ones were
+    still listed after it, and ``extended`` ones had moved it past the date they first named.
+    """
+    dated_on = F.when(F.col("due").isNotNull(), F.col("snapshot_date"))
+    lives = (
+        snapshots.where(F.col("url") != "")
+        .withColumn("due", _deadline_date())
+        .groupBy("source", "url")
+        .agg(
+            F.min_by("due", dated_on).alias("first_due"),
+            F.max_by("due", dated_on).alias("last_due"),
+            F.max("snapshot_date").alias("last_seen"),
+        )
+        .where(F.col("last_due").isNotNull() & (F.col("last_seen") < calendar.last()))
+    )
+    days_lost = F.datediff("last_due", calendar.following("last_seen")) + 1
+    return lives.groupBy("source").agg(
+        F.count("*").alias("closed"),
+        F.count_if(days_lost > 0).alias("closed_early"),
+        F.avg(F.when(days_lost > 0, days_lost)).alias("mean_days_lost"),
+        F.count_if(F.col("last_seen") > F.col("last_due")).alias("overstayed"),
+        F.count_if(F.col("last_due") > F.col("first_due")).alias("extended"),
+    )
+
+
 def days_left_percentiles(source_rows: DataFrame) -> DataFrame:
     """Percentiles of the days until a dated deadline, per day and site and per day over all sites.
 
     Days left take few values, so a count per value is smaller than a quantile sketch and has no error.
     """
-    days_left = F.datediff(real_date(F.substring("deadline", 1, 10)), "run_date")
+    days_left = F.datediff(_deadline_date(), "run_date")
     counts = (
         source_rows.withColumn("days_left", days_left)
         .groupBy("run_date", "source", "days_left")
@@ -65,3 +94,7 @@ def days_left_percentiles(source_rows: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def _deadline_date() -> Column:
+    return real_date(F.substring("deadline", 1, 10))

@@ -1,12 +1,21 @@
 """Who is hiring where, for how much experience and for what pay."""
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.experience import numeric_years, whole_years
 from postloom.functions.salary import yearly_pay
+from postloom.functions.skills import skill_set
 from postloom.functions.text import or_empty
+from postloom.operators.distribution import salted_join
 from postloom.operators.ranking import most_frequent
+from postloom.storage.scratch import materialize
+
+# Pay is only compared between postings that are alike in these.
+PEER_GROUP = ["industry", "years"]
 
 
 def posting_count(postings: DataFrame) -> Column:
@@ -35,6 +44,25 @@ def top_locations(postings: DataFrame, limit: int = 15) -> DataFrame:
     return most_frequent(postings.fillna(""), "location", "postings", limit)
 
 
+def regional_demand(postings: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """Postings per region and industry, whatever district or street a site adds to the location.
+
+    The region is the one that a location names first, or empty. ``share`` is the industry's part of
+    the region, and a ``concentration`` above 1 means that this is more than its part of the market.
+    """
+    any_region = "|".join(map(re.escape, sorted(filter(None, regions), key=len, reverse=True)))
+    region = or_empty(F.regexp_substr("location", F.lit(any_region))).alias("region")
+    cells = postings.groupBy(region, or_empty("industry").alias("industry")).agg(F.count("*").alias("postings"))
+    region_sizes = cells.groupBy("region").agg(F.sum("postings").alias("size"))
+    size_of_region = region_sizes.agg(F.map_from_entries(F.collect_list(F.struct("region", "size")))).scalar()
+    market_share = F.sum("postings").over(Window.partitionBy("industry")) / F.col("market_size")
+    return (
+        cells.withColumns({"region_sizes": size_of_region, "market_size": posting_count(postings)})
+        .withColumn("share", F.col("postings") / F.element_at("region_sizes", F.col("region")))
+        .select("region", "industry", "postings", "share", (F.col("share") / market_share).alias("concentration"))
+    )
+
+
 def experience_summary(postings: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of the years that postings ask for."""
     moments = _years(postings).agg(
@@ -84,14 +112,10 @@ def salary_benchmarks(postings: DataFrame) -> DataFrame:
 
     The median is taken from counts per amount, so its memory does not grow with the postings.
     """
-    amounts = postings.groupBy(
-        or_empty("industry").alias("industry"),
-        whole_years("experience").alias("years"),
-        yearly_pay("salary").alias("pay"),
-    ).count()
+    amounts = _with_pay(postings).groupBy(*PEER_GROUP, "pay").count()
     count = F.col("count")
     disclosed = F.sum(F.when(F.col("pay").isNotNull(), count).otherwise(0))
-    return amounts.groupBy("industry", "years").agg(
+    return amounts.groupBy(*PEER_GROUP).agg(
         F.sum(count).alias("postings"),
         disclosed.alias("disclosed"),
         F.try_divide(F.sum(F.col("pay").cast("double") * count), disclosed).alias("mean_pay"),
@@ -99,6 +123,38 @@ def salary_benchmarks(postings: DataFrame) -> DataFrame:
     )
 
 
+def skill_pay_premiums(postings: DataFrame) -> DataFrame:
+    """Per skill, the disclosed pay of the postings that ask for it against that of their peers.
+
+    ``peer_pay`` is what the same postings would offer at the mean of their industry and years of
+    experience. Comparing with it keeps a skill from looking valuable because senior jobs list it.
+    """
+    offers = _with_pay(postings).where(F.col("pay").isNotNull()).select(*PEER_GROUP, "pay", "skills")
+    disclosed = materialize(offers, "disclosed-pay")
+    peers = disclosed.groupBy(*PEER_GROUP).agg(F.avg("pay").alias("peer_pay"))
+    asking = (
+        disclosed.withColumn("skill", F.explode(skill_set("skills")))
+        .groupBy(*PEER_GROUP, "skill")
+        .agg(F.count("*").alias("postings"), F.avg("pay").alias("mean_pay"))
+    )
+
+    def overall(mean: str) -> Column:
+        return (F.sum(F.col(mean) * F.col("postings")) / F.sum("postings")).alias(mean)
+
+    return (
+        salted_join(asking, peers, PEER_GROUP, spread_by="skill")
+        .groupBy("skill")
+        .agg(F.sum("postings").alias("postings"), overall("mean_pay"), overall("peer_pay"))
+        .withColumn("premium", F.col("mean_pay") / F.col("peer_pay") - 1)
+    )
+
+
+def _with_pay(postings: DataFrame) -> DataFrame:
+    return postings.withColumns(
+        {"industry": or_empty("industry"), "years": whole_years("experience"), "pay": yearly_pay("salary")}
+    )
+
+
 def _years(postings: DataFrame) -> DataFrame:
     return postings.select(numeric_years("experience").alias("years"))
 

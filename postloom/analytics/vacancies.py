@@ -1,15 +1,18 @@
 """Recognising one vacancy behind several postings: across sites, title edits and reposts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.functions.text import character_grams, company_key, squeezed
+from postloom.functions.text import character_grams, company_key, has_content, squeezed
+from postloom.model import PLACEHOLDERS
 from postloom.operators.components import connected_components
 from postloom.operators.distribution import salted_join, with_group_min, with_group_size
+from postloom.operators.duplicates import LANDING_ORDER, SAME_VACANCY, first_per_url, first_per_vacancy
 from postloom.operators.similar_partner import similar_partner
 from postloom.storage.scratch import materialize
 
 VACANCY = ["company", "title"]
+RECOVERABLE_FIELDS = ("location", "experience", "employment_type", "salary", "skills", "description")
 
 
 def source_overlap(source_rows: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def source_overlap(source_rows: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("sources", "count")).alias("combinations"))
     )
 
-    def listed_on(*sites: str):
+    def listed_on(*sites: str) -> Column:
         holding = F.filter("combinations", lambda entry: F.size(F.array_except(F.array(*sites), entry["sources"])) == 0)
         return F.aggregate(holding, F.lit(0).cast("bigint"), lambda total, entry: total + entry["count"])
 
@@ -48,6 +51,62 @@ def source_overlap(source_rows: DataFrame) -> DataFrame:
     )
 
 
+def site_lead_times(source_rows: DataFrame) -> DataFrame:
+    """Per site, how early it lists the vacancies that other sites list too.
+
+    Vacancies of the first run date are left out, because it is unknown where they had appeared before.
+    """
+    arrivals = _named(source_rows).groupBy(*VACANCY, "source").agg(F.min("run_date").alias("listed_on"))
+    # A vacancy has one row per site here.
+    sites = Window.partitionBy(*VACANCY)
+    first_run = source_rows.agg(F.min("run_date")).scalar()
+    shared = arrivals.withColumns({"sites": F.count("*").over(sites), "earliest": F.min("listed_on").over(sites)})
+    days_behind = F.datediff("listed_on", "earliest")
+    return (
+        shared.where((F.col("sites") > 1) & (F.col("earliest") > first_run))
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("shared_vacancies"),
+            F.count_if(days_behind == 0).alias("listed_first"),
+            F.avg(days_behind).alias("mean_days_behind"),
+            F.max(days_behind).alias("max_days_behind"),
+        )
+    )
+
+
+def recoverable_fields(source_rows: DataFrame) -> DataFrame:
+    """The values that a surviving row lacks and a dropped row of the same day, company and title has.
+
+    The merge keeps the preferred site's row even if that site shows no pay or no description. There is
+    one row per survivor and ``field_name``, with the ``value`` of the first duplicate that can fill it.
+    """
+
+    def is_known(name: str) -> Column:
+        return has_content(name) & ~F.col(name).isin(*PLACEHOLDERS)
+
+    def first_offer(name: str) -> Column:
+        return F.min(F.when(is_known(name), F.struct(*LANDING_ORDER, F.col(name).alias("value"))))
+
+    gaps = F.array_compact(F.array(*(F.when(~is_known(name), name) for name in RECOVERABLE_FIELDS)))
+    survivors = first_per_vacancy(first_per_url(source_rows.withColumn("gaps", gaps)))
+    offers = F.map_from_arrays(F.lit(list(RECOVERABLE_FIELDS)), F.array(*map(first_offer, RECOVERABLE_FIELDS)))
+    vacancies = _named(source_rows).groupBy(*SAME_VACANCY).agg(offers.alias("offers"))
+    return (
+        survivors.join(vacancies, list(SAME_VACANCY))
+        .select("*", F.explode("offers").alias("field_name", "offer"))
+        .where(F.col("offer").isNotNull() & F.array_contains("gaps", F.col("field_name")))
+        .select(
+            "run_date",
+            "row_id",
+            "source",
+            "field_name",
+            "offer.value",
+            F.col("offer.source").alias("donor_source"),
+            F.col("offer.row_id").alias("donor_row_id"),
+        )
+    )
+
+
 def reposted_postings(source_rows: DataFrame) -> DataFrame:
     """The urls that appeared after another url of the same site, company and title had ended.
 

@@ -8,7 +8,8 @@ from postloom.functions.expressions import ColumnOrName, let
 
 def jaccard(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The items in both of two non-empty sets divided by the items in either."""
-    return let(F.size(F.array_intersect(one, other)), lambda shared: shared / (F.size(one) + F.size(other) - shared))
+    only_in_one = F.size(F.array_except(one, other))
+    return (F.size(one) - only_in_one) / (F.size(other) + only_in_one)
 
 
 def subsets(items: Column) -> Column:

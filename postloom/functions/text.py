@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import ColumnOrName, column, let
+from postloom.model import NAN_TEXT
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -44,6 +45,11 @@ def trimmed(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_content(text: ColumnOrName) -> Column:
+    """Whether the text is more than white space or the ``nan`` that stands for an empty cell in some exports."""
+    return ~trimmed(or_empty(text)).isin("", NAN_TEXT)
+
+
 def squeezed(text: ColumnOrName) -> Column:
     """The text lower-cased and without any white space."""
     return F.lower(F.regexp_replace(or_empty(text), SPACE_PATTERN, ""))

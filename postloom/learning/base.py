@@ -2,11 +2,13 @@
 
 import logging
 from abc import ABC, abstractmethod
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.storage import files
+from postloom.storage.scratch import materialize
 from postloom.storage.tables import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -27,9 +29,14 @@ def used_for(is_labelled: Column) -> Column:
 class Learner(VersionedFolder, ABC):
     """A folder of trained models, each version holding a ``model`` and its held-out ``quality``."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._loaded: dict[str, Any] = {}
+
     def train(self, postings: DataFrame) -> dict:
         """Fit and save a new model on the training rows, and return its quality on the test rows."""
-        examples = self.examples(postings)
+        # Fitting takes several passes, and cutting texts into terms is the costly part of each.
+        examples = materialize(self.examples(postings).where(F.col("used_for") != UNLABELLED), "examples")
         training = examples.where(F.col("used_for") == TRAIN)
         with self.new_version() as folder:
             if training_rows := training.count():
@@ -57,13 +64,19 @@ class Learner(VersionedFolder, ABC):
         """Learn from the training examples and save the model."""
 
     @abstractmethod
-    def apply(self, examples: DataFrame, model_path: str | None) -> DataFrame:
-        """Predict with the saved model; there is none if no row could be trained on."""
+    def load(self, model_path: str) -> Any:
+        """Read a saved model."""
+
+    @abstractmethod
+    def apply(self, examples: DataFrame, model: Any | None) -> DataFrame:
+        """Predict with a loaded model; there is none if no row could be trained on."""
 
     @abstractmethod
     def measure(self, predictions: DataFrame) -> DataFrame:
         """One row of quality figures for the predictions of labelled examples."""
 
     def _predict_with(self, folder: str, examples: DataFrame) -> DataFrame:
-        model_path = f"{folder}/model"
-        return self.apply(examples, model_path if files.exists(self.spark, model_path) else None)
+        if folder not in self._loaded:
+            model_path = f"{folder}/model"
+            self._loaded = {folder: self.load(model_path) if files.exists(self.spark, model_path) else None}
+        return self.apply(examples, self._loaded[folder])

@@ -41,10 +41,13 @@ class IndustryClassifier(Learner):
         # Every task sends dense counts per industry, so tasks are limited to one per core.
         Pipeline(stages=stages).fit(training.coalesce(self.spark.sparkContext.defaultParallelism)).save(model_path)
 
-    def apply(self, examples: DataFrame, model_path: str | None) -> DataFrame:
+    def load(self, model_path: str) -> PipelineModel:
+        return PipelineModel.load(model_path)
+
+    def apply(self, examples: DataFrame, model: PipelineModel | None) -> DataFrame:
         predicted, confidence = F.lit(None), F.lit(None)
-        if model_path:
-            indexer, *scoring = PipelineModel.load(model_path).stages
+        if model:
+            indexer, *scoring = model.stages
             examples = PipelineModel(scoring).transform(examples).withColumn("scores", vector_to_array("rawPrediction"))
             predicted = F.get(constant(indexer.labels, "array<string>"), F.col("prediction").cast("int"))
             confidence = _tempered_probability(F.col("scores"), F.size(F.array_distinct("terms")))

@@ -55,10 +55,13 @@ class SalaryEstimator(Learner):
         ]
         Pipeline(stages=stages).fit(training.withColumn("label", F.ln("pay"))).save(model_path)
 
-    def apply(self, examples: DataFrame, model_path: str | None) -> DataFrame:
+    def load(self, model_path: str) -> PipelineModel:
+        return PipelineModel.load(model_path)
+
+    def apply(self, examples: DataFrame, model: PipelineModel | None) -> DataFrame:
         estimate = F.lit(None).cast("double")
-        if model_path:
-            examples = PipelineModel.load(model_path).transform(examples)
+        if model:
+            examples = model.transform(examples)
             estimate = F.round(F.exp(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LOG_PAY))))
         return examples.select("row_id", "used_for", "pay", estimate.alias("estimated_pay"))
 

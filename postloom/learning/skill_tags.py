@@ -51,10 +51,12 @@ class SkillTagger(Learner):
         )
         model.write.parquet(model_path)
 
-    def apply(self, examples: DataFrame, model_path: str | None) -> DataFrame:
-        if not model_path:
+    def load(self, model_path: str) -> list[dict]:
+        return [row.asDict() for row in self.spark.read.parquet(model_path).take(TARGET_SKILLS)]
+
+    def apply(self, examples: DataFrame, model: list[dict] | None) -> DataFrame:
+        if not model:
             return no_rows(self.spark, PREDICTION_SCHEMA)
-        model = [row.asDict() for row in self.spark.read.parquet(model_path).take(TARGET_SKILLS)]
         targets = constant(model, "array<struct<skill: string, share: double, cues: array<string>>>")
         all_cues = constant(sorted({cue for target in model for cue in target["cues"]}), "array<string>")
         # Without any cue for a skill, the best guess is whatever most tagged postings do.

@@ -29,6 +29,7 @@ POSTING_COLUMNS = (
 ALWAYS_OPEN = "상시채용"
 UNDISCLOSED = "미공개"
 SKILLS_UNKNOWN = "미확인"
+PLACEHOLDERS = (ALWAYS_OPEN, UNDISCLOSED, SKILLS_UNKNOWN)
 NAN_TEXT = "nan"
 
 # Employment types.

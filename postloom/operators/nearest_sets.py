@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postloom.functions.sets import jaccard, subsets
 from postloom.operators.distribution import salted_join
 from postloom.operators.ranking import top_per
-from postloom.operators.rarity import items_by_rarity
+from postloom.operators.rarity import coded_sets, items_by_rarity
 from postloom.storage.scratch import materialize
 
 MAX_FILED_ITEMS = 8
@@ -23,14 +23,14 @@ TOLERANCE = 1e-9
 
 
 def nearest_sets(rows: DataFrame, limit: int, max_filed_items: int = MAX_FILED_ITEMS) -> DataFrame:
-    """For rows of ``row_id``, ``block`` and sorted distinct ``items``, the best matches within the block.
+    """For rows of ``row_id``, ``block`` and distinct ``items``, the best matches within the block.
 
     Returns ``row_id``, ``place``, ``similar_row_id`` and ``similarity``. Ties go to the lower id, and
     rows that share no item do not match.
     """
     # A row is its own best match, so profiles keep one more than is asked for.
     kept = limit + 1
-    rows = rows.where(F.size("items") > 0)
+    rows = coded_sets(rows)
     profiles = materialize(_profiles(rows, kept), "profiles")
     nearest = _best(_filed_matches(profiles, kept, max_filed_items), kept)
     is_wide = F.size("items") > max_filed_items
@@ -43,38 +43,35 @@ def nearest_sets(rows: DataFrame, limit: int, max_filed_items: int = MAX_FILED_I
     lists = nearest.groupBy("set_id").agg(in_order.alias("matches")).join(profiles, "set_id")
     others = F.filter("matches", lambda match: match["similar_row_id"] != F.col("row_id"))
     return (
-        salted_join(rows, lists.select("block", "items", "matches"), ["block", "items"], spread_by="row_id")
+        salted_join(rows, lists.select("items", "matches"), ["items"], spread_by="row_id")
         .select("row_id", F.posexplode(F.slice(others, 1, limit)).alias("index", "match"))
         .select("row_id", (F.col("index") + 1).alias("place"), "match.similar_row_id", "match.similarity")
     )
 
 
 def _profiles(rows: DataFrame, kept: int) -> DataFrame:
-    """Each distinct set of a block with its lowest row ids; no other row of it can be anyone's match."""
-    leading = top_per(rows, ["block", "items"], ["row_id"], kept)
-    return leading.groupBy("block", "items").agg(
-        F.min("row_id").alias("set_id"), F.collect_list("row_id").alias("row_ids")
-    )
+    """Each distinct set with its lowest row ids; no other row of it can be anyone's match."""
+    leading = top_per(rows, ["items"], ["row_id"], kept)
+    return leading.groupBy("items").agg(F.min("row_id").alias("set_id"), F.collect_list("row_id").alias("row_ids"))
 
 
 def _filed_matches(profiles: DataFrame, kept: int, max_filed_items: int) -> DataFrame:
     """Candidates with the similarity that one shared subset proves; the largest such subset gives it exactly."""
     filed = profiles.select(
-        "block",
         F.explode(subsets(F.slice("items", 1, max_filed_items))).alias("subset"),
         "set_id",
         "row_ids",
         F.size("items").alias("size"),
     )
-    entries = filed.select("block", "subset", "size", F.explode("row_ids").alias("row_id"))
+    entries = filed.select("subset", "size", F.explode("row_ids").alias("row_id"))
     smallest = (
-        top_per(entries, ["block", "subset"], ["size", "row_id"], kept)
-        .groupBy("block", "subset")
+        top_per(entries, ["subset"], ["size", "row_id"], kept)
+        .groupBy("subset")
         .agg(F.collect_list(F.struct("row_id", "size")).alias("others"))
     )
     shared = F.size("subset")
     return (
-        salted_join(filed.drop("row_ids"), smallest, ["block", "subset"], spread_by="set_id")
+        salted_join(filed.drop("row_ids"), smallest, ["subset"], spread_by="set_id")
         .withColumn("other", F.explode("others"))
         .select(
             "set_id",
@@ -90,17 +87,17 @@ def _wide_matches(profiles: DataFrame, weakest: DataFrame) -> DataFrame:
     Such a pair shares at least ``bar`` of the seeker's items and therefore one of its rarest few.
     """
     bars = weakest.select("set_id", (F.col("similarity") - TOLERANCE).alias("bar"))
-    items = materialize(items_by_rarity(profiles).join(profiles.drop("block"), "set_id"), "items")
+    items = materialize(items_by_rarity(profiles).join(profiles, "set_id"), "items")
     size, other_size, bar = F.size("items"), F.size("other_items"), F.col("bar")
     probes = (
         items.join(bars, "set_id", "left")
         .fillna(0.0, ["bar"])
-        .where(size - F.col("rarer_items") >= bar * size)
-        .select("block", "item", _kinds_to_search().alias("is_wide"), "set_id", "items", "bar")
+        .where(F.col("room") >= bar * size)
+        .select("item", _kinds_to_search().alias("is_wide"), "set_id", "items", "bar")
     )
-    index = items.select("block", "item", "is_wide", F.col("items").alias("other_items"), "row_ids")
+    index = items.select("item", "part", "is_wide", F.col("items").alias("other_items"), "row_ids")
     return (
-        salted_join(index, probes, ["block", "item", "is_wide"], spread_by="other_items")
+        salted_join(index, probes, ["item", "is_wide"], spread_by="part")
         .where((other_size >= bar * size) & (size >= bar * other_size))
         .withColumn("similarity", jaccard("items", "other_items"))
         .where(F.col("similarity") >= bar)

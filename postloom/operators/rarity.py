@@ -1,4 +1,4 @@
-"""Ordering the items of sets from rare to common, the basis of prefix filtering.
+"""Preparing sets for similarity searches: compact items, ordered from rare to common.
 
 Two sets that overlap enough must share one of their rarest few items (Chaudhuri et al., "A Primitive
 Operator for Similarity Joins in Data Cleaning", 2006), so searches never have to follow common ones.
@@ -8,14 +8,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.operators.distribution import with_group_size
+from postloom.operators.frames import with_settled_column
+from postloom.storage.scratch import materialize
 
+HOLDERS_PER_PART = 256
 
-def items_by_rarity(sets: DataFrame) -> DataFrame:
-    """One row per ``item`` of each set, with the set's ``size`` and the number of its ``rarer_items``.
 
-    ``sets`` has ``set_id``, ``block`` and ``items``; rarity is judged within the block.
+def coded_sets(rows: DataFrame) -> DataFrame:
+    """The rows that have ``items``, with each item and the row's ``block`` folded into one 64-bit code.
+
+    Sets of different blocks then share nothing, and all later shuffles move numbers instead of text.
+    """
+    codes = F.sort_array(F.transform("items", lambda item: F.xxhash64("block", item)))
+    coded = with_settled_column(rows, "items", codes).drop("block")
+    return materialize(coded.where(F.size("items") > 0), "sets")
+
+
+def items_by_rarity(sets: DataFrame, min_holders: int = 1) -> DataFrame:
+    """For sets of ``set_id`` and ``items``, one row per ``item`` that at least ``min_holders`` sets have.
+
+    ``room`` counts the set's items from this one to its most common, which is the most it can share with
+    a set that has none of its rarer ones. ``part`` cuts an item's holders into portions for a salted
+    join, so that only common items pay for being split.
     """
-    items = sets.select("block", "set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
-    counted = with_group_size(items, ["block", "item"], "holders", spread_by="set_id")
-    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("holders", "item"))
-    return counted.withColumn("rarer_items", rank - 1).drop("holders")
+    items = sets.select("set_id", F.explode("items").alias("item"))
+    counted = with_group_size(items, ["item"], "holders", spread_by="set_id").where(F.col("holders") >= min_holders)
+    common_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "item")
+    return counted.select(
+        "set_id",
+        "item",
+        F.row_number().over(common_first).alias("room"),
+        F.pmod(F.xxhash64("set_id"), F.ceil(F.col("holders") / HOLDERS_PER_PART)).alias("part"),
+    )

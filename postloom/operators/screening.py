@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions.keywords import contains_any, first_keyword
 from postloom.model import TITLE_ONLY_SITE
+from postloom.operators.frames import with_settled_column
 from postloom.sources.rules import RuleBook
 
 
@@ -21,7 +22,7 @@ def with_title_verdict(postings: DataFrame, rules: RuleBook) -> DataFrame:
         .otherwise("kept")
     )
     excluded_by = first_keyword("title", rules.keywords("title_exclude"))
-    return postings.withColumn("excluded_by", excluded_by).withColumn("verdict", verdict)
+    return with_settled_column(postings, "excluded_by", excluded_by).withColumn("verdict", verdict)
 
 
 def _is_off_topic(rules: RuleBook) -> Column:

@@ -12,67 +12,59 @@ from pyspark.sql import functions as F
 
 from postloom.functions.sets import jaccard
 from postloom.operators.distribution import salted_join
-from postloom.operators.frames import stack
 from postloom.operators.ranking import first_per
-from postloom.operators.rarity import items_by_rarity
+from postloom.operators.rarity import coded_sets, items_by_rarity
 from postloom.storage.scratch import materialize
 
-CLASS = ["block", "item", "other_size", "other_room"]
+CLASS = ["item", "other_size", "other_room"]
 TOLERANCE = 1e-9
 
 
 def similar_partner(rows: DataFrame, threshold: float) -> DataFrame:
-    """For rows of ``row_id``, ``source``, ``block`` and sorted distinct ``items``, a partner in the block.
+    """For rows of ``row_id``, ``source``, ``block`` and distinct ``items``, a partner in the block.
 
     Returns ``row_id``, ``match_row_id`` and their Jaccard ``similarity``, which is at least ``threshold``.
     """
-    rows = materialize(rows.where(F.size("items") > 0), "sets")
-    earliest = first_per(rows, ["block", "items"], ["source", "row_id"]).select(
-        "block", "items", F.col("source").alias("other_source"), F.col("row_id").alias("match_row_id")
+    rows = coded_sets(rows)
+    earliest = first_per(rows, ["items"], ["source", "row_id"])
+    sets = materialize(earliest.withColumnRenamed("row_id", "set_id"), "sets")
+    offers = sets.withColumnRenamed("source", "set_source").join(_near_sets(sets, threshold), "set_id", "left")
+    has_equal = F.col("set_source") < F.col("source")
+    return (
+        salted_join(rows, offers, ["items"], spread_by="row_id")
+        .select(
+            "row_id",
+            F.when(has_equal, F.col("set_id")).otherwise(F.col("match_row_id")).alias("match_row_id"),
+            F.when(has_equal, 1.0).otherwise(F.col("similarity")).alias("similarity"),
+        )
+        .where(F.col("match_row_id").isNotNull())
     )
-    rows = materialize(salted_join(rows, earliest, ["block", "items"], spread_by="row_id"), "sets")
-    has_equal = F.col("other_source") < F.col("source")
-    equal = rows.where(has_equal).select("row_id", "match_row_id", F.lit(1.0).alias("similarity"))
-
-    unsettled = rows.where(~has_equal).withColumnRenamed("match_row_id", "set_id")
-    sets = unsettled.where(F.col("row_id") == F.col("set_id")).select("set_id", "block", "source", "items")
-    near = salted_join(unsettled.select("row_id", "set_id"), _near_sets(sets, threshold), ["set_id"], "row_id")
-    return equal.unionByName(near.drop("set_id"))
 
 
 def _near_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """One partner per distinct set that has any; a set's id and source are those of its earliest row."""
-    # From one of its items on, a set has `room` items left that it could share.
-    prefixes = materialize(
-        items_by_rarity(sets)
-        .withColumn("room", F.col("size") - F.col("rarer_items"))
-        .where(F.col("room") >= F.col("size") * threshold - TOLERANCE)
-        .join(sets.drop("block"), "set_id"),
-        "prefixes",
-    )
+    shared_items = items_by_rarity(sets, min_holders=2).join(sets, "set_id").withColumn("size", F.size("items"))
+    prefixes = materialize(shared_items.where(F.col("room") >= F.col("size") * threshold - TOLERANCE), "prefixes")
     index = prefixes.select(
-        "block",
         "item",
         F.col("set_id").alias("match_row_id"),
         *(F.col(name).alias(f"other_{name}") for name in ("size", "room", "source", "items")),
     )
     representatives = first_per(index, CLASS, ["other_source", "match_row_id"])
     overlap_needed = (F.col("size") + F.col("other_size")) * threshold / (1 + threshold) - TOLERANCE
-    open_classes = materialize(
-        salted_join(prefixes, representatives, ["block", "item"], spread_by="set_id").where(
-            (F.col("other_source") < F.col("source")) & (F.least("room", "other_room") >= overlap_needed)
-        ),
-        "classes",
-    )
-    settled = _verified(open_classes, threshold)
-    alone = open_classes.join(settled, "set_id", "left_anti").select(*CLASS, "set_id", "source", "items")
-    searched = _verified(salted_join(alone, index, CLASS, spread_by="set_id"), threshold)
-    return first_per(stack([settled, searched]), ["set_id"], [F.desc("similarity"), "match_row_id"])
+    is_earlier = F.col("other_source") < F.col("source")
 
+    def open_classes(seekers: DataFrame) -> DataFrame:
+        classes = salted_join(seekers, representatives, ["item"], spread_by="part")
+        return classes.where(is_earlier & (F.least("room", "other_room") >= overlap_needed))
 
-def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
-    return (
-        pairs.where(F.col("other_source") < F.col("source"))
-        .select("set_id", "match_row_id", jaccard("items", "other_items").alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    settled = materialize(_best_partner(open_classes(prefixes), threshold), "partners")
+    alone = open_classes(prefixes.join(settled, "set_id", "left_anti"))
+    members = salted_join(alone.select(*CLASS, "part", "set_id", "source", "items"), index, CLASS, spread_by="part")
+    return settled.unionByName(_best_partner(members.where(is_earlier), threshold))
+
+
+def _best_partner(candidates: DataFrame, threshold: float) -> DataFrame:
+    measured = candidates.select("set_id", "match_row_id", jaccard("items", "other_items").alias("similarity"))
+    partners = measured.where(F.col("similarity") >= threshold)
+    return first_per(partners, ["set_id"], [F.desc("similarity"), "match_row_id"])

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.analytics import collection
+from postloom.analytics import collection, searches
 from postloom.operators.calendar import days_in
 from postloom.operators.frames import stack
 from postloom.plans.file_merge import load_files
 from postloom.plans.landing import validate_landing
-from postloom.queries.sql_terms import trim
+from postloom.plans.site_tables import PARSERS
+from postloom.queries.sql_terms import matching, trim
 from postloom.sources import collector_files
-from postloom.sources.landed import LANDED_TABLES
+from postloom.sources.landed import DETAIL_SOURCES, LANDED_TABLES
+from postloom.sources.rules import RuleBook
 from postloom.sources.tables import read_table
 from postloom.storage.scratch import scratch_folder
 
@@ -23,7 +25,7 @@ _OUTCOME = """
 def read_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived collector files, laid out as files again and read into the posting columns."""
     folder = scratch_folder(spark, "files")
-    collector_files.lay_out(read_table(spark, data_dir, "source_files"), f"{folder}/inbox")
+    collector_files.lay_out(read_table(spark, data_dir, "source_files", spread=True), f"{folder}/inbox")
     days = days_in(read_table(spark, data_dir, "source_files"), "run_date")
     return load_files(spark, f"{folder}/inbox", folder, days)
 
@@ -78,6 +80,17 @@ CRAWL_GAPS_SQL = f"""
 """
 
 
+def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suitable listings of sites 1 and 3 whose detail has to be fetched, or fetched again."""
+    pages, rules = read_table(spark, data_dir, "list_pages", spread=True), RuleBook.read(spark, data_dir)
+    return stack(
+        collection.missing_details(
+            PARSERS[site].suitable_listings(pages, rules), read_table(spark, data_dir, table), table
+        )
+        for table, site in DETAIL_SOURCES.items()
+    )
+
+
 def stale_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each run would merge if silent sites fell back on their last delivery, with their age."""
     effective = collection.with_stale_fallback(read_table(spark, data_dir, "source_postings"))
@@ -132,3 +145,39 @@ SOURCE_VOLUME_CHECK_SQL = """
            row_count / usual AS ratio
     FROM counts
 """
+
+
+def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that each search of each site finds, and those that would be lost without it."""
+    return searches.search_yield(read_table(spark, data_dir, "source_postings"))
+
+
+SEARCH_YIELD_SQL = """
+    WITH finds AS (
+        SELECT source, coalesce(nullif(keyword, ''), job_label, '') AS search, url,
+               count(*) OVER (PARTITION BY source, url) AS searches
+        FROM source_postings WHERE url <> '' GROUP BY 1, 2, 3
+    )
+    SELECT source, search, count(*) AS postings, count(*) FILTER (searches = 1) AS exclusive_postings,
+           exclusive_postings / postings AS exclusive_share
+    FROM finds GROUP BY source, search
+"""
+
+
+def title_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each exclusion keyword drops, and how many of them look like analyst jobs."""
+    return searches.exclusion_audit(read_table(spark, data_dir, "source_postings"), RuleBook.read(spark, data_dir))
+
+
+TITLE_EXCLUSION_AUDIT_SQL = f"""
+    WITH judged AS (
+        SELECT (SELECT arg_min(k.keyword, k.rule_id) {matching("title_exclude", "title")}) AS keyword,
+               EXISTS (SELECT 1 {matching("title_include", "title")}) AS names_job,
+               EXISTS (SELECT 1 {matching("skill", "concat(title, ' ', description, ' ', skills)")}) AS names_skill
+        FROM source_postings
+    )
+    SELECT keyword, count(*) AS excluded, count(*) FILTER (names_job) AS on_topic,
+           count(*) FILTER (names_skill) AS with_skill, count(*) FILTER (names_job AND names_skill) AS doubtful,
+           doubtful / count(*) AS doubtful_share
+    FROM judged WHERE keyword IS NOT NULL GROUP BY keyword
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postloom.analytics import capabilities, market, skills, wording
 from postloom.plans.report import MarketReport
-from postloom.queries.sql_terms import CONFORMED, NAMED_SKILLS, half_to_even, trim
+from postloom.queries.sql_terms import CONFORMED, NAMED_SKILLS, SKILL_SET, half_to_even, trim
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import read_table
 from postloom.storage.scratch import scratch_folder
@@ -64,6 +64,25 @@ def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_LOCATIONS_SQL = _top_sql(_POSTINGS, "location", "postings", 15)
 
 
+def regional_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open postings per region and industry, and how strongly each industry is concentrated there."""
+    return market.regional_demand(_postings(spark, data_dir), RuleBook.read(spark, data_dir).keywords("region"))
+
+
+REGIONAL_DEMAND_SQL = f"""
+    WITH placed AS (
+        SELECT industry, coalesce((
+            SELECT k.keyword FROM keyword_rules k
+            WHERE k.rule_set = 'region' AND k.keyword <> '' AND contains(location, k.keyword)
+            ORDER BY strpos(location, k.keyword), length(k.keyword) DESC LIMIT 1), '') AS region
+        FROM {_POSTINGS}
+    )
+    SELECT region, industry, count(*) AS postings, postings / sum(postings) OVER (PARTITION BY region) AS share,
+           share * sum(postings) OVER () / sum(postings) OVER (PARTITION BY industry) AS concentration
+    FROM placed GROUP BY region, industry
+"""
+
+
 def skill_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most demanded skills and their percentage of all open postings."""
     return skills.skill_frequency(_postings(spark, data_dir))
@@ -180,18 +199,30 @@ def salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.salary_benchmarks(_postings(spark, data_dir))
 
 
-SALARY_BENCHMARKS_SQL = rf"""
-    WITH pays AS (
-        SELECT coalesce(industry, '') AS industry, {trim("experience")} AS stated,
-               CASE WHEN regexp_full_match(stated, '[0-9][0-9]?(\.0)?') THEN stated::DOUBLE::INT ELSE -1 END AS years,
-               regexp_extract(replace(salary, ',', ''), '([0-9]+)(~[0-9]+)?만원', 1) AS digits,
-               CASE WHEN length(digits) BETWEEN 1 AND 9
-                    THEN nullif(digits::BIGINT, 0) * if(contains(salary, '월급'), 12, 1) END AS pay
-        FROM market_postings
-    )
+_PAYS = rf"""(
+    SELECT coalesce(industry, '') AS industry, skills, {trim("experience")} AS stated,
+           CASE WHEN regexp_full_match(stated, '[0-9][0-9]?(\.0)?') THEN stated::DOUBLE::INT ELSE -1 END AS years,
+           regexp_extract(replace(salary, ',', ''), '([0-9]+)(~[0-9]+)?만원', 1) AS digits,
+           CASE WHEN length(digits) BETWEEN 1 AND 9
+                THEN nullif(digits::BIGINT, 0) * if(contains(salary, '월급'), 12, 1) END AS pay
+    FROM market_postings)"""
+
+SALARY_BENCHMARKS_SQL = f"""
     SELECT industry, years, count(*) AS postings, count(pay) AS disclosed, avg(pay) AS mean_pay,
            median(pay::DOUBLE) AS median_pay
-    FROM pays GROUP BY ALL
+    FROM {_PAYS} GROUP BY ALL
+"""
+
+
+def skill_pay_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more the postings that ask for a skill pay than others of their industry and seniority."""
+    return market.skill_pay_premiums(_postings(spark, data_dir))
+
+
+SKILL_PAY_PREMIUMS_SQL = f"""
+    WITH compared AS (SELECT *, avg(pay) OVER (PARTITION BY industry, years) AS usual FROM {_PAYS} WHERE pay > 0)
+    SELECT skill, count(*) AS postings, avg(pay) AS mean_pay, avg(usual) AS peer_pay, mean_pay / peer_pay - 1 AS premium
+    FROM (SELECT unnest({SKILL_SET}) AS skill, pay, usual FROM compared) GROUP BY skill
 """
 
 

@@ -234,10 +234,10 @@ REFRESH_BACKFILL_RESUME_SQL = f"""
 
 def merge_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings in the CSV files that the merge writes from the archived collector files."""
-    folder, archive = scratch_folder(spark, "file-merge"), read_table(spark, data_dir, "source_files")
-    collector_files.lay_out(archive, f"{folder}/inbox")
-    rules = RuleBook.read(spark, data_dir)
-    warehouse = merge_files(spark, f"{folder}/inbox", folder, days_in(archive, "run_date"), rules)
+    folder = scratch_folder(spark, "file-merge")
+    collector_files.lay_out(read_table(spark, data_dir, "source_files", spread=True), f"{folder}/inbox")
+    days = days_in(read_table(spark, data_dir, "source_files"), "run_date")
+    warehouse = merge_files(spark, f"{folder}/inbox", folder, days, RuleBook.read(spark, data_dir))
     return flagged_postings(**warehouse.posting_sets())
 
 

@@ -14,7 +14,7 @@ from postloom.streaming.sightings import CurrentPostings, ListingSpells, LiveMer
 
 def stream_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of all four sites, each once, as ingested from the stream of landed pages."""
-    return _replay(ListingIngest(spark, scratch_folder(spark, "ingest")), data_dir)
+    return _replay(ListingIngest(spark, scratch_folder(spark, "ingest")), data_dir, spread=True)
 
 
 def stream_crawl_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ STREAM_NEW_POSTING_ALERTS_SQL = f"""
 
 def stream_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's merged and classified postings, as kept current from the stream of collected rows."""
-    return _replay(LiveMerge(spark, scratch_folder(spark, "live-merge"), RuleBook.read(spark, data_dir)), data_dir)
+    merge = LiveMerge(spark, scratch_folder(spark, "live-merge"), RuleBook.read(spark, data_dir))
+    return _replay(merge, data_dir, spread=True)
 
 
 STREAM_DAILY_MERGE_SQL = f"""
@@ -87,5 +88,5 @@ STREAM_LISTING_SPELLS_SQL = """
 """
 
 
-def _replay(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.replay(read_table(job.spark, data_dir, job.input_table))
+def _replay(job: StreamJob, data_dir: str, *, spread: bool = False) -> DataFrame:
+    return job.replay(read_table(job.spark, data_dir, job.input_table, spread=spread))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postloom.analytics import employers, lifetimes, reach, vacancies
 from postloom.operators.calendar import Calendar, days_in
-from postloom.queries.sql_terms import COMPANY_KEY, SNAPSHOT_DAYS
+from postloom.queries.merge import DEDUPE_TWO_STAGE_SQL
+from postloom.queries.sql_terms import COMPANY_KEY, SNAPSHOT_DAYS, trim
 from postloom.sources.tables import read_table
 from postloom.storage.scratch import scratch_folder
 from postloom.storage.tables import DatedTable
@@ -51,6 +52,29 @@ POSTING_SURVIVAL_SQL = f"""
 """
 
 
+def deadline_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how often postings vanish before their deadline, outstay it or extend it."""
+    snapshots = read_table(spark, data_dir, "posting_snapshots")
+    return lifetimes.deadline_outcomes(snapshots, Calendar.of(snapshots, "snapshot_date"))
+
+
+DEADLINE_OUTCOMES_SQL = f"""
+    WITH dated AS (
+        SELECT *, CASE WHEN regexp_matches(deadline, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND deadline >= '0001'
+                       THEN try_cast(left(deadline, 10) AS DATE) END AS due
+        FROM posting_snapshots JOIN {SNAPSHOT_DAYS} USING (snapshot_date) WHERE url <> ''
+    ), lives AS (
+        SELECT source, list(due ORDER BY day_no) FILTER (due IS NOT NULL) AS dues, max(snapshot_date) AS last_seen,
+               arg_max_null(next_date, day_no) AS closed_on
+        FROM dated GROUP BY source, url
+    )
+    SELECT source, count(*) AS closed, count(*) FILTER (closed_on <= dues[-1]) AS closed_early,
+           avg(dues[-1] - closed_on + 1) FILTER (closed_on <= dues[-1]) AS mean_days_lost,
+           count(*) FILTER (last_seen > dues[-1]) AS overstayed, count(*) FILTER (dues[-1] > dues[1]) AS extended
+    FROM lives WHERE len(dues) > 0 AND closed_on IS NOT NULL GROUP BY source
+"""
+
+
 def company_hiring_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer's hiring across sites and days, with the legal spellings of its name united."""
     return employers.hiring_profiles(read_table(spark, data_dir, "source_postings"))
@@ -88,6 +112,45 @@ SOURCE_OVERLAP_SQL = """
 """
 
 
+def site_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which site lists shared vacancies first, and by how many days the others trail."""
+    return vacancies.site_lead_times(read_table(spark, data_dir, "source_postings"))
+
+
+SITE_LEAD_TIMES_SQL = """
+    WITH shared AS (
+        SELECT company, title, min(run_date) AS earliest FROM source_postings WHERE company <> '' AND title <> ''
+        GROUP BY ALL HAVING count(DISTINCT source) > 1 AND earliest > (SELECT min(run_date) FROM source_postings)
+    ), delays AS (
+        SELECT source, min(run_date - earliest)::INT AS days_behind
+        FROM source_postings JOIN shared USING (company, title) GROUP BY source, company, title
+    )
+    SELECT source, count(*) AS shared_vacancies, count(*) FILTER (days_behind = 0) AS listed_first,
+           avg(days_behind) AS mean_days_behind, max(days_behind) AS max_days_behind
+    FROM delays GROUP BY source
+"""
+
+
+def recoverable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay, descriptions and other values that merged postings lack although a dropped duplicate has them."""
+    return vacancies.recoverable_fields(read_table(spark, data_dir, "source_postings"))
+
+
+RECOVERABLE_FIELDS_SQL = f"""
+    WITH cells AS (
+        SELECT *, {trim("coalesce(cell, '')")} NOT IN ('', 'nan') AND cell NOT IN ('미공개', '미확인', '상시채용') AS known
+        FROM (SELECT * FROM source_postings WHERE company <> '' AND title <> '')
+        UNPIVOT INCLUDE NULLS (cell FOR field_name IN ({", ".join(vacancies.RECOVERABLE_FIELDS)}))
+    )
+    SELECT run_date, gap.row_id, gap.source, field_name, donor.cell AS value, donor.source AS donor_source,
+           donor.row_id AS donor_row_id
+    FROM cells gap JOIN cells donor USING (run_date, company, title, field_name)
+    WHERE donor.known AND NOT gap.known
+      AND gap.row_id IN (SELECT row_id FROM ({DEDUPE_TWO_STAGE_SQL}) WHERE verdict = 'kept')
+    QUALIFY row_number() OVER (PARTITION BY gap.row_id, field_name ORDER BY donor.source, donor.row_id) = 1
+"""
+
+
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All urls of one vacancy across sites, days, title edits and reposts."""
     return vacancies.duplicate_clusters(read_table(spark, data_dir, "source_postings"))

@@ -19,6 +19,8 @@ STORED_DESCRIPTION_CHARS = 2000
 
 # The order in which a site's listings arrived: by page, then by place in the page.
 LISTING_ORDER = ("fetch_id", "item_no")
+# What ties a listing to its detail fetches.
+POSTING_KEY = ["run_date", "posting_ref"]
 # What a listing takes over from its page.
 PAGE_COLUMNS = ("run_date", "source", "keyword", "crawled_at")
 

@@ -50,6 +50,13 @@ def listings(list_pages: DataFrame) -> DataFrame:
     )
 
 
+def suitable_listings(list_pages: DataFrame, rules: RuleBook) -> DataFrame:
+    """Per run date and posting, the first listing with a suitable title; these are the ones that need a detail."""
+    suitable = drop_unsuitable_titles(listings(list_pages).where(F.col("posting_ref") != ""), rules)
+    firsts = first_per(suitable, landed.POSTING_KEY, landed.LISTING_ORDER)
+    return firsts.withColumn("url", F.concat(F.lit(URL_PREFIX), "posting_ref"))
+
+
 def details(fetches: DataFrame, rules: RuleBook) -> DataFrame:
     """The posting fields in the first usable detail response per run date and posting.
 
@@ -72,24 +79,20 @@ def details(fetches: DataFrame, rules: RuleBook) -> DataFrame:
         employment_of_code("job.employment_type").alias("employment_type"),
         description.alias("description"),
     )
-    return first_per(flat, ["run_date", "posting_ref"], ["fetch_id"])
+    return first_per(flat, landed.POSTING_KEY, ["fetch_id"])
 
 
 def source_table(list_pages: DataFrame, detail_fetches: DataFrame, rules: RuleBook) -> DataFrame:
-    """The site's postings per run date: the first suitable listing of each, with its detail if it landed."""
-    identified = listings(list_pages).where(F.col("posting_ref") != "")
-    postings = first_per(
-        drop_unsuitable_titles(identified, rules), ["run_date", "posting_ref"], landed.LISTING_ORDER
-    )
+    """The site's postings per run date: the suitable listings, each with its detail if it landed."""
     return (
-        postings.join(details(detail_fetches, rules).drop("fetch_id"), ["run_date", "posting_ref"], "left")
+        suitable_listings(list_pages, rules)
+        .join(details(detail_fetches, rules).drop("fetch_id"), landed.POSTING_KEY, "left")
         .withColumns(
             {
                 "job_label": F.col("keyword"),
                 "location": F.coalesce("location", "listed_location"),
                 "employment_type": F.coalesce("employment_type", F.lit(UNDISCLOSED)),
                 "salary": F.lit(""),
-                "url": F.concat(F.lit(URL_PREFIX), "posting_ref"),
             }
         )
         .select("run_date", *landed.LISTING_ORDER, *COLUMNS)

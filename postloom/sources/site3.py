@@ -63,12 +63,17 @@ def listings(list_pages: DataFrame) -> DataFrame:
     )
 
 
+def suitable_listings(list_pages: DataFrame, rules: RuleBook) -> DataFrame:
+    """Per run date and posting, the first card if its title is suitable; these are the ones that need a detail."""
+    return drop_unsuitable_titles(first_per(listings(list_pages), landed.POSTING_KEY, landed.LISTING_ORDER), rules)
+
+
 def details(fetches: DataFrame, rules: RuleBook) -> DataFrame:
     """The posting fields on the first answered detail page per run date and posting."""
     answered = fetches.where(F.col("http_status") == landed.HTTP_OK)
     texts = F.filter(F.transform("spans", lambda span: trimmed(span)), lambda text: text != "")
     return (
-        first_per(answered, ["run_date", "posting_ref"], ["fetch_id"])
+        first_per(answered, landed.POSTING_KEY, ["fetch_id"])
         .withColumn("texts", F.coalesce(texts, F.array()))
         .withColumn("slots", _fill_slots(F.slice("texts", 3, F.size("texts")), rules.keywords("region")))
         .select(
@@ -87,11 +92,10 @@ def details(fetches: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def source_table(list_pages: DataFrame, detail_fetches: DataFrame, rules: RuleBook) -> DataFrame:
-    """The site's postings per run date: the first card of each if suitable, with its detail if it landed."""
-    postings = first_per(listings(list_pages), ["run_date", "posting_ref"], landed.LISTING_ORDER)
+    """The site's postings per run date: the suitable cards, each with its detail if it landed."""
     return (
-        drop_unsuitable_titles(postings, rules)
-        .join(details(detail_fetches, rules).drop("fetch_id"), ["run_date", "posting_ref"], "left")
+        suitable_listings(list_pages, rules)
+        .join(details(detail_fetches, rules).drop("fetch_id"), landed.POSTING_KEY, "left")
         .withColumns({"industry": F.lit(""), "deadline": F.coalesce("deadline", F.lit(ALWAYS_OPEN))})
         .select("run_date", *landed.LISTING_ORDER, *COLUMNS)
         .fillna("")

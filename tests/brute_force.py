@@ -7,6 +7,7 @@ import csv
 import io
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date
 from html.parser import HTMLParser
@@ -252,6 +253,27 @@ def site3_postings(data_dir: str) -> list[dict]:
     ]
 
 
+def _outcome(fetch: dict) -> str:
+    if fetch["http_status"] != 200:
+        return "http_error" if fetch["http_status"] else "no_response"
+    if not any(fetch.get(name) for name in ("body", "spans", "body_text")):
+        return "empty"
+    try:
+        return "ok" if isinstance(json.loads(fetch.get("body", "{}")), dict) else "bad_json"
+    except ValueError:
+        return "bad_json"
+
+
+def detail_outcomes(data_dir: str) -> dict[tuple, list[str]]:
+    """Per site, run date and posting, the outcomes of its detail fetches in order."""
+    outcomes = defaultdict(list)
+    for site in ("site1", "site3"):
+        fetches = {row["fetch_id"]: row for row in stored_rows(data_dir, f"{site}_details")}
+        for _, fetch in sorted(fetches.items()):
+            outcomes[site, fetch["run_date"], fetch["posting_ref"]].append(_outcome(fetch))
+    return outcomes
+
+
 def split_files(data_dir: str) -> Iterator[dict]:
     """Each collector file with its ``status`` and, if that is ok, its ``header`` and its ``rows``."""
     for file in stored_rows(data_dir, "source_files"):

@@ -65,6 +65,18 @@ def test_site3_source_table(spark, data_dir):
     assert_result(sites.site3_source_table(spark, data_dir), brute_force.site3_postings(data_dir))
 
 
+def test_missing_details(spark, data_dir):
+    outcomes = brute_force.detail_outcomes(data_dir)
+    expected = [
+        posting | {"posting_ref": posting_ref, "attempts": len(tried), "last_outcome": ["never_fetched", *tried][-1]}
+        for posting in [*sql_records(sites.SITE1_POSTINGS, data_dir), *brute_force.site3_postings(data_dir)]
+        for posting_ref in [posting["url"].rpartition("/")[2]]
+        for tried in [outcomes[posting["source"], posting["run_date"], posting_ref]]
+        if "ok" not in tried
+    ]
+    assert_result(collection.missing_details(spark, data_dir), expected)
+
+
 def test_streamed_listings(spark, data_dir):
     assert_result(streams.stream_landed_ingest(spark, data_dir), brute_force.listings(data_dir))
 
