@@ -1,12 +1,13 @@
 """How strongly industries stress each group of job capabilities."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.analytics.skills import MAIN_INDUSTRIES, pivot_industries
-from postloom.functions.expressions import constant, let, rounded_quotient
+from postloom.functions.expressions import rounded_quotient
 from postloom.functions.keywords import occurrences
 from postloom.functions.text import spaced
 from postloom.model import EDUCATION, HEALTH
@@ -21,24 +22,20 @@ def capability_counts(
     postings: DataFrame, rules: RuleBook, industries: Sequence[str] = tuple(STUDIED_INDUSTRIES.values())
 ) -> DataFrame:
     """Per industry and capability group, the occurrences of its keywords, in total and per posting, ranked."""
-    groups = _keyword_groups(rules)
-    per_group = let(
-        F.lower(spaced("title", "description", "skills")),
-        lambda text: F.transform_values(
-            constant(groups, "map<string, array<string>>"), lambda _, keywords: occurrences(text, keywords)
-        ),
-    )
+    groups = rules.labelled("capability")
+    studied = postings.where(F.col("industry").isin(*industries))
+    sizes = studied.groupBy("industry").agg(F.count("*").alias("postings"))
     counts = (
-        postings.where(F.col("industry").isin(*industries))
-        .select("industry", F.explode(per_group).alias("category", "occurrences"))
-        .groupBy("industry", "category")
-        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("postings"))
+        studied.select("industry", F.inline(occurrences(spaced("title", "description", "skills"), groups)))
+        .groupBy("industry", F.col("label").alias("category"))
+        .agg(F.sum("occurrences").alias("occurrences"))
     )
-    cells = [(industry, category) for industry in industries for category in groups]
+    cells = product(industries, sorted({category for _, category in groups}))
     ranking = Window.partitionBy("industry").orderBy(F.desc("per_posting"), "category")
     return (
         small_table(postings.sparkSession, cells, "industry string, category string")
         .join(counts, ["industry", "category"], "left")
+        .join(sizes, "industry", "left")
         .fillna(0)
         .withColumn("per_posting", rounded_quotient("occurrences", "postings", 2))
         .withColumn("place", F.row_number().over(ranking))
@@ -53,12 +50,3 @@ def capability_pivot(counts: DataFrame, industries: Mapping[str, str] = STUDIED_
 def top_capabilities(counts: DataFrame, limit: int = 3) -> DataFrame:
     """The rows of ``capability_counts`` for the groups that each industry stresses most."""
     return counts.where(F.col("place") <= limit)
-
-
-def _keyword_groups(rules: RuleBook) -> dict[str, list[str]]:
-    labelled = rules.labelled("capability")
-    groups: dict[str, list[str]] = {category: [] for _, category in labelled}
-    for keyword, category in labelled:
-        if keyword:
-            groups[category].append(keyword.lower())
-    return groups

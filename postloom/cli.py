@@ -5,9 +5,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from postloom.analytics.collection import with_stale_fallback
 from postloom.learning.industry import IndustryClassifier
+from postloom.learning.roles import RoleReport
 from postloom.learning.salary import SalaryEstimator
 from postloom.learning.skill_tags import SkillTagger
 from postloom.model import SITES
@@ -18,6 +20,7 @@ from postloom.plans.file_merge import merge_files
 from postloom.plans.handoff import Handoff
 from postloom.plans.landing import validate_landing
 from postloom.plans.notifications import ActiveSheet, AlertOutbox
+from postloom.plans.reach import ReachSummaries
 from postloom.plans.refresh import SCHEDULED_RUN_TIME, EmptyRunError, Refresh
 from postloom.plans.registry import PostingRegistry
 from postloom.plans.report import MarketReport
@@ -25,6 +28,7 @@ from postloom.plans.site_tables import SiteTable
 from postloom.plans.warehouse import Warehouse
 from postloom.queries.catalog import QUERIES
 from postloom.session import get_session
+from postloom.sources.collector_files import read_files, read_inbox
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import has_table, read_table
 from postloom.storage.tables import VersionedFolder
@@ -82,11 +86,17 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("--first-day", type=date.fromisoformat, help="default: the earliest with rows")
     catch_up.add_argument("--last-day", type=date.fromisoformat, help="default: the latest with rows")
     file_merge = add("merge-files", _merge_files, dated=True)
-    file_merge.add_argument("--inbox", required=True, help="folder of the collectors' CSV files")
+    delivery = file_merge.add_mutually_exclusive_group(required=True)
+    delivery.add_argument("--inbox", help="folder of the collectors' CSV files by day and site")
+    delivery.add_argument("--file", nargs=2, action="append", metavar=("SITE", "PATH"), help="one CSV file; repeatable")
+    for command in (refresh, catch_up):
+        command.add_argument("--reuse-stale", action="store_true", help="for a silent site, take its last delivery")
     for command in (daily_run, refresh, catch_up, file_merge):
         command.add_argument("--run-time", default=SCHEDULED_RUN_TIME, help="time of day for the run log")
     add("publish", _publish, dated=True)
     add("report", _report)
+    add("reach", _reach, dated=True)
+    add("roles", _roles)
     add("train", _train).add_argument("model", choices=LEARNERS)
     add("predict", _predict).add_argument("model", choices=LEARNERS)
     stream = add("stream", _stream)
@@ -115,19 +125,21 @@ def _daily_run(spark: SparkSession, options: Options) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Merge a day's collected rows into the warehouse."""
-    _open_refresh(spark, options).run(read_table(spark, options.data, "source_postings"), [options.run_date])
+    _open_refresh(spark, options).run(_collected_rows(spark, options), [options.run_date])
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Merge the days of a range that the warehouse has not completed."""
-    rows = read_table(spark, options.data, "source_postings")
-    backfill(_open_refresh(spark, options), rows, options.first_day, options.last_day)
+    backfill(_open_refresh(spark, options), _collected_rows(spark, options), options.first_day, options.last_day)
 
 
 def _merge_files(spark: SparkSession, options: Options) -> None:
     """Merge a day's collector files into CSV files of all, new and active postings."""
-    rules = RuleBook.read(spark, options.data)
-    merge_files(spark, options.inbox, options.output, [options.run_date], rules, options.run_time)
+    day = options.run_date
+    texts = read_inbox(spark, options.inbox, [day]) if options.inbox else read_files(spark, options.file, day)
+    warehouse = merge_files(texts, options.output, [day], RuleBook.read(spark, options.data), options.run_time)
+    if day not in warehouse.all_jobs.days():
+        raise EmptyRunError(f"No collector file of {day} has a readable record.")
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
@@ -149,6 +161,18 @@ def _report(spark: SparkSession, options: Options) -> None:
     MarketReport(spark, options.output).publish(postings, RuleBook.read(spark, options.data))
 
 
+def _reach(spark: SparkSession, options: Options) -> None:
+    """Add a day's summary of distinct postings and employers, and show the estimates per week and overall."""
+    summaries = ReachSummaries(spark, options.output)
+    summaries.update(read_table(spark, options.data, "source_postings"), [options.run_date])
+    summaries.by_period().where("grain <> 'day'").orderBy("grain", "period_start", "source").show(SHOWN_ROWS)
+
+
+def _roles(spark: SparkSession, options: Options) -> None:
+    """Cluster the open postings into kinds of roles by their skills, and describe each kind."""
+    RoleReport(spark, options.output).publish(read_table(spark, options.data, "market_postings"))
+
+
 def _train(spark: SparkSession, options: Options) -> None:
     """Train a model on the open postings, save it and log its held-out quality."""
     LEARNERS[options.model](spark, f"{options.output}/models").train(read_table(spark, options.data, "market_postings"))
@@ -176,5 +200,10 @@ def _query(spark: SparkSession, options: Options) -> None:
     QUERIES[options.name](spark, options.data).write.parquet(options.output)
 
 
+def _collected_rows(spark: SparkSession, options: Options) -> DataFrame:
+    rows = read_table(spark, options.data, "source_postings")
+    return with_stale_fallback(rows) if options.reuse_stale else rows
+
+
 def _open_refresh(spark: SparkSession, options: Options) -> Refresh:
     return Refresh.between(spark, options.data, options.output, options.run_time)

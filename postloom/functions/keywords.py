@@ -46,21 +46,19 @@ def found_keywords(text: ColumnOrName, keywords: Iterable[str]) -> Column:
     return _search(text, ((keyword, keyword) for keyword in dict.fromkeys(keywords)), every, True)
 
 
-def occurrences(text: Column, keywords: Column) -> Column:
-    """The occurrences of an array of non-empty keywords, each counted on its own and without overlap.
+def occurrences(text: ColumnOrName, rules: Iterable[tuple[str, str]]) -> Column:
+    """For each ``(keyword, label)`` rule that matches, its ``label`` and its non-overlapping ``occurrences``."""
 
-    Most keywords are absent from most texts, and ruling one out is much faster than counting it.
-    """
-
-    def count(keyword: Column) -> Column:
-        removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, keyword))
-        return (removed_bytes / F.octet_length(keyword)).cast("bigint")
+    def count_in(lowered: Column) -> Column:
+        def count(rule: Column) -> Column:
+            removed_bytes = F.octet_length(lowered) - F.octet_length(F.replace(lowered, rule["needle"].cast("string")))
+            times = (removed_bytes / F.octet_length(rule["needle"])).cast("bigint")
+            return F.struct(rule["label"].alias("label"), times.alias("occurrences"))
 
-    def held_by(haystack: Column) -> Column:
-        return F.filter(keywords, lambda keyword: F.contains(haystack, keyword.cast("binary")))
+        lowered_rules = ((keyword.lower(), label) for keyword, label in rules)
+        return F.transform(_search(lowered, lowered_rules, F.filter, ignore_case=False), count)
 
-    present = let(text.cast("binary"), held_by)
-    return F.aggregate(present, F.lit(0).cast("bigint"), lambda total, keyword: total + count(keyword))
+    return let(F.lower(text), count_in)
 
 
 def _search(text: ColumnOrName, rules: Iterable[tuple[str, str]], how: Search, ignore_case: bool) -> Column:
@@ -68,19 +66,12 @@ def _search(text: ColumnOrName, rules: Iterable[tuple[str, str]], how: Search, i
 
     The test compares UTF-8 bytes, which finds the same matches as comparing text and is faster.
     """
-
-    def comparable(value: Column) -> Column:
-        return (F.lower(value) if ignore_case else value).cast("binary")
-
-    listed = constant(
-        [
-            {"needle": keyword.lower() if ignore_case else keyword, "label": label}
-            for keyword, label in rules
-            if keyword
-        ],
-        "array<struct<needle: string, label: string>>",
-    ).cast("array<struct<needle: binary, label: string>>")
+    needles = [
+        {"needle": keyword.lower() if ignore_case else keyword, "label": label} for keyword, label in rules if keyword
+    ]
+    listed = constant(needles, "array<struct<needle: string, label: string>>")
+    encoded = listed.cast("array<struct<needle: binary, label: string>>")
     return let(
-        comparable(or_empty(text)),
-        lambda haystack: how(listed, lambda rule: F.contains(haystack, rule["needle"])),
+        or_empty(F.lower(text) if ignore_case else text).cast("binary"),
+        lambda haystack: how(encoded, lambda rule: F.contains(haystack, rule["needle"])),
     )

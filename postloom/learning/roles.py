@@ -11,6 +11,7 @@ from postloom.functions.skills import skill_set
 from postloom.operators.frames import with_settled_column
 from postloom.operators.ranking import most_frequent_per
 from postloom.storage.scratch import materialize
+from postloom.storage.tables import VersionedFolder
 
 # Bounds the size of a cluster centre. Rarer skills would add about the same distance to every centre.
 MAX_DIMENSIONS = 4096
@@ -18,6 +19,18 @@ MAX_ITERATIONS = 50
 SEED = 7
 
 
+class RoleReport(VersionedFolder):
+    """A folder with each posting's role in ``postings`` and a description of the roles in ``roles``."""
+
+    def publish(self, postings: DataFrame) -> DataFrame:
+        """Cluster the postings, replace both tables together and return the stored assignments."""
+        with self.new_version() as folder:
+            assign_roles(postings).write.parquet(f"{folder}/postings")
+            assigned = self.spark.read.parquet(f"{folder}/postings")
+            describe_roles(assigned).write.parquet(f"{folder}/roles")
+        return assigned
+
+
 def assign_roles(postings: DataFrame, roles: int = 7) -> DataFrame:
     """``row_id``, ``skills`` and a ``cluster_no`` from 0 without gaps for every posting that names a skill.
 

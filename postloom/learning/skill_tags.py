@@ -8,10 +8,11 @@ from postloom.functions.skills import skill_set
 from postloom.functions.text import spaced
 from postloom.learning.base import Learner, used_for
 from postloom.learning.cues import cue_strengths, cue_terms
-from postloom.operators.frames import no_rows, small_table
+from postloom.model import SITE_WITH_TAGS
+from postloom.operators.frames import no_rows, small_table, with_settled_column
 from postloom.operators.ranking import most_frequent, top_per
+from postloom.storage.scratch import materialize
 
-SITE_WITH_TAGS = "site1"
 TARGET_SKILLS = 20
 CUES_PER_SKILL = 100
 
@@ -43,7 +44,7 @@ class SkillTagger(Learner):
         targets = small_table(self.spark, shares.items(), "skill string, share double")
         targeted = training.withColumn("skills", F.array_intersect("skills", constant(list(shares), "array<string>")))
         cues = cue_strengths(targeted).join(targets, "skill").where(F.col("confidence") >= (1 + F.col("share")) / 2)
-        strongest = top_per(cues, ["skill"], [F.desc("postings"), "term"], CUES_PER_SKILL)
+        strongest = top_per(_without_implied_phrases(cues), ["skill"], [F.desc("postings"), "term"], CUES_PER_SKILL)
         model = (
             targets.join(strongest.select("skill", "term"), "skill", "left")
             .groupBy("skill", "share")
@@ -62,7 +63,7 @@ class SkillTagger(Learner):
         # Without any cue for a skill, the best guess is whatever most tagged postings do.
         predicted = F.when(F.size("cues") > 0, F.arrays_overlap("held_cues", "cues")).otherwise(F.col("share") > 0.5)
         return (
-            examples.withColumn("held_cues", F.array_intersect(all_cues, "terms"))
+            with_settled_column(examples, "held_cues", F.array_intersect("terms", all_cues))
             .select("*", F.inline(targets))
             .select(
                 "row_id",
@@ -82,3 +83,11 @@ class SkillTagger(Learner):
             F.try_divide(right, tagged).alias("recall"),
             F.try_divide(2 * right, predicted + tagged).alias("f1"),
         )
+
+
+def _without_implied_phrases(cues: DataFrame) -> DataFrame:
+    """A phrase adds nothing if one of its words is a cue for the same skill."""
+    cues = materialize(cues, "cues")
+    phrase_words = cues.where(F.col("term").contains(" ")).withColumn("word", F.explode(F.split("term", " ")))
+    implied = phrase_words.join(cues.select("skill", F.col("term").alias("word")), ["skill", "word"])
+    return cues.join(implied, ["skill", "term"], "left_anti")

@@ -1,5 +1,7 @@
 """Discovering other spellings of dictionary skills, such as 파이썬 for Python."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,10 @@ from postloom.functions.keywords import contains_any
 from postloom.functions.skills import skill_set
 from postloom.functions.text import spaced
 from postloom.learning.cues import cue_strengths, cue_terms
+from postloom.model import SITE_WITH_TAGS
+from postloom.operators.frames import with_settled_column
 from postloom.operators.ranking import first_per
+from postloom.operators.substring_join import substring_join
 from postloom.sources.rules import RuleBook
 from postloom.storage.scratch import materialize
 
@@ -19,44 +24,55 @@ PHRASE_COVERAGE = 0.9
 def discover_spellings(postings: DataFrame, rules: RuleBook, min_confidence: float = 0.5) -> DataFrame:
     """Proposed keywords: each ``spelling`` with its dictionary ``skill`` and the evidence for it.
 
-    A posting that carries a skill without spelling it the dictionary's way must name it somehow else.
+    An employer who tags a skill without spelling it the dictionary's way must name it somehow else.
     A term that keeps turning up in just those postings is that other name. Related skills do not
-    qualify, because they also occur next to the dictionary's spelling.
+    qualify, because they also occur next to the dictionary's spelling. ``gained_postings`` counts the
+    postings of all sites that lack the skill and would get it from the new keyword.
     """
     keywords = rules.keywords("skill")
+    described = with_settled_column(postings.where(F.col("description") != ""), "tags", skill_set("skills"))
+    proposals = materialize(_proposals(described, keywords, min_confidence), "spellings")
+    texts = described.select("description", "tags")
+    mentions = substring_join(texts, proposals.select("term", "skill"), "description", "term")
+    gains = mentions.groupBy("term").agg(F.count_if(~F.array_contains("tags", F.col("skill"))).alias("gained_postings"))
     spelling_of = constant({keyword.lower(): keyword for keyword in reversed(keywords)}, "map<string, string>")
+    return proposals.join(gains, "term", "left").select(
+        F.element_at(spelling_of, F.col("skill")).alias("skill"),
+        F.col("term").alias("spelling"),
+        "postings",
+        (F.col("postings") / F.col("term_postings")).alias("precision"),
+        "confidence",
+        F.zeroifnull("gained_postings").alias("gained_postings"),
+    )
+
+
+def _proposals(described: DataFrame, keywords: Sequence[str], min_confidence: float) -> DataFrame:
+    """Only employers' own tags are evidence: skills that the dictionary found never come with another spelling."""
+    known = constant([keyword.lower() for keyword in keywords], "array<string>")
     unspelled = let(
         F.lower(spaced("title", "description")),
-        lambda text: F.filter("tags", lambda tag: F.map_contains_key(spelling_of, tag) & ~text.contains(tag)),
-    )
-    examples = (
-        postings.withColumn("tags", skill_set("skills"))
-        .where((F.col("description") != "") & (F.size("tags") > 0))
-        .select(cue_terms("description").alias("terms"), unspelled.alias("skills"))
+        lambda text: F.filter("tags", lambda tag: F.array_contains(known, tag) & ~text.contains(tag)),
     )
+    tagged = described.where((F.col("source") == SITE_WITH_TAGS) & (F.size("tags") > 0))
+    examples = tagged.select(cue_terms("description").alias("terms"), unspelled.alias("skills"))
     reliable = cue_strengths(examples).where(F.col("confidence") >= min_confidence)
     candidates = materialize(first_per(reliable, ["term"], [F.desc("confidence"), "skill"]), "spellings")
-    return (
-        candidates.join(_redundant_terms(candidates), "term", "left_anti")
-        .where(~contains_any("term", keywords))
-        .select(
-            F.element_at(spelling_of, F.col("skill")).alias("skill"),
-            F.col("term").alias("spelling"),
-            "postings",
-            (F.col("postings") / F.col("term_postings")).alias("precision"),
-            "confidence",
-        )
-    )
+    return candidates.join(_redundant_terms(candidates), "term", "left_anti").where(~contains_any("term", keywords))
 
 
 def _redundant_terms(candidates: DataFrame) -> DataFrame:
-    """Of a phrase and a word in it that signal the same skill, the one that adds nothing."""
+    """Of two overlapping terms that signal the same skill, the one that adds nothing."""
     phrase_words = candidates.where(F.col("term").contains(" ")).select(
         "skill",
         F.col("term").alias("phrase"),
         F.col("postings").alias("phrase_postings"),
-        F.explode(F.split("term", " ")).alias("term"),
+        F.posexplode(F.split("term", " ")).alias("side", "term"),
     )
     is_covered = F.col("phrase_postings") >= PHRASE_COVERAGE * F.col("postings")
-    redundant = F.when(is_covered, F.col("term")).otherwise(F.col("phrase"))
-    return phrase_words.join(candidates, ["skill", "term"]).select(redundant.alias("term"))
+    word_or_phrase = F.when(is_covered, F.col("term")).otherwise(F.col("phrase"))
+    nested = phrase_words.join(candidates, ["skill", "term"]).select(word_or_phrase.alias("term"))
+
+    # A phrase that begins where a stronger one ends, or the reverse, is half of it plus a neighbouring word.
+    rivals = phrase_words.withColumn("side", 1 - F.col("side")).groupBy("skill", "term", "side")
+    chained = phrase_words.join(rivals.agg(F.max("phrase_postings").alias("postings")), ["skill", "term", "side"])
+    return nested.union(chained.where(F.col("phrase_postings") < F.col("postings")).select("phrase"))

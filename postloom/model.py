@@ -9,6 +9,9 @@ ALL_SITES = "all"
 # This site shows its descriptions as images, so its postings are judged by their title alone.
 TITLE_ONLY_SITE = "site2"
 
+# On this site employers tag skills themselves; elsewhere skills are what the dictionary found.
+SITE_WITH_TAGS = "site1"
+
 POSTING_COLUMNS = (
     "source",
     "company",

@@ -2,27 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from postloom.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, if_blank, or_empty
-from postloom.model import POSTING_COLUMNS, UNDISCLOSED
+from postloom.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
+from postloom.model import POSTING_COLUMNS, UNDISCLOSED, text_fields
 
 # Spreadsheet tools drop columns that are mostly empty, so these get a placeholder instead.
 UNDISCLOSED_IF_BLANK = ("employment_type", "salary")
 
 
 def conform(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep`` followed by the posting columns, as text without nulls.
+    """The columns ``keep`` followed by the posting columns, as text without nulls; a missing one is blank."""
+    postings = bind_by_name(rows, StructType.fromDDL(text_fields(POSTING_COLUMNS)), keep)
+    return postings.fillna("", POSTING_COLUMNS).replace("", UNDISCLOSED, UNDISCLOSED_IF_BLANK)
 
-    Columns are found by name, ignoring byte-order marks and padding; the first of a name counts, and
-    a missing one is blank.
+
+def bind_by_name(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep`` followed by those of ``schema`` in its types, with null for a missing one.
+
+    Names are compared without byte-order marks and padding, and the first column of a name counts.
     """
     names = [name.replace(BYTE_ORDER_MARK, "").strip(WHITE_SPACE) for name in rows.columns]
     unique = [name if names.index(name) == index else f"_repeat_{index}" for index, name in enumerate(names)]
-
-    def cell(name: str) -> Column:
-        value = F.col(name).cast("string") if name in names else F.lit("")
-        return (if_blank(value, UNDISCLOSED) if name in UNDISCLOSED_IF_BLANK else or_empty(value)).alias(name)
-
-    return rows.toDF(*unique).select(*keep, *map(cell, POSTING_COLUMNS))
+    cells = (
+        f"cast({field.name if field.name in names else 'null'} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in schema
+    )
+    return rows.toDF(*unique).selectExpr(*keep, *cells)

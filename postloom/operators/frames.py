@@ -33,9 +33,9 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_settled_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters will read instead of computing it again.
+    """Add a costly column that later steps will read instead of computing it again.
 
-    Spark pushes a filter below a projection by copying the expression into it, but not below a
-    generator.
+    Spark copies a projected expression into the filters that use it, and evaluates it anew for each
+    row that a later ``explode`` yields. It does neither with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from postloom.operators.calendar import days_in
 from postloom.plans.concurrency import run_together
@@ -21,10 +21,11 @@ log = logging.getLogger(__name__)
 FILE_ORDER = ("source", "file_id", "record_no")
 
 
-def load_files(spark: SparkSession, inbox: str, output_dir: str, days: Sequence[date]) -> DataFrame:
-    """Store the inbox's files of ``days`` as ``loaded`` records and a ``quarantine``; return the records."""
+def load_files(texts: DataFrame, output_dir: str, days: Sequence[date]) -> DataFrame:
+    """Store the collector files of ``days`` as ``loaded`` records and a ``quarantine``; return the records."""
+    spark = texts.sparkSession
     # Opening many small files is the costly part, so it is done once for both tables.
-    texts = materialize(collector_files.read_inbox(spark, inbox, days), "file-texts")
+    texts = materialize(texts, "file-texts")
     loaded = DatedTable(spark, f"{output_dir}/loaded", collector_files.RECORD_SCHEMA)
     quarantine = DatedTable(spark, f"{output_dir}/quarantine", collector_files.QUARANTINE_SCHEMA)
     run_together(
@@ -36,18 +37,16 @@ def load_files(spark: SparkSession, inbox: str, output_dir: str, days: Sequence[
 
 
 def merge_files(
-    spark: SparkSession,
-    inbox: str,
-    output_dir: str,
-    days: Sequence[date],
-    rules: RuleBook,
-    run_time: str = SCHEDULED_RUN_TIME,
+    texts: DataFrame, output_dir: str, days: Sequence[date], rules: RuleBook, run_time: str = SCHEDULED_RUN_TIME
 ) -> Warehouse:
-    """Merge the files of ``days`` into a warehouse of CSV files, skipping days without a sound record."""
-    records = load_files(spark, inbox, output_dir, days)
+    """Merge the files of ``days`` into a warehouse of CSV files, skipping days without a sound record.
+
+    ``texts`` comes from ``collector_files.read_inbox`` or ``collector_files.read_files``.
+    """
+    records = load_files(texts, output_dir, days)
     delivered = days_in(records, "run_date")
     for day in sorted(set(days) - set(delivered)):
         log.warning("No readable records on %s; the day is skipped.", day)
-    warehouse = Warehouse.at(spark, output_dir, CsvTable)
+    warehouse = Warehouse.at(texts.sparkSession, output_dir, CsvTable)
     Refresh(warehouse, rules, FILE_ORDER, run_time=run_time).run(records, delivered)
     return warehouse

@@ -27,7 +27,7 @@ def read_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "files")
     collector_files.lay_out(read_table(spark, data_dir, "source_files", spread=True), f"{folder}/inbox")
     days = days_in(read_table(spark, data_dir, "source_files"), "run_date")
-    return load_files(spark, f"{folder}/inbox", folder, days)
+    return load_files(collector_files.read_inbox(spark, f"{folder}/inbox", days), folder, days)
 
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

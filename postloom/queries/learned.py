@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postloom.learning.base import Learner
 from postloom.learning.industry import IndustryClassifier
-from postloom.learning.roles import assign_roles, describe_roles
+from postloom.learning.roles import RoleReport
 from postloom.learning.salary import SalaryEstimator
 from postloom.learning.skill_tags import SkillTagger
 from postloom.learning.spellings import discover_spellings
@@ -32,8 +32,7 @@ def salary_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of role of every posting with skills; a description of the kinds is stored on the way."""
-    assigned = assign_roles(read_table(spark, data_dir, "market_postings"))
-    describe_roles(assigned).write.parquet(f"{scratch_folder(spark, 'roles')}/descriptions")
+    assigned = RoleReport(spark, scratch_folder(spark, "roles")).publish(read_table(spark, data_dir, "market_postings"))
     return assigned.select("row_id", F.size("skills").alias("skill_count"), "cluster_no")
 
 

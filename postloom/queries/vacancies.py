@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.analytics import employers, lifetimes, reach, vacancies
+from postloom.analytics import employers, lifetimes, vacancies
 from postloom.operators.calendar import Calendar, days_in
+from postloom.plans.reach import ReachSummaries
 from postloom.queries.merge import DEDUPE_TWO_STAGE_SQL
 from postloom.queries.sql_terms import COMPANY_KEY, SNAPSHOT_DAYS, trim
 from postloom.sources.tables import read_table
 from postloom.storage.scratch import scratch_folder
-from postloom.storage.tables import DatedTable
 
 
 def reposted_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +177,9 @@ def fuzzy_cross_site_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct postings and companies per day, week and whole period, from stored daily summaries."""
     rows = read_table(spark, data_dir, "source_postings")
-    summaries = DatedTable(spark, scratch_folder(spark, "summaries"), reach.SUMMARY_SCHEMA)
-    summaries.replace(reach.daily_summaries(rows), days_in(rows, "run_date"))
-    return reach.reach_by_period(summaries.read())
+    summaries = ReachSummaries(spark, scratch_folder(spark, "summaries"))
+    summaries.update(rows, days_in(rows, "run_date"))
+    return summaries.by_period()
 
 
 def approx_deadline_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

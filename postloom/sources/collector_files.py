@@ -6,7 +6,7 @@ binds by position and judges single records, so files are read as text and split
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from postloom.functions.expressions import ColumnOrName, constant, first_element
 from postloom.functions.text import BYTE_ORDER_MARK, or_empty, trimmed
 from postloom.model import POSTING_COLUMNS, text_fields
 from postloom.operators.conform import conform
-from postloom.operators.frames import no_rows, with_settled_column
+from postloom.operators.frames import no_rows, stack, with_settled_column
 from postloom.sources.tables import SCHEMAS
 from postloom.storage import files
 
@@ -75,6 +75,21 @@ def read_inbox(spark: SparkSession, inbox: str, days: Iterable[date]) -> DataFra
     )
 
 
+def read_files(spark: SparkSession, deliveries: Sequence[tuple[str, str]], day: date) -> DataFrame:
+    """One row per ``(site, path)`` of a day's files that lie outside an inbox; a missing file gives none."""
+    texts = [
+        spark.read.text(path, wholetext=True).select(
+            F.lit(file_id).alias("file_id"),
+            F.lit(day).alias("run_date"),
+            F.lit(site).alias("source"),
+            F.col("value").alias("csv_text"),
+        )
+        for file_id, (site, path) in enumerate(deliveries, 1)
+        if files.is_file(spark, path)
+    ]
+    return stack([no_rows(spark, SCHEMAS["source_files"]), *texts])
+
+
 def postings(texts: DataFrame) -> DataFrame:
     """The sound records of all intact files in the posting columns, bound by header name."""
     positions = F.transform(_posting_columns(), lambda name: F.array_position("header", name).cast("int") - 1)

@@ -1,8 +1,13 @@
-"""The input tables: Parquet files or folders named ``<table>.parquet`` under one data folder."""
+"""The input tables: files or folders named ``<table>.parquet`` under one data folder.
+
+Dictionaries kept by hand and exports from a spreadsheet may be given as ``<table>.csv`` instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from postloom.model import POSTING_COLUMNS, SITES, count_fields, text_fields
+from postloom.operators.conform import bind_by_name
 from postloom.storage import files
 
 _DETAIL_FETCH = "fetch_id bigint, run_date date, posting_ref string, fetched_at timestamp_ntz, http_status int"
@@ -47,14 +52,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     ``spread`` is for work that is heavy on text: it deals a small table out to all cores. A large
     table already has enough splits and is not shuffled.
     """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    if files.exists(spark, csv_path) and not files.exists(spark, path):
+        path, rows = csv_path, _read_csv(spark, csv_path, SCHEMAS[name])
+    else:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and len(rows.inputFiles()) < cores and files.size(spark, path) < SMALL_TABLE_BYTES:
-        return rows.repartition(cores)
-    return rows
+    return rows.repartition(cores) if spread and _is_small(files.first_sizes(spark, path, cores), cores) else rows
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds that input table."""
-    return files.exists(spark, f"{data_dir}/{name}.parquet")
+    return any(files.exists(spark, f"{data_dir}/{name}.{extension}") for extension in ("parquet", "csv"))
+
+
+def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Columns may come in any order or be missing, but files of one folder whose headers differ are refused."""
+    cells = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    return bind_by_name(cells, StructType.fromDDL(schema)).fillna("")
+
+
+def _is_small(file_sizes: list[int], cores: int) -> bool:
+    return len(file_sizes) < cores and sum(file_sizes) < SMALL_TABLE_BYTES

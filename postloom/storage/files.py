@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a single file is there."""
+    file_system, target = _locate(spark, path)
+    return file_system.exists(target) and file_system.getFileStatus(target).isFile()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, relative to the folder."""
     file_system, target = _locate(spark, f"{folder}/{pattern}")
@@ -17,10 +23,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def first_sizes(spark: SparkSession, path: str, limit: int) -> list[int]:
+    """The bytes in each of the first ``limit`` files under a path; the rest of a large folder is not listed."""
     file_system, target = _locate(spark, path)
-    return file_system.getContentSummary(target).getLength()
+    listing, sizes = file_system.listFiles(target, True), []
+    while len(sizes) < limit and listing.hasNext():
+        sizes.append(listing.next().getLen())
+    return sizes
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

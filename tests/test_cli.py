@@ -9,9 +9,10 @@ from postloom.plans.notifications import ActiveSheet, AlertOutbox
 from postloom.plans.registry import PostingRegistry
 from postloom.plans.warehouse import Warehouse
 from postloom.queries.streams import STREAM_NEW_POSTING_ALERTS_SQL
+from postloom.storage.csv_table import CsvTable
 from postloom.streaming.sightings import NewPostingAlerts
 from tests.awkward import RUN_DAYS
-from tests.support import assert_same_rows, records, sql_records, tuples
+from tests.support import assert_same_rows, records, sql_records, tuples, write_tables
 
 
 def run(command, data_dir, output_dir):
@@ -44,6 +45,8 @@ def test_a_day_without_input_ends_with_an_error_status(spark, awkward_dir, tmp_p
         ([f"validate --run-date {RUN_DAYS[0]}"], "list_pages/usable"),
         ([f"site-table site1 --run-date {RUN_DAYS[0]}"], "site1/postings"),
         (["train skills", "predict skills"], "predictions"),
+        ([f"reach --run-date {RUN_DAYS[0]}"], ""),
+        (["roles"], "version=1/roles"),
         (["query top_locations"], ""),
     ],
 )
@@ -53,6 +56,30 @@ def test_commands_store_their_table(spark, awkward_dir, tmp_path, commands, tabl
     assert not spark.read.parquet(str(tmp_path / "out" / table)).isEmpty()
 
 
+def test_a_silent_site_can_be_stood_in_for_by_its_last_delivery(spark, tmp_path):
+    rows = [
+        {"run_date": day, "source": site, "url": site, "title": site, "skills": "SQL"}
+        for day, site in zip(RUN_DAYS, ("site1", "site4"))
+    ]
+    data_dir = write_tables(tmp_path / "in", source_postings=rows)
+    assert run(f"refresh --run-date {RUN_DAYS[1]} --reuse-stale", data_dir, tmp_path / "out") == 0
+    assert tuples(Warehouse.at(spark, f"{tmp_path}/out").all_jobs.read(), "url") == [("site1",), ("site4",)]
+
+
+def test_loose_csv_files_are_merged_by_csv_rules_and_their_export_is_analysed(spark, tmp_path):
+    (tmp_path / "keyword_rules.csv").write_text("keyword,rule_set,rule_id\nPower BI,skill,10\nSQL,skill,9", "utf-8-sig")
+    (tmp_path / "jobs.csv").write_text('url,description\na,"power bi,\n""sql"""\nb,nothing\n')
+    merge = f"merge-files --run-date {RUN_DAYS[0]} --file site1 {tmp_path}/absent.csv"
+    assert run(merge, tmp_path, tmp_path / "out") == 1
+    assert run(f"{merge} --file site3 {tmp_path}/jobs.csv", tmp_path, tmp_path / "out") == 0
+    active = Warehouse.at(spark, f"{tmp_path}/out", CsvTable).active_jobs
+    assert tuples(active.read(), "source", "url", "skills") == [("site3", "a", "SQL, Power BI")]
+
+    shutil.copytree(active.folders()[RUN_DAYS[0]], tmp_path / "market_postings.csv")
+    assert run("query skill_frequency", tmp_path, tmp_path / "skills") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/skills"), "skill", "ratio") == [("Power BI", 100.0), ("SQL", 100.0)]
+
+
 def test_stream(spark, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward_dir}/source_postings.parquet", tmp_path / "inbox")

@@ -102,7 +102,9 @@ def test_keywords_are_literal_and_keep_their_order(spark):
 
 
 def test_occurrences_do_not_overlap_but_may_nest(spark):
-    check(spark, lambda text: occurrences(text, F.lit(["aa", "전환", "전환율"])), {"aaaaa": 2, "전환율 전환": 3, "": 0})
+    rules = [("Aa", "x"), ("전환", "y"), ("전환율", "y"), ("", "z")]
+    cases = {"aaAaa": [("x", 2)], "전환율 전환": [("y", 2), ("y", 1)], "": [], None: []}
+    check(spark, lambda text: occurrences(text, rules), cases)
 
 
 def test_text_helpers(spark):

@@ -19,6 +19,7 @@ from postloom.plans.site_tables import SiteTable
 from postloom.plans.warehouse import Warehouse
 from postloom.queries.history import POSTING_REGISTRY_MERGE_SQL
 from postloom.queries.merge import DAILY_REFRESH_SQL, REFRESH_BACKFILL_RESUME_SQL
+from postloom.sources.collector_files import read_inbox
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import read_table
 from postloom.storage.journal import Journal
@@ -172,7 +173,8 @@ def test_files_are_merged_against_the_former_days_file(spark, tmp_path):
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
     for day in (DAY, NEXT_DAY, THIRD_DAY, date(2030, 1, 1)):
-        warehouse = merge_files(spark, f"{tmp_path}/inbox", f"{tmp_path}/out", [day], rule_book(spark))
+        texts = read_inbox(spark, f"{tmp_path}/inbox", [day])
+        warehouse = merge_files(texts, f"{tmp_path}/out", [day], rule_book(spark))
 
     flags = tuples(flagged_postings(**warehouse.posting_sets()), "run_date", "url", "is_new")
     assert flags == [(DAY, "a", True), (NEXT_DAY, "a", False), (NEXT_DAY, "c", True)]

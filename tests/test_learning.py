@@ -121,6 +121,19 @@ def test_planted_spellings_are_found_and_nothing_else(spark):
     assert tuples(found, "skill", "spelling") == [("GA4", "구글 애널리틱스"), ("Python", "파이썬")]
 
 
+def test_postings_tagged_by_the_dictionary_are_no_evidence_against_a_spelling(spark):
+    tagged = [{"skills": "Python", "description": f"파이썬 {ending}"} for ending in ("경험", "역량")] * 10
+    extracted = [{"source": "site4", "skills": "SQL", "description": "SQL, 파이썬을 씁니다"}] * 60
+    postings = frame(spark, "market_postings", tagged + extracted)
+    found = discover_spellings(postings, rule_book(spark, skill=["Python", "SQL"]))
+    assert tuples(found, "skill", "spelling", "gained_postings") == [("Python", "파이썬", 60)]
+
+
+def test_spellings_are_found_in_realistic_postings(spark, sample_dir):
+    found = tuples(learned.skill_spelling_discovery(spark, sample_dir), "skill", "spelling")
+    assert found == [("Amplitude", "앰플리튜드"), ("GA4", "지에이포"), ("SQL", "쿼리 작성")]
+
+
 def test_planted_themes_are_found(spark):
     rng = Random(1)
     themes = {name: [name + letter for letter in "abcdefghijklmnopqrstuvwxyz"] for name in ("bank", "shop", "game")}
