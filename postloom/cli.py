@@ -14,7 +14,7 @@ from postloom.learning.salary import SalaryEstimator
 from postloom.learning.skill_tags import SkillTagger
 from postloom.model import SITES
 from postloom.operators.calendar import Calendar
-from postloom.plans.backfill import backfill
+from postloom.plans.backfill import DAYS_PER_STEP, backfill
 from postloom.plans.daily_run import DailyRun
 from postloom.plans.file_merge import merge_files
 from postloom.plans.handoff import Handoff
@@ -85,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     catch_up = add("backfill", _backfill)
     catch_up.add_argument("--first-day", type=date.fromisoformat, help="default: the earliest with rows")
     catch_up.add_argument("--last-day", type=date.fromisoformat, help="default: the latest with rows")
+    catch_up.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP, help="days merged in the same jobs")
     file_merge = add("merge-files", _merge_files, dated=True)
     delivery = file_merge.add_mutually_exclusive_group(required=True)
     delivery.add_argument("--inbox", help="folder of the collectors' CSV files by day and site")
@@ -130,7 +131,8 @@ def _refresh(spark: SparkSession, options: Options) -> None:
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Merge the days of a range that the warehouse has not completed."""
-    backfill(_open_refresh(spark, options), _collected_rows(spark, options), options.first_day, options.last_day)
+    refresh, rows = _open_refresh(spark, options), _collected_rows(spark, options)
+    backfill(refresh, rows, options.first_day, options.last_day, options.days_per_step)
 
 
 def _merge_files(spark: SparkSession, options: Options) -> None:

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.operators.calendar import days_in
-from postloom.operators.frames import table_of
 from postloom.plans.refresh import Refresh
 from postloom.plans.warehouse import Warehouse
-from postloom.storage.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +29,11 @@ def backfill(
     A day is recorded as complete after all of its tables are written. Every write of a merge can be
     repeated, so a step that was cut short is simply done again.
     """
-    spark, folder = refresh.warehouse.spark, refresh.warehouse.folder
-    completed = Journal(spark, f"{folder}/completed_days", "run_date date")
+    completed = days_in(refresh.warehouse.completed_days.read(), "run_date")
     delivered = days_in(source_rows, "run_date", first_day, last_day)
-    pending = sorted(set(delivered) - set(days_in(completed.read(), "run_date")))
+    pending = sorted(set(delivered) - set(completed))
     for step in batched(pending, days_per_step):
         refresh.run(source_rows, step)
-        completed.append(table_of(spark, "run_date", step, "date"))
         log.info("Merged %s to %s.", step[0], step[-1])
     return pending
 

@@ -40,8 +40,7 @@ class AlertOutbox(Journal):
 
     def announce(self, snapshots: DataFrame, calendar: Calendar, days: Sequence[date]) -> None:
         """Add the messages for the new postings of ``days`` that are not in the outbox yet."""
-        on_days = F.col("snapshot_date").isin(*days)
         compared = snapshots.where(F.col("snapshot_date").isin(*days, *calendar.before_each(days)))
         message = F.format_string(MESSAGE_FORMAT, "company", "title", if_blank("deadline", ALWAYS_OPEN), "url")
-        alerts = new_postings(compared, calendar).where(on_days).withColumn("message", message)
-        self.append_missing(alerts, ["snapshot_date", "url"], among=on_days)
+        alerts = new_postings(compared, calendar).where(F.col("snapshot_date").isin(*days))
+        self.append_missing(alerts.withColumn("message", message), ["snapshot_date", "url"], partitions=days)

@@ -83,6 +83,7 @@ class Refresh:
             lambda: tables.run_log.append_missing(log_rows, log_rows.columns),
             lambda: tables.record_history(summaries),
         )
+        tables.completed_days.append(log_rows)
 
     def store_snapshots(self, source_rows: DataFrame, days: Sequence[date]) -> None:
         """The first half of a run: write the merged postings of ``days``."""

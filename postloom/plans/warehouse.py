@@ -16,7 +16,10 @@ POSTING_SETS = ("all_jobs", "new_jobs", "active_jobs")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Each day's snapshot with its new and its active postings, the run log and the daily history."""
+    """Each day's snapshot with its new and its active postings, the run log and the daily history.
+
+    ``completed_days`` names the days for which all of these have been written.
+    """
 
     spark: SparkSession
     folder: str
@@ -25,6 +28,7 @@ class Warehouse:
     active_jobs: DatedTable
     run_log: Journal
     history: WholeTable
+    completed_days: Journal
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, posting_table: type[DatedTable] = DatedTable) -> "Warehouse":
@@ -35,6 +39,7 @@ class Warehouse:
             *(posting_table(spark, f"{folder}/{name}", SCHEMAS["posting_snapshots"]) for name in POSTING_SETS),
             Journal(spark, f"{folder}/run_log", SCHEMAS["run_log"]),
             WholeTable(spark, f"{folder}/history", HISTORY_SCHEMA),
+            Journal(spark, f"{folder}/completed_days", "run_date date"),
         )
 
     def posting_sets(self, days: Sequence[date] | None = None) -> dict[str, DataFrame]:

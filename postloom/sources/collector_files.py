@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -22,7 +23,7 @@ from postloom.operators.frames import no_rows, stack, with_settled_column
 from postloom.sources.tables import SCHEMAS
 from postloom.storage import files
 
-PATH_PATTERN = r"/run_date=([0-9-]+)/source=([^/]+)/(-?[0-9]+)\.csv\z"
+PATH_PATTERN = r"/run_date=([0-9-]+)/source=([^/]*)/(-?[0-9]+)\.csv\z"
 
 # A field is an optional quoted part followed by bare text; a lone carriage return is ordinary text.
 QUOTED = '"(?:[^"]+|"")*+"'
@@ -49,7 +50,7 @@ def lay_out(texts: DataFrame, inbox: str) -> None:
         file_system, root = FileSystem.from_uri(inbox_uri)
         for batch in batches:
             for file in batch.to_pylist():
-                folder = f"{root}/run_date={file['run_date']}/source={file['source']}"
+                folder = f"{root}/run_date={file['run_date']}/source={quote(file['source'], safe='')}"
                 unfinished = f"{folder}/.{uuid.uuid4().hex}"
                 file_system.create_dir(folder)
                 with file_system.open_output_stream(unfinished) as stream:
@@ -70,7 +71,8 @@ def read_inbox(spark: SparkSession, inbox: str, days: Iterable[date]) -> DataFra
     return texts.where(F.col("_metadata.file_path").rlike(PATH_PATTERN)).select(
         file_id.cast("bigint").alias("file_id"),
         run_date.cast("date").alias("run_date"),
-        source.alias("source"),
+        # The name is escaped once in the folder and once more in the path that Spark reports.
+        F.url_decode(F.url_decode(source)).alias("source"),
         F.col("value").alias("csv_text"),
     )
 

@@ -1,8 +1,8 @@
 """Logs and outboxes: plain Parquet folders that are only ever added to."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postloom.operators.frames import no_rows
@@ -18,20 +18,21 @@ class Journal:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
 
-    def read(self) -> DataFrame:
-        """Every row appended so far."""
-        if not files.exists(self.spark, self.path):
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """Every row appended so far, or those of some partitions without even listing the others."""
+        wanted = [self.path] if partitions is None else [f"{self.path}/{self.partition_by}={key}" for key in partitions]
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.load(folders, "parquet", self.schema, basePath=self.path).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, whether or not equal ones are stored."""
         rows.select(*self.schema.names).write.parquet(self.path, "append", self.partition_by)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], partitions: Iterable | None = None) -> None:
         """Add the rows whose key is not stored yet, so that a retry fills gaps and doubles nothing.
 
-        ``among`` narrows the stored rows to compare with, typically to the partitions being written.
+        Naming the ``partitions`` that the rows belong to keeps the cost from growing with the table.
         """
-        stored = self.read() if among is None else self.read().where(among)
-        self.append(rows.join(stored, list(keys), "left_anti"))
+        self.append(rows.join(self.read(partitions), list(keys), "left_anti"))

@@ -120,7 +120,9 @@ class DatedTable(_Table):
     def superseded(self) -> list[str]:
         partitions = self._partitions()
         current = dict(partitions)
-        return [folder for day, folder in partitions if folder != current[day]]
+        in_use = set(map(_parent, current.values()))
+        replaced_days = [folder for day, folder in partitions if folder != current[day] and _parent(folder) in in_use]
+        return [folder for folder in self.versions() if folder not in in_use] + replaced_days
 
     def _partitions(self) -> list[tuple[date, str]]:
         finished = set(self.versions())
@@ -128,7 +130,7 @@ class DatedTable(_Table):
         return [
             (date.fromisoformat(folder.rpartition("=")[2]), folder)
             for folder in (f"{self.path}/{name}" for name in found)
-            if folder.rpartition("/")[0] in finished
+            if _parent(folder) in finished
         ]
 
     def _write_empty_day(self, folder: str) -> None:
@@ -176,5 +178,9 @@ class KeyedTable(_Table):
         return first_per(rows, self.keys, [F.desc("version")]).drop("version")
 
 
+def _parent(folder: str) -> str:
+    return folder.rpartition("/")[0]
+
+
 def _version_number(path: str) -> int:
     return int(path.rpartition("version=")[2].partition("/")[0])

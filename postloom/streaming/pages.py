@@ -43,13 +43,13 @@ class ListingIngest(PageStream):
         self.quarantine = Journal(spark, f"{output_dir}/quarantine", landed.QUARANTINE_SCHEMA, partition_by="run_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        same_days = F.col("run_date").isin(*days_in(batch, "run_date"))
+        days = days_in(batch, "run_date")
         listings = stack(parser.listings(batch).select(*self.listings.schema.names) for parser in PARSERS.values())
         unreadable = landed.unusable_fetches(batch, "list_pages")
         run_together(
             self.spark,
-            lambda: self.listings.append_missing(listings.distinct(), landed.LISTING_ORDER, among=same_days),
-            lambda: self.quarantine.append_missing(unreadable.distinct(), ["fetch_id"], among=same_days),
+            lambda: self.listings.append_missing(listings.distinct(), landed.LISTING_ORDER, partitions=days),
+            lambda: self.quarantine.append_missing(unreadable.distinct(), ["fetch_id"], partitions=days),
         )
 
     def read(self) -> DataFrame:

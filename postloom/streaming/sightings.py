@@ -66,7 +66,7 @@ class NewPostingAlerts(SightingStream):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         alerts = batch.withColumn("batch_id", F.lit(batch_id))
-        self.outbox.append_missing(alerts, ["url"], among=F.col("batch_id") == batch_id)
+        self.outbox.append_missing(alerts, ["url"], partitions=[batch_id])
 
     def read(self) -> DataFrame:
         return self.outbox.read().drop("batch_id")

@@ -19,7 +19,7 @@ from postloom.plans.site_tables import SiteTable
 from postloom.plans.warehouse import Warehouse
 from postloom.queries.history import POSTING_REGISTRY_MERGE_SQL
 from postloom.queries.merge import DAILY_REFRESH_SQL, REFRESH_BACKFILL_RESUME_SQL
-from postloom.sources.collector_files import read_inbox
+from postloom.sources.collector_files import lay_out, read_inbox
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import read_table
 from postloom.storage.journal import Journal
@@ -105,6 +105,12 @@ def test_a_backfill_resumes_wherever_it_stopped(spark, refresh, monkeypatch, own
     assert tuples(run_overview(refresh.warehouse)) == [(DAY, 2, 1, 1, 1, 0, 1, 1), (NEXT_DAY, 1, 1, 0, 1, 1, 1, 1)]
 
 
+def test_a_backfill_leaves_the_days_of_ordinary_runs_alone(spark, refresh):
+    rows = frame(spark, "source_postings", [posting("a")])
+    refresh.run(rows, [DAY])
+    assert backfill(refresh, rows) == []
+
+
 def test_a_site_table_quarantines_and_replaces_only_its_own_day(spark, landed_dir, tmp_path):
     table, rules = SiteTable(spark, f"{tmp_path}/out", "site4"), RuleBook.read(spark, landed_dir)
     table.build(landed_dir, [DAY, NEXT_DAY], rules)
@@ -183,6 +189,14 @@ def test_files_are_merged_against_the_former_days_file(spark, tmp_path):
     assert tuples(quarantine, "file_id", "record_no", "reason") == [(1, 2, "overlong_record"), (3, None, "cut_file")]
 
 
+def test_archived_files_stay_in_the_inbox_whatever_their_source_is_called(spark, tmp_path):
+    sources = ["", "../../../elsewhere", "새 사이트 100%+:*"]
+    archive = frame(spark, "source_files", [{"source": source, "csv_text": "url"} for source in sources])
+    lay_out(archive, f"{tmp_path}/in box")
+    assert tuples(read_inbox(spark, f"{tmp_path}/in box", [DAY])) == tuples(archive)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["in box"]
+
+
 def test_a_day_without_open_postings_empties_the_sheet(spark, tmp_path):
     snapshots = frame(spark, "posting_snapshots", [posting("a", day, deadline=str(DAY)) for day in (DAY, NEXT_DAY)])
     sheet = ActiveSheet(spark, str(tmp_path))

@@ -40,6 +40,7 @@ def test_a_day_can_be_replaced_by_nothing(spark, tmp_path, rows):
     table.replace(rows((MONDAY, "a")), [MONDAY])
     table.replace(rows(), [MONDAY])
     assert (table.days(), tuples(table.read())) == ([MONDAY], [])
+    assert table.superseded() == [f"{tmp_path}/version=1"]
 
 
 def test_an_unfinished_version_is_never_read(spark, tmp_path, rows):
@@ -76,6 +77,9 @@ def test_a_retried_append_only_fills_gaps(spark, tmp_path, rows):
     journal.append_missing(rows((MONDAY, "a")), ["day", "text"])
     journal.append_missing(rows((MONDAY, "a"), (MONDAY, "b")), ["day", "text"])
     assert tuples(journal.read()) == [(MONDAY, "a"), (MONDAY, "b")]
+    for _ in range(2):
+        journal.append_missing(rows((TUESDAY, "a")), ["text"], partitions=[TUESDAY])
+    assert tuples(journal.read([TUESDAY])) == [(TUESDAY, "a")]
 
 
 def test_csv_loses_no_character_for_spark_or_another_reader(spark, tmp_path):
