@@ -102,6 +102,13 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
     assert len(actual) == len(expected)
 
 
+def assert_result(result: DataFrame, expected: Iterable[Mapping]) -> None:
+    """The result holds exactly the expected rows, which may have further columns and must not be none."""
+    expected = [{name: row[name] for name in result.columns} for row in expected]
+    assert expected
+    assert_same_rows(records(result), expected)
+
+
 def sql_records(sql: str, data_dir: str) -> list[dict]:
     """The result of a DuckDB statement over the input tables of a data folder."""
     with duckdb.connect() as connection:

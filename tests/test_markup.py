@@ -1,7 +1,9 @@
-"""HTML selection against hand-made pages and against Python's own decoder. All pages are made up."""
+"""HTML selection against hand-made pages and against Python's own parser. All pages are made up."""
 
 import html
+import json
 from html.entities import html5
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -14,8 +16,42 @@ from postloom.functions.markup import (
     select_all,
     select_first,
 )
+from postloom.queries import sites
 from postloom.sources import site3
-from tests.support import check, frame, tuples
+from tests import brute_force
+from tests.support import assert_result, check, frame, tuples, write_tables
+
+TEXTS = [
+    *["서울", " 신입 ", "학력무관 경력", "정규직", "🚀", "\n  ", "a > b", "it's", 'x="y', "& ", "<br>", "<img alt='a>b'>"],
+    *["&nbsp;", "&amp;lt;", "&lt;b&gt;", "&#39;", "&#xAC00;", "&#32;", "<!-- <div> -->"],
+]
+CLASSES = {
+    "div": ["job_condition", "item_recruit_ad"],
+    "span": ["date", "dated", site3.TITLE_CLASS, " ".join(site3.COMPANY_CLASSES), site3.LABEL_CLASS],
+    "h2": ["job_tit"],
+    "strong": ["corp_name"],
+    "a": ["date"],
+}
+
+
+def random_tree(rng, depth, tags=("div", "div", "span", "span", "h2", "strong", "a", "a", "a")):
+    """Well-formed HTML that nests the sites' elements in any way and spells their tags in any way."""
+    if depth == 0 or rng.random() < 0.3:
+        return rng.choice(TEXTS)
+    tag = rng.choice(tags)
+    values = {
+        "class": rng.choice(["", "z "]) + rng.choice(CLASSES[tag]) + rng.choice(["", " y"]),
+        "title": rng.choice([" t ", "", 'a "b" <div class="item_recruit">', "it's & </a>"]),
+        "href": site3.POSTING_PATH + rng.choice([*"123456789", "", "1a"]) + rng.choice(["", "?a=1&b=2"]),
+    }
+    attributes = ""
+    for name in rng.sample(sorted(values), rng.choice([1, 3, 3])):
+        quote = rng.choice("\"'")
+        value = values[name].replace("&", "&amp;").replace(quote, html.escape(quote))
+        attributes += f" {rng.choice([name, name.upper()])}{rng.choice(['=', ' = '])}{quote}{value}{quote}"
+    inner_tags = [inner for inner in tags if not tag == inner == "a"]
+    content = "".join(random_tree(rng, depth - 1, inner_tags) for _ in range(rng.randint(0, 5)))
+    return f"<{rng.choice([tag, tag.upper()])}{attributes}>{content}</{tag}>"
 
 
 def texts_of(elements):
@@ -78,3 +114,14 @@ def test_a_link_belongs_to_the_nearest_div_around_it(spark):
     page = f"{link(1)}<div>{title('outer')}{inner}{link(3, '<div></div>')}{link(2)}{link(1)}</div>{inner}"
     cards = site3.listings(frame(spark, "list_pages", [{"source": "site3", "body": page}]))
     assert tuples(cards, "item_no", "posting_ref", "title") == [(2, "2", "inner"), (3, "3", "outer")]
+
+
+def test_random_trees_give_the_cards_that_a_real_parser_finds(spark, tmp_path):
+    rng = Random(1)
+    bodies = [f'<div class="item_recruit">{random_tree(rng, 5)}</div>' * 2 + random_tree(rng, 3) for _ in range(200)]
+    pages = [{"source": "site2", "body": json.dumps({"innerHTML": body})} for body in bodies]
+    data_dir = write_tables(tmp_path, list_pages=pages + [{"source": "site3", "body": body} for body in bodies])
+    assert_result(sites.site2_card_extract(spark, data_dir), brute_force.site2_cards(data_dir))
+    assert_result(sites.site2_condition_spans(spark, data_dir), brute_force.site2_cards(data_dir))
+    assert_result(sites.site3_card_extract(spark, data_dir), brute_force.site3_cards(data_dir))
+    assert_result(sites.site3_company_label_audit(spark, data_dir), brute_force.site3_label_counts(data_dir))

@@ -7,14 +7,7 @@ from operator import itemgetter
 from postloom.model import POSTING_COLUMNS
 from postloom.queries import collection, merge, sites, streams
 from tests import brute_force
-from tests.support import assert_same_rows, records, sql_records, stored_rows, write_tables
-
-
-def assert_result(result, expected):
-    """The result holds exactly the expected rows, which may have further columns and must not be none."""
-    expected = [{name: row[name] for name in result.columns} for row in expected]
-    assert expected
-    assert_same_rows(records(result), expected)
+from tests.support import assert_result, sql_records, stored_rows, write_tables
 
 
 def merged_by_sql(rows, data_dir, folder):
