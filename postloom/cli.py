@@ -28,7 +28,7 @@ from postloom.plans.site_tables import SiteTable
 from postloom.plans.warehouse import Warehouse
 from postloom.queries.catalog import QUERIES
 from postloom.session import get_session
-from postloom.sources.collector_files import read_files, read_inbox
+from postloom.sources.collector_files import lay_out, read_files, read_inbox
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import has_table, read_table
 from postloom.storage.tables import VersionedFolder
@@ -94,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--reuse-stale", action="store_true", help="for a silent site, take its last delivery")
     for command in (daily_run, refresh, catch_up, file_merge):
         command.add_argument("--run-time", default=SCHEDULED_RUN_TIME, help="time of day for the run log")
+    add("restore-files", _restore_files, dated=True)
     add("publish", _publish, dated=True)
     add("report", _report)
     add("reach", _reach, dated=True)
@@ -144,6 +145,12 @@ def _merge_files(spark: SparkSession, options: Options) -> None:
         raise EmptyRunError(f"No collector file of {day} has a readable record.")
 
 
+def _restore_files(spark: SparkSession, options: Options) -> None:
+    """Write a day's archived collector files into an inbox again, to be inspected or merged anew."""
+    archive = read_table(spark, options.data, "source_files")
+    lay_out(archive.where(archive["run_date"] == options.run_date), options.output)
+
+
 def _publish(spark: SparkSession, options: Options) -> None:
     """Update hand-off files, sheet, alert outbox and registry from a day of the warehouse in --data."""
     warehouse, day = Warehouse.at(spark, options.data), options.run_date

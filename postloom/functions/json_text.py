@@ -1,27 +1,39 @@
-"""Strict decoding of landed JSON bodies."""
+"""Strict decoding of landed JSON bodies.
+
+Spark's decoder stops after the first value and overlooks whatever follows it. Bodies are therefore
+decoded inside an envelope, where any such remainder becomes a syntax error or a second element.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from postloom.functions.expressions import ColumnOrName
+from postloom.functions.expressions import ColumnOrName, first_element, let
 
 STRICT = {"allowSingleQuotes": "false"}
 
-ENVELOPE_SCHEMA = "body array<array<struct<>>>, closed boolean, damaged string"
-INTACT_ENVELOPE = '{"body":[[{}]],"closed":true}'
-
 
 def is_json_object(body: ColumnOrName) -> Column:
-    """Whether the text is exactly one complete JSON object.
+    """Whether the text is exactly one complete JSON object."""
+    return _flawless_object(body, "struct<>").isNotNull()
+
+
+def decode_json(body: ColumnOrName, schema: str) -> Column:
+    """The body as a struct, or null unless it is exactly one complete object.
 
-    Spark's decoder stops after the first value and overlooks whatever follows it. Inside an envelope
-    any such remainder becomes a syntax error or a second element.
+    Unknown fields are skipped and absent or mistyped ones are null. A sound body is parsed once; only
+    after a complaint is it checked whether the syntax or just the type of a field was at fault.
     """
-    wrapped = F.concat(F.lit('{"body":[['), body, F.lit(']],"closed":true}'))
-    outline = F.from_json(wrapped, ENVELOPE_SCHEMA, STRICT | {"columnNameOfCorruptRecord": "damaged"})
-    return F.to_json(outline, {"ignoreNullFields": "true"}).eqNullSafe(INTACT_ENVELOPE)
+    flawless = _flawless_object(body, StructType.fromDDL(schema).simpleString())
+    return F.coalesce(flawless, F.when(is_json_object(body), F.from_json(body, schema, STRICT)))
 
 
-def decode_json(body: ColumnOrName, schema: str) -> Column:
-    """The body as a struct; unknown fields are skipped and absent or mistyped ones are null."""
-    return F.from_json(body, schema, STRICT)
+def _flawless_object(body: ColumnOrName, object_type: str) -> Column:
+    def unwrap(envelope: Column) -> Column:
+        values = first_element(envelope["body"])
+        is_single = (F.array_size(envelope["body"]) == 1) & (F.array_size(values) == 1)
+        return F.when(envelope["damaged"].isNull() & envelope["closed"] & is_single, first_element(values))
+
+    wrapped = F.concat(F.lit('{"body":[['), body, F.lit(']],"closed":true}'))
+    envelope_schema = f"body array<array<{object_type}>>, closed boolean, damaged string"
+    return let(F.from_json(wrapped, envelope_schema, STRICT | {"columnNameOfCorruptRecord": "damaged"}), unwrap)

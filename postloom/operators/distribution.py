@@ -14,6 +14,11 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def task_slots(rows: DataFrame) -> int:
+    """How many tasks the cluster that holds ``rows`` runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Measure a narrow lookup table and mark it for broadcast only if it fits; else leave it to a shuffle."""
     head = table.limit(max_rows + 1).toArrow()
@@ -63,5 +68,5 @@ def _with_group_value(
 
 
 def _salted(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
-    salts = max(MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
+    salts = max(MIN_SALTS, task_slots(rows))
     return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.sets import jaccard, subsets
-from postloom.operators.distribution import salted_join
+from postloom.operators.distribution import salted_join, task_slots
 from postloom.operators.ranking import top_per
 from postloom.operators.rarity import coded_sets, items_by_rarity
 from postloom.storage.scratch import materialize
@@ -31,12 +31,12 @@ def nearest_sets(rows: DataFrame, limit: int, max_filed_items: int = MAX_FILED_I
     # A row is its own best match, so profiles keep one more than is asked for.
     kept = limit + 1
     rows = coded_sets(rows)
-    profiles = materialize(_profiles(rows, kept), "profiles")
+    # Profiles are few bytes that turn into many subsets, so they are dealt out however small they are.
+    profiles = materialize(_profiles(rows, kept).repartition(task_slots(rows), "set_id"), "profiles")
     nearest = _best(_filed_matches(profiles, kept, max_filed_items), kept)
-    is_wide = F.size("items") > max_filed_items
-    if not profiles.where(is_wide).isEmpty():
+    if not profiles.where(F.size("items") > max_filed_items).isEmpty():
         nearest = materialize(nearest, "nearest")
-        missed = _wide_matches(profiles.withColumn("is_wide", is_wide), nearest.where(F.col("place") == kept))
+        missed = _wide_matches(profiles, nearest.where(F.col("place") == kept), max_filed_items + 1)
         nearest = _best(nearest.drop("place").unionByName(missed), kept)
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "similar_row_id", "similarity")))
@@ -81,18 +81,19 @@ def _filed_matches(profiles: DataFrame, kept: int, max_filed_items: int) -> Data
     )
 
 
-def _wide_matches(profiles: DataFrame, weakest: DataFrame) -> DataFrame:
+def _wide_matches(profiles: DataFrame, weakest: DataFrame, wide_size: int) -> DataFrame:
     """The pairs with a wide profile that are at least as similar as the seeker's ``weakest`` match so far.
 
     Such a pair shares at least ``bar`` of the seeker's items and therefore one of its rarest few.
     """
     bars = weakest.select("set_id", (F.col("similarity") - TOLERANCE).alias("bar"))
-    items = materialize(items_by_rarity(profiles).join(profiles, "set_id"), "items")
     size, other_size, bar = F.size("items"), F.size("other_items"), F.col("bar")
+    marked = profiles.withColumn("is_wide", size >= wide_size)
+    items = materialize(items_by_rarity(profiles).join(marked, "set_id"), "items")
     probes = (
         items.join(bars, "set_id", "left")
         .fillna(0.0, ["bar"])
-        .where(F.col("room") >= bar * size)
+        .where((F.col("room") >= bar * size) & (size >= bar * wide_size))
         .select("item", _kinds_to_search().alias("is_wide"), "set_id", "items", "bar")
     )
     index = items.select("item", "part", "is_wide", F.col("items").alias("other_items"), "row_ids")

@@ -48,13 +48,12 @@ def outcome(table: str) -> Column:
 
 
 def site_pages(list_pages: DataFrame, site: str) -> DataFrame:
-    """The usable list pages of one site.
+    """The list pages of one site that were answered; parsers get nothing from those with an unusable body.
 
     Copies of a fetch stay in. They are dropped after parsing, when rows are a fraction of the size.
     """
     answered = list_pages.where((F.col("source") == site) & (F.col("http_status") == HTTP_OK))
-    usable = answered.where(outcome("list_pages") == USABLE)
-    return usable.withColumn("crawled_at", minute_text("fetched_at")).select("fetch_id", *PAGE_COLUMNS, "body")
+    return answered.withColumn("crawled_at", minute_text("fetched_at")).select("fetch_id", *PAGE_COLUMNS, "body")
 
 
 def page_items(pages: DataFrame, items: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from postloom.functions.json_text import decode_json
 from postloom.functions.keywords import found_keywords
 from postloom.functions.text import comma_list, if_blank, join_filled, or_empty, spaced, trimmed
 from postloom.model import ALWAYS_OPEN, POSTING_COLUMNS, UNDISCLOSED
+from postloom.operators.frames import with_settled_column
 from postloom.operators.ranking import first_per
 from postloom.operators.screening import drop_unsuitable_titles
 from postloom.sources import landed
@@ -62,8 +63,9 @@ def details(fetches: DataFrame, rules: RuleBook) -> DataFrame:
 
     Skills are the employer's tags, or without any the dictionary skills in the requirements.
     """
-    usable = fetches.where(landed.outcome("site1_details") == landed.USABLE)
-    jobs = usable.withColumn("job", decode_json("body", DETAIL_SCHEMA)["data"]["job"])
+    answered = fetches.where(F.col("http_status") == landed.HTTP_OK)
+    decoded = with_settled_column(answered, "response", decode_json("body", DETAIL_SCHEMA))
+    jobs = decoded.where(F.col("response").isNotNull()).withColumn("job", F.col("response.data.job"))
     skills = F.when(F.array_size("job.skill_tags") > 0, comma_list("job.skill_tags.title")).otherwise(
         found_keywords("job.detail.requirements", rules.keywords("skill_site1"))
     )

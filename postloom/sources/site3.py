@@ -107,12 +107,11 @@ def company_label_audit(list_pages: DataFrame, rules: RuleBook) -> DataFrame:
 
     A page that does not line up points to a new menu label or to a changed layout.
     """
-    answered = list_pages.where((F.col("source") == SITE) & (F.col("http_status") == landed.HTTP_OK))
     texts = F.transform(markup.select_all("page", "span", LABEL_CLASS), lambda span: markup.flowing_text(span))
     menu_labels = constant(rules.keywords("ui_label"), "array<string>")
     posting_refs = F.array_distinct(F.array_compact("links.posting_ref"))
     counted = (
-        _with_links(answered)
+        _with_links(landed.site_pages(list_pages, SITE))
         .withColumn("labels", F.array_remove(texts, ""))
         .withColumns(
             {

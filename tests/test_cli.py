@@ -12,7 +12,7 @@ from postloom.queries.streams import STREAM_NEW_POSTING_ALERTS_SQL
 from postloom.storage.csv_table import CsvTable
 from postloom.streaming.sightings import NewPostingAlerts
 from tests.awkward import RUN_DAYS
-from tests.support import assert_same_rows, records, sql_records, tuples, write_tables
+from tests.support import assert_same_rows, records, sql_records, stored_rows, tuples, write_tables
 
 
 def run(command, data_dir, output_dir):
@@ -80,6 +80,13 @@ def test_loose_csv_files_are_merged_by_csv_rules_and_their_export_is_analysed(sp
     assert tuples(spark.read.parquet(f"{tmp_path}/skills"), "skill", "ratio") == [("Power BI", 100.0), ("SQL", 100.0)]
 
 
+def test_a_days_archived_files_are_restored_byte_for_byte(spark, awkward_dir, tmp_path):
+    assert run(f"restore-files --run-date {RUN_DAYS[0]}", awkward_dir, tmp_path) == 0
+    archived = [file for file in stored_rows(awkward_dir, "source_files") if file["run_date"] == RUN_DAYS[0]]
+    restored = {int(path.stem): path.read_bytes().decode() for path in tmp_path.rglob("*.csv")}
+    assert restored == {file["file_id"]: file["csv_text"] or "" for file in archived} != {}
+
+
 def test_stream(spark, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward_dir}/source_postings.parquet", tmp_path / "inbox")

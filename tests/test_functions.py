@@ -127,6 +127,7 @@ def test_only_one_complete_object_is_json(spark):
     # Damaged on purpose for this test.
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{}{}", "{},{}", "{}]]", "{'a': 1}", "[{}]", "null", "3", "", None]
     check(spark, is_json_object, sound | dict.fromkeys(broken, False))
+    check(spark, lambda body: decode_json(body, "a bigint").isNotNull(), sound | dict.fromkeys(broken, False))
 
 
 def test_a_mistyped_json_field_costs_only_itself(spark):

@@ -77,7 +77,7 @@ def test_attributes_and_packed_text(spark):
     def link(page):
         return select_first(page_element(page), "a")
 
-    titles = {"<a x title='a \"b\" > c' title=d>": 'a "b" > c', "<a title=R&amp;D>": "R&D", "<a><b title=x>": "", "": ""}
+    titles = {"<a x title='\"b\" > c' title=d>": '"b" > c', "<a title=R&amp;D>": "R&D", "<a><b title=x>": "", "": ""}
     check(spark, lambda page: attribute(link(page), "title"), titles)
     pieces = {"<a> a b&nbsp;<b> c </b>\n<!-- x --> &lt;d&gt; </a>": "a bc<d>", None: ""}
     check(spark, lambda page: packed_text(link(page)), pieces)
