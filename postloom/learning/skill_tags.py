@@ -1,6 +1,6 @@
 """Recognising skills in any spelling, learned from the tags that employers set themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import constant
@@ -58,20 +58,12 @@ class SkillTagger(Learner):
     def apply(self, examples: DataFrame, model: list[dict] | None) -> DataFrame:
         if not model:
             return no_rows(self.spark, PREDICTION_SCHEMA)
-        targets = constant(model, "array<struct<skill: string, share: double, cues: array<string>>>")
-        all_cues = constant(sorted({cue for target in model for cue in target["cues"]}), "array<string>")
-        # Without any cue for a skill, the best guess is whatever most tagged postings do.
-        predicted = F.when(F.size("cues") > 0, F.arrays_overlap("held_cues", "cues")).otherwise(F.col("share") > 0.5)
+        all_cues = sorted({cue for target in model for cue in target["cues"]})
+        cued = with_settled_column(examples, "held_cues", F.filter("terms", lambda term: term.isin(all_cues)))
         return (
-            with_settled_column(examples, "held_cues", F.array_intersect("terms", all_cues))
-            .select("*", F.inline(targets))
-            .select(
-                "row_id",
-                "skill",
-                "used_for",
-                F.array_contains("skills", F.col("skill")).alias("tagged"),
-                predicted.alias("predicted"),
-            )
+            cued.select("*", F.inline(F.array(*map(_verdict, model))))
+            .withColumn("tagged", F.array_contains("skills", F.col("skill")))
+            .select("row_id", "skill", "used_for", "tagged", "predicted")
         )
 
     def measure(self, predictions: DataFrame) -> DataFrame:
@@ -85,6 +77,15 @@ class SkillTagger(Learner):
         )
 
 
+def _verdict(target: dict) -> Column:
+    """Without any cue for a skill, the best guess is whatever most tagged postings do."""
+    if target["cues"]:
+        predicted = F.exists("held_cues", lambda cue: cue.isin(target["cues"]))
+    else:
+        predicted = F.lit(target["share"] > 0.5)
+    return F.struct(F.lit(target["skill"]).alias("skill"), predicted.alias("predicted"))
+
+
 def _without_implied_phrases(cues: DataFrame) -> DataFrame:
     """A phrase adds nothing if one of its words is a cue for the same skill."""
     cues = materialize(cues, "cues")

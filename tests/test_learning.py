@@ -46,6 +46,14 @@ def test_skills_are_tagged_well(spark, sample_dir, postings):
     assert 2 * len(predicted & tagged) / (len(predicted) + len(tagged)) >= 0.8
 
 
+def test_a_skill_without_cues_is_given_if_most_postings_have_it(spark, tmp_path):
+    tags = ["SQL", "SQL", "SQL, R"]
+    postings = frame(spark, "market_postings", [{"skills": skills, "description": "분석"} for skills in tags])
+    tagger = SkillTagger(spark, str(tmp_path))
+    tagger.train(postings)
+    assert set(tuples(tagger.predict(postings), "skill", "predicted")) == {("r", False), ("sql", True)}
+
+
 def test_pay_is_estimated_much_better_than_by_the_median(spark, sample_dir, postings):
     estimates = records(learned.salary_estimator(spark, sample_dir))
     usual = median(row["pay"] for row in estimates if row["used_for"] == "train")
@@ -129,6 +137,16 @@ def test_postings_tagged_by_the_dictionary_are_no_evidence_against_a_spelling(sp
     assert tuples(found, "skill", "spelling", "gained_postings") == [("Python", "파이썬", 60)]
 
 
+def test_half_a_spelling_with_its_neighbour_is_not_proposed(spark):
+    postings = [
+        {"skills": skill, "description": f"{opening} {ending}"}
+        for skill, opening in (("A/B", "대조 실험"), ("SQL", "실험 결과 SQL"))
+        for ending in ("경험", "역량") * 10
+    ]
+    found = discover_spellings(frame(spark, "market_postings", postings), rule_book(spark, skill=["A/B", "SQL"]))
+    assert tuples(found, "skill", "spelling") == [("A/B", "대조 실험")]
+
+
 def test_spellings_are_found_in_realistic_postings(spark, sample_dir):
     found = tuples(learned.skill_spelling_discovery(spark, sample_dir), "skill", "spelling")
     assert found == [("Amplitude", "앰플리튜드"), ("GA4", "지에이포"), ("SQL", "쿼리 작성")]
