@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions.expressions import ColumnOrName, constant, first_element
 from postloom.functions.text import BYTE_ORDER_MARK, or_empty, trimmed
-from postloom.model import POSTING_COLUMNS, text_fields
+from postloom.model import POSTING_COLUMNS, SITES, text_fields
 from postloom.operators.conform import conform
 from postloom.operators.frames import no_rows, stack, with_settled_column
 from postloom.sources.tables import SCHEMAS
@@ -79,6 +79,8 @@ def read_inbox(spark: SparkSession, inbox: str, days: Iterable[date]) -> DataFra
 
 def read_files(spark: SparkSession, deliveries: Sequence[tuple[str, str]], day: date) -> DataFrame:
     """One row per ``(site, path)`` of a day's files that lie outside an inbox; a missing file gives none."""
+    if unknown := sorted({site for site, _ in deliveries} - set(SITES)):
+        raise ValueError(f"Unknown site {', '.join(unknown)}; the sites are {', '.join(SITES)}.")
     texts = [
         spark.read.text(path, wholetext=True).select(
             F.lit(file_id).alias("file_id"),

@@ -80,6 +80,11 @@ def test_loose_csv_files_are_merged_by_csv_rules_and_their_export_is_analysed(sp
     assert tuples(spark.read.parquet(f"{tmp_path}/skills"), "skill", "ratio") == [("Power BI", 100.0), ("SQL", 100.0)]
 
 
+def test_a_file_of_an_unknown_site_is_refused(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="Unknown site Site1"):
+        run(f"merge-files --run-date {RUN_DAYS[0]} --file Site1 jobs.csv", awkward_dir, tmp_path)
+
+
 def test_a_days_archived_files_are_restored_byte_for_byte(spark, awkward_dir, tmp_path):
     assert run(f"restore-files --run-date {RUN_DAYS[0]}", awkward_dir, tmp_path) == 0
     archived = [file for file in stored_rows(awkward_dir, "source_files") if file["run_date"] == RUN_DAYS[0]]
