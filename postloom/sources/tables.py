@@ -57,8 +57,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
         path, rows = csv_path, _read_csv(spark, csv_path, SCHEMAS[name])
     else:
         rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if spread and _is_small(files.first_sizes(spark, path, cores), cores) else rows
+    return spread_if_small(rows, path) if spread else rows
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` out to all cores if its files are too few and too small to occupy them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = files.first_sizes(rows.sparkSession, path, cores)
+    return rows.repartition(cores) if len(sizes) < cores and sum(sizes) < SMALL_TABLE_BYTES else rows
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -70,7 +76,3 @@ def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Columns may come in any order or be missing, but files of one folder whose headers differ are refused."""
     cells = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
     return bind_by_name(cells, StructType.fromDDL(schema)).fillna("")
-
-
-def _is_small(file_sizes: list[int], cores: int) -> bool:
-    return len(file_sizes) < cores and sum(file_sizes) < SMALL_TABLE_BYTES

@@ -47,12 +47,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(target)
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a short new UTF-8 file; fails if the path is taken."""
+def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Write a short new file, text as UTF-8; fails if the path is taken."""
     file_system, target = _locate(spark, path)
     stream = file_system.create(target, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
 
