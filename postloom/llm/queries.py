@@ -1,10 +1,23 @@
 """The corpus operators with production settings, over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.llm import exact_duplicates, mixing, packing, token_counts, tokenizing
+from postloom.llm import (
+    exact_duplicates,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    substrings,
+    token_counts,
+    tokenizing,
+    urls,
+)
 from postloom.llm.corpus import read_corpus_table
+from postloom.llm.license_rules import BASE_RULES, RULES
+from postloom.llm.url_labels import starter_labels
 
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT_ID = 2
@@ -17,6 +30,14 @@ CURRICULUM = ((6.5, 5, 3.5), (2, 2, 2), (0.25, 0.75, 2.25))
 BUDGET_RATIO = 1.5
 MAX_EPOCHS = 2
 
+URL_RULES = {
+    "org/": urls.ALLOW,
+    "example.org/es/": urls.BLOCK,
+    "example.org/en/1": urls.BLOCK,
+    "com/fr/": urls.ALLOW,
+    "com/de/": urls.BLOCK,
+}
+
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
        row_number() OVER (copies ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
@@ -26,6 +47,52 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a quality model learned from the corpus itself, and whether it is kept."""
+    documents = read_corpus_table(spark, data_dir)
+    scored = quality.with_quality(documents, quality.fit_quality_model(documents))
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= quality.MIN_SCORE).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to earlier ones with the same 50 words, and a digest of the words that remain."""
+    trimmed = substrings.remove_repeated_passages(read_corpus_table(spark, data_dir))
+    kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "spans")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The components of documents whose sets of word pairs are at least 80% alike."""
+    return near_duplicates.find_near_duplicates(read_corpus_table(spark, data_dir), shingle_words=2)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences of each document, with every mention of the three best-known ones, suppressed or not."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    base_rules = [RULES.index(rule) for rule in BASE_RULES]
+    base = F.filter("detections", lambda detection: detection["rule"].isin(base_rules))
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], "licenses")).alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the rules or else by a model trained on the starter labels."""
+    model = urls.fit_url_model(starter_labels(spark))
+    judged = urls.judge_urls(read_corpus_table(spark, data_dir, "pages"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the newest one that has the identical text."""
     return exact_duplicates.find_exact_duplicates(read_corpus_table(spark, data_dir), keep="largest")
