@@ -1,9 +1,10 @@
 """Selecting elements of landed HTML with Spark's own regular expressions, so pages never leave the JVM.
 
 An *element* is a string: a start tag and everything up to its end tag. ``page_element`` turns a raw page
-into one, and the other functions read an element or select among its descendants. An element that is
-never closed runs to the end of the one it was selected from. Repeated groups in the patterns are
-possessive, so that long or broken pages cannot overflow the stack.
+into one, and the other functions read an element or select among its descendants. Start and end tags carry
+their running depth, so an element ends at the next end tag of its name and depth, however deeply it nests.
+One that is never closed runs to the end of the one it was selected from. Repeated groups in the patterns
+are possessive, so that long or broken pages cannot overflow the stack.
 """
 
 import html
@@ -17,9 +18,7 @@ from pyspark.sql import functions as F
 from postloom.functions.expressions import ColumnOrName, constant, let
 from postloom.functions.text import SPACE_PATTERN, or_empty, trimmed
 
-# An element with more levels of its own tag inside it is read as never closed.
-MAX_NESTING = 24
-
+ANY_NAME = "[a-z][a-z0-9]*+"
 REST_OF_TAG = r"""(?:[^<>"']+|"[^"]*"|'[^']*')*+>"""
 ANY_TAG = f"</?[a-zA-Z]{REST_OF_TAG}"
 ANY_ATTRIBUTE = r"""[\s/]*+[^\s/<>=]++(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*))?+"""
@@ -34,33 +33,37 @@ REFERENCE = "(?:#[0-9]++|#[xX][0-9a-fA-F]++|[a-zA-Z0-9]++);?+"
 WINDOWS_CODES = range(0x80, 0xA0)
 
 NUMBER_ATTRIBUTE = "postloom-number"
+DEPTH_ATTRIBUTE = "_depth"
+
 
+def page_element(page: ColumnOrName, tags: Sequence[str] = (ANY_NAME,)) -> Column:
+    """A raw page or fragment as one element, without the parts that a browser does not show.
 
-def page_element(page: ColumnOrName) -> Column:
-    """A raw page or fragment as one element, without the parts that a browser does not show."""
+    Naming the ``tags`` that will be selected saves working out the depth of all others.
+    """
     shown = F.regexp_replace(page, UNSHOWN, "<br>")
     parts = F.split(F.concat(F.lit("<html>"), shown), f"&(?!amp;)(?={REFERENCE})")
     decoded = F.transform(parts, lambda part, index: F.when(index == 0, part).otherwise(_decode_reference(part)))
-    return F.array_join(decoded, "")
+    return _with_depths(F.array_join(decoded, ""), tags)
 
 
 def select_all(element: ColumnOrName, tag: str, *classes: str) -> Column:
     """The descendants of that tag which have every one of the classes, in page order."""
     start = _start_tag(tag, classes)
-    pattern = rf"\G{_anything_before(start)}(?=({start}{_content(tag)})){ANY_TAG}"
+    pattern = rf"\G{_anything_before(start)}(?=({_element(start, tag)})){ANY_TAG}"
     return F.regexp_extract_all(element, F.lit(pattern), 1)
 
 
 def select_first(element: ColumnOrName, tag: str, *classes: str) -> Column:
     """The first descendant of that tag which has every one of the classes; empty if there is none."""
     start = _start_tag(tag, classes)
-    return F.regexp_extract(element, rf"\A{_anything_before(start)}({start}{_content(tag)})", 1)
+    return F.regexp_extract(element, rf"\A{_anything_before(start)}({_element(start, tag)})", 1)
 
 
 def without(element: ColumnOrName, tag: str) -> Column:
     """The element with its descendants of that tag, and all that they hold, cut out."""
     start = _start_tag(tag)
-    return F.regexp_replace(element, rf"\G({_anything_before(start)}){start}{_content(tag)}", "$1")
+    return F.regexp_replace(element, rf"\G({_anything_before(start)}){_element(start, tag)}", "$1")
 
 
 def numbered(element: ColumnOrName, tag: str) -> Column:
@@ -115,13 +118,40 @@ def _anything_before(stop: str) -> str:
     return f"(?:[^<]+|(?!{stop})(?:{ANY_TAG}|<))*+"
 
 
-def _content(tag: str) -> str:
-    """What follows a start tag up to its own end tag, stepping over inner elements of the same tag."""
-    name, content = _tag_name(tag), "(?s:.*+)"
-    for _ in range(MAX_NESTING + 1):
-        inner_element = f"<{name}{REST_OF_TAG}{content}(?:</[^>]*+>)?+"
-        content = f"(?:[^<]+|(?!</?{name})(?:{ANY_TAG}|<)|{inner_element})*+"
-    return content
+def _element(start: str, tag: str) -> str:
+    """A start tag and what follows it up to the end tag of the same depth."""
+    end = rf"</(?i:{tag}) {DEPTH_ATTRIBUTE}=\k<depth> "
+    return rf"(?=<[^>]*? {DEPTH_ATTRIBUTE}=(?<depth>-?[0-9]++)){start}{_anything_before(end)}"
+
+
+def _with_depths(element: Column, tags: Sequence[str]) -> Column:
+    """Mark each of these tags with the start tags less the end tags of its name that come before it.
+
+    That needs no running sum. With the tags sorted by name, it follows from a tag's place among all and its
+    place among the start or end tags; earlier names only shift all depths of a name by the same amount.
+    """
+    marked = f"</?{_tag_name('|'.join(tags))}{REST_OF_TAG}"
+    pieces = F.regexp_extract_all(element, F.lit(rf"\G{ANY_TAG}{_anything_before(marked)}"), 0)
+
+    def described(piece: Column, index: Column) -> Column:
+        name = F.lower(F.regexp_extract(piece, rf"\A</?((?i:{ANY_NAME}))", 1))
+        return F.struct(name.alias("name"), index.alias("index"), piece.alias("piece"))
+
+    def stamped(entry: Column, opening: str, depth: Column) -> Column:
+        tag = entry["tag"]
+        rest = F.substr(tag["piece"], F.length(tag["name"]) + len(opening) + 1)
+        piece = F.concat(F.lit(opening), tag["name"], F.lit(f" {DEPTH_ATTRIBUTE}="), depth, F.lit(" "), rest)
+        return F.struct(tag["index"].alias("index"), piece.alias("piece"))
+
+    def restored(by_name: Column) -> Column:
+        starts = F.filter(by_name, lambda entry: ~entry["tag"]["piece"].startswith("</"))
+        ends = F.filter(by_name, lambda entry: entry["tag"]["piece"].startswith("</"))
+        starts = F.transform(starts, lambda entry, earlier: stamped(entry, "<", 2 * earlier - entry["place"]))
+        ends = F.transform(ends, lambda entry, earlier: stamped(entry, "</", entry["place"] - 2 * earlier - 1))
+        return F.array_join(F.sort_array(F.concat(starts, ends))["piece"], "")
+
+    by_name = F.sort_array(F.transform(pieces, described))
+    return let(F.transform(by_name, lambda tag, place: F.struct(tag.alias("tag"), place.alias("place"))), restored)
 
 
 def _decode_reference(part: Column) -> Column:

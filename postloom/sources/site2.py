@@ -20,6 +20,7 @@ URL_PREFIX = "https://site2.example/view?rec_idx="
 COLUMNS = ("keyword", *POSTING_COLUMNS)
 
 PAGE_SCHEMA = "innerHTML string"
+CARD_TAGS = ("div", "h2", "strong", "span", "a")
 
 CONDITION_FIELDS = ("location", "experience", "employment_type")
 EMPLOYMENT_WORDS = (REGULAR, FIXED_TERM, INTERN, FREELANCE, DISPATCHED)
@@ -32,7 +33,7 @@ def listings(list_pages: DataFrame) -> DataFrame:
 
     The title is the link's tooltip, which is free of search highlights, or else its text.
     """
-    page = page_element(decode_json("body", PAGE_SCHEMA)["innerHTML"])
+    page = page_element(decode_json("body", PAGE_SCHEMA)["innerHTML"], CARD_TAGS)
     cards = landed.page_items(landed.site_pages(list_pages, SITE), select_all(page, "div", "item_recruit"))
     heading_links = select_all(select_first("item", "h2", "job_tit"), "a")
     return (

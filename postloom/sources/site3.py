@@ -23,6 +23,7 @@ POSTING_REF_PATTERN = rf"(?s)\A(?>.*?{POSTING_PATH})([0-9]++)(?:\?|\z)"
 URL_PREFIX = f"https://site3.example{POSTING_PATH}"
 COLUMNS = ("keyword", *POSTING_COLUMNS)
 
+CARD_TAGS = ("div", "span", "a")
 # The site's style classes. Menu labels share the company's type size, but not its colour.
 TITLE_CLASS = "text-typo-b1-18"
 LABEL_CLASS = "text-typo-b2-16"
@@ -145,7 +146,7 @@ def _with_links(pages: DataFrame) -> DataFrame:
 
     every_link = F.transform(markup.select_all("page", "a"), read)
     posting_links = F.transform(F.filter(every_link, lambda link: link["target"].contains(POSTING_PATH)), identify)
-    page = markup.numbered(markup.page_element(or_empty("body")), "a")
+    page = markup.numbered(markup.page_element(or_empty("body"), CARD_TAGS), "a")
     return with_settled_column(with_settled_column(pages, "page", page), "links", posting_links)
 
 

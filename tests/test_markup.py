@@ -5,10 +5,10 @@ import json
 from html.entities import html5
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from postloom.functions.markup import (
-    MAX_NESTING,
     attribute,
     flowing_text,
     packed_text,
@@ -17,7 +17,7 @@ from postloom.functions.markup import (
     select_first,
 )
 from postloom.queries import sites
-from postloom.sources import site3
+from postloom.sources import site2, site3
 from tests import brute_force
 from tests.support import assert_result, check, frame, tuples, write_tables
 
@@ -69,10 +69,27 @@ def test_classes_match_whole_however_the_tag_is_written(spark):
 
 
 def test_an_element_ends_at_its_own_end_tag(spark):
-    nested = "<div>" * (MAX_NESTING + 1) + "in" + "</div>" * (MAX_NESTING + 1)
+    nested = "<div>" * 20_000 + "in" + "</div>" * 20_000
     check(spark, lambda page: flowing_text(select_first(page_element(page), "div")), {f"{nested}out": "in"})
 
 
+@pytest.mark.parametrize("levels", [25, 100, 1000])
+def test_deeply_nested_cards_keep_their_own_fields(spark, levels):
+    def site2_card(number, rest):
+        return f'<div class="item_recruit" value="{number}"><h2 class="job_tit"><a>title</a></h2>{rest}</div>'
+
+    def site3_card(number, rest):
+        return f'<div><a href="{site3.POSTING_PATH}{number}"><span class="{site3.TITLE_CLASS}">t</span></a>{rest}</div>'
+
+    nested = "<div>" * levels + "</div>" * levels
+    site2_page = site2_card(1, nested) + site2_card(2, f'{nested}<strong class="corp_name">B</strong>')
+    company = f'<span class="{" ".join(site3.COMPANY_CLASSES)}">B</span>'
+    site3_page = site3_card(1, nested) + site3_card(2, nested + company)
+    for parser, body in ((site2, json.dumps({"innerHTML": site2_page})), (site3, site3_page)):
+        cards = parser.listings(frame(spark, "list_pages", [{"source": parser.SITE, "body": body}]))
+        assert tuples(cards, "posting_ref", "company") == [("1", ""), ("2", "B")]
+
+
 def test_attributes_and_packed_text(spark):
     def link(page):
         return select_first(page_element(page), "a")
