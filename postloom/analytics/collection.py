@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postloom.functions.deadlines import is_active
 from postloom.functions.text import has_content
 from postloom.model import PLACEHOLDERS, POSTING_COLUMNS, SITES
-from postloom.operators.distribution import broadcast_if_small
+from postloom.operators.distribution import Lookup
 from postloom.operators.duplicates import first_per_url, first_per_vacancy
 from postloom.operators.enrichment import is_relevant, with_skills
 from postloom.sources import landed
@@ -149,11 +149,9 @@ def with_stale_fallback(source_rows: DataFrame) -> DataFrame:
     served = deliveries.withColumns({"runs": runs, "replaced_on": replaced_on}).select(
         "source", F.col("run_date").alias("collected_on"), F.explode(F.filter("runs", is_served)).alias("run_date")
     )
-    return (
-        source_rows.withColumnRenamed("run_date", "collected_on")
-        .join(broadcast_if_small(served), ["source", "collected_on"])
-        .withColumn("age_days", F.datediff("run_date", "collected_on"))
-    )
+    collected = source_rows.withColumnRenamed("run_date", "collected_on")
+    effective = Lookup(served).join(collected, ["source", "collected_on"], spread_by="row_id")
+    return effective.withColumn("age_days", F.datediff("run_date", "collected_on"))
 
 
 def _is_late(moment: str) -> Column:

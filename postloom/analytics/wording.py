@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from postloom.analytics.capabilities import STUDIED_INDUSTRIES
 from postloom.functions.expressions import let
 from postloom.functions.text import TERM_PATTERN, TOKEN_PATTERN, WORD_PATTERN, or_empty, phrases, words
-from postloom.operators.distribution import broadcast_if_small
+from postloom.operators.distribution import Lookup
 from postloom.operators.ranking import most_frequent, most_frequent_per, top_per
 from postloom.storage.scratch import materialize
 
 INDUSTRIES = tuple(STUDIED_INDUSTRIES.values())
+TOP_WORDS = 15
+TOP_TERMS = 100
 
 # Counted once for every posting that has any token; no real token is empty.
 ANY_TOKEN = ""
 
 
 def top_tokens(
-    postings: DataFrame, stopwords: Sequence[str], industries: Sequence[str] = INDUSTRIES, limit: int = 15
+    postings: DataFrame, stopwords: Sequence[str], industries: Sequence[str] = INDUSTRIES, limit: int = TOP_WORDS
 ) -> DataFrame:
     """The most frequent description words of each industry."""
     tokens = _tokens(postings.where(F.col("industry").isin(*industries)), TOKEN_PATTERN, stopwords)
@@ -28,7 +30,7 @@ def top_tokens(
 
 
 def top_phrases(
-    postings: DataFrame, stopwords: Sequence[str], industries: Sequence[str] = INDUSTRIES, limit: int = 15
+    postings: DataFrame, stopwords: Sequence[str], industries: Sequence[str] = INDUSTRIES, limit: int = TOP_WORDS
 ) -> DataFrame:
     """The most frequent two-word phrases of each industry; a phrase bridges stopwords."""
     studied = postings.where(F.col("industry").isin(*industries))
@@ -36,7 +38,7 @@ def top_phrases(
     return most_frequent_per(pairs, "industry", "phrase", "occurrences", limit)
 
 
-def top_terms(postings: DataFrame, stopwords: Sequence[str], limit: int = 100) -> DataFrame:
+def top_terms(postings: DataFrame, stopwords: Sequence[str], limit: int = TOP_TERMS) -> DataFrame:
     """The most frequent words, without digits, over all descriptions."""
     return most_frequent(_tokens(postings, TERM_PATTERN, stopwords), "token", "occurrences", limit)
 
@@ -63,7 +65,8 @@ def distinctive_terms(postings: DataFrame, stopwords: Sequence[str], limit: int
         "industry", F.col("postings").alias("industry_size"), F.col("in_market").alias("market_size")
     )
     p, q = F.col("postings") / F.col("industry_size"), F.col("in_market") / F.col("market_size")
-    scored = counts.join(broadcast_if_small(sizes), "industry").where(p > q).withColumn("score", p * F.ln(p / q))
+    compared = Lookup(sizes).join(counts, ["industry"], spread_by="token")
+    scored = compared.where(p > q).withColumn("score", p * F.ln(p / q))
     leaders = top_per(scored, ["industry"], [F.desc("score"), "token"], limit)
     return leaders.select("industry", "place", "token", "postings", "score")
 

@@ -20,13 +20,27 @@ def task_slots(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Measure a narrow lookup table and mark it for broadcast only if it fits; else leave it to a shuffle."""
+    """Measure a narrow lookup table and mark it for broadcast only if it fits; else return it as it is."""
     head = table.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return table
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+class Lookup:
+    """A narrow table that is measured once. It is then broadcast if it is small, and joined with salt if not."""
+
+    def __init__(self, table: DataFrame):
+        self._table = broadcast_if_small(table, MAX_BROADCAST_ROWS)
+        self._is_small = self._table is not table
+
+    def join(self, rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table."""
+        if self._is_small:
+            return rows.join(self._table, list(keys), how)
+        return salted_join(rows, self._table, keys, spread_by, how)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:

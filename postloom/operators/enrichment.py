@@ -76,5 +76,5 @@ def _decision(step: str, found: Column) -> Column:
 def _with_company_industry(postings: DataFrame, rules: RuleBook) -> DataFrame:
     if rules.company_industries is None:
         return postings.withColumn("company_industry", F.lit(None).cast("string"))
-    overrides = rules.company_industries.withColumnRenamed("industry", "company_industry")
-    return postings.withColumn("company", or_empty("company")).join(overrides, "company", "left")
+    named = postings.withColumn("company", or_empty("company"))
+    return rules.company_industries.join(named, ["company"], F.struct("title", F.length("description")), "left")

@@ -1,11 +1,11 @@
 """The hand-kept dictionaries that screen, classify and tag postings."""
 
-from collections import defaultdict
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from postloom.operators.distribution import broadcast_if_small
+from postloom.operators.distribution import Lookup
 from postloom.sources.tables import has_table, read_table
 
 MAX_RULES = 20_000
@@ -14,17 +14,15 @@ MAX_RULES = 20_000
 class RuleBook:
     """The keyword rules by rule set, in order of precedence, and the per-company industry overrides.
 
-    The keywords are compiled into expressions, so their number is checked. Longer dictionaries are
-    matched as tables by ``operators.substring_join``.
+    A set's keywords are compiled into expressions, so their number is checked when a job asks for that
+    set. Longer dictionaries are matched as tables by ``operators.substring_join``.
     """
 
     def __init__(self, keyword_rules: DataFrame, company_industries: DataFrame | None = None):
-        rules = keyword_rules.select("rule_id", "rule_set", "keyword", "label").limit(MAX_RULES + 1).collect()
-        if len(rules) > MAX_RULES:
-            raise ValueError(f"A rule book holds at most {MAX_RULES} keywords; use substring_join for more.")
-        self._rules: dict[str, list[tuple[str, str]]] = defaultdict(list)
-        for rule in sorted(rules):
-            self._rules[rule.rule_set].append((rule.keyword, rule.label))
+        self._table = keyword_rules.select("rule_id", "rule_set", "keyword", "label")
+        # A short table is read in one go, a long one set by set.
+        self._all_rules = _if_few(self._table)
+        self._sets: dict[str, list[tuple[str, str]]] = {}
         self._company_industries = company_industries
 
     @classmethod
@@ -36,13 +34,24 @@ class RuleBook:
 
     def labelled(self, rule_set: str) -> list[tuple[str, str]]:
         """The ``(keyword, label)`` rules of one set."""
-        return self._rules.get(rule_set, [])
+        if rule_set not in self._sets:
+            rules = self._all_rules or _if_few(self._table.where(F.col("rule_set") == rule_set))
+            if rules is None:
+                raise ValueError(f"The rule set {rule_set} may hold at most {MAX_RULES} keywords in this job.")
+            self._sets[rule_set] = [(rule.keyword, rule.label) for rule in rules if rule.rule_set == rule_set]
+        return self._sets[rule_set]
 
     def keywords(self, rule_set: str) -> list[str]:
         """The keywords of one set."""
         return [keyword for keyword, _ in self.labelled(rule_set)]
 
     @cached_property
-    def company_industries(self) -> DataFrame | None:
-        """``company`` and ``industry`` of the overrides, ready to be joined to postings."""
-        return None if self._company_industries is None else broadcast_if_small(self._company_industries)
+    def company_industries(self) -> Lookup | None:
+        """``company`` and ``company_industry`` of the overrides, ready to be joined to postings."""
+        overrides = self._company_industries
+        return None if overrides is None else Lookup(overrides.withColumnRenamed("industry", "company_industry"))
+
+
+def _if_few(rules: DataFrame) -> list[Row] | None:
+    head = rules.take(MAX_RULES + 1)
+    return sorted(head) if len(head) <= MAX_RULES else None

@@ -7,6 +7,7 @@ import pytest
 
 from postloom.analytics.vacancies import cross_site_matches
 from postloom.model import POSTING_COLUMNS
+from postloom.operators import distribution
 from postloom.operators.components import connected_components
 from postloom.operators.conform import conform
 from postloom.operators.distribution import broadcast_if_small, salted_join, with_group_min, with_group_size
@@ -84,10 +85,20 @@ def test_industry_evidence_is_weighed_in_order(spark):
     ]
 
 
-def test_an_oversized_rule_book_is_refused(spark, monkeypatch):
+def test_an_oversized_rule_set_stops_only_the_jobs_that_use_it(spark, monkeypatch):
     monkeypatch.setattr(rule_source, "MAX_RULES", 2)
+    rules = rule_book(spark, skill=["a", "b", "c"], stopword=["y", "x"])
+    assert (rules.keywords("stopword"), rules.keywords("region")) == (["y", "x"], [])
     with pytest.raises(ValueError, match="at most 2"):
-        rule_book(spark, skill=["a", "b", "c"])
+        rules.keywords("skill")
+
+
+def test_overrides_too_many_to_broadcast_are_joined_with_salt(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", 1)
+    postings = frame(spark, "source_postings", [{"company": "a", "title": title} for title in "xy"] + [{}])
+    classified = with_industry(postings, rule_book(spark, {"a": "A", "b": "B"}))
+    assert tuples(classified, "industry") == [("A",), ("A",), ("기타",)]
+    assert distribution.SALT in classified._jdf.queryExecution().analyzed().toString()
 
 
 def test_only_small_tables_are_marked_for_broadcast(spark):
