@@ -1,26 +1,27 @@
 """Proposing an industry for any posting, including those that the keyword rules cannot place."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import constant, let
 from postloom.functions.text import character_grams, company_key, prefixed, spaced, words
 from postloom.learning.base import FEATURE_WORD_PATTERN, Learner, used_for
 from postloom.model import AGENCY, OTHER_INDUSTRY
+from postloom.operators.distribution import Lookup
+from postloom.operators.frames import small_table
 
-VOCABULARY_SIZE = 2**17
 SMOOTHING = 0.05
+# Evidence is stored in whole millionths, so that its sum does not depend on the order of adding.
+EVIDENCE_UNIT = 1e-6
 
 
 class IndustryClassifier(Learner):
     """Naive Bayes over the words of title and description and the parts of the company's name.
 
-    Training only counts, so it does not iterate. Terms that no training row has are ignored; hashing
-    them into the model would count them as evidence for the smallest industries.
+    Training only counts, so it does not iterate. The model is a table with every term of the training
+    rows, and postings are scored by joining their terms to it. Terms that it lacks are ignored.
     """
 
     def examples(self, postings: DataFrame) -> DataFrame:
@@ -30,31 +31,43 @@ class IndustryClassifier(Learner):
             prefixed("company", F.array_append(character_grams(employer, 2), employer)),
         )
         is_labelled = ~F.col("industry").isin("", OTHER_INDUSTRY, AGENCY)
-        return postings.select("row_id", used_for(is_labelled), "industry", terms.alias("terms"))
+        return postings.select("row_id", used_for(is_labelled), "industry", F.array_distinct(terms).alias("terms"))
 
     def fit(self, training: DataFrame, training_rows: int, model_path: str) -> None:
-        stages = [
-            StringIndexer(inputCol="industry", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-            NaiveBayes(smoothing=SMOOTHING),
+        industries = sorted(training.groupBy("industry").agg(F.count("*"), F.sum(F.size("terms"))).collect())
+        holders = (F.count_if(F.col("industry") == industry) for industry, _, _ in industries)
+        evidence = F.array(*((F.log1p(count / SMOOTHING) / EVIDENCE_UNIT).cast("long") for count in holders))
+        terms = training.select("industry", F.explode("terms").alias("term")).groupBy("term")
+        terms.agg(evidence.alias("evidence")).write.parquet(f"{model_path}/terms")
+
+        vocabulary_size = self.spark.read.parquet(f"{model_path}/terms").count()
+        baselines = [
+            (industry, math.log(postings / training_rows), -math.log(mentions / SMOOTHING + vocabulary_size))
+            for industry, postings, mentions in industries
         ]
-        # Every task sends dense counts per industry, so tasks are limited to one per core.
-        Pipeline(stages=stages).fit(training.coalesce(self.spark.sparkContext.defaultParallelism)).save(model_path)
+        schema = "industry string, prior double, per_term double"
+        small_table(self.spark, baselines, schema).write.parquet(f"{model_path}/industries")
 
-    def load(self, model_path: str) -> PipelineModel:
-        return PipelineModel.load(model_path)
+    def load(self, model_path: str) -> tuple[list[Row], Lookup]:
+        industries = sorted(self.spark.read.parquet(f"{model_path}/industries").collect())
+        return industries, Lookup(self.spark.read.parquet(f"{model_path}/terms"))
 
-    def apply(self, examples: DataFrame, model: PipelineModel | None) -> DataFrame:
-        predicted, confidence = F.lit(None), F.lit(None)
+    def apply(self, examples: DataFrame, model: tuple[list[Row], Lookup] | None) -> DataFrame:
+        posting, predicted, confidence = ("row_id", "used_for", "industry"), F.lit(None), F.lit(None)
         if model:
-            indexer, *scoring = model.stages
-            examples = PipelineModel(scoring).transform(examples).withColumn("scores", vector_to_array("rawPrediction"))
-            predicted = F.get(constant(indexer.labels, "array<string>"), F.col("prediction").cast("int"))
-            confidence = _tempered_probability(F.col("scores"), F.size(F.array_distinct("terms")))
+            industries, terms = model
+            held = examples.select(*posting, F.explode_outer("terms").alias("term"))
+            held = terms.join(held, ["term"], spread_by="row_id", how="left")
+            scores = (
+                prior + per_term * F.count("evidence") + EVIDENCE_UNIT * F.zeroifnull(F.sum(F.col("evidence")[place]))
+                for place, (_, prior, per_term) in enumerate(industries)
+            )
+            examples = held.groupBy(*posting).agg(F.array(*scores).alias("scores"), F.count("*").alias("terms"))
+            best = F.array_position("scores", F.array_max("scores")).cast("int")
+            predicted = F.element_at(constant([row.industry for row in industries], "array<string>"), best)
+            confidence = _tempered_probability(F.col("scores"), F.col("terms"))
         return examples.select(
-            "row_id",
-            "used_for",
-            "industry",
+            *posting,
             predicted.cast("string").alias("predicted_industry"),
             confidence.cast("double").alias("confidence"),
         )

@@ -1,20 +1,17 @@
 """Kinds of analyst roles, found by clustering the skill sets that postings demand."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import constant
 from postloom.functions.skills import skill_set
+from postloom.learning.vocabulary import Vocabulary
 from postloom.operators.frames import with_settled_column
 from postloom.operators.ranking import most_frequent_per
 from postloom.storage.scratch import materialize
 from postloom.storage.tables import VersionedFolder
 
-# Bounds the size of a cluster centre. Rarer skills would add about the same distance to every centre.
-MAX_DIMENSIONS = 4096
 MAX_ITERATIONS = 50
 SEED = 7
 
@@ -41,15 +38,14 @@ def assign_roles(postings: DataFrame, roles: int = 7) -> DataFrame:
     weighted = materialize(sets.groupBy("skills").count(), "skill-sets")
     if weighted.isEmpty():
         return sets.select("row_id", "skills", F.lit(0).alias("cluster_no"))
-    stages = [
-        CountVectorizer(inputCol="skills", outputCol="features", vocabSize=MAX_DIMENSIONS),
-        # The default block solver fails when there are fewer distinct sets than clusters.
-        KMeans(k=roles, weightCol="count", maxIter=MAX_ITERATIONS, seed=SEED, solver="row"),
-    ]
-    model = Pipeline(stages=stages).fit(weighted)
-    occupied = [cluster for cluster, size in enumerate(model.stages[-1].summary.clusterSizes) if size]
+    vocabulary = Vocabulary(weighted, "skills")
+    # The default block solver fails when there are fewer distinct sets than clusters.
+    k_means = KMeans(k=roles, weightCol="count", maxIter=MAX_ITERATIONS, seed=SEED, solver="row")
+    model = k_means.fit(vocabulary.with_vectors(weighted, "features"))
+    occupied = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
     cluster_no = F.array_position(constant(occupied, "array<int>"), F.col("prediction")).cast("int") - 1
-    return model.transform(sets).select("row_id", "skills", cluster_no.alias("cluster_no"))
+    assigned = model.transform(vocabulary.with_vectors(sets, "features"))
+    return assigned.select("row_id", "skills", cluster_no.alias("cluster_no"))
 
 
 def describe_roles(assigned: DataFrame, top_skills: int = 5) -> DataFrame:

@@ -1,6 +1,6 @@
 """Recognising skills in any spelling, learned from the tags that employers set themselves."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import constant
@@ -9,18 +9,18 @@ from postloom.functions.text import spaced
 from postloom.learning.base import Learner, used_for
 from postloom.learning.cues import cue_strengths, cue_terms
 from postloom.model import SITE_WITH_TAGS
-from postloom.operators.frames import no_rows, small_table, with_settled_column
-from postloom.operators.ranking import most_frequent, top_per
+from postloom.operators.distribution import Lookup
+from postloom.operators.frames import no_rows, small_table
+from postloom.operators.ranking import most_frequent
 from postloom.storage.scratch import materialize
 
 TARGET_SKILLS = 20
-CUES_PER_SKILL = 100
 
 PREDICTION_SCHEMA = "row_id bigint, skill string, used_for string, tagged boolean, predicted boolean"
 
 
 class SkillTagger(Learner):
-    """A short, readable list of cue terms for each of the most tagged skills.
+    """A readable table of all cue terms for each of the most tagged skills.
 
     A term is a cue if it reliably takes away at least half of the doubt that the skill's overall share
     leaves. A posting is given a skill when its title or description holds one of that skill's cues.
@@ -44,25 +44,28 @@ class SkillTagger(Learner):
         targets = small_table(self.spark, shares.items(), "skill string, share double")
         targeted = training.withColumn("skills", F.array_intersect("skills", constant(list(shares), "array<string>")))
         cues = cue_strengths(targeted).join(targets, "skill").where(F.col("confidence") >= (1 + F.col("share")) / 2)
-        strongest = top_per(_without_implied_phrases(cues), ["skill"], [F.desc("postings"), "term"], CUES_PER_SKILL)
-        model = (
-            targets.join(strongest.select("skill", "term"), "skill", "left")
-            .groupBy("skill", "share")
-            .agg(F.sort_array(F.collect_list("term")).alias("cues"))
-        )
-        model.write.parquet(model_path)
+        _without_implied_phrases(cues).select("skill", "term", "postings").write.parquet(f"{model_path}/cues")
+        cue_counts = self.spark.read.parquet(f"{model_path}/cues").groupBy("skill").agg(F.count("*").alias("cues"))
+        targets.join(cue_counts, "skill", "left").fillna(0).write.parquet(f"{model_path}/targets")
 
-    def load(self, model_path: str) -> list[dict]:
-        return [row.asDict() for row in self.spark.read.parquet(model_path).take(TARGET_SKILLS)]
+    def load(self, model_path: str) -> tuple[list[Row], Lookup]:
+        targets = self.spark.read.parquet(f"{model_path}/targets").take(TARGET_SKILLS)
+        return targets, Lookup(self.spark.read.parquet(f"{model_path}/cues").select("term", "skill"))
 
-    def apply(self, examples: DataFrame, model: list[dict] | None) -> DataFrame:
+    def apply(self, examples: DataFrame, model: tuple[list[Row], Lookup] | None) -> DataFrame:
         if not model:
             return no_rows(self.spark, PREDICTION_SCHEMA)
-        all_cues = sorted({cue for target in model for cue in target["cues"]})
-        cued = with_settled_column(examples, "held_cues", F.filter("terms", lambda term: term.isin(all_cues)))
+        (targets, cues), posting = model, ("row_id", "used_for", "skills")
+        # Without any cue for a skill, the best guess is whatever most tagged postings do.
+        guessed = constant([row.skill for row in targets if not row.cues and row.share > 0.5], "array<string>")
+        terms = examples.select(*posting, F.explode_outer("terms").alias("term"))
         return (
-            cued.select("*", F.inline(F.array(*map(_verdict, model))))
+            cues.join(terms, ["term"], spread_by="row_id", how="left")
+            .groupBy(*posting)
+            .agg(F.array_union(F.collect_set("skill"), guessed).alias("given"))
+            .withColumn("skill", F.explode(constant([row.skill for row in targets], "array<string>")))
             .withColumn("tagged", F.array_contains("skills", F.col("skill")))
+            .withColumn("predicted", F.array_contains("given", F.col("skill")))
             .select("row_id", "skill", "used_for", "tagged", "predicted")
         )
 
@@ -77,15 +80,6 @@ class SkillTagger(Learner):
         )
 
 
-def _verdict(target: dict) -> Column:
-    """Without any cue for a skill, the best guess is whatever most tagged postings do."""
-    if target["cues"]:
-        predicted = F.exists("held_cues", lambda cue: cue.isin(target["cues"]))
-    else:
-        predicted = F.lit(target["share"] > 0.5)
-    return F.struct(F.lit(target["skill"]).alias("skill"), predicted.alias("predicted"))
-
-
 def _without_implied_phrases(cues: DataFrame) -> DataFrame:
     """A phrase adds nothing if one of its words is a cue for the same skill."""
     cues = materialize(cues, "cues")

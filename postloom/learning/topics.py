@@ -2,21 +2,19 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import constant
 from postloom.functions.text import TERM_PATTERN, or_empty, words
+from postloom.learning.vocabulary import Vocabulary
 from postloom.operators.frames import no_rows, with_settled_column
 from postloom.storage.scratch import materialize
 
-VOCABULARY_SIZE = 5000
-MIN_DESCRIPTIONS = 2
-# Words in more descriptions than this are recruiting boilerplate and would dominate every theme.
-MAX_DESCRIPTION_SHARE = 0.15
 TERMS_PER_TOPIC = 8
 SEED = 7
 
@@ -27,19 +25,22 @@ def industry_topics(postings: DataFrame, stopwords: Sequence[str], topics: int =
     """One row per industry and theme, learned by latent Dirichlet allocation over whole descriptions.
 
     ``top_terms`` names the theme. ``share`` is its mean weight in the industry's described ``postings``,
-    and ``leading_postings`` counts those in which it is the strongest theme.
+    and ``leading_postings`` counts those in which it is the strongest theme. Every word but the stopwords
+    takes part; the more descriptions have it, the less it weighs, which keeps boilerplate out of the themes.
     """
     terms = words(F.lower("description"), TERM_PATTERN, [word.lower() for word in stopwords])
     described = with_settled_column(postings, "terms", terms).where(F.size("terms") > 0)
     documents = materialize(described.select(or_empty("industry").alias("industry"), "terms"), "documents")
-    vocabulary = _vocabulary(documents)
-    if not vocabulary:
+    vocabulary = Vocabulary(documents, "terms")
+    if not vocabulary.names:
         return no_rows(postings.sparkSession, SCHEMA)
 
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents)
+    rarity = _rarity(np.array(vocabulary.holders), documents.count())
+    weigh = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
+    counts = weigh.transform(vocabulary.with_vectors(documents, "counts"))
     model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=SEED).fit(counts)
     names = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
+        ", ".join(vocabulary.names[index] for index in topic.termIndices)
         for topic in sorted(model.describeTopics(TERMS_PER_TOPIC).take(topics))
     ]
     strongest = F.array_position("weights", F.array_max("weights")) - 1
@@ -47,21 +48,17 @@ def industry_topics(postings: DataFrame, stopwords: Sequence[str], topics: int =
         model.transform(counts)
         .withColumn("weights", vector_to_array("topicDistribution"))
         .select("*", F.posexplode_outer("weights").alias("topic_no", "weight"))
-        .withColumn("has_themes", F.array_max("weights") > 0)
-        .withColumn("leads", F.col("has_themes") & (F.col("topic_no") == strongest))
         .groupBy("industry", "topic_no")
         .agg(
             F.get(constant(names, "array<string>"), "topic_no").alias("top_terms"),
-            F.count_if("has_themes").alias("postings"),
-            F.count_if("leads").alias("leading_postings"),
-            F.try_divide(F.sum("weight"), F.count_if("has_themes")).alias("share"),
+            F.count("*").alias("postings"),
+            F.count_if(F.col("topic_no") == strongest).alias("leading_postings"),
+            F.avg("weight").alias("share"),
         )
-        .where(F.col("postings") > 0)
     )
 
 
-def _vocabulary(documents: DataFrame) -> list[str]:
-    too_common = max(MIN_DESCRIPTIONS, MAX_DESCRIPTION_SHARE * documents.count())
-    holders = documents.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    telling = holders.where(F.col("count").between(MIN_DESCRIPTIONS, too_common))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+def _rarity(holders: np.ndarray, descriptions: int) -> np.ndarray:
+    """Inverse document frequencies, all positive, and scaled so that the average word keeps a weight of one."""
+    rarity = np.log((descriptions + 1) / np.minimum(holders, descriptions))
+    return rarity / np.average(rarity, weights=holders)

@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postloom.learning import vocabulary
 from postloom.learning.industry import IndustryClassifier
 from postloom.learning.roles import assign_roles, describe_roles
 from postloom.learning.salary import SalaryEstimator
 from postloom.learning.skill_tags import SkillTagger
 from postloom.learning.spellings import discover_spellings
 from postloom.learning.topics import industry_topics
+from postloom.operators import distribution
 from postloom.queries import learned
 from postloom.sources.tables import read_table
 from tests.support import frame, records, rule_book, stored_rows, tuples
@@ -158,10 +160,44 @@ def test_planted_themes_are_found(spark):
     postings = [{"industry": name, "description": " ".join(rng.choices(themes[name], k=8))} for name in [*themes] * 150]
     postings += [{"industry": "bank"}, {"industry": "none", "description": "unheard"}]
     mixes = records(industry_topics(frame(spark, "market_postings", postings), stopwords=[], topics=3))
-    assert {row["industry"] for row in mixes} == set(themes)
+    assert {row["industry"] for row in mixes} == {*themes, "none"}
     for name, terms in themes.items():
         mix = [row for row in mixes if row["industry"] == name]
         leading = max(mix, key=lambda row: row["share"])
         assert sum(row["share"] for row in mix) == pytest.approx(1)
         assert leading["postings"] == 150 and leading["share"] > 0.8
         assert set(leading["top_terms"].split(", ")) <= set(terms)
+
+
+def test_two_plain_themes_and_a_small_industry_of_rare_words_all_get_their_mix(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "OWN_DIMENSIONS", 7)
+    texts = {"bank": "analyst loan credit risk", "shop": "analyst cart order coupon"}
+    postings = [{"industry": name, "description": text} for name, text in texts.items()] * 50
+    postings.append({"industry": "small", "description": "seldom heard"})
+    mixes = records(industry_topics(frame(spark, "market_postings", postings), stopwords=[]))
+    leading = {row["industry"]: row for row in sorted(mixes, key=lambda row: row["share"])}
+    assert {name: row["postings"] for name, row in leading.items()} == {"bank": 50, "shop": 50, "small": 1}
+    for name, text in texts.items():
+        assert set(leading[name]["top_terms"].split(", ")[:3]) == set(text.split()[1:])
+
+
+def test_rare_skills_tell_roles_apart(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "OWN_DIMENSIONS", 1)
+    postings = frame(spark, "market_postings", [{"skills": text} for text in ("SQL", "SQL, R", "Cobol", "Ada")])
+    assert tuples(assign_roles(postings), "cluster_no") == [(0,), (1,), (2,), (3,)]
+
+
+def test_every_qualified_cue_is_kept_however_many_a_skill_has(spark, tmp_path):
+    spelled = [{"skills": "Python", "description": f"spelling{number}"} for number in range(150) for _ in range(15)]
+    postings = frame(spark, "market_postings", spelled + [{"skills": "SQL", "description": "query"}] * 5000)
+    assert SkillTagger(spark, str(tmp_path)).train(postings)["f1"] == 1
+
+
+def test_rare_terms_still_count_when_the_vocabulary_is_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", 1000)
+    common = " ".join(f"w{number}" for number in range(140_000))
+    labelled = [{"industry": name, "company": name * 2, "description": common} for name in "ab"]
+    postings = frame(spark, "market_postings", [*labelled, {"company": "aa"}, {"company": "bb"}])
+    classifier = IndustryClassifier(spark, str(tmp_path))
+    classifier.train(postings)
+    assert [name for _, name in tuples(classifier.predict(postings), "row_id", "predicted_industry")] == list("abab")
