@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.keywords import contains_any
-from postloom.functions.text import if_blank, or_empty, spaced
+from postloom.functions.text import spaced
 from postloom.operators.screening import with_title_verdict
 from postloom.sources.rules import RuleBook
 
 SEARCH = ["source", "search"]
 
 
-def search_yield(source_rows: DataFrame) -> DataFrame:
-    """Per site and search: the urls that it found, and those that none of the site's other searches did.
+def search_yield(listings: DataFrame) -> DataFrame:
+    """Per site and search: the postings that it found, and those that none of the site's other searches did.
 
     A search is its keyword, or the job category on a site that is browsed by category. One without
-    ``exclusive_postings`` can be retired, and its requests saved, without losing a posting.
+    ``exclusive_postings`` can be retired, and its requests saved, without losing a posting. This takes the
+    listings of the landed pages, because a site's table keeps only the first search that found a posting.
     """
-    search = if_blank("keyword", or_empty("job_label")).alias("search")
-    finds = source_rows.where(F.col("url") != "").select("source", search, "url").distinct()
+    finds = listings.where(F.col("posting_ref") != "").select("source", F.col("keyword").alias("search"), "posting_ref")
+    finds = finds.distinct()
     found = finds.groupBy(*SEARCH).agg(F.count("*").alias("postings"))
     exclusive = (
-        finds.groupBy("source", "url")
+        finds.groupBy("source", "posting_ref")
         .agg(F.min("search").alias("search"), F.count("*").alias("searches"))
         .where(F.col("searches") == 1)
         .groupBy(*SEARCH)

@@ -149,19 +149,9 @@ SOURCE_VOLUME_CHECK_SQL = """
 
 def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that each search of each site finds, and those that would be lost without it."""
-    return searches.search_yield(read_table(spark, data_dir, "source_postings"))
-
-
-SEARCH_YIELD_SQL = """
-    WITH finds AS (
-        SELECT source, coalesce(nullif(keyword, ''), job_label, '') AS search, url,
-               count(*) OVER (PARTITION BY source, url) AS searches
-        FROM source_postings WHERE url <> '' GROUP BY 1, 2, 3
-    )
-    SELECT source, search, count(*) AS postings, count(*) FILTER (searches = 1) AS exclusive_postings,
-           exclusive_postings / postings AS exclusive_share
-    FROM finds GROUP BY source, search
-"""
+    pages = read_table(spark, data_dir, "list_pages", spread=True)
+    listings = (parser.listings(pages).select("source", "keyword", "posting_ref") for parser in PARSERS.values())
+    return searches.search_yield(stack(listings))
 
 
 def title_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

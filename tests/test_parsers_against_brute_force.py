@@ -7,7 +7,7 @@ from operator import itemgetter
 from postloom.model import POSTING_COLUMNS
 from postloom.queries import collection, merge, sites, streams
 from tests import brute_force
-from tests.support import assert_result, sql_records, stored_rows, write_tables
+from tests.support import assert_result, sql_records, stored_rows, tuples, write_tables
 
 
 def merged_by_sql(rows, data_dir, folder):
@@ -70,6 +70,18 @@ def test_missing_details(spark, data_dir):
     assert_result(collection.missing_details(spark, data_dir), expected)
 
 
+def test_search_yield(spark, data_dir):
+    listed = (row for row in brute_force.listings(data_dir) if row["posting_ref"])
+    finds = {(row["source"], row["keyword"], row["posting_ref"]) for row in listed}
+    searches = Counter((source, posting) for source, _, posting in finds)
+    alone = Counter((source, search) for source, search, posting in finds if searches[source, posting] == 1)
+    expected = [
+        (*search, postings, alone[search], alone[search] / postings)
+        for search, postings in Counter(find[:2] for find in finds).items()
+    ]
+    assert tuples(collection.search_yield(spark, data_dir)) == sorted(expected) != []
+
+
 def test_streamed_listings(spark, data_dir):
     assert_result(streams.stream_landed_ingest(spark, data_dir), brute_force.listings(data_dir))
 
