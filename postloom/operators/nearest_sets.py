@@ -5,21 +5,24 @@ its subsets. Among the profiles filed under one subset, smaller ones are the mor
 shares exactly that subset, so a file needs to keep only its few smallest. Looking up its own subsets
 therefore shows a profile all of its nearest rows, with work linear in the number of profiles.
 
-A profile with too many items for that is filed under some of them only. The pairs that this can miss
-are found by a second search, pruned by the similarity that a newcomer would have to reach.
+A *wide* profile has too many subsets for that. The pairs that it is part of are found by similarity joins
+with a falling bar, and a profile leaves the search as soon as it has enough matches above the bar.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.functions.sets import jaccard, subsets
+from postloom.functions.sets import subsets
 from postloom.operators.distribution import salted_join, task_slots
+from postloom.operators.overlap_join import ordered_sets, similar_pairs
 from postloom.operators.ranking import top_per
 from postloom.operators.rarity import coded_sets, items_by_rarity
 from postloom.storage.scratch import materialize
 
 MAX_FILED_ITEMS = 8
-TOLERANCE = 1e-9
+BARS = (0.8, 0.6, 0.5, 0.35, 0.0)
 
 
 def nearest_sets(rows: DataFrame, limit: int, max_filed_items: int = MAX_FILED_ITEMS) -> DataFrame:
@@ -33,11 +36,9 @@ def nearest_sets(rows: DataFrame, limit: int, max_filed_items: int = MAX_FILED_I
     rows = coded_sets(rows)
     # Profiles are few bytes that turn into many subsets, so they are dealt out however small they are.
     profiles = materialize(_profiles(rows, kept).repartition(task_slots(rows), "set_id"), "profiles")
-    nearest = _best(_filed_matches(profiles, kept, max_filed_items), kept)
+    nearest = _best(_filed_matches(profiles.where(F.size("items") <= max_filed_items), kept), kept)
     if not profiles.where(F.size("items") > max_filed_items).isEmpty():
-        nearest = materialize(nearest, "nearest")
-        missed = _wide_matches(profiles, nearest.where(F.col("place") == kept), max_filed_items + 1)
-        nearest = _best(nearest.drop("place").unionByName(missed), kept)
+        nearest = _with_wide_matches(nearest, profiles, kept, max_filed_items)
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "similar_row_id", "similarity")))
     lists = nearest.groupBy("set_id").agg(in_order.alias("matches")).join(profiles, "set_id")
@@ -55,10 +56,10 @@ def _profiles(rows: DataFrame, kept: int) -> DataFrame:
     return leading.groupBy("items").agg(F.min("row_id").alias("set_id"), F.collect_list("row_id").alias("row_ids"))
 
 
-def _filed_matches(profiles: DataFrame, kept: int, max_filed_items: int) -> DataFrame:
+def _filed_matches(profiles: DataFrame, kept: int) -> DataFrame:
     """Candidates with the similarity that one shared subset proves; the largest such subset gives it exactly."""
     filed = profiles.select(
-        F.explode(subsets(F.slice("items", 1, max_filed_items))).alias("subset"),
+        F.explode(subsets(F.col("items"))).alias("subset"),
         "set_id",
         "row_ids",
         F.size("items").alias("size"),
@@ -81,34 +82,31 @@ def _filed_matches(profiles: DataFrame, kept: int, max_filed_items: int) -> Data
     )
 
 
-def _wide_matches(profiles: DataFrame, weakest: DataFrame, wide_size: int) -> DataFrame:
-    """The pairs with a wide profile that are at least as similar as the seeker's ``weakest`` match so far.
+def _with_wide_matches(nearest: DataFrame, profiles: DataFrame, kept: int, max_filed_items: int) -> DataFrame:
+    """The nearest rows among all profiles, given those that the narrow ones have among themselves."""
 
-    Such a pair shares at least ``bar`` of the seeker's items and therefore one of its rarest few.
-    """
-    bars = weakest.select("set_id", (F.col("similarity") - TOLERANCE).alias("bar"))
-    size, other_size, bar = F.size("items"), F.size("other_items"), F.col("bar")
-    marked = profiles.withColumn("is_wide", size >= wide_size)
-    items = materialize(items_by_rarity(profiles).join(marked, "set_id"), "items")
-    probes = (
-        items.join(bars, "set_id", "left")
-        .fillna(0.0, ["bar"])
-        .where((F.col("room") >= bar * size) & (size >= bar * wide_size))
-        .select("item", _kinds_to_search().alias("is_wide"), "set_id", "items", "bar")
-    )
-    index = items.select("item", "part", "is_wide", F.col("items").alias("other_items"), "row_ids")
-    return (
-        salted_join(index, probes, ["item", "is_wide"], spread_by="part")
-        .where((other_size >= bar * size) & (size >= bar * other_size))
-        .withColumn("similarity", jaccard("items", "other_items"))
-        .where(F.col("similarity") >= bar)
-        .select("set_id", F.explode("row_ids").alias("similar_row_id"), "similarity")
-    )
+    def sizes_in(some_sets: DataFrame) -> list[int]:
+        return sorted(size for (size,) in some_sets.select("size").distinct().collect())
+
+    def as_matches(pairs: DataFrame) -> DataFrame:
+        return pairs.select("set_id", F.explode("row_ids").alias("similar_row_id"), "similarity")
 
+    seekers = sets = materialize(ordered_sets(profiles, items_by_rarity(profiles)), "ordered-sets")
+    seeker_sizes = sizes = sizes_in(sets)
+    members = profiles.select(F.col("set_id").alias("other_id"), "row_ids")
+    nearest = nearest.drop("place").unionByName(as_matches(profiles.withColumn("similarity", F.lit(1.0))))
+    for bar in BARS:
+        with_a_wide_set = (pair for pair in product(seeker_sizes, sizes) if max(pair) > max_filed_items)
+        pairs = similar_pairs(seekers, sets, with_a_wide_set, bar)
+        best_pairs = top_per(pairs, ["set_id"], [F.desc("similarity"), "other_id"], kept)
+        found = as_matches(salted_join(materialize(best_pairs, "pairs"), members, ["other_id"], spread_by="set_id"))
+        nearest = materialize(_best(nearest.drop("place").unionByName(found), kept), "nearest")
 
-def _kinds_to_search() -> Column:
-    """Wide profiles search among all others, narrow ones among the wide only."""
-    return F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_wide"))))
+        satisfied = nearest.where((F.col("place") == kept) & (F.col("similarity") >= bar))
+        seekers = sets.join(satisfied, "set_id", "left_anti")
+        if not (seeker_sizes := sizes_in(seekers)):
+            break
+    return nearest
 
 
 def _best(candidates: DataFrame, kept: int) -> DataFrame:

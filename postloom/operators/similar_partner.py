@@ -4,7 +4,7 @@ Rows with equal sets are folded together and settle among themselves. The other
 their rarest items, in classes of equal size and item position, and whole classes are ruled out by the
 positional bound of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 A set first tries one representative per class, which settles crowds of near copies in linear time;
-only the sets that are then still alone are compared with the rest of their classes.
+only the sets that are then still alone, and have an open class, go through a full similarity join.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions.sets import jaccard
 from postloom.operators.distribution import salted_join
+from postloom.operators.overlap_join import ordered_sets, similar_pairs
 from postloom.operators.ranking import first_per
 from postloom.operators.rarity import coded_sets, items_by_rarity
 from postloom.storage.scratch import materialize
@@ -43,7 +44,8 @@ def similar_partner(rows: DataFrame, threshold: float) -> DataFrame:
 
 def _near_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """One partner per distinct set that has any; a set's id and source are those of its earliest row."""
-    shared_items = items_by_rarity(sets, min_holders=2).join(sets, "set_id").withColumn("size", F.size("items"))
+    ranked_items = materialize(items_by_rarity(sets, min_holders=2), "items")
+    shared_items = ranked_items.join(sets, "set_id").withColumn("size", F.size("items"))
     prefixes = materialize(shared_items.where(F.col("room") >= F.col("size") * threshold - TOLERANCE), "prefixes")
     index = prefixes.select(
         "item",
@@ -54,17 +56,17 @@ def _near_sets(sets: DataFrame, threshold: float) -> DataFrame:
     overlap_needed = (F.col("size") + F.col("other_size")) * threshold / (1 + threshold) - TOLERANCE
     is_earlier = F.col("other_source") < F.col("source")
 
-    def open_classes(seekers: DataFrame) -> DataFrame:
-        classes = salted_join(seekers, representatives, ["item"], spread_by="part")
-        return classes.where(is_earlier & (F.least("room", "other_room") >= overlap_needed))
+    classes = salted_join(prefixes, representatives, ["item"], spread_by="part")
+    tried = classes.where(is_earlier & (F.least("room", "other_room") >= overlap_needed)).groupBy("set_id", "size")
+    best = F.max(F.struct(jaccard("items", "other_items").alias("similarity"), "match_row_id"))
+    tried = materialize(tried.agg(best.alias("best"), F.collect_set("other_size").alias("other_sizes")), "first-tries")
+    is_settled = F.col("best.similarity") >= threshold
 
-    settled = materialize(_best_partner(open_classes(prefixes), threshold), "partners")
-    alone = open_classes(prefixes.join(settled, "set_id", "left_anti"))
-    members = salted_join(alone.select(*CLASS, "part", "set_id", "source", "items"), index, CLASS, spread_by="part")
-    return settled.unionByName(_best_partner(members.where(is_earlier), threshold))
-
-
-def _best_partner(candidates: DataFrame, threshold: float) -> DataFrame:
-    measured = candidates.select("set_id", "match_row_id", jaccard("items", "other_items").alias("similarity"))
-    partners = measured.where(F.col("similarity") >= threshold)
-    return first_per(partners, ["set_id"], [F.desc("similarity"), "match_row_id"])
+    alone = tried.where(~is_settled)
+    sizes = sorted(alone.select("size", F.explode("other_sizes")).distinct().collect())
+    ordered = materialize(ordered_sets(sets, ranked_items), "ordered-sets")
+    pairs = similar_pairs(ordered.join(alone, "set_id", "left_semi"), ordered, sizes, threshold, preceding="source")
+    later_finds = first_per(pairs, ["set_id"], [F.desc("similarity"), "other_id"])
+    return tried.where(is_settled).select("set_id", "best.*").unionByName(
+        later_finds.withColumnRenamed("other_id", "match_row_id")
+    )
