@@ -2,17 +2,20 @@
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# The streams accept rows of any lateness, so their state has to be able to outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = STATE_SETTINGS | {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Postings are mostly joined to bare keys. Where those measure small per task, this spares sorting the postings.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    # The streams accept rows of any lateness, so their state has to be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

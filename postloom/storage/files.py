@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -47,6 +49,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(target)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove ahead of time a folder that ``make_temporary_folder`` made in this application, and no other."""
+    file_system, target = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(target):
+        file_system.delete(target, True)
+
+
 def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Write a short new file, text as UTF-8; fails if the path is taken."""
     file_system, target = _locate(spark, path)
@@ -57,6 +66,35 @@ def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> No
         stream.close()
 
 
+def publish_file(spark: SparkSession, path: str, text: str) -> None:
+    """Give a short file this content in one step, so that no reader sees a part of it."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    create_file(spark, draft, text)
+    file_system, target = _locate(spark, path)
+    rename_option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(file_system, _locate(spark, draft)[1], target, options)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short UTF-8 file; empty if there is none."""
+    file_system, target = _locate(spark, path)
+    if not file_system.exists(target):
+        return ""
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    file_system, target = _locate(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority of the file system that Spark resolves it to."""
     file_system, target = _locate(spark, path)
@@ -64,5 +102,5 @@ def uri(spark: SparkSession, path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

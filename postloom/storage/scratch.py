@@ -5,6 +5,8 @@ They survive the loss of any executor and are removed when the application ends.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +24,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there, cutting their lineage."""
-    table = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``materialize`` whose tables go when the block ends, for work that a long application repeats."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files.remove_temporary_folder(spark, folder)
+
+
+def _stored(rows: DataFrame, table: str) -> DataFrame:
     rows.write.parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 

@@ -3,10 +3,12 @@
 Every write goes to a new folder ``version=N`` and counts once its marker file is there. Readers see
 the former state until then, a job may read the table it is replacing, and a write that is cut short
 leaves nothing half-visible. Each table has one writer at a time. Old versions are left to the
-storage's retention rules; ``superseded`` names the folders that are no longer read.
+storage's retention rules; ``superseded`` names the folders that are no longer read. Neither reading nor
+writing lists them: a small file has the newest number, and a dated table's marker has the place of every day.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -20,6 +22,9 @@ from postloom.storage import files
 
 COMMITTED = "_COMMITTED"
 COMPACTED = "_COMPACTED"
+LAST_STARTED = "_LAST_STARTED"
+
+MAX_PARTS = 16
 
 
 class VersionedFolder:
@@ -29,29 +34,42 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self, marker: str = COMMITTED) -> list[str]:
-        """The folders of the finished versions, oldest first."""
-        numbers = sorted(map(_version_number, files.find(self.spark, self.path, f"version=*/{marker}")))
+    def versions(self) -> list[str]:
+        """The folders of all finished versions, oldest first."""
+        numbers = sorted(map(_version_number, files.find(self.spark, self.path, f"version=*/{COMMITTED}")))
         return [f"{self.path}/version={number}" for number in numbers]
 
     def latest(self) -> str:
         """The folder of the newest finished version."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        return versions[-1]
+        if folder := next(self._newest_first(), None):
+            return folder
+        raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
 
     def superseded(self) -> list[str]:
         """The folders that no reader needs any more."""
         return self.versions()[:-1]
 
     @contextmanager
-    def new_version(self) -> Iterator[str]:
-        """Yield an unused folder, and publish it if the block ends without an error."""
-        taken = map(_version_number, files.find(self.spark, self.path, "version=*"))
-        folder = f"{self.path}/version={max(taken, default=0) + 1}"
+    def new_version(self, note: Callable[[int], str] = lambda number: "") -> Iterator[str]:
+        """Yield an unused folder, and publish it with a ``note`` in its marker if the block ends without an error."""
+        number = self._last_started() + 1
+        files.publish_file(self.spark, f"{self.path}/{LAST_STARTED}", str(number))
+        folder = f"{self.path}/version={number}"
         yield folder
-        files.create_file(self.spark, f"{folder}/{COMMITTED}")
+        files.publish_file(self.spark, f"{folder}/{COMMITTED}", note(number))
+
+    def _latest_note(self) -> str:
+        folder = next(self._newest_first(), None)
+        return files.read_text(self.spark, f"{folder}/{COMMITTED}") if folder else ""
+
+    def _newest_first(self) -> Iterator[str]:
+        folders = (f"{self.path}/version={number}" for number in range(self._last_started(), 0, -1))
+        return (folder for folder in folders if files.exists(self.spark, f"{folder}/{COMMITTED}"))
+
+    def _last_started(self) -> int:
+        if noted := files.read_text(self.spark, f"{self.path}/{LAST_STARTED}"):
+            return int(noted)
+        return max(map(_version_number, files.find(self.spark, self.path, "version=*")), default=0)
 
 
 class _Table(VersionedFolder):
@@ -80,8 +98,8 @@ class WholeTable(_Table):
 
     def read(self) -> DataFrame:
         """The current content, with the columns it was written with."""
-        versions = self.versions()
-        return self.spark.read.parquet(versions[-1]) if versions else no_rows(self.spark, self.schema)
+        folder = next(self._newest_first(), None)
+        return self.spark.read.parquet(folder) if folder else no_rows(self.spark, self.schema)
 
 
 class DatedTable(_Table):
@@ -94,49 +112,111 @@ class DatedTable(_Table):
 
     def replace(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Give each of ``days`` its share of ``rows``, which may be none; other days stay as they are."""
-        if not days:
-            return
-        day_rows = rows.where(F.col(self.date_column).isin(*days)).select(*self.schema.names)
-        with self.new_version() as folder:
-            day_rows.write.save(folder, self.file_format, partitionBy=self.date_column, **self.options)
-            written = files.find(self.spark, folder, f"{self.date_column}=*")
-            for partition in {f"{self.date_column}={day}" for day in days}.difference(written):
-                self._write_empty_day(f"{folder}/{partition}")
+        if days:
+            self._write(rows.where(F.col(self.date_column).isin(*days)), {day: [] for day in days})
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows of those of ``days`` that are stored, by default of all days."""
-        current = self.folders()
-        chosen = current if days is None else current.keys() & set(days)
-        return self._load([current[day] for day in sorted(chosen)]).select(*self.schema.names)
+        return self._load_parts(self._parts(days)).select(*self.schema.names)
 
     def days(self) -> list[date]:
         """The stored days in order, those without rows included."""
-        return sorted(self.folders())
+        return sorted(self._parts())
+
+    def written_in(self) -> dict[date, int]:
+        """The number of the version that last wrote to each stored day."""
+        return {day: numbers[-1] for day, numbers in self._parts().items()}
 
     def folders(self) -> dict[date, str]:
-        """The folder that holds the current rows of each stored day."""
-        return dict(self._partitions())
+        """The folder that was last written for each stored day."""
+        return {day: self._folder(day, number) for day, number in self.written_in().items()}
 
     def superseded(self) -> list[str]:
-        partitions = self._partitions()
-        current = dict(partitions)
-        in_use = set(map(_parent, current.values()))
-        replaced_days = [folder for day, folder in partitions if folder != current[day] and _parent(folder) in in_use]
+        current = {self._folder(day, number) for day, numbers in self._parts().items() for number in numbers}
+        in_use = set(map(_parent, current))
+        written = (self._folder(day, number) for day, number in self._all_partitions())
+        replaced_days = [folder for folder in written if folder not in current and _parent(folder) in in_use]
         return [folder for folder in self.versions() if folder not in in_use] + replaced_days
 
-    def _partitions(self) -> list[tuple[date, str]]:
-        finished = set(self.versions())
-        found = sorted(files.find(self.spark, self.path, f"version=*/{self.date_column}=*"), key=_version_number)
-        return [
-            (date.fromisoformat(folder.rpartition("=")[2]), folder)
-            for folder in (f"{self.path}/{name}" for name in found)
-            if _parent(folder) in finished
-        ]
+    def _write(self, rows: DataFrame, kept_parts: dict[date, list[int]]) -> None:
+        """Store ``rows`` as the newest part of some days, which keep only the given older parts."""
+
+        def places(number: int) -> str:
+            parts = self._parts() | {day: [*kept, number] for day, kept in kept_parts.items()}
+            return json.dumps({str(day): numbers for day, numbers in sorted(parts.items())})
+
+        with self.new_version(places) as folder:
+            writer = rows.select(*self.schema.names).write
+            writer.save(folder, self.file_format, partitionBy=self.date_column, **self.options)
+            written = files.find(self.spark, folder, f"{self.date_column}=*")
+            for partition in {f"{self.date_column}={day}" for day in kept_parts}.difference(written):
+                self._write_empty_day(f"{folder}/{partition}")
+
+    def _parts(self, days: Iterable[date] | None = None) -> dict[date, list[int]]:
+        """The versions that make up each day. A table whose markers do not tell is listed instead."""
+        if note := self._latest_note():
+            parts = {date.fromisoformat(day): numbers for day, numbers in json.loads(note).items()}
+        else:
+            parts = {day: [number] for day, number in self._all_partitions()}
+        return parts if days is None else {day: parts[day] for day in sorted(parts.keys() & set(days))}
+
+    def _all_partitions(self) -> list[tuple[date, int]]:
+        finished = set(map(_version_number, self.versions()))
+        found = files.find(self.spark, self.path, f"version=*/{self.date_column}=*") if finished else []
+        partitions = ((date.fromisoformat(name.rpartition("=")[2]), _version_number(name)) for name in found)
+        return sorted(partition for partition in partitions if partition[1] in finished)
+
+    def _load_parts(self, parts: dict[date, list[int]]) -> DataFrame:
+        return self._load([self._folder(day, number) for day, numbers in parts.items() for number in numbers])
+
+    def _folder(self, day: date, number: int) -> str:
+        return f"{self.path}/version={number}/{self.date_column}={day}"
 
     def _write_empty_day(self, folder: str) -> None:
         files.make_folder(self.spark, folder)
 
 
+class DatedKeyedTable(DatedTable):
+    """A dated table with one row per day and key, to which an upsert adds only the changed rows.
+
+    Once a day has ``max_parts`` parts, its next upsert takes in the earlier ones. The day's first part is
+    spared while it is the bulk of the day, so a large day is not rewritten for a few small changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, max_parts: int = MAX_PARTS):
+        super().__init__(spark, path, schema)
+        self.keys = [self.date_column, key]
+        self.max_parts = max_parts
+
+    def upsert(self, rows: DataFrame, days: Sequence[date]) -> None:
+        """Insert ``rows``, which have distinct keys within ``days``, in place of the stored rows of those keys."""
+        kept, folded = {day: [] for day in days} | self._parts(days), {}
+        for day, numbers in kept.items():
+            if len(numbers) >= self.max_parts:
+                first, *later = (files.total_bytes(self.spark, self._folder(day, number)) for number in numbers)
+                spared = int(first > 2 * sum(later))
+                kept[day], folded[day] = numbers[:spared], numbers[spared:]
+        if folded:
+            rows = self._newest_per_key(self._load_parts(folded).unionByName(rows, allowMissingColumns=True))
+        if days:
+            self._write(rows, kept)
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        return self._newest_per_key(self._load_parts(self._parts(days)))
+
+    def find(self, wanted: DataFrame, days: Iterable[date]) -> DataFrame:
+        """The current rows of ``days`` that agree with a row of ``wanted`` in its columns; no others are ranked."""
+        stored = self._load_parts(self._parts(days))
+        ever_agreed = stored.join(wanted, wanted.columns, "left_semi")
+        if wanted.columns == self.keys:
+            return self._newest_per_key(ever_agreed)
+        current = self._newest_per_key(stored.join(ever_agreed.select(*self.keys), self.keys, "left_semi"))
+        return current.join(wanted, wanted.columns, "left_semi")
+
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        return first_per(rows, self.keys, [F.desc_nulls_first("version")]).select(*self.schema.names)
+
+
 class KeyedTable(_Table):
     """A table with one row per key that takes frequent, small upserts.
 
@@ -144,7 +224,7 @@ class KeyedTable(_Table):
     upserts the next one stores the whole table, which bounds the work of reading it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = MAX_PARTS):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.max_parts = max_parts
@@ -170,9 +250,12 @@ class KeyedTable(_Table):
         return [folder for folder in self.versions() if folder not in parts]
 
     def _parts(self) -> list[str]:
-        versions, whole = self.versions(), self.versions(COMPACTED)
-        start = max((index for index, folder in enumerate(versions) if folder in whole), default=0)
-        return versions[start:]
+        parts = []
+        for folder in self._newest_first():
+            parts.insert(0, folder)
+            if files.exists(self.spark, f"{folder}/{COMPACTED}"):
+                break
+        return parts
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         return first_per(rows, self.keys, [F.desc("version")]).drop("version")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postloom.session import STATE_SETTINGS
 from postloom.sources.tables import SCHEMAS
 
 
@@ -41,7 +42,12 @@ class StreamJob(ABC):
         """The job's result as of the last stored batch."""
 
     def start(self, inbox: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
-        """Process new files at an interval such as ``"1 minute"``, or by default those there now and stop."""
+        """Process new files at an interval such as ``"1 minute"``, or by default those there now and stop.
+
+        State is kept in RocksDB unless the session has chosen a store of its own.
+        """
+        for setting, value in STATE_SETTINGS.items():
+            self.spark.conf.set(setting, self.spark.conf.get(setting, value))
         reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from postloom.functions.text import or_empty
 from postloom.model import text_fields
 from postloom.operators.calendar import days_in
-from postloom.operators.duplicates import first_per_url, first_per_vacancy
+from postloom.operators.duplicates import SAME_URL, SAME_VACANCY, first_per_url, first_per_vacancy
 from postloom.operators.enrichment import is_relevant, with_industry, with_skills, with_terms
 from postloom.sources.rules import RuleBook
 from postloom.storage import files
 from postloom.storage.journal import Journal
-from postloom.storage.tables import DatedTable, KeyedTable
+from postloom.storage.scratch import temporary_tables
+from postloom.storage.tables import DatedKeyedTable, KeyedTable
 from postloom.streaming.base import StreamJob, first_arrivals
 
 ALERT_SCHEMA = (
@@ -75,32 +76,38 @@ class NewPostingAlerts(SightingStream):
 class LiveMerge(SightingStream):
     """Each day's merged postings, corrected whenever a late row changes which duplicate survives.
 
-    A row that loses its url never comes back, so only each url's leader is kept, already enriched and
-    without its description. A row that loses by company and title can come back, so that stage is
-    decided anew among the leaders of the days that a batch touches.
+    A row that loses its url never comes back, so only each url's leader is stored, already enriched and
+    without its description. A leader that loses by company and title can come back, so it stays and is
+    marked as not kept. A batch decides anew only the companies and titles that gained or lost a leader,
+    and writes only the rows that changed, all in one step.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: RuleBook):
         super().__init__(spark, output_dir)
         self.rules = rules
-        self.url_leaders = DatedTable(spark, f"{output_dir}/url_leaders", MERGED_SCHEMA)
-        self.postings = DatedTable(spark, f"{output_dir}/postings", MERGED_SCHEMA)
-
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        enriched = with_terms(with_industry(with_skills(arrivals.fillna(""), self.rules), self.rules))
-        return enriched.select(*self.postings.schema.names)
+        self.postings = DatedKeyedTable(spark, f"{output_dir}/postings", f"{MERGED_SCHEMA}, is_kept boolean", "url")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            days = days_in(batch, "run_date")
-            self.url_leaders.replace(first_per_url(batch.unionByName(self.url_leaders.read(days))), days)
-        finally:
-            batch.unpersist()
-        self.postings.replace(first_per_vacancy(self.url_leaders.read(days)).where(is_relevant()), days)
+        enriched = with_terms(with_industry(with_skills(batch.fillna(""), self.rules), self.rules))
+        batch = enriched.select(*SAME_URL, "row_id", *MERGED_FIELDS)
+        with temporary_tables(self.spark, "live-merge") as settled:
+            # Until it is decided, a row of this batch is told from a stored one by having no mark.
+            arrived = settled(first_per_url(batch).withColumn("is_kept", F.lit(None).cast("boolean")))
+            days = days_in(arrived, "run_date")
+            rivals = arrived.unionByName(self.postings.find(arrived.select(*SAME_URL), days))
+            by_url = Window.partitionBy(*SAME_URL).orderBy("source", "row_id", F.asc_nulls_last("is_kept"))
+            ranked = rivals.withColumns({"place": F.row_number().over(by_url), "mark": F.first("is_kept").over(by_url)})
+            takeovers = settled(ranked.where("mark IS NULL").drop("mark"))
+
+            peers = self.postings.find(takeovers.select(*SAME_VACANCY), days).join(takeovers, [*SAME_URL], "left_anti")
+            leaders = peers.unionByName(takeovers.where("place = 1").drop("place"))
+            survivors = first_per_vacancy(leaders).where(is_relevant()).select(*SAME_URL, F.lit(True).alias("survives"))
+            decided = leaders.join(survivors, [*SAME_URL], "left").fillna(False, ["survives"])
+            changed = decided.where("NOT is_kept <=> survives").withColumn("is_kept", F.col("survives"))
+            self.postings.upsert(changed.drop("survives"), days)
 
     def read(self) -> DataFrame:
-        return self.postings.read()
+        return self.postings.read().where("is_kept").drop("is_kept")
 
 
 class CurrentPostings(SightingStream):

@@ -9,10 +9,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from postloom.storage import files
 from postloom.storage.csv_table import CsvTable
 from postloom.storage.journal import Journal
-from postloom.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from postloom.storage.tables import DatedTable, KeyedTable, WholeTable
+from postloom.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_tables
+from postloom.storage.tables import DatedKeyedTable, DatedTable, KeyedTable, WholeTable
 from tests.awkward import BOM, NBSP
 from tests.support import tuples
 
@@ -72,6 +73,45 @@ def test_upserts_survive_compaction(spark, tmp_path, rows):
     assert table.superseded() == [f"{tmp_path}/version=1", f"{tmp_path}/version=2"]
 
 
+def test_small_upserts_are_folded_together_and_spare_the_bulk_of_a_day(spark, tmp_path):
+    def numbered(count, text):
+        return spark.range(count).select(F.lit(MONDAY).alias("day"), "id", F.lit(text).alias("text"))
+
+    table = DatedKeyedTable(spark, str(tmp_path), "day date, id bigint, text string", "id", max_parts=3)
+    for count, text in ((50_000, "bulk"), (3, "a"), (2, "b"), (1, "c")):
+        table.upsert(numbered(count, text), [MONDAY])
+    assert tuples(table.read().where("id < 4"), "id", "text") == [(0, "c"), (1, "b"), (2, "a"), (3, "bulk")]
+    assert tuples(table.find(numbered(1, "a").select("text"), [MONDAY]), "id") == [(2,)]
+    assert table.superseded() == [f"{tmp_path}/version=2", f"{tmp_path}/version=3"]
+
+
+def test_old_versions_are_not_listed(spark, tmp_path, rows, monkeypatch):
+    dated = DatedTable(spark, f"{tmp_path}/dated", SCHEMA)
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", SCHEMA, ["day"])
+    patterns, find = [], files.find
+    for day in (MONDAY, TUESDAY):
+        dated.replace(rows((day, "a")), [day])
+        keyed.upsert(rows((day, "a")))
+        monkeypatch.setattr(files, "find", lambda *arguments: patterns.append(arguments[-1]) or find(*arguments))
+    assert tuples(dated.read()) == tuples(keyed.read()) == [(MONDAY, "a"), (TUESDAY, "a")]
+    assert patterns == ["day=*"]
+
+
+def test_a_table_with_empty_markers_is_still_read_and_continued(spark, tmp_path, rows):
+    rows((MONDAY, "a")).write.partitionBy("day").parquet(f"{tmp_path}/version=7")
+    (tmp_path / "version=7" / "_COMMITTED").touch()
+    table = DatedTable(spark, str(tmp_path), SCHEMA)
+    table.replace(rows((TUESDAY, "b")), [TUESDAY])
+    assert table.written_in() == {MONDAY: 7, TUESDAY: 8}
+
+
+def test_only_folders_made_as_temporary_ones_are_removed(spark, tmp_path):
+    with temporary_tables(spark, "test") as settled:
+        (file,) = settled(spark.range(1, numPartitions=1)).inputFiles()
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists() and not files.exists(spark, file)
+
+
 def test_a_retried_append_only_fills_gaps(spark, tmp_path, rows):
     journal = Journal(spark, f"{tmp_path}/log", SCHEMA, partition_by="day")
     journal.append_missing(rows((MONDAY, "a")), ["day", "text"])

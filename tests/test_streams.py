@@ -85,3 +85,13 @@ def test_a_late_row_removes_one_posting_restores_another_and_touches_no_other_da
     deliver(merge, [row(4, "site1", "a", "retitled")])
     assert tuples(merge.read(), "row_id") == [(2,), (3,), (4,)]
     assert merge.postings.folders()[RUN_DAYS[1]] == other_day
+
+
+def test_a_one_row_batch_writes_only_the_postings_that_it_changes(spark, tmp_path):
+    day = [{"source": "site2", "url": f"u{number}", "title": f"t{number // 2}"} for number in range(2000)]
+    merge = LiveMerge(spark, str(tmp_path), rule_book(spark))
+    deliver(merge, day)
+    deliver(merge, [{"row_id": 9999, "source": "site1", "url": "u0", "title": "t1", "skills": "SQL"}])
+    written = tuples(spark.read.parquet(merge.postings.latest()), "url", "is_kept")
+    assert written == [("u0", True), ("u1", True), ("u2", False)]
+    assert merge.read().count() == 1000
