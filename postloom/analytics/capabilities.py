@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.analytics.skills import MAIN_INDUSTRIES, pivot_industries
@@ -12,6 +12,7 @@ from postloom.functions.keywords import occurrences
 from postloom.functions.text import spaced
 from postloom.model import EDUCATION, HEALTH
 from postloom.operators.frames import small_table
+from postloom.operators.ranking import copies
 from postloom.sources.rules import RuleBook
 
 # The industries whose texts the market report studies, with their column names.
@@ -22,15 +23,21 @@ def capability_counts(
     postings: DataFrame, rules: RuleBook, industries: Sequence[str] = tuple(STUDIED_INDUSTRIES.values())
 ) -> DataFrame:
     """Per industry and capability group, the occurrences of its keywords, in total and per posting, ranked."""
-    groups = rules.labelled("capability")
     studied = postings.where(F.col("industry").isin(*industries))
-    sizes = studied.groupBy("industry").agg(F.count("*").alias("postings"))
-    counts = (
-        studied.select("industry", F.inline(occurrences(spaced("title", "description", "skills"), groups)))
-        .groupBy("industry", F.col("label").alias("category"))
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
-    cells = product(industries, sorted({category for _, category in groups}))
+    return rank_capabilities(studied.select("industry", F.inline(capability_hits(rules))), postings, rules, industries)
+
+
+def capability_hits(rules: RuleBook) -> Column:
+    """The ``label`` and the ``occurrences`` of each capability keyword in a posting's texts."""
+    return occurrences(spaced("title", "description", "skills"), rules.labelled("capability"))
+
+
+def rank_capabilities(hits: DataFrame, postings: DataFrame, rules: RuleBook, industries: Sequence[str]) -> DataFrame:
+    """``capability_counts`` from rows of ``industry`` and a hit; of the postings it needs only their industry."""
+    studied = postings.where(F.col("industry").isin(*industries))
+    sizes = studied.groupBy("industry").agg(F.sum(copies(postings)).alias("postings"))
+    counts = hits.groupBy("industry", F.col("label").alias("category")).agg(F.sum("occurrences").alias("occurrences"))
+    cells = product(industries, sorted({category for _, category in rules.labelled("capability")}))
     ranking = Window.partitionBy("industry").orderBy(F.desc("per_posting"), "category")
     return (
         small_table(postings.sparkSession, cells, "industry string, category string")

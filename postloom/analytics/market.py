@@ -11,7 +11,7 @@ from postloom.functions.salary import yearly_pay
 from postloom.functions.skills import skill_set
 from postloom.functions.text import or_empty
 from postloom.operators.distribution import salted_join
-from postloom.operators.ranking import most_frequent
+from postloom.operators.ranking import copies, most_frequent
 from postloom.storage.scratch import materialize
 
 # Pay is only compared between postings that are alike in these.
@@ -20,17 +20,17 @@ PEER_GROUP = ["industry", "years"]
 
 def posting_count(postings: DataFrame) -> Column:
     """The number of postings, as a subquery that any row can be compared with."""
-    return postings.agg(F.count("*")).scalar()
+    return postings.agg(F.zeroifnull(F.sum(copies(postings)))).scalar()
 
 
 def postings_by_source_industry(postings: DataFrame) -> DataFrame:
     """Count and share of postings in total, per site, per industry and per both."""
-    pairs = postings.fillna("").groupBy("source", "industry").count()
+    pairs = postings.fillna("").groupBy("source", "industry").agg(F.sum(copies(postings)).alias("count"))
     breakdown = F.array(*map(F.lit, ("both", "source", "industry")))[F.grouping_id().cast("int")]
     groups = pairs.groupingSets([["source", "industry"], ["source"], ["industry"]], "source", "industry").agg(
         breakdown.alias("breakdown"), F.sum("count").alias("postings")
     )
-    total = postings.agg(F.lit("total").alias("breakdown"), F.count("*").alias("postings"))
+    total = postings.agg(F.lit("total").alias("breakdown"), F.zeroifnull(F.sum(copies(postings))).alias("postings"))
     share = F.try_divide("postings", posting_count(postings))
     return (
         groups.unionByName(total, allowMissingColumns=True)
@@ -65,15 +65,18 @@ def regional_demand(postings: DataFrame, regions: Sequence[str]) -> DataFrame:
 
 def experience_summary(postings: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of the years that postings ask for."""
-    moments = _years(postings).agg(
-        F.count("years").alias("postings"),
-        F.avg("years").alias("mean_years"),
-        F.stddev_samp("years").alias("std_years"),
-        F.min("years").alias("min_years"),
-        F.max("years").alias("max_years"),
+    counts, years, weight = _year_counts(postings), F.col("years"), F.col("postings")
+    mean = F.sum(years * weight) / F.sum(weight)
+    squares = F.sum((years - F.col("mean")) ** 2 * weight)
+    summary = counts.withColumn("mean", counts.agg(mean).scalar()).agg(
+        F.zeroifnull(F.sum(weight)).alias("postings"),
+        mean.alias("mean_years"),
+        F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("std_years"),
+        F.min(years).alias("min_years"),
+        F.max(years).alias("max_years"),
+        F.percentile(years, [0.25, 0.5, 0.75], weight).alias("quartiles"),
     )
-    quartiles = _year_counts(postings).agg(F.percentile("years", [0.25, 0.5, 0.75], F.col("postings")))
-    return moments.withColumn("quartiles", quartiles.scalar()).select(
+    return summary.select(
         "postings",
         "mean_years",
         "std_years",
@@ -155,12 +158,10 @@ def _with_pay(postings: DataFrame) -> DataFrame:
     )
 
 
-def _years(postings: DataFrame) -> DataFrame:
-    return postings.select(numeric_years("experience").alias("years"))
-
-
 def _year_counts(postings: DataFrame) -> DataFrame:
-    return _years(postings).groupBy("years").agg(F.count("years").alias("postings")).where("postings > 0")
+    asked = postings.select(numeric_years("experience").alias("years"), copies(postings))
+    stating = F.sum(F.when(F.col("years").isNotNull(), copies(asked)))
+    return asked.groupBy("years").agg(stating.alias("postings")).where("postings > 0")
 
 
 def _bin_edges(least: float | None, greatest: float | None, bins: int) -> list[float]:

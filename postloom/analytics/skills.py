@@ -13,9 +13,10 @@ from postloom.functions.expressions import constant, percentage
 from postloom.functions.skills import named_skills, skill_set
 from postloom.functions.text import or_empty
 from postloom.model import COMMERCE, FINANCE, IT_PLATFORM, MEDIA
+from postloom.operators.distribution import Lookup, task_slots
 from postloom.operators.frames import table_of, with_settled_column
 from postloom.operators.nearest_sets import nearest_sets
-from postloom.operators.ranking import most_frequent, most_frequent_per
+from postloom.operators.ranking import copies, most_frequent, most_frequent_per
 from postloom.storage.scratch import materialize
 
 # The industries and skills that the market report compares, with the industries' column names.
@@ -41,9 +42,9 @@ def skill_matrix(
 ) -> DataFrame:
     """For each industry and skill, the postings whose skills text contains it, so MySQL counts for SQL."""
     listed = postings.where(F.col("industry").isin(*industries)).withColumn("skills", F.lower("skills"))
+    asking = (F.sum(F.when(F.col("skills").contains(skill.lower()), copies(postings))) for skill in skills)
     counts = listed.groupBy("industry").agg(
-        F.count("*").alias("industry_postings"),
-        F.array(*(F.count_if(F.col("skills").contains(skill.lower())) for skill in skills)).alias("asking"),
+        F.sum(copies(postings)).alias("industry_postings"), F.array(*asking).alias("asking")
     )
     return (
         table_of(postings.sparkSession, "industry", industries)
@@ -73,7 +74,7 @@ def skill_pairs(postings: DataFrame) -> DataFrame:
     listed = F.sort_array(F.array_distinct(named_skills("skills")))
     lists = materialize(postings.groupBy(listed.alias("skills")).count(), "skill-lists").where(F.size("skills") > 0)
     entries = lists.select("*", F.posexplode("skills").alias("index", "skill_a"))
-    singles = entries.groupBy("skill_a").agg(F.sum("count").alias("postings_a"))
+    singles = Lookup(entries.groupBy(F.col("skill_a").alias("skill")).agg(F.sum("count").alias("holders")))
     later_skills = F.slice("skills", F.col("index") + 2, F.size("skills"))
     pairs = (
         entries.withColumn("skill_b", F.explode(later_skills))
@@ -82,11 +83,10 @@ def skill_pairs(postings: DataFrame) -> DataFrame:
     )
     used_postings = lists.agg(F.sum("count").cast("double")).scalar()
     lift = F.col("postings") * used_postings / (F.col("postings_a").cast("double") * F.col("postings_b"))
-    return (
-        pairs.join(singles, "skill_a")
-        .join(singles.toDF("skill_b", "postings_b"), "skill_b")
-        .select("skill_a", "skill_b", "postings", "postings_a", "postings_b", lift.alias("lift"))
-    )
+    for side, other_side in ("ab", "ba"):
+        pairs = singles.join(pairs.withColumn("skill", F.col(f"skill_{side}")), ["skill"], f"skill_{other_side}")
+        pairs = pairs.withColumnRenamed("holders", f"postings_{side}")
+    return pairs.select("skill_a", "skill_b", "postings", "postings_a", "postings_b", lift.alias("lift"))
 
 
 def frequent_skill_sets(postings: DataFrame, min_support: float = 0.005, min_postings: int = 2) -> DataFrame:
@@ -96,7 +96,7 @@ def frequent_skill_sets(postings: DataFrame, min_support: float = 0.005, min_pos
     used_postings = baskets.count()
     needed = max(min_postings, math.ceil(Fraction(str(min_support)) * used_postings))
     # The miner takes a share; half a posting less keeps its rounding from raising the count.
-    miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(used_postings, 1)))
+    miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(used_postings, 1)), numPartitions=task_slots(baskets))
     return (
         miner.fit(baskets)
         .freqItemsets.where(F.col("freq") >= needed)
@@ -145,4 +145,5 @@ def skill_trend(snapshots: DataFrame, window_days: int = 7) -> DataFrame:
 
 
 def _mentions(postings: DataFrame) -> DataFrame:
-    return postings.select(or_empty("industry").alias("industry"), F.explode(named_skills("skills")).alias("skill"))
+    skill = F.explode(named_skills("skills")).alias("skill")
+    return postings.select(or_empty("industry").alias("industry"), skill, copies(postings))

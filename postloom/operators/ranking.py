@@ -6,11 +6,18 @@ Spark applies these limits in every task before it shuffles, so a group of any s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import ColumnOrName
 
+COPIES = "copies"
+
+
+def copies(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its ``copies`` in a table of equal rows counted together, or else one."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("long").alias(COPIES)
+
 
 def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in a new column ``place``."""
@@ -25,7 +32,7 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
 
 def most_frequent(rows: DataFrame, item: str, count_as: str, limit: int) -> DataFrame:
     """``place``, value and count of the most frequent values of ``item``; ties go to the smaller value."""
-    counts = rows.groupBy(item).agg(F.count("*").alias(count_as))
+    counts = rows.groupBy(item).agg(F.sum(copies(rows)).alias(count_as))
     leaders = counts.orderBy(F.desc(count_as), item).limit(limit)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col(count_as), item, count_as)))
     return (
@@ -37,5 +44,5 @@ def most_frequent(rows: DataFrame, item: str, count_as: str, limit: int) -> Data
 
 def most_frequent_per(rows: DataFrame, group: str, item: str, count_as: str, limit: int) -> DataFrame:
     """``most_frequent`` within each value of ``group``."""
-    counts = rows.groupBy(group, item).agg(F.count("*").alias(count_as))
+    counts = rows.groupBy(group, item).agg(F.sum(copies(rows)).alias(count_as))
     return top_per(counts, [group], [F.desc(count_as), item], limit).select(group, "place", item, count_as)

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.analytics.collection import fetch_outcomes
+from postloom.operators.distribution import broadcast_if_small
 from postloom.operators.frames import stack
+from postloom.operators.ranking import first_per
 from postloom.plans.concurrency import run_together
 from postloom.sources import landed
 from postloom.sources.tables import SCHEMAS, read_table
+from postloom.storage.scratch import materialize
 from postloom.storage.tables import DatedTable
 
 
@@ -23,14 +26,27 @@ def validate_landing(spark: SparkSession, data_dir: str, output_dir: str, days:
     """
     writes, stored = [], []
     for name in landed.LANDED_TABLES:
-        judged = read_table(spark, data_dir, name).withColumn("outcome", landed.outcome(name))
-        fetches = judged.groupBy(*judged.columns).agg(F.count("*").alias("copies"))
-        is_usable = F.col("outcome") == landed.USABLE
-        for kind, belongs in (("usable", is_usable), ("quarantine", ~is_usable)):
-            table = DatedTable(
-                spark, f"{output_dir}/{name}/{kind}", f"{SCHEMAS[name]}, outcome string, copies bigint"
-            )
-            writes.append(partial(table.replace, fetches.where(belongs), days))
+        fetches = read_table(spark, data_dir, name).where(F.col("run_date").isin(*days))
+        for kind, rows in sort_out(fetches, name).items():
+            table = DatedTable(spark, f"{output_dir}/{name}/{kind}", f"{SCHEMAS[name]}, outcome string, copies bigint")
+            writes.append(partial(table.replace, rows, days))
             stored.append((name, table))
     run_together(spark, *writes)
     return stack(fetch_outcomes(table.read(days), name) for name, table in stored)
+
+
+def sort_out(fetches: DataFrame, table: str) -> dict[str, DataFrame]:
+    """The ``usable`` fetches of a landed table and those for ``quarantine``, each once.
+
+    Fetches are judged in one pass that shuffles only ids and outcomes, and notes those that are unusable or
+    repeated. All others are then copied as they are read.
+    """
+    is_usable = F.col("outcome") == landed.USABLE
+    judged = fetches.select("fetch_id", landed.outcome(table).alias("outcome"))
+    counted = judged.groupBy("fetch_id").agg(F.min("outcome").alias("outcome"), F.count("*").alias("copies"))
+    noted = broadcast_if_small(materialize(counted.where(~is_usable | (F.col("copies") > 1)), "odd-fetches"))
+
+    odd = first_per(fetches.join(noted, "fetch_id"), ["fetch_id", "outcome"], ["fetched_at"])
+    plain = fetches.join(noted, "fetch_id", "left_anti")
+    plain = plain.withColumns({"outcome": F.lit(landed.USABLE), "copies": F.lit(1)})
+    return {"usable": plain.unionByName(odd.where(is_usable)), "quarantine": odd.where(~is_usable)}

@@ -1,5 +1,10 @@
-"""The job market report: every table of it from one export of open postings."""
+"""The job market report: every table of it from one export of open postings.
 
+The postings are read twice, to count their short values and to count what their texts say. All sections
+are made from these counts.
+"""
+
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -7,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.analytics import capabilities, market, skills, wording
+from postloom.functions.text import TERM_PATTERN, TOKEN_PATTERN, WORD_PATTERN, phrases, words
 from postloom.operators.frames import stack
+from postloom.operators.ranking import COPIES, most_frequent, most_frequent_per
 from postloom.plans.concurrency import run_together
 from postloom.sources.rules import RuleBook
+from postloom.storage.scratch import materialize
 from postloom.storage.tables import VersionedFolder
 
 
@@ -44,43 +52,11 @@ class MarketReport(VersionedFolder):
 
     def publish(self, postings: DataFrame, rules: RuleBook) -> None:
         """Write all tables; they take the place of the former report together or not at all."""
-        stopwords = rules.keywords("stopword")
+        hits = materialize(count_texts(postings, rules), "text-counts")
+        values = materialize(count_values(postings), "value-counts")
         with self.new_version() as folder:
-
-            def store(name: str, table: DataFrame) -> DataFrame:
-                table.write.parquet(f"{folder}/{name}")
-                return self.spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-
-            def store_counts() -> None:
-                counts = store("source_industry", market.postings_by_source_industry(postings))
-                for breakdown in ("total", "source", "industry"):
-                    store(breakdown, counts.where(F.col("breakdown") == breakdown))
-                store("location", market.top_locations(postings))
-
-            def store_skills() -> None:
-                store("skill", skills.skill_frequency(postings))
-                store("industry_skill", skills.top_skills_by_industry(postings))
-                store("skill_pivot", skills.skill_pivot(store("skill_matrix", skills.skill_matrix(postings))))
-
-            def store_capabilities() -> None:
-                counts = store("capability", capabilities.capability_counts(postings, rules))
-                store("top_capability", capabilities.top_capabilities(counts))
-                store("capability_pivot", capabilities.capability_pivot(counts))
-
-            def store_experience() -> None:
-                store("experience", market.experience_summary(postings).unpivot([], None, "statistic", "value"))
-                store("histogram", market.experience_histogram(postings))
-
-            run_together(
-                self.spark,
-                store_counts,
-                store_skills,
-                store_capabilities,
-                store_experience,
-                partial(store, "phrase", wording.top_phrases(postings, stopwords)),
-                partial(store, "token", wording.top_tokens(postings, stopwords)),
-                partial(store, "term", wording.top_terms(postings, stopwords)),
-            )
+            tables = _tables(values, hits, rules)
+            run_together(self.spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables))
 
     def table(self, name: str) -> DataFrame:
         """One table of the current report."""
@@ -101,3 +77,60 @@ class MarketReport(VersionedFolder):
             )
             for section, figure in SECTIONS.items()
         )
+
+
+def count_values(postings: DataFrame) -> DataFrame:
+    """The ``copies`` of each combination of values that a section needs; the other columns of a row are null."""
+    combinations = [["industry", "source"], ["industry", "skills"], ["location"], ["experience"]]
+    grouped = postings.fillna("").groupingSets(combinations, "industry", "source", "skills", "location", "experience")
+    return grouped.agg(F.count("*").alias(COPIES))
+
+
+def count_texts(postings: DataFrame, rules: RuleBook) -> DataFrame:
+    """Per ``industry`` and ``kind``, the ``copies`` of each ``item``: a term, token, phrase or capability group."""
+    stopwords, is_studied = rules.keywords("stopword"), F.col("industry").isin(*wording.INDUSTRIES)
+    groups = F.transform(
+        capabilities.capability_hits(rules), lambda hit: F.array_repeat(hit["label"], hit["occurrences"].cast("int"))
+    )
+    items = {
+        "term": words("description", TERM_PATTERN, stopwords),
+        "token": F.when(is_studied, words("description", TOKEN_PATTERN, stopwords)),
+        "phrase": F.when(is_studied, phrases(words("description", WORD_PATTERN, stopwords))),
+        "label": F.when(is_studied, F.flatten(groups)),
+    }
+    by_kind = F.map_from_arrays(F.lit(list(items)), F.array(*items.values()))
+    listed = postings.select("industry", F.explode(by_kind).alias("kind", "items"))
+    found = listed.select("kind", "industry", F.explode("items").alias("item"))
+    return found.groupBy("kind", "industry", "item").agg(F.count("*").alias(COPIES))
+
+
+def _tables(values: DataFrame, hits: DataFrame, rules: RuleBook) -> Iterator[tuple[str, DataFrame]]:
+    def by(column: str) -> DataFrame:
+        return values.where(F.col(column).isNotNull())
+
+    def found(kind: str, name: str) -> DataFrame:
+        return hits.where(F.col("kind") == kind).withColumnRenamed("item", name)
+
+    counts = market.postings_by_source_industry(by("source"))
+    yield "source_industry", counts
+    for breakdown in ("total", "source", "industry"):
+        yield breakdown, counts.where(F.col("breakdown") == breakdown)
+    yield "location", market.top_locations(by("location"))
+    yield "experience", market.experience_summary(by("experience")).unpivot([], None, "statistic", "value")
+    yield "histogram", market.experience_histogram(by("experience"))
+
+    matrix = skills.skill_matrix(by("skills"))
+    yield "skill_matrix", matrix
+    yield "skill_pivot", skills.skill_pivot(matrix)
+    yield "skill", skills.skill_frequency(by("skills"))
+    yield "industry_skill", skills.top_skills_by_industry(by("skills"))
+
+    mentions = found("label", "label").withColumnRenamed(COPIES, "occurrences")
+    ranked = capabilities.rank_capabilities(mentions, by("source"), rules, wording.INDUSTRIES)
+    yield "capability", ranked
+    yield "top_capability", capabilities.top_capabilities(ranked)
+    yield "capability_pivot", capabilities.capability_pivot(ranked)
+
+    for kind in ("token", "phrase"):
+        yield kind, most_frequent_per(found(kind, kind), "industry", kind, "occurrences", wording.TOP_WORDS)
+    yield "term", most_frequent(found("term", "token"), "token", "occurrences", wording.TOP_TERMS)

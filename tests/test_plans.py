@@ -1,6 +1,8 @@
 """What keeps the core operators fast on large tables: narrow scans and shuffles, and split hot keys."""
 
 import re
+from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,11 @@ from postloom.operators.calendar import Calendar
 from postloom.operators.distribution import salted_join, with_group_size
 from postloom.operators.duplicates import explain_duplicates, first_per_url
 from postloom.operators.enrichment import merge_postings
+from postloom.operators.overlap_join import meetings, ordered_sets
+from postloom.operators.rarity import coded_sets, items_by_rarity
 from postloom.operators.snapshots import closed_postings
+from postloom.plans.landing import sort_out
+from postloom.plans.report import MarketReport
 from postloom.plans.site_tables import PARSERS
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import read_table
@@ -76,3 +82,32 @@ def test_a_key_with_a_third_of_the_rows_overloads_no_task(large):
         rows_per_task = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(rows_per_task) == 30_000
         assert max(rows_per_task) < 1.5 * 30_000 / PARTITIONS
+
+
+def test_the_market_report_reads_its_postings_twice(spark, awkward_dir, tmp_path):
+    postings, rows_read = read_table(spark, awkward_dir, "market_postings"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    report = MarketReport(spark, str(tmp_path))
+    report.publish(postings.mapInArrow(counted, postings.schema), RuleBook.read(spark, awkward_dir))
+    assert rows_read.value == 2 * postings.count()
+
+
+def test_validation_neither_groups_by_bodies_nor_judges_them_again_when_it_writes(large, awkward_dir, steps):
+    for rows in sort_out(read_table(large, awkward_dir, "list_pages"), "list_pages").values():
+        assert not any(re.search(r"partitioning\([^)]*body", shuffle) for shuffle in steps(rows, "Exchange"))
+        assert not any("json" in step for step in steps(rows, "Filter|Project"))
+
+
+def test_wide_sets_of_equally_common_items_meet_few_of_the_others(spark):
+    rng, count = Random(1), 2000
+    rows = [(number, "", rng.sample(range(43), rng.randint(10, 15))) for number in range(count)]
+    sets = coded_sets(spark.createDataFrame(rows, "set_id long, block string, items array<int>"))
+    ordered = ordered_sets(sets, items_by_rarity(sets))
+    others = meetings(ordered, ordered, product(range(10, 16), repeat=2), 0.6).where("set_id <> other_id")
+    met, compared = others.agg(F.count("*"), F.count_if("may_match")).first()
+    assert met < 0.15 * count**2 and compared < 0.005 * count**2
