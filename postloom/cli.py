@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,7 @@ from postloom.plans.handoff import Handoff
 from postloom.plans.landing import validate_landing
 from postloom.plans.notifications import ActiveSheet, AlertOutbox
 from postloom.plans.reach import ReachSummaries
-from postloom.plans.refresh import SCHEDULED_RUN_TIME, EmptyRunError, Refresh
+from postloom.plans.refresh import EmptyRunError, Refresh
 from postloom.plans.registry import PostingRegistry
 from postloom.plans.report import MarketReport
 from postloom.plans.site_tables import SiteTable
@@ -93,14 +93,16 @@ def _parser() -> argparse.ArgumentParser:
     for command in (refresh, catch_up):
         command.add_argument("--reuse-stale", action="store_true", help="for a silent site, take its last delivery")
     for command in (daily_run, refresh, catch_up, file_merge):
-        command.add_argument("--run-time", default=SCHEDULED_RUN_TIME, help="time of day for the run log")
+        command.add_argument("--run-time", default=f"{datetime.now():%H:%M}", help="for the run log; default: now")
     add("restore-files", _restore_files, dated=True)
     add("publish", _publish, dated=True)
-    add("report", _report)
     add("reach", _reach, dated=True)
-    add("roles", _roles)
-    add("train", _train).add_argument("model", choices=LEARNERS)
-    add("predict", _predict).add_argument("model", choices=LEARNERS)
+    for name, run in {"report": _report, "roles": _roles, "train": _train, "predict": _predict}.items():
+        command = add(name, run)
+        command.add_argument("--warehouse", help="take a day's active postings from here instead of market_postings")
+        command.add_argument("--run-date", type=date.fromisoformat, help="that day; default: the newest")
+        if run in (_train, _predict):
+            command.add_argument("model", choices=LEARNERS)
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files of the job's input land")
@@ -122,7 +124,8 @@ def _site_table(spark: SparkSession, options: Options) -> None:
 
 def _daily_run(spark: SparkSession, options: Options) -> None:
     """Run a day from landed responses to hand-off files, continuing where an earlier attempt stopped."""
-    DailyRun(spark, options.data, options.output, options.run_time).run([options.run_date], redo=options.redo)
+    if DailyRun(spark, options.data, options.output, options.run_time).run([options.run_date], redo=options.redo):
+        raise EmptyRunError(f"Nothing usable has landed for {options.run_date}; the day stays pending.")
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
@@ -139,8 +142,8 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 def _merge_files(spark: SparkSession, options: Options) -> None:
     """Merge a day's collector files into CSV files of all, new and active postings."""
     day = options.run_date
-    texts = read_inbox(spark, options.inbox, [day]) if options.inbox else read_files(spark, options.file, day)
-    warehouse = merge_files(texts, options.output, [day], RuleBook.read(spark, options.data), options.run_time)
+    lines = read_inbox(spark, options.inbox, [day]) if options.inbox else read_files(spark, options.file, day)
+    warehouse = merge_files(lines, options.output, [day], RuleBook.read(spark, options.data), options.run_time)
     if day not in warehouse.all_jobs.days():
         raise EmptyRunError(f"No collector file of {day} has a readable record.")
 
@@ -154,20 +157,20 @@ def _restore_files(spark: SparkSession, options: Options) -> None:
 def _publish(spark: SparkSession, options: Options) -> None:
     """Update hand-off files, sheet, alert outbox and registry from a day of the warehouse in --data."""
     warehouse, day = Warehouse.at(spark, options.data), options.run_date
-    calendar = Calendar(stored for stored in warehouse.all_jobs.days() if stored <= day)
+    calendar, registry = Calendar(warehouse.all_jobs.days()), PostingRegistry(spark, f"{options.output}/registry")
     if day not in calendar.days:
         raise EmptyRunError(f"The warehouse has no snapshot of {day}.")
-    snapshots = warehouse.all_jobs.read(calendar.days)
-    Handoff(spark, f"{options.output}/handoff").publish([day], **warehouse.posting_sets([day]))
+    last_day = max([day, *registry.states.days()])
+    snapshots = warehouse.all_jobs.read(stored for stored in calendar.days if stored <= last_day)
+    Handoff(spark, f"{options.output}/handoff").publish_from(warehouse, [day])
     ActiveSheet(spark, f"{options.output}/sheet").refresh(snapshots, day)
     AlertOutbox(spark, f"{options.output}/outbox").announce(snapshots, calendar, [day])
-    PostingRegistry(spark, f"{options.output}/registry").catch_up(snapshots)
+    registry.catch_up(snapshots)
 
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Write every table of the market report."""
-    postings = read_table(spark, options.data, "market_postings")
-    MarketReport(spark, options.output).publish(postings, RuleBook.read(spark, options.data))
+    MarketReport(spark, options.output).publish(_open_postings(spark, options), RuleBook.read(spark, options.data))
 
 
 def _reach(spark: SparkSession, options: Options) -> None:
@@ -179,19 +182,19 @@ def _reach(spark: SparkSession, options: Options) -> None:
 
 def _roles(spark: SparkSession, options: Options) -> None:
     """Cluster the open postings into kinds of roles by their skills, and describe each kind."""
-    RoleReport(spark, options.output).publish(read_table(spark, options.data, "market_postings"))
+    RoleReport(spark, options.output).publish(_open_postings(spark, options))
 
 
 def _train(spark: SparkSession, options: Options) -> None:
     """Train a model on the open postings, save it and log its held-out quality."""
-    LEARNERS[options.model](spark, f"{options.output}/models").train(read_table(spark, options.data, "market_postings"))
+    LEARNERS[options.model](spark, f"{options.output}/models").train(_open_postings(spark, options))
 
 
 def _predict(spark: SparkSession, options: Options) -> None:
     """Apply the model that was last trained into the output folder to the open postings."""
     learner = LEARNERS[options.model](spark, f"{options.output}/models")
     with VersionedFolder(spark, f"{options.output}/predictions").new_version() as folder:
-        learner.predict(read_table(spark, options.data, "market_postings")).write.parquet(folder)
+        learner.predict(_open_postings(spark, options)).write.parquet(folder)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -209,6 +212,16 @@ def _query(spark: SparkSession, options: Options) -> None:
     QUERIES[options.name](spark, options.data).write.parquet(options.output)
 
 
+def _open_postings(spark: SparkSession, options: Options) -> DataFrame:
+    if not options.warehouse:
+        return read_table(spark, options.data, "market_postings")
+    warehouse = Warehouse.at(spark, options.warehouse)
+    days = [day for day in warehouse.active_jobs.days() if options.run_date in (day, None)]
+    if not days:
+        raise EmptyRunError(f"The warehouse has no snapshot of {options.run_date or 'any day'}.")
+    return warehouse.open_postings(days[-1])
+
+
 def _collected_rows(spark: SparkSession, options: Options) -> DataFrame:
     rows = read_table(spark, options.data, "source_postings")
     return with_stale_fallback(rows) if options.reuse_stale else rows

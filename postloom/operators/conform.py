@@ -23,10 +23,15 @@ def bind_by_name(rows: DataFrame, schema: StructType, keep: Sequence[str] = ())
 
     Names are compared without byte-order marks and padding, and the first column of a name counts.
     """
-    names = [name.replace(BYTE_ORDER_MARK, "").strip(WHITE_SPACE) for name in rows.columns]
+    names = clean_names(rows)
     unique = [name if names.index(name) == index else f"_repeat_{index}" for index, name in enumerate(names)]
     cells = (
         f"cast({field.name if field.name in names else 'null'} AS {field.dataType.simpleString()}) AS {field.name}"
         for field in schema
     )
     return rows.toDF(*unique).selectExpr(*keep, *cells)
+
+
+def clean_names(rows: DataFrame) -> list[str]:
+    """The column names without byte-order marks and padding."""
+    return [name.replace(BYTE_ORDER_MARK, "").strip(WHITE_SPACE) for name in rows.columns]

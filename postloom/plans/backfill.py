@@ -29,7 +29,7 @@ def backfill(
     A day is recorded as complete after all of its tables are written. Every write of a merge can be
     repeated, so a step that was cut short is simply done again.
     """
-    completed = days_in(refresh.warehouse.completed_days.read(), "run_date")
+    completed = refresh.warehouse.completed_days()
     delivered = days_in(source_rows, "run_date", first_day, last_day)
     pending = sorted(set(delivered) - set(completed))
     for step in batched(pending, days_per_step):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from postloom.model import SITES
 from postloom.operators.calendar import days_in
@@ -38,29 +38,30 @@ class DailyRun:
         self.handoff = Handoff(spark, f"{output_dir}/handoff")
         self.stage_log = StageLog(spark, f"{output_dir}/stage_log")
 
-    def run(self, days: Sequence[date], *, redo: bool = False) -> None:
-        """Bring ``days`` through all stages; ``redo`` starts them over, for instance after late fetches."""
-        phases = (
-            {site: partial(table.build, self.data_dir, rules=self.rules) for site, table in self.sites.items()},
-            {"merge": self.merge},
-            {"publish": self.publish},
-        )
+    def run(self, days: Sequence[date], *, redo: bool = False) -> list[date]:
+        """Bring ``days`` through all stages; ``redo`` starts them over, for instance after late fetches.
+
+        Returns the days on which no site has a posting. They stay pending, so the next run looks again.
+        """
+        builds = {site: partial(table.build, self.data_dir, rules=self.rules) for site, table in self.sites.items()}
+        stages = [*builds, "merge", "publish"]
         if redo:
-            self.stage_log.reopen([stage for phase in phases for stage in phase], days)
+            self.stage_log.reopen(stages, days)
         done = self.stage_log.done()
-        for phase in phases:
-            self.stage_log.run(phase, days, skip=done)
+        self.stage_log.run(builds, days, skip=done)
+
+        delivered = days_in(self._site_rows(days), "run_date")
+        if pending := sorted(set(days) - set(delivered)):
+            log.warning("No site has postings on %s.", ", ".join(map(str, pending)))
+            self.stage_log.reopen(stages, pending)
+        self.stage_log.run({"merge": self.merge}, delivered, skip=done)
+        self.stage_log.run({"publish": partial(self.handoff.publish_from, self.warehouse)}, delivered, skip=done)
+        return pending
 
     def merge(self, days: Sequence[date]) -> None:
-        """Merge the stored site tables of those of ``days`` on which any site has a posting."""
-        stored = (table.postings.read(days) for table in self.sites.values())
-        rows = stack(conform(postings, keep=["run_date", *LISTING_ORDER]) for postings in stored)
-        delivered = days_in(rows, "run_date")
-        for day in sorted(set(days) - set(delivered)):
-            log.warning("No site has postings on %s; the day is skipped.", day)
-        self.refresh.run(rows, delivered)
+        """Merge the stored site tables of ``days``."""
+        self.refresh.run(self._site_rows(days), days)
 
-    def publish(self, days: Sequence[date]) -> None:
-        """Export those of ``days`` that were merged."""
-        merged = [day for day in self.warehouse.all_jobs.days() if day in days]
-        self.handoff.publish(merged, **self.warehouse.posting_sets(merged))
+    def _site_rows(self, days: Sequence[date]) -> DataFrame:
+        stored = (table.postings.read(days) for table in self.sites.values())
+        return stack(conform(postings, keep=["run_date", *LISTING_ORDER]) for postings in stored)

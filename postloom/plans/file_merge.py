@@ -21,32 +21,31 @@ log = logging.getLogger(__name__)
 FILE_ORDER = ("source", "file_id", "record_no")
 
 
-def load_files(texts: DataFrame, output_dir: str, days: Sequence[date]) -> DataFrame:
+def load_files(lines: DataFrame, output_dir: str, days: Sequence[date]) -> DataFrame:
     """Store the collector files of ``days`` as ``loaded`` records and a ``quarantine``; return the records."""
-    spark = texts.sparkSession
-    # Opening many small files is the costly part, so it is done once for both tables.
-    texts = materialize(texts, "file-texts")
+    spark = lines.sparkSession
+    records = materialize(collector_files.split_records(lines), "file-records")
     loaded = DatedTable(spark, f"{output_dir}/loaded", collector_files.RECORD_SCHEMA)
     quarantine = DatedTable(spark, f"{output_dir}/quarantine", collector_files.QUARANTINE_SCHEMA)
     run_together(
         spark,
-        lambda: loaded.replace(collector_files.postings(texts), days),
-        lambda: quarantine.replace(collector_files.rejects(texts), days),
+        lambda: loaded.replace(collector_files.postings(records), days),
+        lambda: quarantine.replace(records.where("reason IS NOT NULL"), days),
     )
     return loaded.read(days)
 
 
 def merge_files(
-    texts: DataFrame, output_dir: str, days: Sequence[date], rules: RuleBook, run_time: str = SCHEDULED_RUN_TIME
+    lines: DataFrame, output_dir: str, days: Sequence[date], rules: RuleBook, run_time: str = SCHEDULED_RUN_TIME
 ) -> Warehouse:
     """Merge the files of ``days`` into a warehouse of CSV files, skipping days without a sound record.
 
-    ``texts`` comes from ``collector_files.read_inbox`` or ``collector_files.read_files``.
+    ``lines`` comes from ``collector_files.read_inbox`` or ``collector_files.read_files``.
     """
-    records = load_files(texts, output_dir, days)
+    records = load_files(lines, output_dir, days)
     delivered = days_in(records, "run_date")
     for day in sorted(set(days) - set(delivered)):
         log.warning("No readable records on %s; the day is skipped.", day)
-    warehouse = Warehouse.at(texts.sparkSession, output_dir, CsvTable)
+    warehouse = Warehouse.at(lines.sparkSession, output_dir, CsvTable)
     Refresh(warehouse, rules, FILE_ORDER, run_time=run_time).run(records, delivered)
     return warehouse

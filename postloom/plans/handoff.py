@@ -1,22 +1,33 @@
 """Publishing all, new and active postings as CSV files for tools outside Spark."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postloom.operators.calendar import Calendar
 from postloom.plans.stages import StageLog
-from postloom.plans.warehouse import POSTING_SETS
+from postloom.plans.warehouse import POSTING_SETS, Warehouse
 from postloom.sources.tables import SCHEMAS
+from postloom.storage import files
 from postloom.storage.csv_table import CsvTable
 
+LATEST_MANIFEST = "latest.json"
+
 
 class Handoff:
-    """A folder with one CSV table per posting set and a ``log`` of each export's outcome."""
+    """A folder with one CSV table per posting set and a ``log`` of each export's outcome.
+
+    The tables keep replaced files, so outside tools go by a manifest: ``latest.json`` for the newest day, or
+    ``days/<day>.json``. It has the ``snapshot_date`` and, per posting set, the current files relative to this
+    folder, and it changes only once all three sets are written.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
         self.exports = {
             name: CsvTable(spark, f"{folder}/{name}", SCHEMAS["posting_snapshots"]) for name in POSTING_SETS
         }
@@ -27,6 +38,25 @@ class Handoff:
         postings = dict(zip(POSTING_SETS, (all_jobs, new_jobs, active_jobs)))
         self.log.run({name: partial(table.replace, postings[name]) for name, table in self.exports.items()}, days)
 
+        folders = {name: table.folders() for name, table in self.exports.items()}
+        newest = json.loads(files.read_text(self.spark, f"{self.folder}/{LATEST_MANIFEST}") or "{}")
+        for day in days:
+            listed = {name: self._files_in(folder_of[day]) for name, folder_of in folders.items()}
+            manifest = json.dumps({"snapshot_date": str(day)} | listed, indent=1)
+            files.publish_file(self.spark, f"{self.folder}/days/{day}.json", manifest)
+            if day == max(days) and str(day) >= newest.get("snapshot_date", ""):
+                files.publish_file(self.spark, f"{self.folder}/{LATEST_MANIFEST}", manifest)
+
+    def publish_from(self, warehouse: Warehouse, days: Sequence[date]) -> None:
+        """Export days of a warehouse, and again each published day after one of them, whose new postings may differ."""
+        successors = set(Calendar(warehouse.all_jobs.days()).after_each(days)) & set(self.exports["new_jobs"].days())
+        affected = sorted({*days, *successors})
+        self.publish(affected, **warehouse.posting_sets(affected))
+
     def read(self) -> dict[str, DataFrame]:
         """What the files of each export hold."""
         return {name: table.read() for name, table in self.exports.items()}
+
+    def _files_in(self, folder: str) -> list[str]:
+        relative = folder.removeprefix(f"{self.folder}/")
+        return [f"{relative}/{name}" for name in files.find(self.spark, folder, "*.csv")]

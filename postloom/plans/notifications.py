@@ -27,8 +27,11 @@ class ActiveSheet(WholeTable):
         super().__init__(spark, path, text_fields(POSTING_COLUMNS))
 
     def refresh(self, snapshots: DataFrame, day: date) -> None:
-        """Replace the whole sheet by the active postings of one day's snapshot."""
-        self.replace(active_postings(snapshots.where(F.col("snapshot_date") == day)).select(*POSTING_COLUMNS))
+        """Replace the whole sheet by the active postings of one day's snapshot, unless it shows a later day."""
+        if str(day) >= self._latest_note():
+            active = active_postings(snapshots.where(F.col("snapshot_date") == day))
+            with self.new_version(lambda number: str(day)) as folder:
+                active.select(*POSTING_COLUMNS).write.parquet(folder)
 
 
 class AlertOutbox(Journal):
@@ -39,8 +42,14 @@ class AlertOutbox(Journal):
         super().__init__(spark, path, schema, partition_by="snapshot_date")
 
     def announce(self, snapshots: DataFrame, calendar: Calendar, days: Sequence[date]) -> None:
-        """Add the messages for the new postings of ``days`` that are not in the outbox yet."""
+        """Add the messages for the new postings of ``days`` that are not in the outbox yet.
+
+        When a missed day is filled in, those of its postings that the day after it announced are left out.
+        """
         compared = snapshots.where(F.col("snapshot_date").isin(*days, *calendar.before_each(days)))
         message = F.format_string(MESSAGE_FORMAT, "company", "title", if_blank("deadline", ALWAYS_OPEN), "url")
         alerts = new_postings(compared, calendar).where(F.col("snapshot_date").isin(*days))
+        announced_next = self.read(calendar.after_each(days))
+        announced_next = announced_next.withColumn("snapshot_date", calendar.preceding("snapshot_date"))
+        alerts = alerts.join(announced_next, ["snapshot_date", "url"], "left_anti")
         self.append_missing(alerts.withColumn("message", message), ["snapshot_date", "url"], partitions=days)

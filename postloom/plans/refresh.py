@@ -23,6 +23,7 @@ from postloom.plans.concurrency import run_together
 from postloom.plans.warehouse import Warehouse
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import has_table, read_table
+from postloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +62,9 @@ class Refresh:
         )
 
     def run(self, source_rows: DataFrame, days: Sequence[date]) -> None:
-        """Merge the rows of ``days``. Repeating a run replaces its results and logs it once.
+        """Merge the rows of ``days``. Repeating a run replaces its results and adds a row to the log.
 
+        That row is written last, so a run that is cut short and resumed is logged once, with its final counts.
         A stored day that follows one of ``days`` now has another former state, so its new postings and
         its history row are worked out again.
         """
@@ -80,10 +82,9 @@ class Refresh:
             tables.spark,
             lambda: tables.new_jobs.replace(new_postings(snapshots, calendar), compared),
             lambda: tables.active_jobs.replace(active_postings(snapshots), days),
-            lambda: tables.run_log.append_missing(log_rows, log_rows.columns),
             lambda: tables.record_history(summaries),
         )
-        tables.completed_days.append(log_rows)
+        tables.run_log.append(log_rows)
 
     def store_snapshots(self, source_rows: DataFrame, days: Sequence[date]) -> None:
         """The first half of a run: write the merged postings of ``days``."""
@@ -103,6 +104,9 @@ class Refresh:
         """The snapshots of ``days`` and of the day before each, and nothing older."""
         needed = [*days, *stored.before_each(days)]
         snapshots = self.warehouse.all_jobs.read(needed)
+        if self.warehouse.all_jobs.file_format == "csv":
+            # Several scans follow, and each would parse all columns of the files again.
+            snapshots = materialize(snapshots, "snapshots")
         if self.earlier_snapshots is not None and stored.days[0] in days:
             earlier = self.earlier_snapshots.where(F.col("snapshot_date") < stored.days[0])
             if former_day := earlier.agg(F.max("snapshot_date")).first()[0]:

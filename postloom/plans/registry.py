@@ -1,7 +1,8 @@
 """The registry of every posting ever seen, kept up to date from the daily snapshots."""
 
+from collections.abc import Sequence
 from datetime import date
-from itertools import batched
+from itertools import batched, chain, groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ SNAPSHOTS_PER_STEP = 7
 class PostingRegistry:
     """One row per url with its latest headline and its life so far.
 
-    Each state is stored under the date of the last snapshot in it. That date is thereby committed
-    together with the rows, and no snapshot can be counted twice.
+    Each state is stored under the date of the last snapshot in it, and the other dates of its step are
+    stored empty. The applied dates are thereby committed together with the rows, so no snapshot can be
+    counted twice or overlooked.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -30,20 +32,43 @@ class PostingRegistry:
 
     def last_applied(self) -> date | None:
         """The date of the newest snapshot in the registry."""
-        return max(self.states.days(), default=None)
+        return max(chain(*self._steps()), default=None)
 
     def read(self) -> DataFrame:
         """The current registry."""
-        return self.states.read(self.states.days()[-1:]).drop("applied_through")
+        return self._after(self._steps())
 
     def catch_up(self, snapshots: DataFrame, snapshots_per_step: int = SNAPSHOTS_PER_STEP) -> None:
-        """Merge in the snapshots after the last applied one; each step rewrites the registry once."""
-        if applied := self.last_applied():
-            snapshots = snapshots.where(F.col("snapshot_date") > applied)
-        for step in batched(days_in(snapshots, "snapshot_date"), snapshots_per_step):
+        """Merge in the snapshots that have not been applied; each step rewrites the registry once.
+
+        If one of them fills a gap, the registry is built again from its last state before that gap, for
+        which ``snapshots`` must hold all later ones.
+        """
+        steps, offered = self._steps(), set(days_in(snapshots, "snapshot_date"))
+        applied = set(chain(*steps))
+        first_new = min(offered - applied, default=date.max)
+        steps = [step for step in steps if step[-1] < first_new]
+        due = sorted((offered | applied).difference(*steps))
+        if missing := sorted(set(due) - offered):
+            raise ValueError(f"Filling in {first_new} needs the snapshots of {', '.join(map(str, missing))} too.")
+        for step in batched(due, snapshots_per_step):
             arrivals = snapshots.where(F.col("snapshot_date").isin(*step))
-            merged = merge_snapshots(self.read(), arrivals, Calendar(step))
-            self.states.replace(merged.withColumn("applied_through", F.lit(step[-1])), step[-1:])
+            merged = merge_snapshots(self._after(steps), arrivals, Calendar(step))
+            self.states.replace(merged.withColumn("applied_through", F.lit(step[-1])), step)
+            steps.append(step)
+
+    def _steps(self) -> list[Sequence[date]]:
+        """The dates of each applied step, up to any state that is older than one before it and thus outdated."""
+        steps, newest, version_of = [], 0, self.states.written_in()
+        for version, days in groupby(sorted(version_of), version_of.get):
+            if version < newest:
+                break
+            steps.append(list(days))
+            newest = version
+        return steps
+
+    def _after(self, steps: list[Sequence[date]]) -> DataFrame:
+        return self.states.read([step[-1] for step in steps[-1:]]).drop("applied_through")
 
 
 def merge_snapshots(registry: DataFrame, snapshots: DataFrame, calendar: Calendar) -> DataFrame:

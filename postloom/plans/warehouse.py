@@ -5,9 +5,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postloom.model import POSTING_COLUMNS
 from postloom.operators.bookkeeping import HISTORY_SCHEMA, upsert_history
+from postloom.operators.calendar import days_in
 from postloom.sources.tables import SCHEMAS
+from postloom.storage import files
+from postloom.storage.csv_table import CsvTable
 from postloom.storage.journal import Journal
 from postloom.storage.tables import DatedTable, WholeTable
 
@@ -16,10 +21,7 @@ POSTING_SETS = ("all_jobs", "new_jobs", "active_jobs")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Each day's snapshot with its new and its active postings, the run log and the daily history.
-
-    ``completed_days`` names the days for which all of these have been written.
-    """
+    """Each day's snapshot with its new and its active postings, the run log and the daily history."""
 
     spark: SparkSession
     folder: str
@@ -28,24 +30,36 @@ class Warehouse:
     active_jobs: DatedTable
     run_log: Journal
     history: WholeTable
-    completed_days: Journal
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str, posting_table: type[DatedTable] = DatedTable) -> "Warehouse":
-        """The warehouse in a folder, which may be empty; ``posting_table`` sets the postings' file format."""
+    def at(cls, spark: SparkSession, folder: str, posting_table: type[DatedTable] | None = None) -> "Warehouse":
+        """The warehouse in a folder, which may be empty.
+
+        ``posting_table`` sets the postings' file format. By default it is that of the stored ones, or else Parquet.
+        """
+        if posting_table is None:
+            stored = DatedTable(spark, f"{folder}/all_jobs", SCHEMAS["posting_snapshots"]).folders()
+            posting_table = CsvTable if stored and files.find(spark, stored[max(stored)], "*.csv") else DatedTable
         return cls(
             spark,
             folder,
             *(posting_table(spark, f"{folder}/{name}", SCHEMAS["posting_snapshots"]) for name in POSTING_SETS),
             Journal(spark, f"{folder}/run_log", SCHEMAS["run_log"]),
             WholeTable(spark, f"{folder}/history", HISTORY_SCHEMA),
-            Journal(spark, f"{folder}/completed_days", "run_date date"),
         )
 
     def posting_sets(self, days: Sequence[date] | None = None) -> dict[str, DataFrame]:
         """All, new and active postings of some days, by default of every day."""
         return {name: getattr(self, name).read(days) for name in POSTING_SETS}
 
+    def open_postings(self, day: date) -> DataFrame:
+        """A day's active postings as input for reports and models; ``row_id`` is a hash of the url."""
+        return self.active_jobs.read([day]).select(F.xxhash64("url").alias("row_id"), *POSTING_COLUMNS)
+
+    def completed_days(self) -> list[date]:
+        """The days for which every table has been written, which a run records by logging itself last."""
+        return sorted(set(days_in(self.run_log.read(), "run_date")) & set(self.all_jobs.days()))
+
     def record_history(self, rows: DataFrame) -> None:
         """Upsert daily summaries by date."""
         self.history.replace(upsert_history(self.history.read(), rows))

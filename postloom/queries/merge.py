@@ -237,8 +237,8 @@ def merge_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "file-merge")
     collector_files.lay_out(read_table(spark, data_dir, "source_files", spread=True), f"{folder}/inbox")
     days = days_in(read_table(spark, data_dir, "source_files"), "run_date")
-    texts = collector_files.read_inbox(spark, f"{folder}/inbox", days)
-    warehouse = merge_files(texts, folder, days, RuleBook.read(spark, data_dir))
+    lines = collector_files.read_inbox(spark, f"{folder}/inbox", days)
+    warehouse = merge_files(lines, folder, days, RuleBook.read(spark, data_dir))
     return flagged_postings(**warehouse.posting_sets())
 
 

@@ -1,29 +1,30 @@
 """The CSV files that collectors deliver, as ``<inbox>/run_date=<day>/source=<site>/<file_id>.csv``.
 
 Every file has a header of its own, and a cut-off file must be refused as a whole. Spark's CSV reader
-binds by position and judges single records, so files are read as text and split with expressions.
+binds by position and judges single records, so files are read line by line instead. Lines are joined
+while a quote is open, and no value ever holds more of a file than one record.
 """
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postloom.functions.expressions import ColumnOrName, constant, first_element
+from postloom.functions.expressions import ColumnOrName, constant, first_element, let
 from postloom.functions.text import BYTE_ORDER_MARK, or_empty, trimmed
 from postloom.model import POSTING_COLUMNS, SITES, text_fields
 from postloom.operators.conform import conform
 from postloom.operators.frames import no_rows, stack, with_settled_column
-from postloom.sources.tables import SCHEMAS
 from postloom.storage import files
 
-PATH_PATTERN = r"/run_date=([0-9-]+)/source=([^/]*)/(-?[0-9]+)\.csv\z"
+# Day, site and file id. The last two are empty for a file that lies elsewhere or has another kind of name.
+PATH_PATTERN = r"(?s).*/run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/(?:source=([^/]*)/(?:(-?[0-9]+)\.csv\z)?)?"
 
 # A field is an optional quoted part followed by bare text; a lone carriage return is ordinary text.
 QUOTED = '"(?:[^"]+|"")*+"'
@@ -32,8 +33,12 @@ RECORD_PATTERN = rf"\G(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
 FIELD_PATTERN = f",({FIELD})"
 
 FILE_COLUMNS = ("file_id", "run_date", "source")
+FILE_KEY = (*FILE_COLUMNS, "path")
+LINE_SCHEMA = "file_id bigint, run_date date, source string, path string, split bigint, line_no bigint, line string"
 RECORD_SCHEMA = f"file_id bigint, record_no bigint, run_date date, {text_fields(POSTING_COLUMNS)}"
-QUARANTINE_SCHEMA = "run_date date, source string, file_id bigint, record_no bigint, reason string, content string"
+QUARANTINE_SCHEMA = (
+    "run_date date, source string, file_id bigint, path string, record_no bigint, reason string, content string"
+)
 
 
 def lay_out(texts: DataFrame, inbox: str) -> None:
@@ -62,61 +67,65 @@ def lay_out(texts: DataFrame, inbox: str) -> None:
 
 
 def read_inbox(spark: SparkSession, inbox: str, days: Iterable[date]) -> DataFrame:
-    """One row per non-empty file of ``days``; the folders of other days are not even listed."""
+    """The lines of every file of ``days``; the folders of other days are not even listed.
+
+    A file that is not called ``<integer>.csv`` or lies in no site's folder has no ``file_id``.
+    """
     folders = [folder for day in days if files.exists(spark, folder := f"{inbox}/run_date={day}")]
     if not folders:
-        return no_rows(spark, SCHEMAS["source_files"])
+        return no_rows(spark, LINE_SCHEMA)
     run_date, source, file_id = (F.regexp_extract("_metadata.file_path", PATH_PATTERN, group) for group in (1, 2, 3))
-    texts = spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
-    return texts.where(F.col("_metadata.file_path").rlike(PATH_PATTERN)).select(
-        file_id.cast("bigint").alias("file_id"),
-        run_date.cast("date").alias("run_date"),
-        # The name is escaped once in the folder and once more in the path that Spark reports.
-        F.url_decode(F.url_decode(source)).alias("source"),
-        F.col("value").alias("csv_text"),
-    )
+    # The name is escaped once in the folder and once more in the path that Spark reports.
+    return _lines(spark, folders, file_id.try_cast("bigint"), run_date.cast("date"), F.url_decode(F.url_decode(source)))
 
 
 def read_files(spark: SparkSession, deliveries: Sequence[tuple[str, str]], day: date) -> DataFrame:
-    """One row per ``(site, path)`` of a day's files that lie outside an inbox; a missing file gives none."""
+    """The lines of each ``(site, path)`` of a day's files that lie outside an inbox; a missing file gives none."""
     if unknown := sorted({site for site, _ in deliveries} - set(SITES)):
         raise ValueError(f"Unknown site {', '.join(unknown)}; the sites are {', '.join(SITES)}.")
-    texts = [
-        spark.read.text(path, wholetext=True).select(
-            F.lit(file_id).alias("file_id"),
-            F.lit(day).alias("run_date"),
-            F.lit(site).alias("source"),
-            F.col("value").alias("csv_text"),
-        )
+    lines = [
+        _lines(spark, [path], F.lit(file_id), F.lit(day), F.lit(site))
         for file_id, (site, path) in enumerate(deliveries, 1)
         if files.is_file(spark, path)
     ]
-    return stack([no_rows(spark, SCHEMAS["source_files"]), *texts])
+    return stack([no_rows(spark, LINE_SCHEMA), *lines])
 
 
-def postings(texts: DataFrame) -> DataFrame:
-    """The sound records of all intact files in the posting columns, bound by header name."""
-    positions = F.transform(_posting_columns(), lambda name: F.array_position("header", name).cast("int") - 1)
-    records = _records(_split(texts).withColumn("positions", positions)).where(~F.col("is_overlong"))
-    cells = {
-        name: F.get("fields", F.col("positions")[index])
-        for index, name in enumerate(POSTING_COLUMNS)
-        if name != "source"
-    }
-    return conform(records.withColumns(cells), keep=("file_id", "record_no", "run_date"))
+def split_records(lines: DataFrame) -> DataFrame:
+    """One row per data record, with its ``record_no`` and its ``cells`` in the order of the posting columns.
 
+    An overlong record has a ``reason`` to be refused and its ``content``. A file that is cut off or misnamed
+    gives only one row, with its reason. One task puts a file's lines in order, spilling them if they are
+    many; the costlier splitting into fields is then shared out by size.
+    """
 
-def rejects(texts: DataFrame) -> DataFrame:
-    """Quarantine rows for cut-off files and for records with content beyond their header."""
-    cut_files = texts.where(_status() == "cut").select(
-        *FILE_COLUMNS, F.lit("cut_file").alias("reason"), F.col("csv_text").alias("content")
+    def layout(names: Column) -> Column:
+        positions = F.transform(_posting_columns(), lambda name: F.array_position(names, name).cast("int") - 1)
+        return F.struct(F.size(names).alias("width"), positions.alias("positions"))
+
+    by_record = Window.partitionBy(*FILE_KEY).orderBy("group", "index").rowsBetween(Window.unboundedPreceding, 0)
+    header = F.when(F.col("record_no") == 0, let(_names(F.col("record")), layout))
+    records = (
+        _records(lines)
+        .withColumn("record_no", F.count("*").over(by_record) - 1)
+        .withColumn("header", F.first(header).over(by_record))
+        .where("reason IS NOT NULL OR record_no > 0")
+        .hint("rebalance")
     )
-    overlong_records = (
-        _records(_split(texts))
-        .where("is_overlong")
-        .select(*FILE_COLUMNS, "record_no", F.lit("overlong_record").alias("reason"), F.col("record").alias("content"))
+    is_overlong = _is_overlong(F.col("fields"), F.col("header.width"))
+    return with_settled_column(records, "fields", _fields("record")).select(
+        *FILE_KEY,
+        F.nullifzero("record_no").alias("record_no"),
+        F.transform("header.positions", lambda position: F.get("fields", position)).alias("cells"),
+        F.when(is_overlong, "overlong_record").otherwise(F.col("reason")).alias("reason"),
+        F.when(is_overlong, F.col("record")).alias("content"),
     )
-    return overlong_records.unionByName(cut_files, allowMissingColumns=True)
+
+
+def postings(records: DataFrame) -> DataFrame:
+    """The sound ones of ``split_records`` in the posting columns; the file's site wins over the record's."""
+    cells = {name: F.col("cells")[index] for index, name in enumerate(POSTING_COLUMNS) if name != "source"}
+    return conform(records.where("reason IS NULL").withColumns(cells), keep=("file_id", "record_no", "run_date"))
 
 
 def audit(texts: DataFrame) -> DataFrame:
@@ -126,26 +135,48 @@ def audit(texts: DataFrame) -> DataFrame:
     def listed(names: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(names)), ",")
 
-    def count(is_counted) -> Column:
-        return F.size(F.filter("rows", is_counted)).cast("bigint")
+    def count(is_counted: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("body", lambda record: let(_fields(record), is_counted))).cast("bigint")
 
     findings = {
         "has_bom": F.col("csv_text").startswith(BYTE_ORDER_MARK),
         "missing_columns": listed(F.array_except(expected, header)),
         "extra_columns": listed(F.array_except(header, expected)),
         "repeated_columns": listed(F.filter(header, lambda name, index: F.array_position(header, name) <= index)),
-        "records": F.size("rows").cast("bigint"),
+        "records": F.size("body").cast("bigint"),
         "short_records": count(lambda fields: F.size(fields) < F.size(header)),
-        "long_records": count(_is_overlong),
+        "long_records": count(lambda fields: _is_overlong(fields, F.size(header))),
     }
+    if_intact = (F.when(F.col("status") == "ok", finding).alias(name) for name, finding in findings.items())
+    return _split(texts).select(*FILE_COLUMNS, "status", *if_intact)
+
+
+def _lines(spark: SparkSession, paths: list[str], file_id: Column, run_date: Column, source: Column) -> DataFrame:
+    place = ("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(file_id, run_date, source, *place, "value").toDF(*FILE_KEY, "split", "line_no", "line")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each ``record``, ordered by ``group`` and ``index``; a refused file has a ``reason`` and one empty record."""
+    in_order = Window.partitionBy(*FILE_KEY).orderBy("split", "line_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    is_cut = F.sum("quotes").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) % 2 == 1
+    marked = lines.withColumn("quotes", _quotes(F.col("line"))).withColumns(
+        {
+            "reason": F.when(F.col("file_id").isNull(), "misnamed_file").when(is_cut, "cut_file"),
+            "opens_record": (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0,
+            "place": F.count("*").over(so_far),
+        }
+    )
+    text = F.concat_ws("\n", F.sort_array(F.collect_list(F.struct("place", "line")))["line"], F.lit(""))
+    records = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
     return (
-        _split(texts)
-        .withColumn("rows", F.transform("body", lambda record: _fields(record)))
-        .select(
-            *FILE_COLUMNS,
-            "status",
-            *(F.when(F.col("status") == "ok", finding).alias(name) for name, finding in findings.items()),
-        )
+        marked.where("reason IS NULL OR place = 1")
+        .withColumn("group", F.count_if("opens_record").over(so_far))
+        .groupBy(*FILE_KEY, "reason", "group")
+        .agg(F.nvl2("reason", F.array(F.lit("")), records).alias("records"))
+        .select(*FILE_KEY, "reason", "group", F.posexplode("records").alias("index", "record"))
     )
 
 
@@ -156,29 +187,25 @@ def _posting_columns() -> Column:
 def _status() -> Column:
     """``cut`` if a quoted field never ends, ``empty`` without even a header, else ``ok``."""
     text = or_empty("csv_text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     is_empty = text.rlike(rf"\A[\r\n{BYTE_ORDER_MARK}]*+\z")
-    return F.when(quotes.bitwiseAND(1) == 1, "cut").when(is_empty, "empty").otherwise("ok")
+    return F.when(_quotes(text) % 2 == 1, "cut").when(is_empty, "empty").otherwise("ok")
 
 
 def _split(texts: DataFrame) -> DataFrame:
     """Add each file's ``status`` and, if it is intact, its clean ``header`` and the records of its ``body``."""
     unmarked = F.ltrim("csv_text", F.lit(BYTE_ORDER_MARK))
     lines = F.when(F.col("status") == "ok", F.regexp_extract_all(unmarked, F.lit(RECORD_PATTERN), 1))
-    names = _fields(first_element("lines"))
     return with_settled_column(texts.withColumn("status", _status()), "lines", lines).withColumns(
-        {
-            "header": F.transform(names, lambda name: trimmed(F.replace(name, F.lit(BYTE_ORDER_MARK)))),
-            "body": F.slice("lines", 2, F.array_size("lines")),
-        }
+        {"header": _names(first_element("lines")), "body": F.slice("lines", 2, F.array_size("lines"))}
     )
 
 
-def _records(split_files: DataFrame) -> DataFrame:
-    records = split_files.select("*", F.posexplode("body").alias("index", "record"))
-    return with_settled_column(records, "fields", _fields("record")).withColumns(
-        {"record_no": F.col("index").cast("bigint") + 1, "is_overlong": _is_overlong(F.col("fields"))}
-    )
+def _quotes(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+
+def _names(header: Column) -> Column:
+    return F.transform(_fields(header), lambda name: trimmed(F.replace(name, F.lit(BYTE_ORDER_MARK))))
 
 
 def _fields(record: ColumnOrName) -> Column:
@@ -186,9 +213,10 @@ def _fields(record: ColumnOrName) -> Column:
         inner = F.regexp_replace(field, r'\A"((?:[^"]+|"")*+)"', "$1")
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), unquoted)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), unquoted)
+    return F.when(F.contains(record, F.lit('"')), fields).otherwise(F.split(record, ","))
 
 
-def _is_overlong(fields: Column) -> Column:
-    beyond_header = F.slice(fields, F.size("header") + 1, F.size(fields))
+def _is_overlong(fields: Column, width: Column) -> Column:
+    beyond_header = F.slice(fields, width + 1, F.size(fields))
     return F.exists(beyond_header, lambda field: field != "")

@@ -3,11 +3,12 @@
 Dictionaries kept by hand and exports from a spreadsheet may be given as ``<table>.csv`` instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postloom.model import POSTING_COLUMNS, SITES, count_fields, text_fields
-from postloom.operators.conform import bind_by_name
+from postloom.operators.conform import bind_by_name, clean_names
 from postloom.storage import files
 
 _DETAIL_FETCH = "fetch_id bigint, run_date date, posting_ref string, fetched_at timestamp_ntz, http_status int"
@@ -73,6 +74,22 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Columns may come in any order or be missing, but files of one folder whose headers differ are refused."""
+    """Columns may come in any order or be missing, but files of one folder whose headers differ are refused.
+
+    Exports and hand-kept lists often have no id column. Their rows are then numbered in file order.
+    """
+    fields = StructType.fromDDL(schema)
     cells = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    return bind_by_name(cells, StructType.fromDDL(schema)).fillna("")
+    key = fields.names[0]
+    if key.endswith("_id") and key not in clean_names(cells):
+        cells = _numbered(cells, key)
+    return bind_by_name(cells, fields).fillna("")
+
+
+def _numbered(cells: DataFrame, key: str) -> DataFrame:
+    """Number rows from 1 by file name and place in the file, which gives the same ids on any cluster."""
+    placed = cells.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()})
+    sizes = placed.groupBy("_file").count()
+    starts = sizes.select("_file", (F.sum("count").over(Window.orderBy("_file")) - F.col("count")).alias("_start"))
+    in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_place"))
+    return placed.join(starts, "_file").withColumn(key, F.col("_start") + in_file)

@@ -1,12 +1,14 @@
 """The command line, from arguments to stored results."""
 
 import shutil
+from datetime import datetime, timedelta
 
 import pytest
 
 from postloom.cli import main
 from postloom.plans.notifications import ActiveSheet, AlertOutbox
 from postloom.plans.registry import PostingRegistry
+from postloom.plans.report import MarketReport
 from postloom.plans.warehouse import Warehouse
 from postloom.queries.streams import STREAM_NEW_POSTING_ALERTS_SQL
 from postloom.storage.csv_table import CsvTable
@@ -21,13 +23,16 @@ def run(command, data_dir, output_dir):
 
 def test_backfill_refresh_and_publish(spark, awkward_dir, tmp_path):
     first, second = RUN_DAYS[:2]
+    started = datetime.now()
     assert run(f"backfill --last-day {first}", awkward_dir, tmp_path / "warehouse") == 0
     assert run(f"refresh --run-date {second} --run-time 10:15", awkward_dir, tmp_path / "warehouse") == 0
     assert run(f"publish --run-date {second}", tmp_path / "warehouse", tmp_path) == 0
 
     warehouse = Warehouse.at(spark, f"{tmp_path}/warehouse")
     stored = warehouse.posting_sets([second])
-    assert tuples(warehouse.run_log.read(), "run_date", "run_time") == [(first, "09:30"), (second, "10:15")]
+    logged = dict(tuples(warehouse.run_log.read(), "run_date", "run_time"))
+    assert logged.pop(first) in (f"{started:%H:%M}", f"{started + timedelta(seconds=5):%H:%M}")
+    assert logged == {second: "10:15"}
     assert tuples(ActiveSheet(spark, f"{tmp_path}/sheet").read(), "url") == tuples(stored["active_jobs"], "url")
     assert tuples(AlertOutbox(spark, f"{tmp_path}/outbox").read(), "url") == tuples(stored["new_jobs"], "url")
     assert PostingRegistry(spark, f"{tmp_path}/registry").last_applied() == second
@@ -75,11 +80,26 @@ def test_loose_csv_files_are_merged_by_csv_rules_and_their_export_is_analysed(sp
     active = Warehouse.at(spark, f"{tmp_path}/out", CsvTable).active_jobs
     assert tuples(active.read(), "source", "url", "skills") == [("site3", "a", "SQL, Power BI")]
 
+    assert run(f"report --warehouse {tmp_path}/out", tmp_path, tmp_path / "report") == 0
+    assert tuples(MarketReport(spark, f"{tmp_path}/report").table("skill"), "skill") == [("Power BI",), ("SQL",)]
+
     shutil.copytree(active.folders()[RUN_DAYS[0]], tmp_path / "market_postings.csv")
     assert run("query skill_frequency", tmp_path, tmp_path / "skills") == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/skills"), "skill", "ratio") == [("Power BI", 100.0), ("SQL", 100.0)]
 
 
+def test_the_rows_of_an_export_without_ids_are_numbered_in_file_order(spark, tmp_path):
+    (tmp_path / "market_postings.csv").mkdir()
+    (tmp_path / "market_postings.csv" / "a.csv").write_text('skills\nSQL\n"SQL, R"\n')
+    (tmp_path / "market_postings.csv" / "b.csv").write_text("skills\nR\n")
+    assert run("query similar_postings", tmp_path, tmp_path / "out") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "row_id", "similar_row_id") == [(1, 2), (2, 1), (2, 3), (3, 2)]
+
+
+def test_a_daily_run_without_landed_pages_ends_with_an_error_status(spark, empty_dir, tmp_path):
+    assert run("daily-run --run-date 2030-01-01", empty_dir, tmp_path) == 1
+
+
 def test_a_file_of_an_unknown_site_is_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown site Site1"):
         run(f"merge-files --run-date {RUN_DAYS[0]} --file Site1 jobs.csv", awkward_dir, tmp_path)

@@ -1,5 +1,6 @@
 """Batch jobs: what they store, and how they behave when repeated, starved of input or stopped."""
 
+import csv
 import json
 from datetime import date, timedelta
 
@@ -19,6 +20,7 @@ from postloom.plans.site_tables import SiteTable
 from postloom.plans.warehouse import Warehouse
 from postloom.queries.history import POSTING_REGISTRY_MERGE_SQL
 from postloom.queries.merge import DAILY_REFRESH_SQL, REFRESH_BACKFILL_RESUME_SQL
+from postloom.sources import collector_files
 from postloom.sources.collector_files import lay_out, read_inbox
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import read_table
@@ -65,7 +67,9 @@ def test_merging_day_by_day_gives_the_rows_of_merging_all_days_at_once(spark, aw
         refresh.run(read_table(spark, awkward_dir, "source_postings"), [day])
     stored = flagged_postings(**refresh.warehouse.posting_sets())
     assert_same_rows(records(stored), sql_records(DAILY_REFRESH_SQL, awkward_dir))
-    assert_same_rows(records(run_overview(refresh.warehouse)), sql_records(REFRESH_BACKFILL_RESUME_SQL, awkward_dir))
+    overview = sql_records(REFRESH_BACKFILL_RESUME_SQL, awkward_dir)
+    with_second_run = [day | {"log_rows": 2} if day["run_date"] == RUN_DAYS[-1] else day for day in overview]
+    assert_same_rows(records(run_overview(refresh.warehouse)), with_second_run)
 
 
 def test_a_run_without_rows_fails_and_writes_nothing(spark, refresh, tmp_path):
@@ -105,6 +109,17 @@ def test_a_backfill_resumes_wherever_it_stopped(spark, refresh, monkeypatch, own
     assert tuples(run_overview(refresh.warehouse)) == [(DAY, 2, 1, 1, 1, 0, 1, 1), (NEXT_DAY, 1, 1, 0, 1, 1, 1, 1)]
 
 
+def test_every_complete_run_is_logged_and_a_resumed_one_only_once(spark, refresh, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(Warehouse, "record_history", fail)
+        backfill(refresh, frame(spark, "source_postings", [posting("a")]))
+    with_late_row = frame(spark, "source_postings", [posting("a"), posting("late")])
+    backfill(refresh, with_late_row)
+    assert tuples(refresh.warehouse.run_log.read(), "total") == [(2,)]
+    refresh.run(with_late_row, [DAY])
+    assert tuples(refresh.warehouse.run_log.read(), "total") == [(2,), (2,)]
+
+
 def test_a_backfill_leaves_the_days_of_ordinary_runs_alone(spark, refresh):
     rows = frame(spark, "source_postings", [posting("a")])
     refresh.run(rows, [DAY])
@@ -158,6 +173,23 @@ def test_a_redone_day_takes_in_late_fetches_even_if_the_first_attempt_fails(spar
     assert tuples(run.handoff.read()["all_jobs"], "title") == [("분석가 7",)]
 
 
+def test_an_empty_day_stays_pending_and_filling_it_in_republishes_the_day_after(spark, tmp_path):
+    def titles_in(manifest, export):
+        for path in json.loads((tmp_path / "out/handoff" / manifest).read_text())[export]:
+            with (tmp_path / "out/handoff" / path).open(encoding="utf-8", newline="") as file:
+                yield from (row["title"] for row in csv.DictReader(file))
+
+    pages, rules = [site4_page(DAY, 1), site4_page(THIRD_DAY, 2, 3)], rule_rows(skill=["SQL"])
+    early = write_tables(tmp_path / "early", list_pages=pages, keyword_rules=rules)
+    assert DailyRun(spark, early, f"{tmp_path}/out").run([DAY, NEXT_DAY, THIRD_DAY]) == [NEXT_DAY]
+    late = write_tables(tmp_path / "late", list_pages=[*pages, site4_page(NEXT_DAY, 2)], keyword_rules=rules)
+    assert DailyRun(spark, late, f"{tmp_path}/out").run([NEXT_DAY]) == []
+
+    assert list(titles_in(f"days/{NEXT_DAY}.json", "new_jobs")) == ["분석가 2"]
+    assert list(titles_in("latest.json", "new_jobs")) == ["분석가 3"]
+    assert sorted(titles_in("latest.json", "all_jobs")) == ["분석가 2", "분석가 3"]
+
+
 def test_validation_stores_each_fetch_once_with_its_content(spark, tmp_path):
     pages = [{"fetch_id": 1, "body": "{}"}] * 3 + [{"fetch_id": 2, "body": "<html>"}] * 2
     validate_landing(spark, write_tables(tmp_path / "in", list_pages=pages), f"{tmp_path}/out", [DAY])
@@ -179,28 +211,45 @@ def test_files_are_merged_against_the_former_days_file(spark, tmp_path):
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
     for day in (DAY, NEXT_DAY, THIRD_DAY, date(2030, 1, 1)):
-        texts = read_inbox(spark, f"{tmp_path}/inbox", [day])
-        warehouse = merge_files(texts, f"{tmp_path}/out", [day], rule_book(spark))
+        lines = read_inbox(spark, f"{tmp_path}/inbox", [day])
+        warehouse = merge_files(lines, f"{tmp_path}/out", [day], rule_book(spark))
 
     flags = tuples(flagged_postings(**warehouse.posting_sets()), "run_date", "url", "is_new")
     assert flags == [(DAY, "a", True), (NEXT_DAY, "a", False), (NEXT_DAY, "c", True)]
     assert tuples(warehouse.run_log.read(), "site1", "site4") == [(0, 2), (1, 0)]
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
-    assert tuples(quarantine, "file_id", "record_no", "reason") == [(1, 2, "overlong_record"), (3, None, "cut_file")]
+    refused = tuples(quarantine.withColumn("name", F.substring_index("path", "/", -1)), "name", "record_no", "reason")
+    assert refused == [
+        ("1.csv", 2, "overlong_record"),
+        ("3.csv", None, "cut_file"),
+        ("notes.csv", None, "misnamed_file"),
+    ]
+
+
+def test_a_file_that_is_read_in_many_splits_keeps_its_records_whole_and_in_order(spark, tmp_path):
+    written = [(number, f'line "one"\r\n\nline {number}' * (number % 4)) for number in range(1, 2001)]
+    with (tmp_path / "jobs.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("url", "description"), *written])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    lines = collector_files.read_files(session, [("site1", f"{tmp_path}/jobs.csv")], DAY)
+    assert lines.select("split").distinct().count() > 10
+    assert tuples(collector_files.postings(collector_files.split_records(lines)), "record_no", "description") == written
 
 
 def test_archived_files_stay_in_the_inbox_whatever_their_source_is_called(spark, tmp_path):
     sources = ["", "../../../elsewhere", "새 사이트 100%+:*"]
     archive = frame(spark, "source_files", [{"source": source, "csv_text": "url"} for source in sources])
     lay_out(archive, f"{tmp_path}/in box")
-    assert tuples(read_inbox(spark, f"{tmp_path}/in box", [DAY])) == tuples(archive)
+    lines = read_inbox(spark, f"{tmp_path}/in box", [DAY])
+    assert tuples(lines, *collector_files.FILE_COLUMNS, "line") == tuples(archive)
     assert [folder.name for folder in tmp_path.iterdir()] == ["in box"]
 
 
-def test_a_day_without_open_postings_empties_the_sheet(spark, tmp_path):
+def test_a_day_without_open_postings_empties_the_sheet_and_no_older_day_refills_it(spark, tmp_path):
     snapshots = frame(spark, "posting_snapshots", [posting("a", day, deadline=str(DAY)) for day in (DAY, NEXT_DAY)])
     sheet = ActiveSheet(spark, str(tmp_path))
-    for day, urls in ((DAY, [("a",)]), (DAY, [("a",)]), (NEXT_DAY, [])):
+    for day, urls in ((DAY, [("a",)]), (DAY, [("a",)]), (NEXT_DAY, []), (DAY, [])):
         sheet.refresh(snapshots, day)
         assert tuples(sheet.read(), "url") == urls
 
@@ -225,6 +274,24 @@ def test_the_registry_resumes_and_counts_no_snapshot_twice(spark, awkward_dir, t
     assert_same_rows(records(registry.read()), sql_records(POSTING_REGISTRY_MERGE_SQL, awkward_dir))
 
 
+def test_a_filled_in_day_announces_nothing_that_the_day_after_it_has(spark, tmp_path):
+    rows = [posting("a"), posting("b", NEXT_DAY), posting("c", NEXT_DAY), posting("b", THIRD_DAY)]
+    snapshots, outbox = frame(spark, "posting_snapshots", rows), AlertOutbox(spark, str(tmp_path))
+    outbox.announce(snapshots, Calendar([DAY, THIRD_DAY]), [THIRD_DAY])
+    outbox.announce(snapshots, Calendar([DAY, NEXT_DAY, THIRD_DAY]), [NEXT_DAY])
+    assert tuples(outbox.read(), "url") == [("b",), ("c",)]
+
+
+def test_the_registry_is_rebuilt_from_before_a_filled_in_day(spark, awkward_dir, tmp_path):
+    snapshots, registry = read_table(spark, awkward_dir, "posting_snapshots"), PostingRegistry(spark, str(tmp_path))
+    registry.catch_up(snapshots.where(F.col("snapshot_date") != SNAPSHOT_DAYS[3]), snapshots_per_step=2)
+    with pytest.raises(ValueError, match="needs the snapshots"):
+        registry.catch_up(snapshots.where(F.col("snapshot_date") == SNAPSHOT_DAYS[3]))
+    registry.catch_up(snapshots)
+    assert registry.states.written_in()[SNAPSHOT_DAYS[1]] == 1
+    assert_same_rows(records(registry.read()), sql_records(POSTING_REGISTRY_MERGE_SQL, awkward_dir))
+
+
 def test_a_new_report_replaces_every_table_of_the_former_one(spark, tmp_path):
     report, rules = MarketReport(spark, str(tmp_path)), rule_book(spark, capability=[("SQL", "Data")])
     for skill in ("SQL", "Python"):
