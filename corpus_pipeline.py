@@ -5,11 +5,14 @@ return the columns of ``docs``, extra ones included whatever their names. An emp
 every stage as an empty one, and texts of any length are treated whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.llm import exact_duplicates, mixing, near_duplicates, quality, queries
 from postloom.llm.corpus import read_corpus_table
+from postloom.session import get_session
 from postloom.storage.scratch import scratch_folder
 
 
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_corpus_table(spark, folder, name)
     return docs
+
+
+def main() -> None:
+    """Write the layout of the training sequences for the documents of a data folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result")
+    options = parser.parse_args()
+    run(get_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
