@@ -113,9 +113,9 @@ def sequence_layout(documents: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the curriculum takes of each document, in the order in which documents are first used."""
     uses = mixing.in_training_order(curriculum_positions(read_corpus_table(spark, data_dir)), keep_unused=True)
-    taken = F.col("size") * F.size("positions")
+    taken = (F.col("size") * F.size("positions")).alias("taken")
     first_uses = uses.where("epoch = 0 OR epoch IS NULL").withColumnRenamed("position", "first_position")
-    return first_uses.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "first_position")
+    return first_uses.select("doc_id", "size", "source_size", "target", taken, "source", "first_position")
 
 
 def curriculum_positions(documents: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ ODD_ROWS += [(5, LONG + "1"), (6, LONG + "2"), (7, LONG + "1")]
 
 @pytest.fixture(params=["realistic", "odd", "skewed"])
 def corpus_dir(request, sample_dir, tmp_path):
-    skewed = [(number, f"an opening that is longer than a splitter {number % 3 and number // 6}") for number in range(3000)]
+    opening = "an opening that is longer than a splitter"
+    skewed = [(number, f"{opening} {number % 3 and number // 6}") for number in range(3000)]
     made = {"odd": ODD_ROWS, "skewed": skewed}
     return data_folder(tmp_path, made[request.param]) if request.param in made else sample_dir
 

@@ -58,7 +58,8 @@ def test_notices_get_their_most_specific_label(spark):
 
 def test_every_rule_fires_and_the_prefilter_hides_nothing(spark):
     rng, phrases = Random(1), [phrase for rule in RULES for phrase in phrases_of(rule)]
-    texts = [f"{phrase}, {rng.choice(phrases).title()}".replace(" ", rng.choice([" ", "-", "\n* "])) for phrase in phrases]
+    texts = [f"{phrase}, {rng.choice(phrases).title()}" for phrase in phrases]
+    texts = [text.replace(" ", rng.choice([" ", "-", "\n* "])) for text in texts]
     expressions = [re.compile(f"(?<![^ ])(?:{rule.pattern.replace('_', '[^ ]+')})(?![^ ])") for rule in RULES]
     fired = set()
     for row in records(scan_licenses(documents(spark, enumerate(texts)))):
@@ -69,7 +70,8 @@ def test_every_rule_fires_and_the_prefilter_hides_nothing(spark):
 
 
 def test_containment_comes_before_priority(spark):
-    rules = [Rule("inner", 1.0, "b c"), Rule("first", 0.5, "a b c"), Rule("same", 0.9, "a _ c"), Rule("late", 0.7, "c d")]
+    rules = [Rule("inner", 1.0, "b c"), Rule("first", 0.5, "a b c")]
+    rules += [Rule("same", 0.9, "a _ c"), Rule("late", 0.7, "c d")]
     scanned = scan_licenses(documents(spark, [(1, "a b c d"), (2, "b c, c d")]), rules)
     assert tuples(scanned, "doc_id", "licenses", "license_score") == [(1, ["first"], 0.5), (2, ["inner", "late"], 1.0)]
 

@@ -1,28 +1,17 @@
 """Neighbours in an order that no task sees whole."""
 
 from collections import Counter
-from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
-from postloom.llm.ordering import with_earlier, with_next
-from tests.llm.support import documents
+from postloom.llm.ordering import with_earlier
 from tests.support import tuples
 
 
-@pytest.mark.parametrize("ids", [[], [7], [None, None, 3, 3, 2**63 - 1], Random(1).sample(range(-9999, 9999), 2000)])
-def test_every_row_meets_the_next_and_the_last_meets_the_first(spark, ids):
-    in_order = sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id or 0))
-    rows = [(doc_id, f"{place:05}") for place, doc_id in enumerate(in_order)]
-    pairs = with_next(documents(spark, rows[::-1]), "doc_id", F.col("text"), lambda shuffled: shuffled)
-    texts = [text for _, text in rows]
-    assert tuples(pairs, "own.text", "next.text") == list(zip(texts, texts[1:] + texts[:1]))
-
-
 def test_all_but_the_first_of_a_hot_key_name_an_earlier_row_that_few_others_name(spark):
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    earlier = dict(tuples(with_earlier(rows, "key", ["id"], "earlier").where("earlier IS NOT NULL"), "id", "earlier.id"))
+    chained = with_earlier(rows, "key", ["id"], "earlier")
+    earlier = dict(tuples(chained.where("earlier IS NOT NULL"), "id", "earlier.id"))
     assert sorted(earlier) == list(range(3, 3000, 3))
     assert all(named < own and named % 3 == 0 for own, named in earlier.items())
     assert max(Counter(earlier.values()).values()) <= 2

@@ -66,7 +66,8 @@ def test_realistic_documents_are_cut_right_and_packed_almost_without_waste(spark
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
     path = tokenizer_path(queries.PACKING_TOKENIZER)
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, " a" * 15), (5, prose(Random(1), 30_000))]
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice")]
+    rows += [(4, " a" * 15), (5, prose(Random(1), 30_000))]
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, rows)), path, 16, 2)
     placed = pack(with_clashing_columns(pieces), 16)
     assert placed.columns[-2:] == ["sequence_id", "offset"] and "bucket" in placed.columns

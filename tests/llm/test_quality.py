@@ -40,8 +40,9 @@ def test_good_documents_stay_and_junk_goes(spark, sample_dir, model):
 
 def test_odd_rows_and_clashing_columns(spark, model):
     good = prose(Random(1), 300_000)
-    # The last two are damaged on purpose for this test.
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Short."), (4, "Short."), (None, good), (5, "BUY!! " * 99), (6, "a | " * 99)]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Short."), (4, "Short."), (None, good)]
+    # Junk, made up for this test.
+    rows += [(5, "BUY!! " * 99), (6, "a | " * 99)]
     frame = with_clashing_columns(documents(spark, rows))
     kept = drop_low_quality(frame, model)
     assert kept.columns == frame.columns

@@ -33,7 +33,8 @@ def test_realistic_documents_lose_exactly_their_repeated_windows(spark, sample_d
         (doc_id, len(brute_force.words(text)) - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         for (doc_id, text), kept in zip(rows, brute_force.kept_words(rows, 50))
     ]
-    assert tuples(queries.repeated_passages(spark, sample_dir), "doc_id", "n_removed", "kept_sha256") == sorted(expected)
+    result = queries.repeated_passages(spark, sample_dir)
+    assert tuples(result, "doc_id", "n_removed", "kept_sha256") == sorted(expected)
     assert sum(removed > 0 for _, removed, _ in expected) > 50
 
 

@@ -31,7 +31,9 @@ def real_counts(vocabulary, texts):
 
 @settings(max_examples=400, deadline=None)
 @given(
-    scores=strategies.dictionaries(strategies.text("ab▁é", min_size=1, max_size=3), strategies.integers(-4, -1), min_size=1),
+    scores=strategies.dictionaries(
+        strategies.text("ab▁é", min_size=1, max_size=3), strategies.integers(-4, -1), min_size=1
+    ),
     texts=strategies.lists(strategies.text("aab ▁éz가", max_size=15), min_size=1, max_size=5),
     leading=strategies.booleans(),
     fallback=strategies.booleans(),
