@@ -122,7 +122,9 @@ class PieceCounter:
         return pieces[-1]
 
     def _unknown_tokens(self, character: str, follows_unknown: bool) -> int:
-        return len(character.encode()) if self._vocabulary.byte_fallback else int(not follows_unknown)
+        if self._vocabulary.byte_fallback:
+            return len(character.replace(" ", SPACE_MARK).encode())
+        return int(not follows_unknown)
 
 
 _worker_counter = lru_cache(maxsize=1)(PieceCounter)
