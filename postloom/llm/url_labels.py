@@ -36,7 +36,7 @@ _FOLDERS = ("", "", "/en", "/de", "/fr", "/es", "/page", "/category")
 _ENDINGS = ("", "/", ".html", ".php")
 
 
-def starter_labels(spark: SparkSession, size: int = 3_000, seed: int = 0) -> DataFrame:
+def starter_labels(spark: SparkSession, size: int = 6_000, seed: int = 0) -> DataFrame:
     """``size`` rows of ``url`` and ``blocked``. A third name an unwanted topic in host or path, and are blocked."""
     draw = random.Random(seed)
 

@@ -23,7 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 
 GRAM_LENGTHS = (3, 4, 5)
 DIMENSIONS = 2**15
-PENALTY = 1e-3
+PENALTY = 3e-4
 MAX_ITERATIONS = 20
 MAX_TRAINING_URLS = 100_000
 BLOCK_ABOVE = 0.5
