@@ -19,7 +19,9 @@ from postloom.storage import files
 from postloom.storage.scratch import scratch_folder
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 8 * SLICE_BYTES
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "postloom-tasks.zip"
 
@@ -30,7 +32,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, which are cast to ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +49,7 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for part in _slices(batch["text"], slice_bytes):
+            for part in text_slices(batch["text"], slice_bytes):
                 yield function(batch[part])
 
     return map_partitions(rows, run, schema)
@@ -57,18 +59,19 @@ def text_function(
     spark: SparkSession, function: Callable[[pa.Array], np.ndarray], data_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[str], Column]:
     """A column function out of one that turns a slice of texts into a number per text."""
-    ship_package(spark)
+    _prepare(spark)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([function(texts[part]) for part in _slices(texts, slice_bytes)]))
+        return pa.array(np.concatenate([function(texts[part]) for part in text_slices(texts, slice_bytes)]))
 
     # Unless told that its result may vary, Spark runs a function again for every filter on that result.
     applied = F.arrow_udf(run, data_type).asNondeterministic()
     return lambda text: applied(F.col(text).cast("string"))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable in tasks, once per application, unless it was submitted as an archive."""
+def _prepare(spark: SparkSession) -> None:
+    """Send texts to Python in small batches unless the session has chosen a size, and ship this library once."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(BATCH_BYTES)))
     context = spark.sparkContext
     if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
         return
@@ -81,7 +84,8 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(files.uri(spark, path))
 
 
-def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive runs of whole texts with about that many bytes each."""
     # Each row counts as a few bytes more, which also bounds the rows in a slice of very short texts.
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64) + 64
     starts = np.flatnonzero(run_starts(np.cumsum(sizes) // slice_bytes))
