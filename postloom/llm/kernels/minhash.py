@@ -5,6 +5,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,22 @@ COORDINATES = 64
 _MULTIPLIERS = scramble(np.arange(COORDINATES)) | np.uint64(1)
 
 
+class Criterion(NamedTuple):
+    """When two texts are near duplicates, and in how many coordinates their signatures must collide to be tried."""
+
+    shingle_words: int
+    min_percent: int
+    min_collisions: int
+
+    def is_met[Number](self, shared: Number, both: Number) -> Number:
+        """Whether two sets with that many shared shingles, and with sizes that add up to ``both``, are alike enough."""
+        return 100 * shared >= self.min_percent * (both - shared)
+
+    def links(self, one: set, other: set) -> bool:
+        """Whether two full sets are alike enough."""
+        return self.is_met(len(one & other), len(one) + len(other))
+
+
 def shingle_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
     """The distinct runs of that many words with A to Z lower-cased; a shorter text's words are one shingle."""
     words = text.lower().split()

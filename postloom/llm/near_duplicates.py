@@ -3,9 +3,8 @@
 Documents with the same shingle set are folded into one node. The nodes whose signatures collide in enough
 coordinates are confirmed on their full sets, and confirmed links are closed into components.
 
-Confirming takes two rounds, so that a group of near copies costs about one comparison per member rather
-than one per pair. First every node tries one match. Then all matches that these links have not made
-redundant are tried, which loses no connection.
+A large group of near copies costs about one comparison per member rather than one per pair. Its members
+first try their leader, and then only the matches that would connect something new, which loses no connection.
 """
 
 from functools import lru_cache, partial
@@ -17,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.llm.corpus import broadcast_if_few, document_id, ids_and_texts, row_hash
+from postloom.llm.crowds import crowd_links
 from postloom.llm.kernels import minhash
 from postloom.llm.kernels.arrays import list_array, offsets_of
+from postloom.llm.linking import link_components
 from postloom.llm.signature_join import SignatureJoin
 from postloom.llm.tasks import Columns, map_slices
-from postloom.operators.components import connected_components
 from postloom.operators.distribution import salted_join, with_group_min
 from postloom.storage.scratch import materialize
 
@@ -78,8 +78,8 @@ def _components(documents: DataFrame, shingle_words: int, min_percent: int, miss
     sets = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("least_id"), *shared)
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
-    links = _links(SignatureJoin.of(sets, threshold, min_percent), sets, texts, shingle_words)
-    nodes = sets.select("node", "digest", "least_id").join(connected_components(links, "node", "other"), "node", "left")
+    links = _links(sets, texts, minhash.Criterion(shingle_words, min_percent, threshold))
+    nodes = sets.select("node", "digest", "least_id").join(link_components(links), "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     named = with_group_min(nodes, ["component"], "least_id", "component_id", spread_by="node")
 
@@ -95,29 +95,22 @@ def _components(documents: DataFrame, shingle_words: int, min_percent: int, miss
     )
 
 
-def _links(join: SignatureJoin, sets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+def _links(sets: DataFrame, texts: DataFrame, criterion: minhash.Criterion) -> DataFrame:
     """Pairs of ``node`` and ``other`` that connect exactly what the links between similar sets connect."""
-    has_crowds = not join.crowded().isEmpty()
-    matches = materialize(join.matches(with_leaders=has_crowds), "matches")
+    join = SignatureJoin.of(sets, criterion)
+    crowds = materialize(join.crowds(), "crowds")
+    matches = materialize(join.matches(crowds), "matches")
     matched = matches.select(F.explode(F.array("node", "other")).alias("node"))
-    node_texts = _texts_of(matched.union(join.crowded().select("node")), sets, texts)
+    node_texts = _texts_of(matched.union(crowds.select("node")), sets, texts)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        compared = salted_join(pairs, node_texts.toDF("other", "other_text"), ["other"], spread_by="node")
-        confirm = partial(_confirm, shingle_words, join.min_percent)
-        return map_slices(compared.join(node_texts, "node"), confirm, "node bigint, other bigint")
+    compared = salted_join(matches, node_texts.toDF("other", "other_text"), ["other"], spread_by="node")
+    links = map_slices(compared.join(node_texts, "node"), partial(_confirm, criterion), matches.schema.toDDL())
+    links = materialize(links, "links")
 
-    first_choice = F.min(F.struct(~F.col("is_leader"), "other"))["other"].alias("other")
-    first_tries = matches.groupBy("node").agg(first_choice)
-    first_links = materialize(confirmed(first_tries), "first-links")
-
-    groups = first_links.toDF("node", "group")
-    untried = matches.join(groups, "node", "left").join(groups.toDF("other", "other_group"), "other", "left")
-    untried = untried.where(F.coalesce("group", "node") != F.coalesce("other_group", "other")).select("node", "other")
-    if has_crowds:
-        untried = untried.union(join.crowded_matches(groups))
-    untried = materialize(untried.subtract(first_tries), "open-matches")
-    return first_links.union(confirmed(untried))
+    followers = links.where("is_leader").select("node", F.col("other").alias("group"))
+    members = crowds.join(followers, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    contents = join.profiles.select("node", "long_keys").join(node_texts, "node")
+    return links.drop("is_leader").union(crowd_links(members, contents, criterion))
 
 
 def _texts_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -140,14 +133,8 @@ def _sketch(shingle_words: int, rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _confirm(shingle_words: int, min_percent: int, pairs: pa.RecordBatch) -> Columns:
-    set_of = lru_cache(maxsize=16)(partial(minhash.shingle_set, shingle_words=shingle_words))
-
-    def is_link(text: bytes, other_text: bytes) -> bool:
-        own, others = set_of(text), set_of(other_text)
-        shared = len(own & others)
-        return 100 * shared >= min_percent * (len(own) + len(others) - shared)
-
-    sides = (pairs[name].cast(pa.large_binary()).to_pylist() for name in ("text", "other_text"))
-    links = pairs.select(["node", "other"]).filter(list(map(is_link, *sides)))
-    return {"node": links["node"], "other": links["other"]}
+def _confirm(criterion: minhash.Criterion, pairs: pa.RecordBatch) -> Columns:
+    set_of = lru_cache(maxsize=16)(partial(minhash.shingle_set, shingle_words=criterion.shingle_words))
+    sides = (map(set_of, pairs[name].cast(pa.large_binary()).to_pylist()) for name in ("text", "other_text"))
+    is_link = list(map(criterion.links, *sides))
+    return {name: pairs[name].filter(is_link) for name in ("node", "other", "is_leader")}

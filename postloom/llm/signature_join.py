@@ -5,44 +5,39 @@ posting lists, skipping whatever cannot reach the threshold even if all its long
 the survivors are looked up in the long ones.
 
 Sets may also match through long lists alone, as the members of a large group of near copies do. Two such
-sets must share one of their rarest long keys, their prefix. These lists are cut into tiles of bounded
-size, and the runs of sets that are already known to be connected are skipped there.
+sets must share one of their rarest long keys, their prefix. These lists are not turned into pairs. Those
+with the same leader are merged into one *crowd*, whose collisions ``crowds`` counts.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.llm.kernels.arrays import enumerate_groups
-from postloom.llm.kernels.minhash import COORDINATES, merge_skip
+from postloom.llm.kernels.minhash import Criterion, merge_skip
 from postloom.llm.tasks import Columns, map_partitions
 from postloom.storage.scratch import materialize
 
 SHORT_LIST = 16
-TILE_SIDE = 1_000
 
 _MERGE_ROWS = 1_000
-_PAIR_SCHEMA = "node bigint, other bigint"
 
 
 class SignatureJoin(NamedTuple):
-    """``profiles`` has a row for each set that shares at least ``threshold`` keys with any others.
+    """``profiles`` has a row for each set that shares enough keys with any others.
 
     Its columns are ``node``, ``size``, ``short_lists`` (the smaller nodes in each of its short posting lists),
     ``long_keys`` (rarest first) and ``popularity`` (the total length of its lists).
     """
 
     profiles: DataFrame
-    threshold: int
-    min_percent: int
+    criterion: Criterion
 
     @classmethod
-    def of(cls, sets: DataFrame, threshold: int, min_percent: int) -> "SignatureJoin":
+    def of(cls, sets: DataFrame, criterion: Criterion) -> "SignatureJoin":
         """Index stored rows of ``node``, ``size`` and ``signature``."""
         postings = sets.select("node", F.explode("signature").alias("key"))
         lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
@@ -65,55 +60,44 @@ class SignatureJoin(NamedTuple):
             F.sum("length").alias("popularity"),
             F.count("*").alias("shared"),
         )
-        profiles = profiles.where(F.col("shared") >= threshold).drop("shared").join(sets.select("node", "size"), "node")
-        return cls(materialize(profiles, "profiles"), threshold, min_percent)
+        profiles = profiles.where(F.col("shared") >= criterion.min_collisions).drop("shared")
+        return cls(materialize(profiles.join(sets.select("node", "size"), "node"), "profiles"), criterion)
 
-    def crowded(self) -> DataFrame:
-        """The profiles that could match through long lists alone."""
-        return self.profiles.drop("short_lists").where(F.size("long_keys") >= self.threshold)
+    @property
+    def threshold(self) -> int:
+        """The collisions that make a match."""
+        return self.criterion.min_collisions
 
-    def matches(self, with_leaders: bool) -> DataFrame:
-        """All matching pairs of ``node`` and ``other`` that share a short list.
+    def crowds(self) -> DataFrame:
+        """For each set that could match through long lists alone, how many ``lists`` of its prefix a ``leader`` has.
 
-        ``with_leaders`` adds each crowded set's match with the set that leads most lists of its prefix,
-        marked by ``is_leader``. The leader of a list is its most popular set, mostly the original of the rest.
+        The leader of a list is its most popular set, which is mostly the original of all the others.
+        """
+        prefix = F.slice("long_keys", 1, F.size("long_keys") - self.threshold + 1)
+        crowded = self.profiles.where(F.size("long_keys") >= self.threshold)
+        postings = crowded.select("node", "size", "popularity", F.explode(prefix).alias("key"))
+        leaders = postings.groupBy("key").agg(F.max(F.struct("popularity", "node"))["node"].alias("leader"))
+        led = postings.join(materialize(leaders, "leaders"), "key")
+        return led.groupBy("node", "size", "leader").agg(F.count("*").alias("lists"))
+
+    def matches(self, crowds: DataFrame) -> DataFrame:
+        """The matching pairs of ``node`` and ``other`` that share a short list, or where ``other`` ``is_leader``.
+
+        The latter are each set's match with the leader that has most lists of its prefix.
         """
         lists = self.profiles.select("node", "short_lists", (self.threshold - F.size("long_keys")).alias("needed"))
-        schema = f"{_PAIR_SCHEMA}, collisions int"
-        pairs = map_partitions(lists.where(F.size("short_lists") >= F.col("needed")), _merge_short_lists, schema)
-        pairs = pairs.withColumn("is_leader", F.lit(False))
-        if with_leaders:
-            pairs = pairs.unionByName(self._leaders().withColumns({"collisions": F.lit(0), "is_leader": F.lit(True)}))
+        schema = "node bigint, other bigint, collisions int"
+        merged = map_partitions(lists.where(F.size("short_lists") >= F.col("needed")), _merge_short_lists, schema)
+        main_leader = F.max(F.struct("lists", "leader"))["leader"]
+        followed = crowds.where("node != leader").groupBy("node").agg(main_leader, F.lit(0), F.lit(True))
+        pairs = merged.withColumn("is_leader", F.lit(False)).union(followed)
 
         own = self.profiles.select("node", "size", "long_keys")
         counted = pairs.join(own, "node").join(own.toDF("other", "other_size", "other_keys"), "other")
         collisions = F.col("collisions") + F.size(F.array_intersect("long_keys", "other_keys"))
-        sizes_allow = 100 * F.least("size", "other_size") >= self.min_percent * F.greatest("size", "other_size")
+        sizes_allow = self.criterion.is_met(F.least("size", "other_size"), F.col("size") + F.col("other_size"))
         return counted.where(sizes_allow & (collisions >= self.threshold)).select("node", "other", "is_leader")
 
-    def crowded_matches(self, groups: DataFrame) -> DataFrame:
-        """The pairs that match through long lists alone, except those within one of the known ``groups``."""
-        grouped = self.crowded().join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        postings = grouped.withColumn("key", F.explode(self._prefix()))
-        lists = postings.groupBy("key", "group").count().groupBy("key").agg(
-            F.max_by("group", "count").alias("main_group"),
-            F.max("count").alias("inside"),
-            (F.sum("count") - F.max("count")).alias("outside"),
-        )
-        tiled = _tiled(postings.join(materialize(lists.where("outside > 0"), "mixed-lists"), "key"))
-        tiles = tiled.select("key", "tile", "strip", "node", "group", "size", "long_keys").repartition("key", "tile")
-        count_tile = partial(_count_tile, self.threshold, self.min_percent)
-        return tiles.groupBy("key", "tile").applyInArrow(lambda tile: count_tile(tile), _PAIR_SCHEMA)
-
-    def _prefix(self) -> Column:
-        return F.slice("long_keys", 1, F.size("long_keys") - self.threshold + 1)
-
-    def _leaders(self) -> DataFrame:
-        postings = self.crowded().select("node", "popularity", F.explode(self._prefix()).alias("key"))
-        leaders = postings.groupBy("key").agg(F.max(F.struct("popularity", "node"))["node"].alias("other"))
-        followed = postings.join(materialize(leaders, "leaders"), "key").where("node != other")
-        return followed.groupBy("node").agg(F.mode("other", deterministic=True).alias("other"))
-
 
 def _merge_short_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
@@ -124,52 +108,3 @@ def _merge_short_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 for other, collisions in merge_skip(row["short_lists"], max(row["needed"], 1))
             ]
             yield dict(zip(("node", "other", "collisions"), np.array(found, np.int64).reshape(-1, 3).T))
-
-
-def _tiled(postings: DataFrame) -> DataFrame:
-    """Deal each list into strips, its main group last, and send a posting to every ``tile`` that has its strip.
-
-    A tile is a pair of strips. There are none within the main group, so a list that is connected but for a
-    few sets costs in proportion to its length.
-    """
-
-    def strip_among(count: Column) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
-
-    is_whole = F.col("inside") + F.col("outside") <= TILE_SIDE
-    is_inside = ~is_whole & (F.col("group") == F.col("main_group"))
-    outer_strips = F.ceil(F.col("outside") / TILE_SIDE)
-    inner_strips = F.when(is_whole, 0).otherwise(F.ceil(F.col("inside") / TILE_SIDE))
-    strip = F.when(is_inside, outer_strips + strip_among(inner_strips)).otherwise(strip_among(outer_strips))
-    partners = F.sequence(F.lit(0), outer_strips + F.when(is_inside, 0).otherwise(inner_strips) - 1)
-    paired = postings.withColumn("strip", strip).withColumn("partner", F.explode(partners))
-    return paired.withColumn("tile", F.array(F.least("strip", "partner"), F.greatest("strip", "partner")))
-
-
-def _count_tile(threshold: int, min_percent: int, tile: pa.Table) -> pa.Table:
-    """The matching pairs of a tile, each only if this is the lowest coordinate in which their prefixes meet."""
-    tile = tile.sort_by([("strip", "ascending"), ("group", "ascending")])
-    nodes, groups, sizes, strips = (tile[name].to_numpy() for name in ("node", "group", "size", "strip"))
-    first_strip, second_strip = tile["tile"][0].as_py()
-    lower = slice(0, tile["key"][0].as_py() % COORDINATES)
-
-    long_keys = tile["long_keys"].combine_chunks()
-    keys, counts = long_keys.flatten().to_numpy(), long_keys.value_lengths().to_numpy()
-    member, rank = enumerate_groups(counts)
-    # Keys are renumbered within the tile, and a coordinate without a long key gets a number that no other set has.
-    values = np.repeat(-1 - np.arange(len(nodes), dtype=np.int32)[:, None], COORDINATES, axis=1)
-    values[member, keys % COORDINATES] = np.unique(keys, return_inverse=True)[1]
-    in_prefix = np.zeros(values.shape, bool)
-    in_prefix[member, keys % COORDINATES] = rank <= counts[member] - threshold
-
-    runs = groups if first_strip == second_strip else strips
-    found = [np.empty((2, 0), np.int64)]
-    for probe, skip_to in enumerate(np.searchsorted(runs, runs[runs != runs[-1]], "right")):
-        rest = np.arange(skip_to, len(nodes))
-        smaller, larger = np.minimum(sizes[rest], sizes[probe]), np.maximum(sizes[rest], sizes[probe])
-        rest = rest[(groups[rest] != groups[probe]) & (100 * smaller >= min_percent * larger)]
-        collides = values[rest] == values[probe]
-        met_before = (collides[:, lower] & in_prefix[rest, lower] & in_prefix[probe, lower]).any(axis=1)
-        matching = nodes[rest[(collides.sum(axis=1) >= threshold) & ~met_before]]
-        found.append(np.stack([matching, np.full_like(matching, nodes[probe])]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["node", "other"])

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, strategies
 
-from postloom.llm import queries, signature_join
+from postloom.llm import crowds, linking, queries
 from postloom.llm.kernels import minhash
 from postloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm import brute_force
@@ -29,7 +29,8 @@ def test_realistic_documents_form_the_components_of_all_pairs(spark, sample_dir)
 
 
 def test_large_groups_chains_and_borderline_pairs(spark, monkeypatch):
-    monkeypatch.setattr(signature_join, "TILE_SIDE", 40)
+    monkeypatch.setattr(crowds, "STRIP_SHINGLES", 24_000)
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", 100)
     rng = Random(1)
     original, passage, long = prose_words(rng, 100), prose(rng, 80), prose_words(rng, 50_000)
     texts = [" ".join(edited(rng, original, rng.choice([1, 2, 5, 6, 7, 9]))) for _ in range(250)]
