@@ -22,7 +22,7 @@ from postloom.operators.rarity import coded_sets, items_by_rarity
 from postloom.storage.scratch import materialize
 
 MAX_FILED_ITEMS = 8
-BARS = (0.8, 0.6, 0.5, 0.35, 0.0)
+BARS = (0.8, 0.6, 0.55, 0.5, 0.42, 0.3, 0.0)
 
 
 def nearest_sets(rows: DataFrame, limit: int, max_filed_items: int = MAX_FILED_ITEMS) -> DataFrame:
