@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import constant, let
-from postloom.llm.corpus import row_hash
+from postloom.llm.corpus import row_hash, unused_name
 from postloom.llm.kernels.words import Words
 from postloom.llm.ordering import bucket_count, hash_range, total_before
 from postloom.llm.tasks import text_function
@@ -70,34 +70,31 @@ def with_positions(
     and ``seed``, so reruns agree on any cluster. Other columns are kept, except those named like the
     results. An empty table gives an empty one.
     """
-    lot = F.xxhash64(row_hash(), F.lit(seed))
-    rows = documents.drop(*RESULT_COLUMNS).select(
-        F.struct("*").alias("row"),
-        F.struct(F.col("source").cast("string").alias("source")).alias("origin"),
-        lot.alias("lot"),
-        hash_range(lot, bucket_count(documents)).alias("bucket"),
-        text_function(documents.sparkSession, _count_words, "bigint")("text").alias("size"),
+    # The documents' own columns stay as they are, so that those which no later step uses are never shuffled.
+    origin, bucket, lot, stream = (unused_name(documents, name) for name in ("origin", "bucket", "lot", "stream"))
+    rows = documents.drop(*RESULT_COLUMNS).withColumn(lot, F.xxhash64(row_hash(), F.lit(seed)))
+    rows = rows.withColumns(
+        {
+            origin: F.struct(F.col("source").cast("string").alias("source")),
+            bucket: hash_range(F.col(lot), bucket_count(documents)),
+            "size": text_function(documents.sparkSession, _count_words, "bigint")("text"),
+        }
     )
-    buckets = materialize(rows.groupBy("origin", "bucket").agg(F.sum("size").alias("words")), "source-buckets")
+    buckets = materialize(rows.groupBy(origin, bucket).agg(F.sum("size").alias("words")), "source-buckets")
 
-    sources = recipe(buckets.groupBy("origin.source").agg(F.sum("words").alias("source_size")))
+    sources = recipe(buckets.groupBy(f"{origin}.source").agg(F.sum("words").alias("source_size")))
     sources = sources.withColumn("areas", _areas(F.col("schedule"))).withColumn("weight", F.element_at("areas", -1))
     sources = _with_targets(materialize(sources, "schedules"), budget_ratio, max_epochs)
-    pace = _combined_schedule(sources)
 
-    buckets = buckets.withColumn("earlier", total_before(F.col("words"), ["origin"], ["bucket"]))
-    buckets = buckets.join(sources.withColumn("origin", F.struct("source")), "origin")
-    before = F.col("earlier") + total_before(F.col("size"), ["origin", "bucket"], ["lot"])
-    streams = rows.join(buckets, ["origin", "bucket"]).withColumn("middle", before + F.col("size") / 2)
+    buckets = buckets.withColumn("earlier", total_before(F.col("words"), [origin], [bucket]))
+    described = F.struct("earlier", "source_size", "target", "weight", "schedule", "areas").alias(stream)
+    buckets = buckets.join(sources.withColumn(origin, F.struct("source")), origin).select(origin, bucket, described)
+    middle = F.col(stream)["earlier"] + total_before(F.col("size"), [origin, bucket], [lot]) + F.col("size") / 2
+    placed = rows.join(buckets, [origin, bucket]).withColumn(stream, F.col(stream).withField("middle", middle))
 
-    def position(epoch: Column) -> Column:
-        area = (F.col("middle") + epoch * F.col("source_size")) / F.col("target") * F.col("weight")
-        return let(_moment_of(area, F.col("schedule"), F.col("areas")), lambda moment: _area_until(moment, pace))
-
-    passes = F.ceil((F.col("target") - F.col("middle")) / F.col("source_size"))
-    is_taken = (F.col("size") > 0) & (F.col("middle") < F.col("target"))
-    positions = F.when(is_taken, F.transform(F.sequence(F.lit(0), passes - 1), position)).otherwise(F.array())
-    return streams.withColumn("positions", positions).select("row.*", *RESULT_COLUMNS)
+    results = {name: F.col(stream)[name] for name in ("source_size", "target")}
+    results["positions"] = _positions(F.col("size"), F.col(stream), _combined_schedule(sources))
+    return placed.withColumns(results).drop(origin, bucket, lot, stream)
 
 
 def in_training_order(positioned: DataFrame, keep_unused: bool = False) -> DataFrame:
@@ -115,6 +112,18 @@ def _count_words(texts: pa.Array) -> np.ndarray:
     return Words(texts).counts
 
 
+def _positions(size: Column, stream: Column, pace: list[float]) -> Column:
+    """When the source's demand reaches the document's ``middle`` in each pass, as words of all sources due by then."""
+
+    def position(epoch: Column) -> Column:
+        area = (stream["middle"] + epoch * stream["source_size"]) / stream["target"] * stream["weight"]
+        return let(_moment_of(area, stream["schedule"], stream["areas"]), lambda moment: _area_until(moment, pace))
+
+    passes = F.ceil((stream["target"] - stream["middle"]) / stream["source_size"])
+    is_taken = (size > 0) & (stream["middle"] < stream["target"])
+    return F.when(is_taken, F.transform(F.sequence(F.lit(0), passes - 1), position)).otherwise(F.array())
+
+
 def _on_common_moments(schedules: Sequence[Schedule]) -> list[list[float]]:
     """The same schedules, all stated at the same moments; a single weight holds throughout."""
     if not schedules or any(not weights or not all(0 <= w < math.inf for w in weights) for weights in schedules):
