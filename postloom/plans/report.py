@@ -52,11 +52,14 @@ class MarketReport(VersionedFolder):
 
     def publish(self, postings: DataFrame, rules: RuleBook) -> None:
         """Write all tables; they take the place of the former report together or not at all."""
-        hits = materialize(count_texts(postings, rules), "text-counts")
         values = materialize(count_values(postings), "value-counts")
         with self.new_version() as folder:
-            tables = _tables(values, hits, rules)
-            run_together(self.spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables))
+
+            def write(tables: Iterator[tuple[str, DataFrame]]) -> None:
+                run_together(self.spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables))
+
+            parts = (_value_tables(values), _text_tables(postings, values, rules))
+            run_together(self.spark, *(partial(write, tables) for tables in parts))
 
     def table(self, name: str) -> DataFrame:
         """One table of the current report."""
@@ -104,13 +107,10 @@ def count_texts(postings: DataFrame, rules: RuleBook) -> DataFrame:
     return found.groupBy("kind", "industry", "item").agg(F.count("*").alias(COPIES))
 
 
-def _tables(values: DataFrame, hits: DataFrame, rules: RuleBook) -> Iterator[tuple[str, DataFrame]]:
+def _value_tables(values: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     def by(column: str) -> DataFrame:
         return values.where(F.col(column).isNotNull())
 
-    def found(kind: str, name: str) -> DataFrame:
-        return hits.where(F.col("kind") == kind).withColumnRenamed("item", name)
-
     counts = market.postings_by_source_industry(by("source"))
     yield "source_industry", counts
     for breakdown in ("total", "source", "industry"):
@@ -125,8 +125,15 @@ def _tables(values: DataFrame, hits: DataFrame, rules: RuleBook) -> Iterator[tup
     yield "skill", skills.skill_frequency(by("skills"))
     yield "industry_skill", skills.top_skills_by_industry(by("skills"))
 
+
+def _text_tables(postings: DataFrame, values: DataFrame, rules: RuleBook) -> Iterator[tuple[str, DataFrame]]:
+    hits = materialize(count_texts(postings, rules), "text-counts")
+
+    def found(kind: str, name: str) -> DataFrame:
+        return hits.where(F.col("kind") == kind).withColumnRenamed("item", name)
+
     mentions = found("label", "label").withColumnRenamed(COPIES, "occurrences")
-    ranked = capabilities.rank_capabilities(mentions, by("source"), rules, wording.INDUSTRIES)
+    ranked = capabilities.rank_capabilities(mentions, values.where("source IS NOT NULL"), rules, wording.INDUSTRIES)
     yield "capability", ranked
     yield "top_capability", capabilities.top_capabilities(ranked)
     yield "capability_pivot", capabilities.capability_pivot(ranked)
