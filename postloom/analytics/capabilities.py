@@ -12,6 +12,7 @@ from postloom.functions.keywords import occurrences
 from postloom.functions.text import spaced
 from postloom.model import EDUCATION, HEALTH
 from postloom.operators.frames import small_table
+from postloom.operators.periods import WHOLE_TABLE, Periods
 from postloom.operators.ranking import copies
 from postloom.sources.rules import RuleBook
 
@@ -32,26 +33,31 @@ def capability_hits(rules: RuleBook) -> Column:
     return occurrences(spaced("title", "description", "skills"), rules.labelled("capability"))
 
 
-def rank_capabilities(hits: DataFrame, postings: DataFrame, rules: RuleBook, industries: Sequence[str]) -> DataFrame:
+def rank_capabilities(
+    hits: DataFrame, postings: DataFrame, rules: RuleBook, industries: Sequence[str], periods: Periods = WHOLE_TABLE
+) -> DataFrame:
     """``capability_counts`` from rows of ``industry`` and a hit; of the postings it needs only their industry."""
     studied = postings.where(F.col("industry").isin(*industries))
-    sizes = studied.groupBy("industry").agg(F.sum(copies(postings)).alias("postings"))
-    counts = hits.groupBy("industry", F.col("label").alias("category")).agg(F.sum("occurrences").alias("occurrences"))
+    keys = [*periods.keys, "industry"]
+    sizes = studied.groupBy(*keys).agg(F.sum(copies(postings)).alias("postings"))
+    counts = hits.groupBy(*keys, F.col("label").alias("category")).agg(F.sum("occurrences").alias("occurrences"))
     cells = product(industries, sorted({category for _, category in rules.labelled("capability")}))
-    ranking = Window.partitionBy("industry").orderBy(F.desc("per_posting"), "category")
+    ranking = Window.partitionBy(*keys).orderBy(F.desc("per_posting"), "category")
     return (
-        small_table(postings.sparkSession, cells, "industry string, category string")
-        .join(counts, ["industry", "category"], "left")
-        .join(sizes, "industry", "left")
+        periods.repeat(small_table(postings.sparkSession, cells, "industry string, category string"))
+        .join(counts, [*keys, "category"], "left")
+        .join(sizes, keys, "left")
         .fillna(0)
         .withColumn("per_posting", rounded_quotient("occurrences", "postings", 2))
         .withColumn("place", F.row_number().over(ranking))
     )
 
 
-def capability_pivot(counts: DataFrame, industries: Mapping[str, str] = STUDIED_INDUSTRIES) -> DataFrame:
+def capability_pivot(
+    counts: DataFrame, industries: Mapping[str, str] = STUDIED_INDUSTRIES, periods: Periods = WHOLE_TABLE
+) -> DataFrame:
     """The rates of ``capability_counts`` with one column per industry."""
-    return pivot_industries(counts, "category", "per_posting", industries)
+    return pivot_industries(counts, [*periods.keys, "category"], "per_posting", industries)
 
 
 def top_capabilities(counts: DataFrame, limit: int = 3) -> DataFrame:

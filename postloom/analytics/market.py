@@ -11,37 +11,41 @@ from postloom.functions.salary import yearly_pay
 from postloom.functions.skills import skill_set
 from postloom.functions.text import or_empty
 from postloom.operators.distribution import salted_join
-from postloom.operators.ranking import copies, most_frequent
+from postloom.operators.frames import table_of
+from postloom.operators.periods import WHOLE_TABLE, Periods
+from postloom.operators.ranking import copies
 from postloom.storage.scratch import materialize
 
 # Pay is only compared between postings that are alike in these.
 PEER_GROUP = ["industry", "years"]
 
 
-def posting_count(postings: DataFrame) -> Column:
+def posting_count(postings: DataFrame, periods: Periods = WHOLE_TABLE) -> Column:
     """The number of postings, as a subquery that any row can be compared with."""
-    return postings.agg(F.zeroifnull(F.sum(copies(postings)))).scalar()
+    return F.coalesce(periods.value(postings, F.sum(copies(postings))), F.lit(0))
 
 
-def postings_by_source_industry(postings: DataFrame) -> DataFrame:
+def postings_by_source_industry(postings: DataFrame, periods: Periods = WHOLE_TABLE) -> DataFrame:
     """Count and share of postings in total, per site, per industry and per both."""
-    pairs = postings.fillna("").groupBy("source", "industry").agg(F.sum(copies(postings)).alias("count"))
+    keys, size = periods.keys, F.sum(copies(postings))
+    pairs = postings.fillna("").groupBy(*keys, "source", "industry").agg(size.alias("count"))
     breakdown = F.array(*map(F.lit, ("both", "source", "industry")))[F.grouping_id().cast("int")]
-    groups = pairs.groupingSets([["source", "industry"], ["source"], ["industry"]], "source", "industry").agg(
+    combinations = [[*keys, "source", "industry"], [*keys, "source"], [*keys, "industry"]]
+    groups = pairs.groupingSets(combinations, *keys, "source", "industry").agg(
         breakdown.alias("breakdown"), F.sum("count").alias("postings")
     )
-    total = postings.agg(F.lit("total").alias("breakdown"), F.zeroifnull(F.sum(copies(postings))).alias("postings"))
-    share = F.try_divide("postings", posting_count(postings))
+    total = periods.summarise(postings, size.alias("postings")).fillna(0).withColumn("breakdown", F.lit("total"))
+    share = F.try_divide("postings", posting_count(postings, periods))
     return (
         groups.unionByName(total, allowMissingColumns=True)
         .fillna("")
-        .select("breakdown", "source", "industry", "postings", share.alias("share"))
+        .select(*keys, "breakdown", "source", "industry", "postings", share.alias("share"))
     )
 
 
-def top_locations(postings: DataFrame, limit: int = 15) -> DataFrame:
+def top_locations(postings: DataFrame, limit: int = 15, periods: Periods = WHOLE_TABLE) -> DataFrame:
     """The locations, exactly as written, with the most postings."""
-    return most_frequent(postings.fillna(""), "location", "postings", limit)
+    return periods.most_frequent(postings.fillna(""), "location", "postings", limit)
 
 
 def regional_demand(postings: DataFrame, regions: Sequence[str]) -> DataFrame:
@@ -63,13 +67,14 @@ def regional_demand(postings: DataFrame, regions: Sequence[str]) -> DataFrame:
     )
 
 
-def experience_summary(postings: DataFrame) -> DataFrame:
+def experience_summary(postings: DataFrame, periods: Periods = WHOLE_TABLE) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of the years that postings ask for."""
-    counts, years, weight = _year_counts(postings), F.col("years"), F.col("postings")
+    counts, years, weight = _year_counts(postings, periods), F.col("years"), F.col("postings")
     mean = F.sum(years * weight) / F.sum(weight)
     squares = F.sum((years - F.col("mean")) ** 2 * weight)
-    summary = counts.withColumn("mean", counts.agg(mean).scalar()).agg(
-        F.zeroifnull(F.sum(weight)).alias("postings"),
+    summary = periods.summarise(
+        counts.withColumn("mean", periods.value(counts, mean)),
+        F.sum(weight).alias("postings"),
         mean.alias("mean_years"),
         F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("std_years"),
         F.min(years).alias("min_years"),
@@ -77,7 +82,8 @@ def experience_summary(postings: DataFrame) -> DataFrame:
         F.percentile(years, [0.25, 0.5, 0.75], weight).alias("quartiles"),
     )
     return summary.select(
-        "postings",
+        *periods.keys,
+        F.zeroifnull("postings").alias("postings"),
         "mean_years",
         "std_years",
         "min_years",
@@ -86,27 +92,20 @@ def experience_summary(postings: DataFrame) -> DataFrame:
     )
 
 
-def experience_histogram(postings: DataFrame, bins: int = 10) -> DataFrame:
+def experience_histogram(postings: DataFrame, bins: int = 10, periods: Periods = WHOLE_TABLE) -> DataFrame:
     """Postings in equal bins between the least and greatest years asked; the last bin includes its end."""
-    counts = _year_counts(postings)
-    least, greatest = counts.agg(F.min("years"), F.max("years")).first()
-    edges = F.lit(_bin_edges(least, greatest, bins)).cast("array<double>")
-    starts = F.slice(edges, 1, bins)
-    filled = counts.select(
-        F.size(F.filter(starts, lambda start: start <= F.col("years"))).alias("bin_no"), "postings"
-    )
-    empty = postings.sparkSession.range(1, bins + 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("bin_no"), F.lit(0).alias("postings")
-    )
+    keys, counts = periods.keys, _year_counts(postings, periods)
+    edges = periods.value(counts, _bin_edges(F.min("years"), F.max("years"), bins))
+    bin_no = F.size(F.filter(F.slice("edges", 1, bins), lambda start: start <= F.col("years")))
+    filled = counts.withColumn("edges", edges).select(*keys, bin_no.alias("bin_no"), "postings")
+    empty = periods.repeat(table_of(postings.sparkSession, "bin_no", range(1, bins + 1), "int"))
     return (
-        filled.unionByName(empty)
-        .groupBy("bin_no")
-        .agg(
-            F.get(edges, F.col("bin_no") - 1).alias("bin_from"),
-            F.get(edges, F.col("bin_no")).alias("bin_to"),
-            F.sum("postings").alias("postings"),
-        )
+        filled.unionByName(empty.withColumn("postings", F.lit(0)))
+        .groupBy(*keys, "bin_no")
+        .agg(F.sum("postings").alias("postings"))
+        .withColumns({"bin_from": F.get(edges, F.col("bin_no") - 1), "bin_to": F.get(edges, F.col("bin_no"))})
         .where(F.col("bin_from").isNotNull())
+        .select(*keys, "bin_no", "bin_from", "bin_to", "postings")
     )
 
 
@@ -158,15 +157,13 @@ def _with_pay(postings: DataFrame) -> DataFrame:
     )
 
 
-def _year_counts(postings: DataFrame) -> DataFrame:
-    asked = postings.select(numeric_years("experience").alias("years"), copies(postings))
+def _year_counts(postings: DataFrame, periods: Periods) -> DataFrame:
+    asked = postings.select(*periods.keys, numeric_years("experience").alias("years"), copies(postings))
     stating = F.sum(F.when(F.col("years").isNotNull(), copies(asked)))
-    return asked.groupBy("years").agg(stating.alias("postings")).where("postings > 0")
+    return asked.groupBy(*periods.keys, "years").agg(stating.alias("postings")).where("postings > 0")
 
 
-def _bin_edges(least: float | None, greatest: float | None, bins: int) -> list[float]:
-    if least is None:
-        return []
-    if least == greatest:
-        least, greatest = least - 0.5, greatest + 0.5
-    return [least + (greatest - least) * step / bins for step in range(bins)] + [greatest]
+def _bin_edges(least: Column, greatest: Column, bins: int) -> Column:
+    margin = F.when(least == greatest, 0.5).otherwise(0.0)
+    low, high = least - margin, greatest + margin
+    return F.array(*(low + (high - low) * step / bins for step in range(bins)), high)

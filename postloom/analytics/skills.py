@@ -16,7 +16,8 @@ from postloom.model import COMMERCE, FINANCE, IT_PLATFORM, MEDIA
 from postloom.operators.distribution import Lookup, task_slots
 from postloom.operators.frames import table_of, with_settled_column
 from postloom.operators.nearest_sets import nearest_sets
-from postloom.operators.ranking import copies, most_frequent, most_frequent_per
+from postloom.operators.periods import WHOLE_TABLE, Periods
+from postloom.operators.ranking import copies, most_frequent_per
 from postloom.storage.scratch import materialize
 
 # The industries and skills that the market report compares, with the industries' column names.
@@ -24,46 +25,50 @@ MAIN_INDUSTRIES = {"finance": FINANCE, "commerce": COMMERCE, "it_platform": IT_P
 KEY_SKILLS = ("SQL", "Python", "통계", "Tableau", "A/B", "KPI", "Power BI", "ETL", "퍼널", "GA4")
 
 
-def skill_frequency(postings: DataFrame, limit: int = 10) -> DataFrame:
+def skill_frequency(postings: DataFrame, limit: int = 10, periods: Periods = WHOLE_TABLE) -> DataFrame:
     """The most mentioned skills, with their mentions in percent of all postings."""
-    leaders = most_frequent(_mentions(postings), "skill", "mentions", limit)
-    return leaders.withColumn("ratio", percentage("mentions", posting_count(postings)))
+    leaders = periods.most_frequent(_mentions(postings, periods), "skill", "mentions", limit)
+    return leaders.withColumn("ratio", percentage("mentions", posting_count(postings, periods)))
 
 
-def top_skills_by_industry(postings: DataFrame, limit: int = 5) -> DataFrame:
+def top_skills_by_industry(postings: DataFrame, limit: int = 5, periods: Periods = WHOLE_TABLE) -> DataFrame:
     """The most mentioned skills of every industry."""
-    return most_frequent_per(_mentions(postings), "industry", "skill", "mentions", limit)
+    return most_frequent_per(_mentions(postings, periods), [*periods.keys, "industry"], "skill", "mentions", limit)
 
 
 def skill_matrix(
     postings: DataFrame,
     industries: Sequence[str] = tuple(MAIN_INDUSTRIES.values()),
     skills: Sequence[str] = KEY_SKILLS,
+    periods: Periods = WHOLE_TABLE,
 ) -> DataFrame:
     """For each industry and skill, the postings whose skills text contains it, so MySQL counts for SQL."""
     listed = postings.where(F.col("industry").isin(*industries)).withColumn("skills", F.lower("skills"))
     asking = (F.sum(F.when(F.col("skills").contains(skill.lower()), copies(postings))) for skill in skills)
-    counts = listed.groupBy("industry").agg(
+    keys = [*periods.keys, "industry"]
+    counts = listed.groupBy(*keys).agg(
         F.sum(copies(postings)).alias("industry_postings"), F.array(*asking).alias("asking")
     )
     return (
-        table_of(postings.sparkSession, "industry", industries)
-        .join(counts, "industry", "left")
+        periods.repeat(table_of(postings.sparkSession, "industry", industries))
+        .join(counts, keys, "left")
         .select("*", F.posexplode(constant(skills, "array<string>")).alias("index", "skill"))
         .withColumn("postings", F.zeroifnull(F.get("asking", "index")))
-        .select("industry", "skill", "postings", percentage("postings", "industry_postings").alias("ratio"))
+        .select(*keys, "skill", "postings", percentage("postings", "industry_postings").alias("ratio"))
     )
 
 
-def skill_pivot(matrix: DataFrame, industries: Mapping[str, str] = MAIN_INDUSTRIES) -> DataFrame:
+def skill_pivot(
+    matrix: DataFrame, industries: Mapping[str, str] = MAIN_INDUSTRIES, periods: Periods = WHOLE_TABLE
+) -> DataFrame:
     """The ratios of a ``skill_matrix`` with one column per industry."""
-    return pivot_industries(matrix, "skill", "ratio", industries)
+    return pivot_industries(matrix, [*periods.keys, "skill"], "ratio", industries)
 
 
-def pivot_industries(cells: DataFrame, row: str, value: str, industries: Mapping[str, str]) -> DataFrame:
-    """Lay out one ``value`` per ``row`` and industry under the column names in ``industries``."""
-    pivoted = cells.groupBy(row).pivot("industry", list(industries.values())).agg(F.first(value))
-    return pivoted.toDF(row, *industries)
+def pivot_industries(cells: DataFrame, keys: Sequence[str], value: str, industries: Mapping[str, str]) -> DataFrame:
+    """Lay out one ``value`` per ``keys`` and industry under the column names in ``industries``."""
+    pivoted = cells.groupBy(*keys).pivot("industry", list(industries.values())).agg(F.first(value))
+    return pivoted.toDF(*keys, *industries)
 
 
 def skill_pairs(postings: DataFrame) -> DataFrame:
@@ -144,6 +149,6 @@ def skill_trend(snapshots: DataFrame, window_days: int = 7) -> DataFrame:
     )
 
 
-def _mentions(postings: DataFrame) -> DataFrame:
+def _mentions(postings: DataFrame, periods: Periods) -> DataFrame:
     skill = F.explode(named_skills("skills")).alias("skill")
-    return postings.select(or_empty("industry").alias("industry"), skill, copies(postings))
+    return postings.select(*periods.keys, or_empty("industry").alias("industry"), skill, copies(postings))

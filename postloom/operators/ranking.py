@@ -42,7 +42,8 @@ def most_frequent(rows: DataFrame, item: str, count_as: str, limit: int) -> Data
     )
 
 
-def most_frequent_per(rows: DataFrame, group: str, item: str, count_as: str, limit: int) -> DataFrame:
-    """``most_frequent`` within each value of ``group``."""
-    counts = rows.groupBy(group, item).agg(F.sum(copies(rows)).alias(count_as))
-    return top_per(counts, [group], [F.desc(count_as), item], limit).select(group, "place", item, count_as)
+def most_frequent_per(rows: DataFrame, group: str | Sequence[str], item: str, count_as: str, limit: int) -> DataFrame:
+    """``most_frequent`` within each value of the column or columns ``group``."""
+    keys = [group] if isinstance(group, str) else group
+    counts = rows.groupBy(*keys, item).agg(F.sum(copies(rows)).alias(count_as))
+    return top_per(counts, keys, [F.desc(count_as), item], limit).select(*keys, "place", item, count_as)

@@ -1,24 +1,28 @@
-"""The job market report: every table of it from one export of open postings.
+"""The job market report: every table of it, from one export of open postings or for days of a warehouse.
 
-The postings are read twice, to count their short values and to count what their texts say. All sections
-are made from these counts.
+The postings are read twice, to count their short values and to count what their texts say, however many
+days are reported. All sections are made from these counts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.analytics import capabilities, market, skills, wording
 from postloom.functions.text import TERM_PATTERN, TOKEN_PATTERN, WORD_PATTERN, phrases, words
 from postloom.operators.frames import stack
-from postloom.operators.ranking import COPIES, most_frequent, most_frequent_per
+from postloom.operators.periods import WHOLE_TABLE, EachDay, Periods
+from postloom.operators.ranking import COPIES, most_frequent_per
 from postloom.plans.concurrency import run_together
+from postloom.plans.refresh import Refresh
+from postloom.plans.warehouse import Warehouse
 from postloom.sources.rules import RuleBook
 from postloom.storage.scratch import materialize
-from postloom.storage.tables import VersionedFolder
+from postloom.storage.tables import DatedTable, VersionedFolder
 
 
 class Figure(NamedTuple):
@@ -47,49 +51,86 @@ SECTIONS = {
 }
 
 
+_SHARES = "breakdown string, source string, industry string, postings bigint, share double"
+_CAPABILITIES = "industry string, category string, occurrences bigint, postings bigint, per_posting double, place int"
+
+TABLE_SCHEMAS = {
+    "source_industry": _SHARES,
+    "total": _SHARES,
+    "source": _SHARES,
+    "industry": _SHARES,
+    "location": "place int, location string, postings bigint",
+    "skill": "place int, skill string, mentions bigint, ratio double",
+    "industry_skill": "industry string, place int, skill string, mentions bigint",
+    "skill_matrix": "industry string, skill string, postings bigint, ratio double",
+    "skill_pivot": "skill string" + "".join(f", {name} double" for name in skills.MAIN_INDUSTRIES),
+    "capability": _CAPABILITIES,
+    "top_capability": _CAPABILITIES,
+    "capability_pivot": "category string" + "".join(f", {name} double" for name in capabilities.STUDIED_INDUSTRIES),
+    "experience": "statistic string, value double",
+    "histogram": "bin_no int, bin_from double, bin_to double, postings bigint",
+    "token": "industry string, place int, token string, occurrences bigint",
+    "phrase": "industry string, place int, phrase string, occurrences bigint",
+    "term": "place int, token string, occurrences bigint",
+}
+
+Tables = Iterator[tuple[str, DataFrame]]
+
+
 class MarketReport(VersionedFolder):
     """A folder with one table per section, ``skill_pivot`` and ``capability_pivot``."""
 
     def publish(self, postings: DataFrame, rules: RuleBook) -> None:
         """Write all tables; they take the place of the former report together or not at all."""
-        values = materialize(count_values(postings), "value-counts")
         with self.new_version() as folder:
-
-            def write(tables: Iterator[tuple[str, DataFrame]]) -> None:
-                run_together(self.spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables))
-
-            parts = (_value_tables(values), _text_tables(postings, values, rules))
-            run_together(self.spark, *(partial(write, tables) for tables in parts))
+            _write_tables(postings, rules, WHOLE_TABLE, lambda name, rows: rows.write.parquet(f"{folder}/{name}"))
 
     def table(self, name: str) -> DataFrame:
         """One table of the current report."""
-        return self.spark.read.parquet(f"{self.latest()}/{name}")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.latest()}/{name}")
 
     def figures(self) -> DataFrame:
         """All sections of the current report as rows of ``section``, ``scope``, ``item`` and ``figure``."""
+        return _figures(self.table)
 
-        def label(name: str | None) -> Column:
-            return F.col(name).cast("string") if name else F.lit("")
-
-        return stack(
-            self.table(section).select(
-                F.lit(section).alias("section"),
-                label(figure.scope).alias("scope"),
-                label(figure.item).alias("item"),
-                F.col(figure.value).cast("double").alias("figure"),
-            )
-            for section, figure in SECTIONS.items()
-        )
+
+class DailyReports:
+    """A folder with the tables of a ``MarketReport``, each partitioned by ``run_date``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.tables = {
+            name: DatedTable(spark, f"{folder}/{name}", f"run_date date, {schema}")
+            for name, schema in TABLE_SCHEMAS.items()
+        }
+
+    def publish(self, warehouse: Warehouse, days: Sequence[date], rules: RuleBook) -> None:
+        """Report on the stored active postings of each of ``days``; the reports of other days stay as they are."""
+        if days:
+            postings = warehouse.active_jobs.read(days).withColumnRenamed("snapshot_date", "run_date")
+            _write_tables(postings, rules, EachDay(days), lambda name, rows: self.tables[name].replace(rows, days))
+
+    def figures(self, days: Sequence[date] | None = None) -> DataFrame:
+        """``MarketReport.figures`` by ``run_date``, by default for every reported day."""
+        return _figures(lambda name: self.tables[name].read(days), "run_date")
 
 
-def count_values(postings: DataFrame) -> DataFrame:
+def refresh_and_report(refresh: Refresh, source_rows: DataFrame, days: Sequence[date], report_dir: str) -> DailyReports:
+    """Merge the collected rows of ``days``, then report on each day from its stored active postings."""
+    refresh.run(source_rows, days)
+    reports = DailyReports(source_rows.sparkSession, report_dir)
+    reports.publish(refresh.warehouse, days, refresh.rules)
+    return reports
+
+
+def count_values(postings: DataFrame, periods: Periods) -> DataFrame:
     """The ``copies`` of each combination of values that a section needs; the other columns of a row are null."""
-    combinations = [["industry", "source"], ["industry", "skills"], ["location"], ["experience"]]
-    grouped = postings.fillna("").groupingSets(combinations, "industry", "source", "skills", "location", "experience")
+    needed = [["industry", "source"], ["industry", "skills"], ["location"], ["experience"]]
+    columns = (*periods.keys, "industry", "source", "skills", "location", "experience")
+    grouped = postings.fillna("").groupingSets([[*periods.keys, *names] for names in needed], *columns)
     return grouped.agg(F.count("*").alias(COPIES))
 
 
-def count_texts(postings: DataFrame, rules: RuleBook) -> DataFrame:
+def count_texts(postings: DataFrame, rules: RuleBook, periods: Periods) -> DataFrame:
     """Per ``industry`` and ``kind``, the ``copies`` of each ``item``: a term, token, phrase or capability group."""
     stopwords, is_studied = rules.keywords("stopword"), F.col("industry").isin(*wording.INDUSTRIES)
     groups = F.transform(
@@ -101,43 +142,74 @@ def count_texts(postings: DataFrame, rules: RuleBook) -> DataFrame:
         "phrase": F.when(is_studied, phrases(words("description", WORD_PATTERN, stopwords))),
         "label": F.when(is_studied, F.flatten(groups)),
     }
-    by_kind = F.map_from_arrays(F.lit(list(items)), F.array(*items.values()))
-    listed = postings.select("industry", F.explode(by_kind).alias("kind", "items"))
-    found = listed.select("kind", "industry", F.explode("items").alias("item"))
-    return found.groupBy("kind", "industry", "item").agg(F.count("*").alias(COPIES))
+    by_kind, keys = F.map_from_arrays(F.lit(list(items)), F.array(*items.values())), [*periods.keys, "industry"]
+    listed = postings.select(*keys, F.explode(by_kind).alias("kind", "items"))
+    found = listed.select("kind", *keys, F.explode("items").alias("item"))
+    return found.groupBy("kind", *keys, "item").agg(F.count("*").alias(COPIES))
+
+
+def _write_tables(
+    postings: DataFrame, rules: RuleBook, periods: Periods, write: Callable[[str, DataFrame], None]
+) -> None:
+    spark, values = postings.sparkSession, materialize(count_values(postings, periods), "value-counts")
+
+    def write_each(tables: Tables) -> None:
+        run_together(spark, *(partial(write, name, rows) for name, rows in tables))
+
+    parts = (_value_tables(values, periods), _text_tables(postings, values, rules, periods))
+    run_together(spark, *(partial(write_each, tables) for tables in parts))
+
+
+def _figures(table: Callable[[str], DataFrame], *keys: str) -> DataFrame:
+    def label(name: str | None) -> Column:
+        return F.col(name).cast("string") if name else F.lit("")
+
+    return stack(
+        table(section).select(
+            *keys,
+            F.lit(section).alias("section"),
+            label(figure.scope).alias("scope"),
+            label(figure.item).alias("item"),
+            F.col(figure.value).cast("double").alias("figure"),
+        )
+        for section, figure in SECTIONS.items()
+    )
 
 
-def _value_tables(values: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+def _value_tables(values: DataFrame, periods: Periods) -> Tables:
     def by(column: str) -> DataFrame:
         return values.where(F.col(column).isNotNull())
 
-    counts = market.postings_by_source_industry(by("source"))
+    counts = market.postings_by_source_industry(by("source"), periods)
     yield "source_industry", counts
     for breakdown in ("total", "source", "industry"):
         yield breakdown, counts.where(F.col("breakdown") == breakdown)
-    yield "location", market.top_locations(by("location"))
-    yield "experience", market.experience_summary(by("experience")).unpivot([], None, "statistic", "value")
-    yield "histogram", market.experience_histogram(by("experience"))
+    yield "location", market.top_locations(by("location"), periods=periods)
+    summary = market.experience_summary(by("experience"), periods)
+    yield "experience", summary.unpivot(list(periods.keys), None, "statistic", "value")
+    yield "histogram", market.experience_histogram(by("experience"), periods=periods)
 
-    matrix = skills.skill_matrix(by("skills"))
+    matrix = skills.skill_matrix(by("skills"), periods=periods)
     yield "skill_matrix", matrix
-    yield "skill_pivot", skills.skill_pivot(matrix)
-    yield "skill", skills.skill_frequency(by("skills"))
-    yield "industry_skill", skills.top_skills_by_industry(by("skills"))
+    yield "skill_pivot", skills.skill_pivot(matrix, periods=periods)
+    yield "skill", skills.skill_frequency(by("skills"), periods=periods)
+    yield "industry_skill", skills.top_skills_by_industry(by("skills"), periods=periods)
 
 
-def _text_tables(postings: DataFrame, values: DataFrame, rules: RuleBook) -> Iterator[tuple[str, DataFrame]]:
-    hits = materialize(count_texts(postings, rules), "text-counts")
+def _text_tables(postings: DataFrame, values: DataFrame, rules: RuleBook, periods: Periods) -> Tables:
+    hits = materialize(count_texts(postings, rules, periods), "text-counts")
 
     def found(kind: str, name: str) -> DataFrame:
         return hits.where(F.col("kind") == kind).withColumnRenamed("item", name)
 
     mentions = found("label", "label").withColumnRenamed(COPIES, "occurrences")
-    ranked = capabilities.rank_capabilities(mentions, values.where("source IS NOT NULL"), rules, wording.INDUSTRIES)
+    sizes = values.where("source IS NOT NULL")
+    ranked = capabilities.rank_capabilities(mentions, sizes, rules, wording.INDUSTRIES, periods)
     yield "capability", ranked
     yield "top_capability", capabilities.top_capabilities(ranked)
-    yield "capability_pivot", capabilities.capability_pivot(ranked)
+    yield "capability_pivot", capabilities.capability_pivot(ranked, periods=periods)
 
+    by_industry = [*periods.keys, "industry"]
     for kind in ("token", "phrase"):
-        yield kind, most_frequent_per(found(kind, kind), "industry", kind, "occurrences", wording.TOP_WORDS)
-    yield "term", most_frequent(found("term", "token"), "token", "occurrences", wording.TOP_TERMS)
+        yield kind, most_frequent_per(found(kind, kind), by_industry, kind, "occurrences", wording.TOP_WORDS)
+    yield "term", periods.most_frequent(found("term", "token"), "token", "occurrences", wording.TOP_TERMS)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postloom.analytics import capabilities, market, skills, wording
-from postloom.plans.report import MarketReport
+from postloom.operators.calendar import days_in
+from postloom.plans.refresh import Refresh
+from postloom.plans.report import MarketReport, refresh_and_report
 from postloom.queries.sql_terms import CONFORMED, NAMED_SKILLS, SKILL_SET, half_to_even, trim
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import read_table
@@ -301,6 +303,14 @@ MARKET_REPORT_SQL = f"""
 """
 
 
+def refresh_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of each run date's market report, made from the active postings that its merge stored."""
+    folder, days = scratch_folder(spark, "reports"), days_in(read_table(spark, data_dir, "source_postings"), "run_date")
+    refresh = Refresh.between(spark, data_dir, f"{folder}/warehouse")
+    source_rows = read_table(spark, data_dir, "source_postings", spread=True)
+    return refresh_and_report(refresh, source_rows, days, f"{folder}/reports").figures()
+
+
 def _postings(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
     return read_table(spark, data_dir, "market_postings", spread=spread)
 
