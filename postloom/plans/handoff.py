@@ -6,8 +6,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postloom.model import POSTING_COLUMNS, text_fields
 from postloom.operators.calendar import Calendar
+from postloom.operators.frames import stack
 from postloom.plans.stages import StageLog
 from postloom.plans.warehouse import POSTING_SETS, Warehouse
 from postloom.sources.tables import SCHEMAS
@@ -23,6 +26,9 @@ class Handoff:
     The tables keep replaced files, so outside tools go by a manifest: ``latest.json`` for the newest day, or
     ``days/<day>.json``. It has the ``snapshot_date`` and, per posting set, the current files relative to this
     folder, and it changes only once all three sets are written.
+
+    Each set also has a fixed ``address`` for tools that take a plain list of files, as external tables of
+    Hive and Trino do. It names the newest day's CSV files, one full path per line, and is switched in one step.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,13 +45,14 @@ class Handoff:
         self.log.run({name: partial(table.replace, postings[name]) for name, table in self.exports.items()}, days)
 
         folders = {name: table.folders() for name, table in self.exports.items()}
-        newest = json.loads(files.read_text(self.spark, f"{self.folder}/{LATEST_MANIFEST}") or "{}")
+        newest_day = max([*days, self.served_day() or date.min])
         for day in days:
             listed = {name: self._files_in(folder_of[day]) for name, folder_of in folders.items()}
             manifest = json.dumps({"snapshot_date": str(day)} | listed, indent=1)
             files.publish_file(self.spark, f"{self.folder}/days/{day}.json", manifest)
-            if day == max(days) and str(day) >= newest.get("snapshot_date", ""):
+            if day == newest_day:
                 files.publish_file(self.spark, f"{self.folder}/{LATEST_MANIFEST}", manifest)
+        self._switch_addresses()
 
     def publish_from(self, warehouse: Warehouse, days: Sequence[date]) -> None:
         """Export days of a warehouse, and again each published day after one of them, whose new postings may differ."""
@@ -57,6 +64,42 @@ class Handoff:
         """What the files of each export hold."""
         return {name: table.read() for name, table in self.exports.items()}
 
+    def address(self, name: str) -> str:
+        """The path, which never changes, that leads to the current files of one export."""
+        return f"{self.folder}/current/{name}/manifest"
+
+    def served_day(self) -> date | None:
+        """The day that the addresses offer: the greatest one published so far."""
+        newest = self._newest_manifest()
+        return date.fromisoformat(newest["snapshot_date"]) if newest else None
+
+    def audit(self) -> DataFrame:
+        """Per export, the records, urls and characters that a reader finds who knows nothing but its address."""
+
+        def counted(name: str) -> DataFrame:
+            listed = files.read_text(self.spark, self.address(name)).splitlines()
+            records = self.spark.read.load(listed, "csv", text_fields(POSTING_COLUMNS), **CsvTable.options).fillna("")
+            return records.agg(
+                F.lit(name).alias("export_name"),
+                F.count("*").alias("postings"),
+                F.count_distinct("url").alias("urls"),
+                F.zeroifnull(F.sum(F.length(F.concat(*POSTING_COLUMNS)))).alias("text_chars"),
+            )
+
+        if not (served_day := self.served_day()):
+            raise FileNotFoundError(f"Nothing has been published to {self.folder} yet.")
+        return stack(map(counted, self.exports)).withColumn("served_date", F.lit(served_day))
+
+    def _newest_manifest(self) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.folder}/{LATEST_MANIFEST}") or "{}")
+
+    def _switch_addresses(self) -> None:
+        """They follow the newest manifest after any publish, which also mends a switch that was cut short."""
+        if newest := self._newest_manifest():
+            root = files.absolute(self.spark, self.folder)
+            for name in self.exports:
+                files.publish_file(self.spark, self.address(name), "".join(f"{root}/{file}\n" for file in newest[name]))
+
     def _files_in(self, folder: str) -> list[str]:
         relative = folder.removeprefix(f"{self.folder}/")
         return [f"{relative}/{name}" for name in files.find(self.spark, folder, "*.csv")]

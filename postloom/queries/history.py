@@ -11,14 +11,20 @@ from postloom.operators.conform import conform
 from postloom.operators.frames import stack
 from postloom.plans.handoff import Handoff
 from postloom.plans.notifications import ActiveSheet, AlertOutbox
-from postloom.plans.refresh import SCHEDULED_RUN_TIME
 from postloom.plans.registry import PostingRegistry
 from postloom.plans.warehouse import Warehouse
 from postloom.queries.sql_terms import CONFORMED, SKILL_ENTRIES, SNAPSHOT_DAYS, filled, is_active
-from postloom.sources.tables import read_table
+from postloom.sources.tables import SCHEMAS, read_table
+from postloom.storage.journal import Journal
 from postloom.storage.scratch import scratch_folder
 
+SCHEDULED_RUN_TIME = "09:30"
+
 _HEADLINE = filled(*snapshot_ops.HEADLINE_COLUMNS)
+_AUDIT_SCHEMA = (
+    "publish_no int, export_name string, requested_date date, served_date date, "
+    "postings bigint, urls bigint, text_chars bigint"
+)
 
 
 def new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +126,7 @@ SNAPSHOT_WRITE_SQL = f"""
 
 def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after a row has been added for every run date of the collected rows."""
-    run_log = _new_warehouse(spark).run_log
+    run_log = Journal(spark, scratch_folder(spark, "run-log"), SCHEMAS["run_log"])
     run_log.append(read_table(spark, data_dir, "run_log"))
     run_log.append(run_log_rows(read_table(spark, data_dir, "source_postings"), SCHEDULED_RUN_TIME))
     return run_log.read()
@@ -161,12 +167,7 @@ def handoff_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the CSV exports of all, new and active postings hold for every snapshot when read back."""
     snapshots, calendar = _snapshots(spark, data_dir)
     handoff = Handoff(spark, scratch_folder(spark, "handoff"))
-    handoff.publish(
-        calendar.days,
-        all_jobs=conform(snapshots, keep=["snapshot_date"]),
-        new_jobs=snapshot_ops.new_postings(snapshots, calendar),
-        active_jobs=snapshot_ops.active_postings(snapshots),
-    )
+    handoff.publish(calendar.days, **_posting_sets(snapshots, calendar))
     return stack(
         rows.select("snapshot_date", F.lit(name).alias("export_name"), *POSTING_COLUMNS)
         for name, rows in handoff.read().items()
@@ -180,6 +181,36 @@ HANDOFF_CSV_EXPORT_SQL = f"""
 """
 
 
+def current_handoff_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fixed addresses hold after each publish: of every day in turn, then of the last and the first again."""
+    snapshots, calendar = _snapshots(spark, data_dir)
+    handoff = Handoff(spark, scratch_folder(spark, "handoff"))
+    audits = Journal(spark, f"{handoff.folder}/audits", _AUDIT_SCHEMA)
+    for number, day in enumerate([*calendar.days, *calendar.days[-1:], *calendar.days[:1]], 1):
+        needed = Calendar([day, *calendar.before_each([day])])
+        handoff.publish([day], **_posting_sets(snapshots.where(F.col("snapshot_date").isin(needed.days)), needed))
+        audits.append(handoff.audit().withColumns({"publish_no": F.lit(number), "requested_date": F.lit(day)}))
+    return audits.read()
+
+
+CURRENT_HANDOFF_PUBLISH_SQL = f"""
+    WITH requests AS (
+        SELECT unnest(days) AS requested_date, generate_subscripts(days, 1)::INT AS publish_no
+        FROM (SELECT list(snapshot_date ORDER BY snapshot_date) || [max(snapshot_date), min(snapshot_date)] AS days
+              FROM {SNAPSHOT_DAYS} HAVING count(*) > 0)
+    ), served AS (
+        SELECT publish_no, unnest(['all_jobs', 'new_jobs', 'active_jobs']) AS export_name, requested_date,
+               max(requested_date) OVER (ORDER BY publish_no) AS served_date
+        FROM requests
+    )
+    SELECT served.*, count(url) AS postings, count(DISTINCT url) AS urls,
+           coalesce(sum(length({" || ".join(POSTING_COLUMNS)})), 0)::BIGINT AS text_chars
+    FROM served LEFT JOIN ({HANDOFF_CSV_EXPORT_SQL}) e
+         ON e.snapshot_date = served_date AND e.export_name = served.export_name
+    GROUP BY ALL
+"""
+
+
 def active_sheet_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet of open postings after it has been refreshed from each snapshot in turn."""
     snapshots, calendar = _snapshots(spark, data_dir)
@@ -234,5 +265,13 @@ def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calendar]
     return snapshots, Calendar.of(snapshots, "snapshot_date")
 
 
+def _posting_sets(snapshots: DataFrame, calendar: Calendar) -> dict[str, DataFrame]:
+    return {
+        "all_jobs": conform(snapshots, keep=["snapshot_date"]),
+        "new_jobs": snapshot_ops.new_postings(snapshots, calendar),
+        "active_jobs": snapshot_ops.active_postings(snapshots),
+    }
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.at(spark, scratch_folder(spark, "warehouse"))

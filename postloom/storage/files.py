@@ -95,6 +95,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that leads to the same place from any working folder and default file system."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority of the file system that Spark resolves it to."""
     file_system, target = _locate(spark, path)
