@@ -1,6 +1,9 @@
 """The hand-kept dictionaries that screen, classify and tag postings."""
 
+from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,35 @@ from postloom.sources.tables import has_table, read_table
 MAX_RULES = 20_000
 
 
+class Rule(NamedTuple):
+    """A keyword of a rule set; plain lists have no labels."""
+
+    rule_set: str
+    keyword: str
+    label: str = ""
+
+
+class RuleChange(NamedTuple):
+    """Keywords to take out of their sets, whatever their labels, and then rules to put after all others.
+
+    Keywords compare exactly. One that its set still has is not added again, so relabelling it takes both steps.
+    """
+
+    removed: Sequence[Rule] = ()
+    added: Sequence[Rule] = ()
+
+    def apply(self, rule_set: str, rules: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+        """The ``(keyword, label)`` rules of one set after the change."""
+        gone = {rule.keyword for rule in self.removed if rule.rule_set == rule_set}
+        changed = [(keyword, label) for keyword, label in rules if keyword not in gone]
+        present = {keyword for keyword, _ in changed}
+        for rule in self.added:
+            if rule.rule_set == rule_set and rule.keyword not in present:
+                changed.append((rule.keyword, rule.label))
+                present.add(rule.keyword)
+        return changed
+
+
 class RuleBook:
     """The keyword rules by rule set, in order of precedence, and the per-company industry overrides.
 
@@ -45,6 +77,13 @@ class RuleBook:
         """The keywords of one set."""
         return [keyword for keyword, _ in self.labelled(rule_set)]
 
+    def changed(self, change: RuleChange) -> "RuleBook":
+        """The rule book as it would be after a change; this one and its tables stay as they are."""
+        touched = {rule.rule_set for rule in (*change.removed, *change.added)}
+        book = copy(self)
+        book._sets = self._sets | {rule_set: change.apply(rule_set, self.labelled(rule_set)) for rule_set in touched}
+        return book
+
     @cached_property
     def company_industries(self) -> Lookup | None:
         """``company`` and ``company_industry`` of the overrides, ready to be joined to postings."""
