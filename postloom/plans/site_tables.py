@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.model import text_fields
+from postloom.operators.duplicates import COMPARED
 from postloom.operators.frames import stack
 from postloom.plans.concurrency import run_together
 from postloom.sources import landed, site1, site2, site3, site4
@@ -20,13 +21,16 @@ SITES_REQUIRING_IDS = (site1.SITE, site4.SITE)
 
 
 class SiteTable:
-    """One site's ``postings`` and ``quarantine`` tables under ``<output_dir>/<site>``."""
+    """One site's ``postings`` and ``quarantine`` tables under ``<output_dir>/<site>``.
+
+    A posting names its list page in ``fetch_id``, its place there in ``item_no``, and its ``detail_fetch_id`` if any.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, site: str):
         self.spark = spark
         self.site = site
         self.parser = PARSERS[site]
-        schema = f"run_date date, fetch_id bigint, item_no int, {text_fields(self.parser.COLUMNS)}"
+        schema = f"run_date date, fetch_id long, item_no int, detail_fetch_id long, {text_fields(self.parser.COLUMNS)}"
         self.postings = DatedTable(spark, f"{output_dir}/{site}/postings", schema)
         self.quarantine = DatedTable(spark, f"{output_dir}/{site}/quarantine", landed.QUARANTINE_SCHEMA)
 
@@ -40,6 +44,8 @@ class SiteTable:
         if self.site in DETAIL_TABLES:
             inputs[DETAIL_TABLES[self.site]] = landed_on_days(DETAIL_TABLES[self.site])
         postings = self.parser.source_table(*inputs.values(), rules)
+        if self.site not in DETAIL_TABLES:
+            postings = postings.withColumn("detail_fetch_id", F.lit(None).cast("long"))
         rejects = [landed.unusable_fetches(fetches, table) for table, fetches in inputs.items()]
         if self.site in SITES_REQUIRING_IDS:
             rejects.append(self.parser.rejected_items(inputs["list_pages"]))
@@ -48,3 +54,8 @@ class SiteTable:
             lambda: self.postings.replace(postings, days),
             lambda: self.quarantine.replace(stack(rejects).distinct(), days),
         )
+
+    def origins(self, days: Sequence[date]) -> DataFrame:
+        """The fetches behind each stored posting of ``days``, with the columns by which duplicates are told."""
+        postings = self.postings.read(days)
+        return postings.select("run_date", "source", *COMPARED, *landed.LISTING_ORDER, "detail_fetch_id")

@@ -86,9 +86,10 @@ def details(fetches: DataFrame, rules: RuleBook) -> DataFrame:
 
 def source_table(list_pages: DataFrame, detail_fetches: DataFrame, rules: RuleBook) -> DataFrame:
     """The site's postings per run date: the suitable listings, each with its detail if it landed."""
+    chosen_details = details(detail_fetches, rules).withColumnRenamed("fetch_id", "detail_fetch_id")
     return (
         suitable_listings(list_pages, rules)
-        .join(details(detail_fetches, rules).drop("fetch_id"), landed.POSTING_KEY, "left")
+        .join(chosen_details, landed.POSTING_KEY, "left")
         .withColumns(
             {
                 "job_label": F.col("keyword"),
@@ -97,7 +98,7 @@ def source_table(list_pages: DataFrame, detail_fetches: DataFrame, rules: RuleBo
                 "salary": F.lit(""),
             }
         )
-        .select("run_date", *landed.LISTING_ORDER, *COLUMNS)
+        .select("run_date", *landed.LISTING_ORDER, "detail_fetch_id", *COLUMNS)
         .fillna("")
     )
 
