@@ -3,7 +3,8 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,17 +20,20 @@ from postloom.plans.daily_run import DailyRun
 from postloom.plans.file_merge import merge_files
 from postloom.plans.handoff import Handoff
 from postloom.plans.landing import validate_landing
+from postloom.plans.late_deliveries import merge_deliveries
+from postloom.plans.lineage import Lineage
 from postloom.plans.notifications import ActiveSheet, AlertOutbox
 from postloom.plans.reach import ReachSummaries
 from postloom.plans.refresh import EmptyRunError, Refresh
 from postloom.plans.registry import PostingRegistry
-from postloom.plans.report import MarketReport
+from postloom.plans.report import MarketReport, refresh_and_report
+from postloom.plans.rule_replay import replay_rule_change
 from postloom.plans.site_tables import SiteTable
 from postloom.plans.warehouse import Warehouse
 from postloom.queries.catalog import QUERIES
 from postloom.session import get_session
 from postloom.sources.collector_files import lay_out, read_files, read_inbox
-from postloom.sources.rules import RuleBook
+from postloom.sources.rules import Rule, RuleBook, RuleChange
 from postloom.sources.tables import has_table, read_table
 from postloom.storage.tables import VersionedFolder
 from postloom.streaming.pages import CrawlMonitor, ListingIngest
@@ -82,6 +86,10 @@ def _parser() -> argparse.ArgumentParser:
     daily_run = add("daily-run", _daily_run, dated=True)
     daily_run.add_argument("--redo", action="store_true", help="also repeat the stages that are done")
     refresh = add("refresh", _refresh, dated=True)
+    refresh.add_argument("--reports", help="also write the day's market report to this folder")
+    late = add("merge-late", _merge_late)
+    late.add_argument("--landed-after", type=datetime.fromisoformat, help="as yyyy-mm-ddThh:mm; default: any time")
+    late.add_argument("--replay", action="store_true", help="log each run at the time when its last row landed")
     catch_up = add("backfill", _backfill)
     catch_up.add_argument("--first-day", type=date.fromisoformat, help="default: the earliest with rows")
     catch_up.add_argument("--last-day", type=date.fromisoformat, help="default: the latest with rows")
@@ -93,7 +101,13 @@ def _parser() -> argparse.ArgumentParser:
     for command in (refresh, catch_up):
         command.add_argument("--reuse-stale", action="store_true", help="for a silent site, take its last delivery")
     for command in (daily_run, refresh, catch_up, file_merge):
-        command.add_argument("--run-time", default=f"{datetime.now():%H:%M}", help="for the run log; default: now")
+        command.add_argument("--run-time", type=time.fromisoformat, help="as hh:mm, for the run log; default: now")
+    add("lineage", _lineage, dated=True)
+    replay = add("replay-rules", _replay_rules)
+    add_rules = partial(replay.add_argument, action="append", default=[], help="repeatable")
+    add_rules("--remove", dest="removed", nargs=2, metavar=("SET", "KEYWORD"))
+    add_rules("--add", dest="added", nargs=2, metavar=("SET", "KEYWORD"))
+    add_rules("--add-labelled", dest="added", nargs=3, metavar=("SET", "KEYWORD", "LABEL"))
     add("restore-files", _restore_files, dated=True)
     add("publish", _publish, dated=True)
     add("reach", _reach, dated=True)
@@ -129,8 +143,34 @@ def _daily_run(spark: SparkSession, options: Options) -> None:
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
-    """Merge a day's collected rows into the warehouse."""
-    _open_refresh(spark, options).run(_collected_rows(spark, options), [options.run_date])
+    """Merge a day's collected rows into the warehouse, and on request report on its active postings."""
+    refresh, rows = _open_refresh(spark, options), _collected_rows(spark, options)
+    if options.reports:
+        refresh_and_report(refresh, rows, [options.run_date], options.reports)
+    else:
+        refresh.run(rows, [options.run_date])
+
+
+def _merge_late(spark: SparkSession, options: Options) -> None:
+    """Merge again every day for which rows have landed since some time, and correct the day after it."""
+    refresh = Refresh.between(spark, options.data, options.output)
+    rows = read_table(spark, options.data, "source_postings")
+    merge_deliveries(refresh, rows, options.landed_after, replay=options.replay)
+
+
+def _lineage(spark: SparkSession, options: Options) -> None:
+    """Trace the postings of a finished daily run in --output to their fetches and to the duplicates they displaced."""
+    run = DailyRun(spark, options.data, options.output)
+    if options.run_date not in run.warehouse.all_jobs.days():
+        raise EmptyRunError(f"No daily run has stored postings of {options.run_date}.")
+    Lineage(spark, f"{options.output}/lineage").trace(run, [options.run_date])
+
+
+def _replay_rules(spark: SparkSession, options: Options) -> None:
+    """Write which merged postings a change of the dictionaries would add, remove or relabel, and show the counts."""
+    change = RuleChange([Rule(*rule) for rule in options.removed], [Rule(*rule) for rule in options.added])
+    effects = replay_rule_change(spark, options.data, options.output, change)
+    effects.groupBy("effect", "source").count().orderBy("effect", "source").show(SHOWN_ROWS)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column
@@ -28,6 +29,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
+def local_time(moment: datetime) -> Column:
+    """A wall-clock time as a literal that no time zone of the machine or the session shifts."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def first_element(values: ColumnOrName) -> Column:
     """The first element of an array; null if there is none."""
     return F.get(values, 0)

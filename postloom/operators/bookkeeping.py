@@ -9,7 +9,11 @@ from postloom.operators.calendar import Calendar
 from postloom.operators.frames import table_of
 from postloom.operators.ranking import most_frequent_per
 from postloom.operators.snapshots import carried_over
-from postloom.sources.tables import HISTORY_COUNTS
+from postloom.sources.tables import HISTORY_COUNTS, SCHEMAS
+
+# What a run made of its rows. The history has these as they are now, the log as they were after each run.
+RUN_RESULTS = ("total_jobs", "new_jobs", "closed_jobs")
+RUN_LOG_SCHEMA = f"ran_at timestamp_ntz, {SCHEMAS['run_log']}, {count_fields(RUN_RESULTS)}"
 
 TOP_SKILLS = 5
 TOP_SKILLS_TYPE = "array<struct<skill: string, mentions: bigint>>"

@@ -47,7 +47,7 @@ def run_overview(warehouse: Warehouse) -> DataFrame:
     logged = (
         warehouse.run_log.read()
         .groupBy("run_date")
-        .agg(F.max_by("total", F.struct("run_time", "total")).alias("loaded"), F.count("*").alias("log_rows"))
+        .agg(F.max_by("total", F.struct("ran_at", "total")).alias("loaded"), F.count("*").alias("log_rows"))
     )
     summarised = (
         warehouse.history.read()

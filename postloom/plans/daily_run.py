@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from postloom.operators.calendar import days_in
 from postloom.operators.conform import conform
 from postloom.operators.frames import stack
 from postloom.plans.handoff import Handoff
-from postloom.plans.refresh import SCHEDULED_RUN_TIME, Refresh
+from postloom.plans.refresh import Refresh
 from postloom.plans.site_tables import SiteTable
 from postloom.plans.stages import StageLog
 from postloom.plans.warehouse import Warehouse
@@ -29,7 +29,7 @@ class DailyRun:
     continues with the stages that the stage log does not show as done.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, run_time: str = SCHEDULED_RUN_TIME):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, run_time: time | None = None):
         self.data_dir = data_dir
         self.rules = RuleBook.read(spark, data_dir)
         self.sites = {site: SiteTable(spark, f"{output_dir}/sources", site) for site in SITES}

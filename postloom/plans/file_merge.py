@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, time
 
 from pyspark.sql import DataFrame
 
 from postloom.operators.calendar import days_in
 from postloom.plans.concurrency import run_together
-from postloom.plans.refresh import SCHEDULED_RUN_TIME, Refresh
+from postloom.plans.refresh import Refresh
 from postloom.plans.warehouse import Warehouse
 from postloom.sources import collector_files
 from postloom.sources.rules import RuleBook
@@ -36,7 +36,7 @@ def load_files(lines: DataFrame, output_dir: str, days: Sequence[date]) -> DataF
 
 
 def merge_files(
-    lines: DataFrame, output_dir: str, days: Sequence[date], rules: RuleBook, run_time: str = SCHEDULED_RUN_TIME
+    lines: DataFrame, output_dir: str, days: Sequence[date], rules: RuleBook, run_time: time | None = None
 ) -> Warehouse:
     """Merge the files of ``days`` into a warehouse of CSV files, skipping days without a sound record.
 

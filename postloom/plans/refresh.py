@@ -7,13 +7,14 @@ with the result of running them one after another.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postloom.functions.expressions import local_time
 from postloom.model import SITES
-from postloom.operators.bookkeeping import history_rows, run_log_rows
+from postloom.operators.bookkeeping import RUN_RESULTS, history_rows, run_log_rows
 from postloom.operators.calendar import Calendar
 from postloom.operators.duplicates import LANDING_ORDER
 from postloom.operators.enrichment import merge_postings
@@ -22,13 +23,11 @@ from postloom.operators.snapshots import active_postings, new_postings
 from postloom.plans.concurrency import run_together
 from postloom.plans.warehouse import Warehouse
 from postloom.sources.rules import RuleBook
-from postloom.sources.tables import has_table, read_table
+from postloom.sources.tables import SCHEMAS, has_table, read_table
 from postloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-SCHEDULED_RUN_TIME = "09:30"
-
 
 class EmptyRunError(RuntimeError):
     """No site delivered a row. Merging would report every posting as closed, so nothing is written."""
@@ -39,19 +38,18 @@ class Refresh:
     """The merge into one warehouse.
 
     ``order`` ranks duplicates and identifies a row within its day. ``earlier_snapshots`` were kept
-    elsewhere, and give the warehouse's first day a former state to be compared with.
+    elsewhere, and give the warehouse's first day a former state to be compared with. A ``run_time`` is
+    logged in place of the clock's time of day.
     """
 
     warehouse: Warehouse
     rules: RuleBook
     order: Sequence[str] = LANDING_ORDER
     earlier_snapshots: DataFrame | None = None
-    run_time: str = SCHEDULED_RUN_TIME
+    run_time: time | None = None
 
     @classmethod
-    def between(
-        cls, spark: SparkSession, data_dir: str, warehouse_dir: str, run_time: str = SCHEDULED_RUN_TIME
-    ) -> "Refresh":
+    def between(cls, spark: SparkSession, data_dir: str, warehouse_dir: str, run_time: time | None = None) -> "Refresh":
         """The merge of source postings by a data folder's rules, continuing from its snapshots if it has any."""
         has_snapshots = has_table(spark, data_dir, "posting_snapshots")
         return cls(
@@ -61,17 +59,19 @@ class Refresh:
             run_time=run_time,
         )
 
-    def run(self, source_rows: DataFrame, days: Sequence[date]) -> None:
+    def run(self, source_rows: DataFrame, days: Sequence[date], ran_at: datetime | None = None) -> None:
         """Merge the rows of ``days``. Repeating a run replaces its results and adds a row to the log.
 
-        That row is written last, so a run that is cut short and resumed is logged once, with its final counts.
+        That row is stamped with ``ran_at``, by default the time at which the run starts. It is written last,
+        so a run that is cut short and resumed is logged once, with its final counts.
         A stored day that follows one of ``days`` now has another former state, so its new postings and
         its history row are worked out again.
         """
         if not days:
             return
         tables = self.warehouse
-        log_rows = self._count_deliveries(source_rows, days)
+        ran_at = ran_at or (datetime.combine(date.today(), self.run_time) if self.run_time else datetime.now())
+        deliveries = self._count_deliveries(source_rows, days, ran_at)
         self.store_snapshots(source_rows, days)
 
         stored = Calendar(tables.all_jobs.days())
@@ -84,21 +84,22 @@ class Refresh:
             lambda: tables.active_jobs.replace(active_postings(snapshots), days),
             lambda: tables.record_history(summaries),
         )
-        tables.run_log.append(log_rows)
+        results = tables.history.read().select(F.col("history_date").alias("run_date"), *RUN_RESULTS)
+        tables.run_log.append(deliveries.join(results, "run_date"))
 
     def store_snapshots(self, source_rows: DataFrame, days: Sequence[date]) -> None:
         """The first half of a run: write the merged postings of ``days``."""
         merged = merge_postings(source_rows.where(F.col("run_date").isin(*days)), self.rules, self.order)
         self.warehouse.all_jobs.replace(merged.withColumnRenamed("run_date", "snapshot_date"), days)
 
-    def _count_deliveries(self, source_rows: DataFrame, days: Sequence[date]) -> DataFrame:
-        counts = run_log_rows(source_rows.where(F.col("run_date").isin(*days)), self.run_time).collect()
+    def _count_deliveries(self, source_rows: DataFrame, days: Sequence[date], ran_at: datetime) -> DataFrame:
+        counts = run_log_rows(source_rows.where(F.col("run_date").isin(*days)), f"{ran_at:%H:%M}").collect()
         if empty_days := sorted(set(days) - {row.run_date for row in counts}):
             raise EmptyRunError(f"No source rows for {', '.join(map(str, empty_days))}.")
         for row in counts:
             if silent_sites := [site for site in SITES if not row[site]]:
                 log.warning("No rows from %s on %s.", ", ".join(silent_sites), row.run_date)
-        return small_table(self.warehouse.spark, counts, self.warehouse.run_log.schema)
+        return small_table(self.warehouse.spark, counts, SCHEMAS["run_log"]).withColumn("ran_at", local_time(ran_at))
 
     def _with_former_state(self, days: Sequence[date], stored: Calendar) -> tuple[DataFrame, Calendar]:
         """The snapshots of ``days`` and of the day before each, and nothing older."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.model import POSTING_COLUMNS
-from postloom.operators.bookkeeping import HISTORY_SCHEMA, upsert_history
+from postloom.operators.bookkeeping import HISTORY_SCHEMA, RUN_LOG_SCHEMA, upsert_history
 from postloom.operators.calendar import days_in
 from postloom.sources.tables import SCHEMAS
 from postloom.storage import files
@@ -44,7 +44,7 @@ class Warehouse:
             spark,
             folder,
             *(posting_table(spark, f"{folder}/{name}", SCHEMAS["posting_snapshots"]) for name in POSTING_SETS),
-            Journal(spark, f"{folder}/run_log", SCHEMAS["run_log"]),
+            Journal(spark, f"{folder}/run_log", RUN_LOG_SCHEMA),
             WholeTable(spark, f"{folder}/history", HISTORY_SCHEMA),
         )
 

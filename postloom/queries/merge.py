@@ -14,15 +14,27 @@ from postloom.operators.screening import with_title_verdict
 from postloom.plans.backfill import backfill, run_overview
 from postloom.plans.daily_run import DailyRun
 from postloom.plans.file_merge import merge_files
+from postloom.plans.late_deliveries import merge_deliveries
+from postloom.plans.lineage import Lineage
 from postloom.plans.refresh import Refresh, flagged_postings
-from postloom.queries.sql_terms import CONFORMED, SPACE, found_in, is_active, matching, trim
+from postloom.plans.rule_replay import replay_rule_change
+from postloom.queries.sql_terms import CONFORMED, SPACE, filled, found_in, is_active, matching, trim
 from postloom.sources import collector_files
-from postloom.sources.rules import RuleBook
+from postloom.sources.rules import Rule, RuleBook, RuleChange
 from postloom.sources.tables import read_table
 from postloom.storage.scratch import scratch_folder
 
 _ROWS = f"(SELECT row_id, run_date, {CONFORMED} FROM source_postings)"
 
+# Out go abbreviations that mostly match inside other words and two vague skills; in come three missing tools.
+PROPOSED_CHANGE = RuleChange(
+    removed=[
+        *(Rule("industry", keyword) for keyword in ("ESS", "NGS", "AI")),
+        *(Rule("skill", keyword) for keyword in ("KPI", "통계")),
+    ],
+    added=[Rule("skill", keyword) for keyword in ("Excel", "Airflow", "파이썬")],
+)
+
 
 def title_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each collected row's title is kept, excluded or off topic."""
@@ -232,6 +244,77 @@ REFRESH_BACKFILL_RESUME_SQL = f"""
 """
 
 
+def late_delivery_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after a pass at the end of every day of landing, which merges each run date that got rows."""
+    refresh = _new_refresh(spark, data_dir)
+    merge_deliveries(refresh, read_table(spark, data_dir, "source_postings"), replay=True)
+    return refresh.warehouse.run_log.read()
+
+
+LATE_DELIVERY_RERUNS_SQL = f"""
+    WITH runs AS (
+        SELECT DISTINCT max(landed_at) OVER (PARTITION BY landed_at::DATE) AS ran_at, run_date FROM source_postings
+    ), used AS MATERIALIZED (
+        SELECT ran_at, run_date, row_id, source, {filled("url", "company", "title")}
+        FROM runs JOIN source_postings USING (run_date) WHERE landed_at <= ran_at
+    ), survivors AS (
+        FROM (FROM used QUALIFY row_number() OVER (PARTITION BY ran_at, run_date, url ORDER BY source, row_id) = 1)
+        QUALIFY row_number() OVER (PARTITION BY ran_at, run_date, company, title ORDER BY source, row_id) = 1
+    ), merged AS MATERIALIZED (
+        SELECT ran_at, run_date, url FROM survivors JOIN ({EXTRACT_SKILLS_SQL}) USING (row_id) WHERE kept
+    ), compared AS (
+        SELECT *, (SELECT max(struct_pack(day := o.run_date, ran := o.ran_at)) FROM runs o
+                   WHERE o.run_date < runs.run_date AND o.ran_at <= runs.ran_at) AS former_run,
+               (SELECT max(snapshot_date) FROM posting_snapshots WHERE snapshot_date < run_date) AS former_snapshot
+        FROM runs
+    ), former AS (
+        SELECT c.ran_at, c.run_date, url
+        FROM compared c JOIN merged m ON m.run_date = former_run.day AND m.ran_at = former_run.ran
+        UNION ALL
+        SELECT ran_at, run_date, url
+        FROM compared JOIN posting_snapshots ON snapshot_date = former_snapshot WHERE former_run IS NULL
+    ), results AS (
+        SELECT ran_at, run_date, count(merged.url) AS total_jobs, count(*) FILTER (former.url IS NULL) AS new_jobs,
+               count(*) FILTER (merged.url IS NULL) AS closed_jobs
+        FROM merged FULL JOIN former USING (ran_at, run_date, url) GROUP BY ALL
+    ), loaded AS (
+        SELECT ran_at, run_date, strftime(ran_at, '%H:%M') AS run_time,
+               count(*) FILTER (source = 'site1') AS site1, count(*) FILTER (source = 'site2') AS site2,
+               count(*) FILTER (source = 'site3') AS site3, count(*) FILTER (source = 'site4') AS site4,
+               site1 + site2 + site3 + site4 AS total
+        FROM used GROUP BY ran_at, run_date
+    )
+    SELECT loaded.*, coalesce(COLUMNS('_jobs$'), 0) FROM loaded LEFT JOIN results USING (ran_at, run_date)
+"""
+
+
+def rule_change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged postings of all days that the proposed change of the dictionaries would add, remove or relabel."""
+    return replay_rule_change(spark, data_dir, scratch_folder(spark, "rule-replay"), PROPOSED_CHANGE)
+
+
+RULE_CHANGE_REPLAY_SQL = f"""
+    WITH remaining AS MATERIALIZED (
+        SELECT rule_id, rule_set, label, keyword FROM keyword_rules
+        WHERE NOT (rule_set = 'industry' AND keyword IN ('ESS', 'NGS', 'AI')
+                   OR rule_set = 'skill' AND keyword IN ('KPI', '통계'))
+    ), proposed AS MATERIALIZED (
+        FROM remaining
+        UNION ALL
+        SELECT (SELECT coalesce(max(rule_id), 0) FROM remaining) + place, 'skill', '', skill
+        FROM (VALUES (1, 'Excel'), (2, 'Airflow'), (3, '파이썬')) added(place, skill)
+        WHERE skill NOT IN (SELECT keyword FROM remaining WHERE rule_set = 'skill')
+    ), as_is AS MATERIALIZED {MERGED_ROWS},
+    to_be AS MATERIALIZED {MERGED_ROWS.replace("keyword_rules", "proposed")}
+    SELECT run_date, url, row_id, source,
+           CASE WHEN as_is.url IS NULL THEN 'added' WHEN to_be.url IS NULL THEN 'removed' ELSE 'changed' END AS effect,
+           as_is.industry AS old_industry, to_be.industry AS new_industry,
+           as_is.skills AS old_skills, to_be.skills AS new_skills
+    FROM as_is FULL JOIN to_be USING (run_date, url, row_id, source)
+    WHERE old_industry IS DISTINCT FROM new_industry OR old_skills IS DISTINCT FROM new_skills
+"""
+
+
 def merge_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings in the CSV files that the merge writes from the archived collector files."""
     folder = scratch_folder(spark, "file-merge")
@@ -249,6 +332,15 @@ def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged_postings(**run.handoff.read())
 
 
+def posting_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published posting with the list page and detail that it was built from and the duplicates it displaced."""
+    folder, days = scratch_folder(spark, "daily-run"), days_in(read_table(spark, data_dir, "list_pages"), "run_date")
+    run, lineage = DailyRun(spark, data_dir, folder), Lineage(spark, f"{folder}/lineage")
+    run.run(days)
+    lineage.trace(run, days)
+    return lineage.read()
+
+
 def _source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_postings", spread=True)
 

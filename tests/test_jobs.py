@@ -7,11 +7,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from postloom.cli import main
 from postloom.operators.calendar import Calendar
 from postloom.plans.backfill import backfill, run_overview
 from postloom.plans.daily_run import DailyRun
 from postloom.plans.file_merge import merge_files
 from postloom.plans.landing import validate_landing
+from postloom.plans.lineage import Lineage
 from postloom.plans.notifications import ActiveSheet, AlertOutbox
 from postloom.plans.refresh import EmptyRunError, Refresh, flagged_postings
 from postloom.plans.registry import PostingRegistry
@@ -300,3 +302,19 @@ def test_a_new_report_replaces_every_table_of_the_former_one(spark, tmp_path):
     assert tuples(report.table("skill_pivot").where("finance > 0"), "skill") == [("Python",)]
     assert tuples(report.table("capability_pivot"), "finance", "media") == [(0.0, None)]
     assert {folder.name for folder in (tmp_path / "version=2").iterdir()} >= set(SECTIONS)
+
+
+def test_tracing_a_day_again_replaces_only_its_own_lineage(spark, tmp_path):
+    twins = [{"id": number, "title": "분석가 2", "job_description": "SQL"} for number in (9, 8)]
+    pages = [site4_page(DAY, 1, 2), site4_page(NEXT_DAY, 2), {"source": "site4", "body": json.dumps({"data": twins})}]
+    data_dir = write_tables(tmp_path / "in", list_pages=pages, keyword_rules=rule_rows(skill=["SQL"]))
+    command = ["lineage", "--run-date", str(DAY), "--data", data_dir, "--output", f"{tmp_path}/out"]
+    assert main(command) == 1
+
+    run, lineage = DailyRun(spark, data_dir, f"{tmp_path}/out"), Lineage(spark, f"{tmp_path}/out/lineage")
+    run.run([DAY, NEXT_DAY])
+    lineage.trace(run, [DAY, NEXT_DAY])
+    assert main(command) == 0
+    assert lineage.origins.written_in() == lineage.displaced.written_in() == {DAY: 2, NEXT_DAY: 1}
+    traced = tuples(lineage.read(), "run_date", "list_fetch_id", "item_no", "displaced.item_no")
+    assert traced == [(DAY, 1, 1, []), (DAY, 1, 2, [1, 2]), (NEXT_DAY, 2, 1, [])]

@@ -1,6 +1,6 @@
 """The HTML and CSV queries, and the jobs built on them, against plain Python."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 from operator import itemgetter
 
@@ -86,17 +86,45 @@ def test_streamed_listings(spark, data_dir):
     assert_result(streams.stream_landed_ingest(spark, data_dir), brute_force.listings(data_dir))
 
 
-def test_scheduled_run(spark, data_dir, tmp_path):
+def site_rows(data_dir):
+    """The rows of the four site tables, by site and then in listing order."""
+
     def in_listing_order(statement):
         return sorted(sql_records(statement, data_dir), key=itemgetter("fetch_id", "item_no"))
 
-    rows = [
+    return [
         *in_listing_order(sites.SITE1_POSTINGS),
-        *brute_force.site2_postings(data_dir),
-        *brute_force.site3_postings(data_dir),
+        *(row | {"item_no": row["card_no"]} for row in brute_force.site2_postings(data_dir)),
+        *(row | {"item_no": row["link_no"]} for row in brute_force.site3_postings(data_dir)),
         *in_listing_order(sites.SITE4_POSTINGS),
     ]
-    assert_result(merge.scheduled_daily_run(spark, data_dir), merged_by_sql(rows, data_dir, tmp_path))
+
+
+def test_scheduled_run(spark, data_dir, tmp_path):
+    assert_result(merge.scheduled_daily_run(spark, data_dir), merged_by_sql(site_rows(data_dir), data_dir, tmp_path))
+
+
+def test_lineage(spark, data_dir, tmp_path):
+    rows, vacancies = site_rows(data_dir), defaultdict(list)
+    for row in brute_force.firsts(rows, "run_date", "url"):
+        vacancies[row["run_date"], row["company"], row["title"]].append(row)
+    pages = {page["fetch_id"]: page for page in stored_rows(data_dir, "list_pages")}
+    chosen = {
+        "site1": sql_records(sites.SITE1_DETAIL_PARSE_SQL, data_dir),
+        "site3": brute_force.site3_details(data_dir),
+    }
+    details = {(site, row["run_date"], row["posting_ref"]): row["fetch_id"] for site in chosen for row in chosen[site]}
+
+    def traced(posting):
+        rivals = vacancies[posting["run_date"], posting["company"], posting["title"]]
+        winner, *losers = (
+            {"url": row["url"], "list_fetch_id": row["fetch_id"], "item_no": row["item_no"]}
+            for row in sorted(rivals, key=itemgetter("source", "fetch_id", "item_no"))
+        )
+        detail = details.get((posting["source"], posting["run_date"], posting["url"].rpartition("/")[2]))
+        return pages[winner["list_fetch_id"]] | winner | posting | {"detail_fetch_id": detail, "displaced": losers}
+
+    assert_result(merge.posting_lineage(spark, data_dir), map(traced, merged_by_sql(rows, data_dir, tmp_path)))
 
 
 def test_file_records(spark, data_dir):
