@@ -1,11 +1,12 @@
 """Document fingerprints as Merkle trees, in Spark expressions only.
 
-The leaves are a text's paragraphs, each with the line break that ends it. A section is a run of
-paragraphs, and the root stands over all sections. A section ends at a blank line or at a paragraph that
-its own hash picks, so an insertion moves no later boundary and leaves the other branches as they were.
+A paragraph is a line with the break that ends it. A section is a run of paragraphs, and the root stands over
+all sections. A section ends at a blank line or at a paragraph that its own hash picks, so an insertion moves no
+later boundary and leaves the other branches as they were. The leaves under a paragraph are its sentences, so
+that a text without line breaks is still recognised after an edit.
 
-A tree is a struct of ``root`` and ``sections``, each section one of ``digest``, ``first_paragraph`` and
-``paragraphs``. A paragraph is written as its hash and its length in characters, such as ``9f86…:120``.
+A tree is a struct of ``root`` and ``sections``, each section one of ``digest``, ``first_paragraph``, ``paragraphs``
+and the ``sentences`` of each. Both are written as a hash and a length in characters, such as ``9f86…:120``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,9 @@ from postloom.llm.corpus import document_text
 
 PARAGRAPHS_PER_SECTION = 4
 
-_LEAF_HEX_DIGITS = 32
+_NODE_HEX_DIGITS = 32
 _PARAGRAPH_PATTERN = r"[^\n]++\n?|\n"
+_SENTENCE_PATTERN = r"(?s).+?(?:[.!?]\s++|[。！？]\s*+|\z)"
 
 
 def with_fingerprints(documents: DataFrame, paragraphs_per_section: int = PARAGRAPHS_PER_SECTION) -> DataFrame:
@@ -34,41 +36,44 @@ def with_fingerprints(documents: DataFrame, paragraphs_per_section: int = PARAGR
 def merkle_tree(text: ColumnOrName, paragraphs_per_section: int = PARAGRAPHS_PER_SECTION) -> Column:
     """The tree of a text, with sections of about that many paragraphs."""
 
-    def over_leaves(leaves: Column) -> Column:
-        def end_after(leaf: Column, place: Column) -> Column:
-            is_picked = F.pmod(F.xxhash64(leaf), F.lit(paragraphs_per_section)) == 0
-            is_blank = leaf.isin(_leaf(F.lit("\n")), _leaf(F.lit("\r\n")))
-            return F.when(is_picked | is_blank | (place + 1 == F.size(leaves)), place + 1)
+    def sections_of(sentences: Column, paragraphs: Column) -> Column:
+        def end_after(paragraph: Column, place: Column) -> Column:
+            is_picked = F.pmod(F.xxhash64(paragraph), F.lit(paragraphs_per_section)) == 0
+            is_blank = sentences[place][0].isin(_leaf(F.lit("\n")), _leaf(F.lit("\r\n")))
+            return F.when(is_picked | is_blank | (place + 1 == F.size(paragraphs)), place + 1)
 
         def section(start: Column, end: Column) -> Column:
-            members = F.slice(leaves, start + 1, end - start)
-            digest = _parent("section", members)
-            return F.struct(digest.alias("digest"), start.alias("first_paragraph"), members.alias("paragraphs"))
+            members, leaves = (F.slice(level, start + 1, end - start) for level in (paragraphs, sentences))
+            return F.struct(
+                _parent("section", members).alias("digest"),
+                start.alias("first_paragraph"),
+                members.alias("paragraphs"),
+                leaves.alias("sentences"),
+            )
 
         def sections(ends: Column) -> Column:
             return F.transform(ends, lambda end, place: section(F.coalesce(F.get(ends, place - 1), F.lit(0)), end))
 
-        return let(F.array_compact(F.transform(leaves, end_after)), sections)
+        return let(F.array_compact(F.transform(paragraphs, end_after)), sections)
+
+    def over_leaves(sentences: Column) -> Column:
+        return let(F.transform(sentences, _paragraph), lambda paragraphs: sections_of(sentences, paragraphs))
 
     def rooted(sections: Column) -> Column:
         return F.struct(_parent("document", sections["digest"]).alias("root"), sections.alias("sections"))
 
     paragraphs = F.regexp_extract_all(or_empty(text), F.lit(_PARAGRAPH_PATTERN), 0)
-    return let(let(F.transform(paragraphs, _leaf), over_leaves), rooted)
+    return let(let(F.transform(paragraphs, _sentences), over_leaves), rooted)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of the two texts' characters that lie in paragraphs they both have, from 0 to 1.
+    """The share of the two texts' characters that lie in sentences they both have, from 0 to 1.
 
-    Equal roots give 1 at once. A paragraph that is repeated within a text counts once.
+    Equal roots give 1 at once. A sentence that is repeated within a text counts once.
     """
-
-    def characters(leaves: Column) -> Column:
-        return F.aggregate(leaves, F.lit(0.0), lambda total, leaf: total + _length(leaf))
-
-    own, others = (F.flatten(side["sections"]["paragraphs"]) for side in (tree, other))
-    both = characters(F.array_distinct(own)) + characters(F.array_distinct(others))
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(2 * characters(F.array_intersect(own, others)) / both)
+    own, others = (F.flatten(F.flatten(side["sections"]["sentences"])) for side in (tree, other))
+    both = _characters(F.array_distinct(own)) + _characters(F.array_distinct(others))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(2 * _characters(F.array_intersect(own, others)) / both)
 
 
 def first_difference(tree: Column, other: Column) -> Column:
@@ -121,12 +126,28 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     return edits.select("document.doc_id", "change", "section", paragraph, _length(F.col("digest")).alias("characters"))
 
 
-def _leaf(paragraph: Column) -> Column:
-    return F.concat_ws(":", F.substring(F.sha2(paragraph, 256), 1, _LEAF_HEX_DIGITS), F.length(paragraph))
+def _sentences(paragraph: Column) -> Column:
+    return F.transform(F.regexp_extract_all(paragraph, F.lit(_SENTENCE_PATTERN), 0), _leaf)
+
+
+def _leaf(sentence: Column) -> Column:
+    return _node(F.sha2(sentence, 256), F.length(sentence))
+
+
+def _paragraph(leaves: Column) -> Column:
+    return _node(_parent("paragraph", leaves), _characters(leaves))
+
+
+def _node(digest: Column, characters: Column) -> Column:
+    return F.concat_ws(":", F.substring(digest, 1, _NODE_HEX_DIGITS), characters)
+
+
+def _length(node: Column) -> Column:
+    return F.substring_index(node, ":", -1).cast("long")
 
 
-def _length(leaf: Column) -> Column:
-    return F.substring_index(leaf, ":", -1).cast("long")
+def _characters(nodes: Column) -> Column:
+    return F.aggregate(nodes, F.lit(0).cast("long"), lambda total, node: total + _length(node))
 
 
 def _parent(level: str, children: Column) -> Column:

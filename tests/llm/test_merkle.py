@@ -1,5 +1,6 @@
 """Merkle trees: equality, likeness and the place of edits."""
 
+import re
 from hashlib import sha256
 
 import pytest
@@ -17,12 +18,20 @@ def digest(*parts):
     return sha256(" ".join(parts).encode()).hexdigest()
 
 
+def leaves_of(line):
+    sentences = re.findall(r"(?sa).+?(?:[.!?]\s+|[。！？]\s*|\Z)", line)
+    assert "".join(sentences) == line
+    return [f"{digest(sentence)[:32]}:{len(sentence)}" for sentence in sentences]
+
+
 def test_every_node_is_the_hash_of_its_children_and_roots_tell_texts_apart(spark, sample_dir):
     rows = records(with_fingerprints(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     for row in rows:
         sections = row["tree"]["sections"]
-        leaves = [f"{digest(line)[:32]}:{len(line)}" for line in row["text"].splitlines(keepends=True)]
-        assert [leaf for section in sections for leaf in section["paragraphs"]] == leaves
+        lines = row["text"].splitlines(keepends=True)
+        paragraphs = [f"{digest('paragraph', *leaves_of(line))[:32]}:{len(line)}" for line in lines]
+        assert [leaves for section in sections for leaves in section["sentences"]] == list(map(leaves_of, lines))
+        assert [paragraph for section in sections for paragraph in section["paragraphs"]] == paragraphs
         assert all(section["digest"] == digest("section", *section["paragraphs"]) for section in sections)
         assert row["tree"]["root"] == digest("document", *(section["digest"] for section in sections))
     assert len({row["tree"]["root"] for row in rows}) == len({row["text"] for row in rows}) < len(rows)
@@ -42,6 +51,17 @@ def test_likeness_weighs_shared_paragraphs_by_their_length(spark):
     check(spark, lambda text, other: likeness(merkle_tree(text), merkle_tree(other)), cases, PAIR)
 
 
+def test_a_text_without_line_breaks_is_recognised_after_an_edit(spark):
+    endless = "word " * 200_000
+    cases = {
+        ("Ab. Cd! Ef", "Ab. Cd! Gh"): 0.8,
+        ("一二。三", "一二。四"): 0.75,
+        ("3.14 a", "3.14 b"): 0.0,
+        (f"{endless}. a", f"{endless}. b"): (len(endless) + 2) / (len(endless) + 3),
+    }
+    check(spark, lambda text, other: likeness(merkle_tree(text), merkle_tree(other)), cases, PAIR)
+
+
 def test_the_first_difference_is_found_in_any_section(spark):
     whole = "".join(PARAGRAPHS)
     cases = {(whole, whole): None, ("", "a"): 0}
