@@ -154,7 +154,7 @@ def _refresh(spark: SparkSession, options: Options) -> None:
 def _merge_late(spark: SparkSession, options: Options) -> None:
     """Merge again every day for which rows have landed since some time, and correct the day after it."""
     refresh = Refresh.between(spark, options.data, options.output)
-    rows = read_table(spark, options.data, "source_postings")
+    rows = read_table(spark, options.data, "source_postings", positions=True)
     merge_deliveries(refresh, rows, options.landed_after, replay=options.replay)
 
 
@@ -263,7 +263,8 @@ def _open_postings(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _collected_rows(spark: SparkSession, options: Options) -> DataFrame:
-    rows = read_table(spark, options.data, "source_postings")
+    # A stale row serves several days, so its position would not tell them apart.
+    rows = read_table(spark, options.data, "source_postings", positions=not options.reuse_stale)
     return with_stale_fallback(rows) if options.reuse_stale else rows
 
 

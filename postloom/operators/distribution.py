@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import ColumnOrName
@@ -13,12 +14,31 @@ MIN_SALTS = 256
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+SPLITS_PER_SLOT = 16
+
 
 def task_slots(rows: DataFrame) -> int:
     """How many tasks the cluster that holds ``rows`` runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+@contextmanager
+def fine_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in many small tasks, so that heavy work on a slice of a table occupies all cores without a shuffle.
+
+    A session that sets its own number of splits keeps it.
+    """
+    if spark.conf.get(MIN_SPLITS_SETTING, None):
+        yield
+        return
+    spark.conf.set(MIN_SPLITS_SETTING, SPLITS_PER_SLOT * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(MIN_SPLITS_SETTING)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Measure a narrow lookup table and mark it for broadcast only if it fits; else return it as it is."""
     head = table.limit(max_rows + 1).toArrow()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.operators.distribution import with_group_min
+from postloom.operators.positions import position_columns, rows_at
 from postloom.operators.ranking import first_per
 
 SAME_URL = ("run_date", "url")
@@ -33,11 +34,12 @@ def first_per_vacancy(rows: DataFrame, order: Sequence[str] = LANDING_ORDER) ->
 def drop_duplicates(rows: DataFrame, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """The rows that survive both stages; ``order`` must identify a row within its day.
 
-    The stages run on the keys alone, so descriptions cross the network once instead of twice.
+    The stages run on the keys alone, so descriptions cross the network once instead of twice,
+    and not at all if the rows were read with their positions.
     """
-    identity = ["run_date", *order]
-    survivors = first_per_vacancy(first_per_url(rows.select(*identity, *COMPARED), order), order)
-    return rows.join(survivors, identity, "left_semi")
+    identity, positions = ["run_date", *order], position_columns(rows)
+    survivors = first_per_vacancy(first_per_url(rows.select(*identity, *COMPARED, *positions), order), order)
+    return rows_at(rows, survivors) if positions else rows.join(survivors, identity, "left_semi")
 
 
 def explain_duplicates(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 A snapshot holds a url once, so every join here is on a unique key and spreads evenly.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from postloom.functions.deadlines import is_active
 from postloom.model import POSTING_COLUMNS
 from postloom.operators.calendar import Calendar
 from postloom.operators.conform import conform
+from postloom.operators.positions import position_columns, rows_at
 
 HEADLINE_COLUMNS = ("source", "company", "title", "deadline")
 TRACKED_COLUMNS = sorted(set(POSTING_COLUMNS) - {"url", "crawled_at"})
@@ -21,9 +25,19 @@ def carried_over(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
     return urls.where(F.col("snapshot_date").isNotNull())
 
 
-def new_postings(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
-    """The postings whose url the snapshot before did not hold; all of the first snapshot."""
-    added = snapshots.join(carried_over(snapshots, calendar), ["snapshot_date", "url"], "left_anti")
+def new_postings(snapshots: DataFrame, calendar: Calendar, days: Sequence[date] | None = None) -> DataFrame:
+    """The postings whose url the snapshot before did not hold; all of the first snapshot.
+
+    ``days`` are the snapshots to look at, by default all. If they were read with their positions,
+    only urls are shuffled.
+    """
+    listed = snapshots if days is None else snapshots.where(F.col("snapshot_date").isin(*days))
+    key, before = ["snapshot_date", "url"], carried_over(snapshots, calendar)
+    if position_columns(listed):
+        # Judged by their compressed files, whole days of urls would pass for small enough to broadcast.
+        added = rows_at(listed, listed.join(before.hint("merge"), key, "left_anti"))
+    else:
+        added = listed.join(before, key, "left_anti")
     return conform(added, keep=["snapshot_date"])
 
 

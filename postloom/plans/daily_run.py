@@ -11,6 +11,7 @@ from postloom.model import SITES
 from postloom.operators.calendar import days_in
 from postloom.operators.conform import conform
 from postloom.operators.frames import stack
+from postloom.operators.positions import position_columns
 from postloom.plans.handoff import Handoff
 from postloom.plans.refresh import Refresh
 from postloom.plans.site_tables import SiteTable
@@ -63,5 +64,6 @@ class DailyRun:
         self.refresh.run(self._site_rows(days), days)
 
     def _site_rows(self, days: Sequence[date]) -> DataFrame:
-        stored = (table.postings.read(days) for table in self.sites.values())
-        return stack(conform(postings, keep=["run_date", *LISTING_ORDER]) for postings in stored)
+        stored = [table.postings.read_with_positions(days) for table in self.sites.values()]
+        shared_positions = min(map(position_columns, stored), key=len)
+        return stack(conform(postings, keep=["run_date", *LISTING_ORDER, *shared_positions]) for postings in stored)

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 FILE_ORDER = ("source", "file_id", "record_no")
 
 
-def load_files(lines: DataFrame, output_dir: str, days: Sequence[date]) -> DataFrame:
+def load_files(lines: DataFrame, output_dir: str, days: Sequence[date], *, positions: bool = False) -> DataFrame:
     """Store the collector files of ``days`` as ``loaded`` records and a ``quarantine``; return the records."""
     spark = lines.sparkSession
     records = materialize(collector_files.split_records(lines), "file-records")
@@ -32,7 +32,7 @@ def load_files(lines: DataFrame, output_dir: str, days: Sequence[date]) -> DataF
         lambda: loaded.replace(collector_files.postings(records), days),
         lambda: quarantine.replace(records.where("reason IS NOT NULL"), days),
     )
-    return loaded.read(days)
+    return loaded.read_with_positions(days) if positions else loaded.read(days)
 
 
 def merge_files(
@@ -42,7 +42,7 @@ def merge_files(
 
     ``lines`` comes from ``collector_files.read_inbox`` or ``collector_files.read_files``.
     """
-    records = load_files(lines, output_dir, days)
+    records = load_files(lines, output_dir, days, positions=True)
     delivered = days_in(records, "run_date")
     for day in sorted(set(days) - set(delivered)):
         log.warning("No readable records on %s; the day is skipped.", day)

@@ -16,9 +16,11 @@ from postloom.functions.expressions import local_time
 from postloom.model import SITES
 from postloom.operators.bookkeeping import RUN_RESULTS, history_rows, run_log_rows
 from postloom.operators.calendar import Calendar
+from postloom.operators.distribution import fine_splits
 from postloom.operators.duplicates import LANDING_ORDER
 from postloom.operators.enrichment import merge_postings
 from postloom.operators.frames import small_table
+from postloom.operators.positions import with_positions
 from postloom.operators.snapshots import active_postings, new_postings
 from postloom.plans.concurrency import run_together
 from postloom.plans.warehouse import Warehouse
@@ -80,7 +82,7 @@ class Refresh:
         summaries = history_rows(snapshots, calendar).where(F.col("history_date").isin(*compared))
         run_together(
             tables.spark,
-            lambda: tables.new_jobs.replace(new_postings(snapshots, calendar), compared),
+            lambda: tables.new_jobs.replace(new_postings(snapshots, calendar, compared), compared),
             lambda: tables.active_jobs.replace(active_postings(snapshots), days),
             lambda: tables.record_history(summaries),
         )
@@ -90,7 +92,9 @@ class Refresh:
     def store_snapshots(self, source_rows: DataFrame, days: Sequence[date]) -> None:
         """The first half of a run: write the merged postings of ``days``."""
         merged = merge_postings(source_rows.where(F.col("run_date").isin(*days)), self.rules, self.order)
-        self.warehouse.all_jobs.replace(merged.withColumnRenamed("run_date", "snapshot_date"), days)
+        # Rows are enriched where they are read, and those of a few days may lie in a few of the files.
+        with fine_splits(self.warehouse.spark):
+            self.warehouse.all_jobs.replace(merged.withColumnRenamed("run_date", "snapshot_date"), days)
 
     def _count_deliveries(self, source_rows: DataFrame, days: Sequence[date], ran_at: datetime) -> DataFrame:
         counts = run_log_rows(source_rows.where(F.col("run_date").isin(*days)), f"{ran_at:%H:%M}").collect()
@@ -104,24 +108,30 @@ class Refresh:
     def _with_former_state(self, days: Sequence[date], stored: Calendar) -> tuple[DataFrame, Calendar]:
         """The snapshots of ``days`` and of the day before each, and nothing older."""
         needed = [*days, *stored.before_each(days)]
-        snapshots = self.warehouse.all_jobs.read(needed)
+        snapshots = self.warehouse.all_jobs.read_with_positions(needed)
         if self.warehouse.all_jobs.file_format == "csv":
             # Several scans follow, and each would parse all columns of the files again.
-            snapshots = materialize(snapshots, "snapshots")
+            snapshots = with_positions(materialize(snapshots, "snapshots"))
         if self.earlier_snapshots is not None and stored.days[0] in days:
             earlier = self.earlier_snapshots.where(F.col("snapshot_date") < stored.days[0])
             if former_day := earlier.agg(F.max("snapshot_date")).first()[0]:
                 needed.append(former_day)
-                snapshots = snapshots.unionByName(earlier.where(F.col("snapshot_date") == former_day))
+                former = earlier.where(F.col("snapshot_date") == former_day)
+                snapshots = snapshots.unionByName(former, allowMissingColumns=True)
         return snapshots, Calendar(needed)
 
 
 def flagged_postings(all_jobs: DataFrame, new_jobs: DataFrame, active_jobs: DataFrame) -> DataFrame:
     """The three posting sets of some runs as one table by ``run_date``, with ``is_new`` and ``is_active``."""
     key = ["snapshot_date", "url"]
+
+    def flags(postings: DataFrame, name: str) -> DataFrame:
+        # Judged by their compressed files, whole days of urls would pass for small enough to broadcast.
+        return postings.select(*key, F.lit(True).alias(name)).hint("shuffle_hash")
+
     return (
-        all_jobs.join(new_jobs.select(*key, F.lit(True).alias("is_new")), key, "left")
-        .join(active_jobs.select(*key, F.lit(True).alias("is_active")), key, "left")
+        all_jobs.join(flags(new_jobs, "is_new"), key, "left")
+        .join(flags(active_jobs, "is_active"), key, "left")
         .select(*all_jobs.columns, "is_new", "is_active")
         .fillna(False)
         .withColumnRenamed("snapshot_date", "run_date")

@@ -35,7 +35,7 @@ def rule_change_effects(source_rows: DataFrame, rules: RuleBook, change: RuleCha
 
 def replay_rule_change(spark: SparkSession, data_dir: str, output_dir: str, change: RuleChange) -> DataFrame:
     """Store and return the effects of ``change`` on all days in ``data_dir``, in which nothing is altered."""
-    source_rows = read_table(spark, data_dir, "source_postings", spread=True)
+    source_rows = read_table(spark, data_dir, "source_postings", spread=True, positions=True)
     effects = rule_change_effects(source_rows, RuleBook.read(spark, data_dir), change)
     table = WholeTable(spark, output_dir, effects.schema.toDDL())
     table.replace(effects)

@@ -19,6 +19,12 @@ from postloom.storage.tables import DatedTable, WholeTable
 POSTING_SETS = ("all_jobs", "new_jobs", "active_jobs")
 
 
+class PostingTable(DatedTable):
+    """Dated Parquet files of postings. They are mostly prose, and every rerun of a day writes them again."""
+
+    options = {"compression": "zstd"}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Each day's snapshot with its new and its active postings, the run log and the daily history."""
@@ -39,7 +45,7 @@ class Warehouse:
         """
         if posting_table is None:
             stored = DatedTable(spark, f"{folder}/all_jobs", SCHEMAS["posting_snapshots"]).folders()
-            posting_table = CsvTable if stored and files.find(spark, stored[max(stored)], "*.csv") else DatedTable
+            posting_table = CsvTable if stored and files.find(spark, stored[max(stored)], "*.csv") else PostingTable
         return cls(
             spark,
             folder,

@@ -307,7 +307,7 @@ def refresh_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of each run date's market report, made from the active postings that its merge stored."""
     folder, days = scratch_folder(spark, "reports"), days_in(read_table(spark, data_dir, "source_postings"), "run_date")
     refresh = Refresh.between(spark, data_dir, f"{folder}/warehouse")
-    source_rows = read_table(spark, data_dir, "source_postings", spread=True)
+    source_rows = read_table(spark, data_dir, "source_postings", spread=True, positions=True)
     return refresh_and_report(refresh, source_rows, days, f"{folder}/reports").figures()
 
 

@@ -208,7 +208,7 @@ _MERGED_AND_FORMER = f"""
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that the daily merge stores for every run date, flagged as new and as active."""
     refresh = _new_refresh(spark, data_dir)
-    refresh.run(_source_rows(spark, data_dir), days_in(read_table(spark, data_dir, "source_postings"), "run_date"))
+    refresh.run(_rows_to_merge(spark, data_dir), days_in(read_table(spark, data_dir, "source_postings"), "run_date"))
     return flagged_postings(**refresh.warehouse.posting_sets())
 
 
@@ -224,7 +224,7 @@ def refresh_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first attempt ends with the middle day's snapshot written and none of that day's records.
     """
-    refresh, rows = _new_refresh(spark, data_dir), _source_rows(spark, data_dir)
+    refresh, rows = _new_refresh(spark, data_dir), _rows_to_merge(spark, data_dir)
     if days := days_in(read_table(spark, data_dir, "source_postings"), "run_date"):
         broken_day = days[len(days) // 2]
         backfill(refresh, rows, last_day=broken_day - timedelta(days=1))
@@ -247,7 +247,7 @@ REFRESH_BACKFILL_RESUME_SQL = f"""
 def late_delivery_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after a pass at the end of every day of landing, which merges each run date that got rows."""
     refresh = _new_refresh(spark, data_dir)
-    merge_deliveries(refresh, read_table(spark, data_dir, "source_postings"), replay=True)
+    merge_deliveries(refresh, read_table(spark, data_dir, "source_postings", positions=True), replay=True)
     return refresh.warehouse.run_log.read()
 
 
@@ -345,5 +345,9 @@ def _source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_postings", spread=True)
 
 
+def _rows_to_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "source_postings", spread=True, positions=True)
+
+
 def _new_refresh(spark: SparkSession, data_dir: str) -> Refresh:
     return Refresh.between(spark, data_dir, scratch_folder(spark, "warehouse"))

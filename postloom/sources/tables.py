@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from postloom.model import POSTING_COLUMNS, SITES, count_fields, text_fields
 from postloom.operators.conform import bind_by_name, clean_names
+from postloom.operators.positions import with_positions
 from postloom.storage import files
 
 _DETAIL_FETCH = "fetch_id bigint, run_date date, posting_ref string, fetched_at timestamp_ntz, http_status int"
@@ -47,17 +48,21 @@ SCHEMAS = {
 SMALL_TABLE_BYTES = 128 * 2**20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False, positions: bool = False
+) -> DataFrame:
     """Read an input table with its declared schema.
 
     ``spread`` is for work that is heavy on text: it deals a small table out to all cores. A large
-    table already has enough splits and is not shuffled.
+    table already has enough splits and is not shuffled. ``positions`` is for rows that will be merged:
+    those of a Parquet table then carry their place in its files, which spares shuffling them.
     """
     path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if files.exists(spark, csv_path) and not files.exists(spark, path):
         path, rows = csv_path, _read_csv(spark, csv_path, SCHEMAS[name])
     else:
-        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+        scan = spark.read.schema(SCHEMAS[name]).parquet(path)
+        rows = with_positions(scan) if positions else scan
     return spread_if_small(rows, path) if spread else rows
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from postloom.operators.frames import no_rows
+from postloom.operators.positions import POSITION, with_positions
 from postloom.operators.ranking import first_per
 from postloom.storage import files
 
@@ -119,6 +120,13 @@ class DatedTable(_Table):
         """The current rows of those of ``days`` that are stored, by default of all days."""
         return self._load_parts(self._parts(days)).select(*self.schema.names)
 
+    def read_with_positions(self, days: Sequence[date]) -> DataFrame:
+        """``read``, with each row's place in its file if the days are stored as one Parquet part each."""
+        parts = self._parts(days)
+        if self.file_format != "parquet" or set(map(len, parts.values())) != {1}:
+            return self.read(days)
+        return with_positions(self._load_parts(parts)).select(*self.schema.names, POSITION)
+
     def days(self) -> list[date]:
         """The stored days in order, those without rows included."""
         return sorted(self._parts())

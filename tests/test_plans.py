@@ -1,6 +1,7 @@
 """What keeps the core operators fast on large tables: narrow scans and shuffles, and split hot keys."""
 
 import re
+from datetime import timedelta
 from itertools import product
 from random import Random
 
@@ -17,9 +18,12 @@ from postloom.operators.snapshots import closed_postings
 from postloom.plans.landing import sort_out
 from postloom.plans.report import MarketReport
 from postloom.plans.site_tables import PARSERS
+from postloom.queries.merge import late_delivery_reruns
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import read_table
+from postloom.storage.tables import DatedTable
 from tests.awkward import RUN_DAYS, SNAPSHOT_DAYS
+from tests.support import DAY, MOMENT, tuples, write_tables
 
 PARTITIONS = 16
 
@@ -55,6 +59,22 @@ def test_a_days_merge_reads_only_that_day_and_shuffles_descriptions_once(large,
     assert not steps(merged, r"\w*(?:Python|Arrow|Cartesian|NestedLoop)")
 
 
+def test_merging_a_day_again_shuffles_no_descriptions(large, tmp_path, steps, monkeypatch):
+    on_time = {"url": "a", "title": "a", "skills": "SQL"}
+    late = {"url": "b", "title": "b", "skills": "SQL", "landed_at": MOMENT + timedelta(days=1)}
+    former = {"snapshot_date": DAY - timedelta(days=1), "url": "a"}
+    data_dir = write_tables(tmp_path, source_postings=[on_time, on_time, late], posting_snapshots=[former])
+    replace, written = DatedTable.replace, []
+
+    def replace_and_keep(table, rows, days):
+        written.append(rows)
+        replace(table, rows, days)
+
+    monkeypatch.setattr(DatedTable, "replace", replace_and_keep)
+    assert tuples(late_delivery_reruns(large, data_dir), "total", "total_jobs", "new_jobs") == [(2, 1, 0), (3, 2, 1)]
+    assert [sum("description" in shuffle for shuffle in steps(rows, "Exchange")) for rows in written] == [0] * 6
+
+
 @pytest.mark.parametrize("site", PARSERS)
 def test_pages_are_parsed_where_they_are_read(large, awkward_dir, steps, site):
     listings = PARSERS[site].listings(read_table(large, awkward_dir, "list_pages"))
