Stop repeating work in every pass over late rows

Symptom: late_delivery_reruns scanned the collected rows three times in each pass, enriched a posting again whenever its day was merged, and compared each snapshot with the one before it twice.
Evidence: at sf0.01 its 21 passes over 4,326 collected rows read 428,049 rows in 278 file scans and 644 stages. At sf0.1 the application went over 1,500 MB in the 13th pass, so the tool has no larger figures for it.
Fix: results are reused within the run. Rows are counted once for all passes. If days are merged repeatedly, their rows are enriched once into a scratch table partitioned by run date. New postings and history share one url comparison, and the former snapshot's date is looked up once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2975 -> 2012 s, shuffle 3.52 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 6.00 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 11612 -> 7434 s, shuffle 20.67 -> 18.07 GB, spill 0.00 -> 0.00 GB, read 44.40 -> 34.12 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 2608 -> 1893 s, shuffle 3.39 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 5.44 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.skills import skill_entries
-from postloom.model import FINANCE, SITES, count_fields
+from postloom.model import SITES, count_fields
 from postloom.operators.calendar import Calendar
 from postloom.operators.frames import table_of
-from postloom.operators.ranking import most_frequent_per
-from postloom.operators.snapshots import carried_over
+from postloom.operators.ranking import copies, most_frequent_per
+from postloom.operators.snapshots import url_turnover
 from postloom.sources.tables import HISTORY_COUNTS, SCHEMAS
 
 # What a run made of its rows. The history has these as they are now, the log as they were after each run.
@@ -25,30 +25,29 @@ SKILL_COUNTS_PATTERN = rf"\A\{{(?:{SKILL_COUNT_PATTERN}(?:, {SKILL_COUNT_PATTERN
 
 
 def run_log_rows(source_rows: DataFrame, run_time: str) -> DataFrame:
-    """Per run date, the rows that each site delivered before any duplicate was removed."""
+    """Per run date, the rows that each site delivered before any duplicate was removed, given singly or as a tally."""
+
+    def rows_from(*sites: str) -> Column:
+        return F.sum(F.when(F.col("source").isin(*sites), copies(source_rows)).otherwise(0))
+
     counts = source_rows.groupBy("run_date").agg(
-        *(F.count_if(F.col("source") == site).alias(site) for site in SITES),
-        F.count_if(F.col("source").isin(*SITES)).alias("total"),
+        *(rows_from(site).alias(site) for site in SITES), rows_from(*SITES).alias("total")
     )
     return counts.select("run_date", F.lit(run_time).alias("run_time"), *SITES, "total")
 
 
-def history_rows(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
-    """One summary per day of the calendar: size, turnover, sites, finance postings and top skills."""
-    today = snapshots.select(
-        "snapshot_date", "url", "source", F.col("industry").contains(FINANCE).alias("in_finance")
-    ).withColumn("is_listed", F.lit(True))
-    before = carried_over(snapshots, calendar).withColumn("was_listed", F.lit(True))
-    counts = (
-        today.join(before, ["snapshot_date", "url"], "full")
-        .groupBy("snapshot_date")
-        .agg(
-            F.count("is_listed").alias("total_jobs"),
-            F.count_if(F.col("was_listed").isNull()).alias("new_jobs"),
-            F.count_if(F.col("is_listed").isNull()).alias("closed_jobs"),
-            *(F.count_if(F.col("source") == site).alias(f"{site}_count") for site in SITES),
-            F.count_if("in_finance").alias("insurance_jobs"),
-        )
+def history_rows(snapshots: DataFrame, calendar: Calendar, turnover: DataFrame | None = None) -> DataFrame:
+    """One summary per day of the calendar: size, turnover, sites, finance postings and top skills.
+
+    A given ``url_turnover`` spares comparing the snapshots; only the days that it covers are then counted.
+    """
+    turnover = url_turnover(snapshots, calendar) if turnover is None else turnover
+    counts = turnover.groupBy("snapshot_date").agg(
+        F.count("is_listed").alias("total_jobs"),
+        F.count_if(F.col("was_listed").isNull()).alias("new_jobs"),
+        F.count_if(F.col("is_listed").isNull()).alias("closed_jobs"),
+        *(F.count_if(F.col("source") == site).alias(f"{site}_count") for site in SITES),
+        F.count_if("in_finance").alias("insurance_jobs"),
     )
     return (
         table_of(snapshots.sparkSession, "snapshot_date", calendar.days, "date")

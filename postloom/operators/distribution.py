@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import ColumnOrName
+from postloom.session import default_setting
 
 SALT = "_salt"
 MIN_SALTS = 256
@@ -29,14 +30,8 @@ def fine_splits(spark: SparkSession) -> Iterator[None]:
 
     A session that sets its own number of splits keeps it.
     """
-    if spark.conf.get(MIN_SPLITS_SETTING, None):
+    with default_setting(spark, MIN_SPLITS_SETTING, SPLITS_PER_SLOT * spark.sparkContext.defaultParallelism):
         yield
-        return
-    spark.conf.set(MIN_SPLITS_SETTING, SPLITS_PER_SLOT * spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(MIN_SPLITS_SETTING)
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -17,11 +17,22 @@ from postloom.operators.duplicates import LANDING_ORDER, drop_duplicates
 from postloom.operators.frames import with_settled_column
 from postloom.sources.rules import RuleBook
 
+ENRICHED = "_enriched"
+
 
 def merge_postings(rows: DataFrame, rules: RuleBook, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """Each run date's collected rows without duplicates, enriched, and without postings that need no skill."""
-    relevant = with_skills(drop_duplicates(rows, order), rules).where(is_relevant())
-    return conform(with_terms(with_industry(relevant, rules)), keep=["run_date"])
+    survivors = drop_duplicates(rows, order)
+    postings = survivors if ENRICHED in rows.columns else enrich(survivors, rules)
+    return conform(postings.where(is_relevant()), keep=["run_date"])
+
+
+def enrich(rows: DataFrame, rules: RuleBook) -> DataFrame:
+    """Derive skills, industry and terms, and mark the rows so that ``merge_postings`` does not derive them again.
+
+    A row's values depend on no other row and decide no duplicate, so this may precede any number of merges.
+    """
+    return with_terms(with_industry(with_skills(rows, rules), rules)).withColumn(ENRICHED, F.lit(True))
 
 
 def with_skills(postings: DataFrame, rules: RuleBook) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.deadlines import is_active
-from postloom.model import POSTING_COLUMNS
+from postloom.model import FINANCE, POSTING_COLUMNS
 from postloom.operators.calendar import Calendar
 from postloom.operators.conform import conform
 from postloom.operators.positions import position_columns, rows_at
@@ -25,19 +25,36 @@ def carried_over(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
     return urls.where(F.col("snapshot_date").isNotNull())
 
 
-def new_postings(snapshots: DataFrame, calendar: Calendar, days: Sequence[date] | None = None) -> DataFrame:
+def url_turnover(snapshots: DataFrame, calendar: Calendar, days: Sequence[date] | None = None) -> DataFrame:
+    """A narrow row for each url that ``is_listed`` in a snapshot or ``was_listed`` in the one before; null means no.
+
+    ``days`` are the snapshots to look at, by default all. New postings keep their position if they have one.
+    """
+    positions, in_finance = position_columns(snapshots), F.col("industry").contains(FINANCE).alias("in_finance")
+    today = _on_days(snapshots, days).select("snapshot_date", "url", "source", in_finance, *positions)
+    before = _on_days(carried_over(snapshots, calendar), days).withColumn("was_listed", F.lit(True))
+    return (
+        today.withColumn("is_listed", F.lit(True))
+        .join(before, ["snapshot_date", "url"], "full")
+        .withColumns({name: F.when(F.col("was_listed").isNull(), F.col(name)) for name in positions})
+        .drop("url")
+    )
+
+
+def new_postings(
+    snapshots: DataFrame, calendar: Calendar, days: Sequence[date] | None = None, turnover: DataFrame | None = None
+) -> DataFrame:
     """The postings whose url the snapshot before did not hold; all of the first snapshot.
 
     ``days`` are the snapshots to look at, by default all. If they were read with their positions,
-    only urls are shuffled.
+    only urls are shuffled, and not even those if their ``url_turnover`` is given.
     """
-    listed = snapshots if days is None else snapshots.where(F.col("snapshot_date").isin(*days))
-    key, before = ["snapshot_date", "url"], carried_over(snapshots, calendar)
+    listed = _on_days(snapshots, days)
     if position_columns(listed):
-        # Judged by their compressed files, whole days of urls would pass for small enough to broadcast.
-        added = rows_at(listed, listed.join(before.hint("merge"), key, "left_anti"))
+        turnover = url_turnover(snapshots, calendar, days) if turnover is None else turnover
+        added = rows_at(listed, turnover.where(F.col("was_listed").isNull()))
     else:
-        added = listed.join(before, key, "left_anti")
+        added = listed.join(carried_over(snapshots, calendar), ["snapshot_date", "url"], "left_anti")
     return conform(added, keep=["snapshot_date"])
 
 
@@ -115,3 +132,7 @@ def snapshot_inventory(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
             "is_current": F.col("snapshot_date") == calendar.last(),
         }
     )
+
+
+def _on_days(rows: DataFrame, days: Sequence[date] | None) -> DataFrame:
+    return rows if days is None else rows.where(F.col("snapshot_date").isin(*days))

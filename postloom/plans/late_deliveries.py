@@ -5,6 +5,8 @@ that day, each with all of its rows that had landed by then.
 """
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -12,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.expressions import local_time
+from postloom.model import POSTING_COLUMNS, SITES
+from postloom.operators.distribution import fine_splits
+from postloom.operators.enrichment import ENRICHED, enrich
+from postloom.operators.frames import small_table
+from postloom.operators.positions import position_columns
+from postloom.operators.ranking import COPIES
 from postloom.plans.refresh import Refresh
+from postloom.storage.scratch import partitioned_table
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +50,40 @@ def merge_deliveries(
     Runs are logged at the time of the clock. A ``replay`` logs them at the close of their delivery instead,
     which rebuilds the log that a pass at the end of every day would have left.
     """
-    for closed_at, run_dates in deliveries(source_rows, after):
-        landed = source_rows.where(F.col("landed_at") <= local_time(closed_at))
-        refresh.run(landed, run_dates, closed_at if replay else None)
-        log.info("Merged %d day(s) with the rows landed by %s.", len(run_dates), closed_at.isoformat())
+    tally = _tally_by_landing(source_rows)
+    passes = deliveries(tally, after)
+    with _rows_for(passes, refresh, source_rows) as rows:
+        for closed_at, run_dates in passes:
+            has_landed = F.col("landed_at") <= local_time(closed_at)
+            refresh.run(rows.where(has_landed), run_dates, closed_at if replay else None, tally.where(has_landed))
+            log.info("Merged %d day(s) with the rows landed by %s.", len(run_dates), closed_at.isoformat())
+
+
+def _tally_by_landing(source_rows: DataFrame) -> DataFrame:
+    """Per calendar day of landing, run date and site, the number of rows and the last ``landed_at``.
+
+    Other sources are counted together, so the result is bounded by the calendar rather than by the data.
+    """
+    site = F.when(F.col("source").isin(*SITES), F.col("source")).alias("source")
+    groups = source_rows.groupBy(F.col("landed_at").cast("date").alias("landed_on"), "run_date", site)
+    counts = groups.agg(F.max("landed_at").alias("landed_at"), F.count("*").alias(COPIES))
+    return small_table(source_rows.sparkSession, counts.collect(), counts.schema)
+
+
+@contextmanager
+def _rows_for(passes: Sequence[Delivery], refresh: Refresh, source_rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows that the passes merge: enriched once and stored by run date, so that each reads only its own days.
+
+    Unless the days are merged twice on average, that would not pay, and the rows stay as they are.
+    """
+    merged_days = [day for delivery in passes for day in delivery.run_dates]
+    days = sorted(set(merged_days))
+    if not days or len(merged_days) < 2 * len(days):
+        yield source_rows
+        return
+    needed = {"run_date", "landed_at", *refresh.order, *POSTING_COLUMNS, *position_columns(source_rows), ENRICHED}
+    enriched = enrich(source_rows.where(F.col("run_date").isin(*days)), refresh.rules)
+    with ExitStack() as scratch:
+        with fine_splits(source_rows.sparkSession):
+            stored = scratch.enter_context(partitioned_table(enriched.select(*sorted(needed)), "enriched", "run_date"))
+        yield stored

@@ -6,7 +6,7 @@ with the result of running them one after another.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +21,12 @@ from postloom.operators.duplicates import LANDING_ORDER
 from postloom.operators.enrichment import merge_postings
 from postloom.operators.frames import small_table
 from postloom.operators.positions import with_positions
-from postloom.operators.snapshots import active_postings, new_postings
+from postloom.operators.snapshots import active_postings, new_postings, url_turnover
 from postloom.plans.concurrency import run_together
 from postloom.plans.warehouse import Warehouse
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import SCHEMAS, has_table, read_table
-from postloom.storage.scratch import materialize
+from postloom.storage.scratch import held_on_disk, materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,7 @@ class Refresh:
     order: Sequence[str] = LANDING_ORDER
     earlier_snapshots: DataFrame | None = None
     run_time: time | None = None
+    _former_days: dict[date, date | None] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def between(cls, spark: SparkSession, data_dir: str, warehouse_dir: str, run_time: time | None = None) -> "Refresh":
@@ -61,32 +62,42 @@ class Refresh:
             run_time=run_time,
         )
 
-    def run(self, source_rows: DataFrame, days: Sequence[date], ran_at: datetime | None = None) -> None:
+    def run(
+        self,
+        source_rows: DataFrame,
+        days: Sequence[date],
+        ran_at: datetime | None = None,
+        tally: DataFrame | None = None,
+    ) -> None:
         """Merge the rows of ``days``. Repeating a run replaces its results and adds a row to the log.
 
         That row is stamped with ``ran_at``, by default the time at which the run starts. It is written last,
         so a run that is cut short and resumed is logged once, with its final counts.
         A stored day that follows one of ``days`` now has another former state, so its new postings and
         its history row are worked out again.
+        A ``tally`` of the rows, with their ``copies`` by ``run_date`` and ``source``, spares counting them.
         """
         if not days:
             return
         tables = self.warehouse
         ran_at = ran_at or (datetime.combine(date.today(), self.run_time) if self.run_time else datetime.now())
-        deliveries = self._count_deliveries(source_rows, days, ran_at)
+        deliveries = self._count_deliveries(source_rows if tally is None else tally, days, ran_at)
         self.store_snapshots(source_rows, days)
 
         stored = Calendar(tables.all_jobs.days())
         compared = sorted({*days, *stored.after_each(days)})
         snapshots, calendar = self._with_former_state(compared, stored)
-        summaries = history_rows(snapshots, calendar).where(F.col("history_date").isin(*compared))
-        run_together(
-            tables.spark,
-            lambda: tables.new_jobs.replace(new_postings(snapshots, calendar, compared), compared),
-            lambda: tables.active_jobs.replace(active_postings(snapshots), days),
-            lambda: tables.record_history(summaries),
-        )
-        results = tables.history.read().select(F.col("history_date").alias("run_date"), *RUN_RESULTS)
+        with held_on_disk(url_turnover(snapshots, calendar, compared)) as turnover:
+            per_day = history_rows(snapshots, calendar, turnover).where(F.col("history_date").isin(*compared))
+            summarised = [row.asDict(recursive=True).values() for row in per_day.collect()]
+            summaries = small_table(tables.spark, summarised, per_day.schema)
+            run_together(
+                tables.spark,
+                lambda: tables.new_jobs.replace(new_postings(snapshots, calendar, compared, turnover), compared),
+                lambda: tables.active_jobs.replace(active_postings(snapshots), days),
+                lambda: tables.record_history(summaries),
+            )
+        results = summaries.select(F.col("history_date").alias("run_date"), *RUN_RESULTS)
         tables.run_log.append(deliveries.join(results, "run_date"))
 
     def store_snapshots(self, source_rows: DataFrame, days: Sequence[date]) -> None:
@@ -113,13 +124,21 @@ class Refresh:
             # Several scans follow, and each would parse all columns of the files again.
             snapshots = with_positions(materialize(snapshots, "snapshots"))
         if self.earlier_snapshots is not None and stored.days[0] in days:
-            earlier = self.earlier_snapshots.where(F.col("snapshot_date") < stored.days[0])
-            if former_day := earlier.agg(F.max("snapshot_date")).first()[0]:
+            if former_day := self._earlier_day_before(stored.days[0]):
                 needed.append(former_day)
-                former = earlier.where(F.col("snapshot_date") == former_day)
+                former = self.earlier_snapshots.where(F.col("snapshot_date") == former_day)
+                # With its date as a literal, steps that look at other days do not open this table at all.
+                former = former.withColumn("snapshot_date", F.lit(former_day))
                 snapshots = snapshots.unionByName(former, allowMissingColumns=True)
         return snapshots, Calendar(needed)
 
+    def _earlier_day_before(self, day: date) -> date | None:
+        """The last of the earlier snapshots before a day, looked up once however often that day is merged."""
+        if day not in self._former_days:
+            earlier = self.earlier_snapshots.where(F.col("snapshot_date") < day)
+            self._former_days[day] = earlier.agg(F.max("snapshot_date")).first()[0]
+        return self._former_days[day]
+
 
 def flagged_postings(all_jobs: DataFrame, new_jobs: DataFrame, active_jobs: DataFrame) -> DataFrame:
     """The three posting sets of some runs as one table by ``run_date``, with ``is_new`` and ``is_active``."""

@@ -1,4 +1,7 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and settings that hold for one step of a job."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +25,16 @@ SETTINGS = STATE_SETTINGS | {
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's settings; master and sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName("postloom").config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Give a setting this value for a block, unless the session has chosen its own."""
+    if spark.conf.get(name, None):
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -1,6 +1,7 @@
 """Intermediate results, kept on the shared storage named by ``spark.checkpoint.dir``.
 
-They survive the loss of any executor and are removed when the application ends.
+They survive the loss of any executor and are removed when the application ends. What only the next few
+actions share may stay on the executors' disks instead; a lost part of that is computed again.
 """
 
 import tempfile
@@ -8,11 +9,18 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from postloom.session import default_setting
 from postloom.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+SIZED_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+# A task streams its rows into this many partitions of a table before it has to sort the rest.
+MAX_OPEN_FILES = 8
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -37,6 +45,31 @@ def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Da
         files.remove_temporary_folder(spark, folder)
 
 
+@contextmanager
+def partitioned_table(rows: DataFrame, purpose: str, partition_by: str) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a table that can be read slice by slice, and that goes when the block ends."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    try:
+        with default_setting(spark, OPEN_FILES_SETTING, MAX_OPEN_FILES):
+            rows.write.parquet(f"{folder}/rows", partitionBy=partition_by, compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    finally:
+        files.remove_temporary_folder(spark, folder)
+
+
+@contextmanager
+def held_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Yield ``rows`` such that the block's first action computes them and the later ones reuse them."""
+    # Otherwise they would keep one part per shuffle partition, however few they are.
+    with default_setting(rows.sparkSession, SIZED_CACHE_SETTING, True):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _stored(rows: DataFrame, table: str) -> DataFrame:
     rows.write.parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)

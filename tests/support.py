@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -85,6 +86,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_sort_key)
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of how many of them have been read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), rows_read
+
+
 def check(spark: SparkSession, function: Callable[..., Column], cases: dict, schema: str = "text string") -> None:
     """Apply ``function`` to the columns of each case's key and expect the case's value."""
     rows = spark.createDataFrame([key if isinstance(key, tuple) else (key,) for key in cases], schema)

@@ -3,12 +3,13 @@
 from datetime import datetime, time, timedelta
 
 from postloom.cli import main
+from postloom.operators import snapshots
 from postloom.plans.late_deliveries import merge_deliveries
 from postloom.plans.refresh import Refresh, flagged_postings
 from postloom.plans.warehouse import Warehouse
 from postloom.queries.merge import DAILY_REFRESH_SQL
 from postloom.sources.tables import read_table
-from tests.support import DAY, assert_result, sql_records, tuples, write_tables
+from tests.support import DAY, assert_result, metered, rule_rows, sql_records, tuples, write_tables
 
 FIRST, SECOND, THIRD = (DAY + timedelta(days=offset) for offset in range(3))
 ON_TIME = datetime.combine(THIRD, time(9, 5))
@@ -40,6 +41,57 @@ def test_a_late_row_corrects_its_day_and_the_next_but_no_logged_run(spark, tmp_p
     assert_result(flagged_postings(**stored.posting_sets()), sql_records(DAILY_REFRESH_SQL, data_dir))
 
 
+def test_reruns_read_the_collected_rows_twice_in_all_and_compare_urls_once_each(spark, tmp_path, monkeypatch):
+    rows = [
+        {"landed_at": ON_TIME + timedelta(days=offset), "url": url, "title": url, "description": "SQL, 경력 3년"}
+        for offset, url in enumerate("abc")
+    ]
+    data_dir = write_tables(tmp_path / "in", source_postings=rows, keyword_rules=rule_rows(skill=["SQL"]))
+    source_rows, rows_read = metered(read_table(spark, data_dir, "source_postings", positions=True))
+    carried_over, comparisons = snapshots.carried_over, []
+
+    def carry_over_and_note(stored, calendar):
+        comparisons.append(calendar.days)
+        return carried_over(stored, calendar)
+
+    monkeypatch.setattr(snapshots, "carried_over", carry_over_and_note)
+    refresh = Refresh.between(spark, data_dir, f"{tmp_path}/out")
+    merge_deliveries(refresh, source_rows, replay=True)
+    assert rows_read.value == 2 * len(rows)
+    assert comparisons == [[DAY]] * 3
+    assert_result(flagged_postings(**refresh.warehouse.posting_sets()), sql_records(DAILY_REFRESH_SQL, data_dir))
+
+
+def test_reruns_treat_nulls_repeats_and_rows_without_skills_as_a_single_merge_does(spark, tmp_path):
+    on_time = [
+        *[{"row_id": 1, "url": "twice", "company": "acme", "title": "twice", "skills": "SQL"}] * 2,
+        {"source": "elsewhere", "description": "SQL"},
+        {"source": "site4", "url": "b", "title": "shared", "skills": "R"},
+        {"source": "site3", "url": "a", "title": "shared", "skills": "R"},
+    ]
+    # The first has no skill, yet displaces "a" and so brings back "b". The second's blanks equal the nulls above.
+    late = [{"url": "a", "title": "plain"}, {"source": None, "url": "", "company": "", "title": "", "skills": "R"}]
+    former = [{"snapshot_date": DAY - timedelta(days=1), "url": url} for url in ("b", "b", None)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        source_postings=[*on_time, *(row | {"landed_at": LATE} for row in late)],
+        posting_snapshots=former,
+        keyword_rules=rule_rows(skill=["SQL"]),
+        company_industries=[{"company": "acme", "industry": "교육"}] * 2,
+    )
+    source_rows = read_table(spark, data_dir, "source_postings", positions=True)
+    rerun, single = (Refresh.between(spark, data_dir, f"{tmp_path}/{name}") for name in ("rerun", "single"))
+    merge_deliveries(rerun, source_rows, replay=True)
+    single.run(source_rows, [DAY])
+
+    logged = tuples(rerun.warehouse.run_log.read(), "site1", "total", "total_jobs", "new_jobs", "closed_jobs")
+    assert logged == [(2, 4, 4, 4, 3), (3, 5, 5, 3, 1)]
+    assert tuples(rerun.warehouse.all_jobs.read(), "url") == [("",), ("b",), ("twice",), ("twice",)]
+    assert tuples(rerun.warehouse.history.read()) == tuples(single.warehouse.history.read())
+    for name, postings in rerun.warehouse.posting_sets().items():
+        assert tuples(postings) == tuples(single.warehouse.posting_sets()[name])
+
+
 def test_the_command_merges_only_days_with_newer_rows_and_logs_the_clock(spark, tmp_path):
     folders = ["--data", write_tables(tmp_path / "in", source_postings=ROWS), "--output", f"{tmp_path}/out"]
     started = datetime.now()
