@@ -6,12 +6,14 @@ from datetime import date, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postloom.model import SITES
 from postloom.operators.calendar import days_in
 from postloom.operators.conform import conform
-from postloom.operators.frames import stack
+from postloom.operators.frames import small_table, stack
 from postloom.operators.positions import position_columns
+from postloom.operators.ranking import COPIES
 from postloom.plans.handoff import Handoff
 from postloom.plans.refresh import Refresh
 from postloom.plans.site_tables import SiteTable
@@ -51,17 +53,23 @@ class DailyRun:
         done = self.stage_log.done()
         self.stage_log.run(builds, days, skip=done)
 
-        delivered = days_in(self._site_rows(days), "run_date")
+        tally = self._tally(days)
+        delivered = days_in(tally, "run_date")
         if pending := sorted(set(days) - set(delivered)):
             log.warning("No site has postings on %s.", ", ".join(map(str, pending)))
             self.stage_log.reopen(stages, pending)
-        self.stage_log.run({"merge": self.merge}, delivered, skip=done)
+        self.stage_log.run({"merge": partial(self.merge, tally=tally)}, delivered, skip=done)
         self.stage_log.run({"publish": partial(self.handoff.publish_from, self.warehouse)}, delivered, skip=done)
         return pending
 
-    def merge(self, days: Sequence[date]) -> None:
-        """Merge the stored site tables of ``days``."""
-        self.refresh.run(self._site_rows(days), days)
+    def merge(self, days: Sequence[date], tally: DataFrame | None = None) -> None:
+        """Merge the stored site tables of ``days``, which are not counted again if their ``tally`` is given."""
+        self.refresh.run(self._site_rows(days), days, tally=tally)
+
+    def _tally(self, days: Sequence[date]) -> DataFrame:
+        """The number of stored postings per day and site, for both the choice of days to merge and the run log."""
+        counts = self._site_rows(days).groupBy("run_date", "source").agg(F.count("*").alias(COPIES))
+        return small_table(counts.sparkSession, counts.collect(), counts.schema)
 
     def _site_rows(self, days: Sequence[date]) -> DataFrame:
         stored = [table.postings.read_with_positions(days) for table in self.sites.values()]

@@ -46,9 +46,8 @@ class SiteTable:
         postings = self.parser.source_table(*inputs.values(), rules)
         if self.site not in DETAIL_TABLES:
             postings = postings.withColumn("detail_fetch_id", F.lit(None).cast("long"))
-        rejects = [landed.unusable_fetches(fetches, table) for table, fetches in inputs.items()]
-        if self.site in SITES_REQUIRING_IDS:
-            rejects.append(self.parser.rejected_items(inputs["list_pages"]))
+        item_faults = {"list_pages": self.parser.rejected_items()} if self.site in SITES_REQUIRING_IDS else {}
+        rejects = [landed.unusable_fetches(fetches, table, item_faults.get(table)) for table, fetches in inputs.items()]
         run_together(
             self.spark,
             lambda: self.postings.replace(postings, days),

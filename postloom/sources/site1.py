@@ -103,9 +103,9 @@ def source_table(list_pages: DataFrame, detail_fetches: DataFrame, rules: RuleBo
     )
 
 
-def rejected_items(list_pages: DataFrame) -> DataFrame:
-    """Quarantine rows for the listed items that have no id."""
-    return landed.items_without_id(_items(list_pages))
+def rejected_items() -> Column:
+    """The faults of a list page's items that have no id."""
+    return landed.items_without_id(decode_json("body", PAGE_SCHEMA)["data"])
 
 
 def _items(list_pages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Site 4: JSON search responses that hold each posting in full."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.experience import experience_range
@@ -74,9 +74,9 @@ def source_table(list_pages: DataFrame, rules: RuleBook) -> DataFrame:
     return first_per(skilled, ["run_date", "url"], landed.LISTING_ORDER)
 
 
-def rejected_items(list_pages: DataFrame) -> DataFrame:
-    """Quarantine rows for the listed items that have no id."""
-    return landed.items_without_id(_items(list_pages))
+def rejected_items() -> Column:
+    """The faults of a list page's items that have no id."""
+    return landed.items_without_id(decode_json("body", PAGE_SCHEMA)["data"])
 
 
 def _items(list_pages: DataFrame) -> DataFrame:

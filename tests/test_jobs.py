@@ -28,7 +28,18 @@ from postloom.sources.rules import RuleBook
 from postloom.sources.tables import read_table
 from postloom.storage.journal import Journal
 from tests.awkward import RUN_DAYS, SNAPSHOT_DAYS
-from tests.support import DAY, assert_same_rows, frame, records, rule_book, rule_rows, sql_records, tuples, write_tables
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    frame,
+    metered,
+    records,
+    rule_book,
+    rule_rows,
+    sql_records,
+    tuples,
+    write_tables,
+)
 
 NEXT_DAY, THIRD_DAY = DAY + timedelta(days=1), DAY + timedelta(days=2)
 
@@ -140,6 +151,45 @@ def test_a_site_table_quarantines_and_replaces_only_its_own_day(spark, landed_di
     assert table.quarantine.read().isEmpty()
 
 
+@pytest.mark.parametrize("site", ["site1", "site4"])
+def test_a_quarantine_holds_each_odd_page_or_item_once(spark, tmp_path, site):
+    # These responses are made up for the test, and most are damaged on purpose.
+    listed = '{"data": [{"id": 1}, {}, null]}'
+    pages = [{"fetch_id": 1, "body": listed}] * 2
+    pages += [{"body": body} for body in (None, "", " ", f"{listed} x", "[]", "{}", '{"data": []}', '{"data": 7}')]
+    pages += [{"http_status": status, "body": listed} for status in (None, 503)]
+    data_dir = write_tables(tmp_path / "in", list_pages=[page | {"source": site} for page in pages])
+    table = SiteTable(spark, f"{tmp_path}/out", site)
+    table.build(data_dir, [DAY], rule_book(spark))
+    assert tuples(table.quarantine.read(), "fetch_id", "item_no", "reason", "content") == [
+        (1, 2, "missing_id", "{}"),
+        (1, 3, "missing_id", None),
+        (3, None, "empty", None),
+        (4, None, "empty", ""),
+        (5, None, "bad_json", " "),
+        (6, None, "bad_json", f"{listed} x"),
+        (7, None, "bad_json", "[]"),
+        (11, None, "no_response", listed),
+        (12, None, "http_error", listed),
+    ]
+
+
+def test_the_daily_run_counts_its_site_tables_once(spark, landed_dir, tmp_path, monkeypatch):
+    site_rows, meters = DailyRun._site_rows, []
+
+    def metered_site_rows(run, days):
+        rows, rows_read = metered(site_rows(run, days))
+        meters.append(rows_read)
+        return rows
+
+    monkeypatch.setattr(DailyRun, "_site_rows", metered_site_rows)
+    run = DailyRun(spark, landed_dir, f"{tmp_path}/out")
+    assert run.run([DAY, THIRD_DAY]) == [THIRD_DAY]
+    assert tuples(run.warehouse.run_log.read(), "site1", "site4", "total") == [(0, 2, 2)]
+    # Both postings are read to be counted, to have their keys compared and to be stored.
+    assert sum(meter.value for meter in meters) == 3 * 2
+
+
 def test_a_failed_stage_stops_the_daily_run_and_a_restart_finishes_it(spark, landed_dir, tmp_path, monkeypatch):
     days = [DAY, NEXT_DAY, THIRD_DAY]
     with monkeypatch.context() as patch, pytest.raises(Outage):

@@ -17,7 +17,7 @@ from postloom.operators.rarity import coded_sets, items_by_rarity
 from postloom.operators.snapshots import closed_postings
 from postloom.plans.landing import sort_out
 from postloom.plans.report import MarketReport
-from postloom.plans.site_tables import PARSERS
+from postloom.plans.site_tables import DETAIL_TABLES, PARSERS, SITES_REQUIRING_IDS, SiteTable
 from postloom.queries.merge import late_delivery_reruns
 from postloom.sources.rules import RuleBook
 from postloom.sources.tables import read_table
@@ -83,6 +83,14 @@ def test_pages_are_parsed_where_they_are_read(large, awkward_dir, steps, site):
     assert not steps(listings, r"\w*(?:Exchange|Python|Arrow)")
 
 
+@pytest.mark.parametrize("site", SITES_REQUIRING_IDS)
+def test_a_sites_quarantine_reads_each_landed_table_once(large, awkward_dir, tmp_path, steps, monkeypatch, site):
+    table, written = SiteTable(large, str(tmp_path), site), {}
+    monkeypatch.setattr(DatedTable, "replace", lambda target, rows, days: written.update({target: rows}))
+    table.build(awkward_dir, RUN_DAYS, RuleBook.read(large, awkward_dir))
+    assert len(steps(written[table.quarantine], "Scan parquet")) == 1 + (site in DETAIL_TABLES)
+
+
 def test_comparing_keys_reads_no_descriptions(large, awkward_dir, steps):
     closed = closed_postings(read_table(large, awkward_dir, "posting_snapshots"), Calendar(SNAPSHOT_DAYS))
     for result in (closed, explain_duplicates(read_table(large, awkward_dir, "source_postings"))):
