@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.model import POSTING_COLUMNS, text_fields
 from postloom.operators.calendar import Calendar
-from postloom.operators.frames import stack
+from postloom.operators.frames import stack, table_of
 from postloom.plans.stages import StageLog
 from postloom.plans.warehouse import POSTING_SETS, Warehouse
 from postloom.sources.tables import SCHEMAS
@@ -75,20 +75,35 @@ class Handoff:
 
     def audit(self) -> DataFrame:
         """Per export, the records, urls and characters that a reader finds who knows nothing but its address."""
-
-        def counted(name: str) -> DataFrame:
-            listed = files.read_text(self.spark, self.address(name)).splitlines()
-            records = self.spark.read.load(listed, "csv", text_fields(POSTING_COLUMNS), **CsvTable.options).fillna("")
-            return records.agg(
-                F.lit(name).alias("export_name"),
-                F.count("*").alias("postings"),
-                F.count_distinct("url").alias("urls"),
-                F.zeroifnull(F.sum(F.length(F.concat(*POSTING_COLUMNS)))).alias("text_chars"),
-            )
-
         if not (served_day := self.served_day()):
             raise FileNotFoundError(f"Nothing has been published to {self.folder} yet.")
-        return stack(map(counted, self.exports)).withColumn("served_date", F.lit(served_day))
+        # A row without a url counts for nothing, but keeps an empty export in the result.
+        names = table_of(self.spark, "export_name", self.exports)
+        records = self._served_records().unionByName(names, allowMissingColumns=True)
+        return records.groupBy("export_name").agg(
+            F.count("url").alias("postings"),
+            F.count_distinct("url").alias("urls"),
+            F.zeroifnull(F.sum("chars")).alias("text_chars"),
+            F.lit(served_day).alias("served_date"),
+        )
+
+    def _served_records(self) -> DataFrame:
+        """The ``export_name``, ``url`` and ``chars`` of every record behind the addresses, from one scan.
+
+        A file with records is named after the write that made it, so its name tells which address listed it.
+        """
+        listed = {name: files.read_text(self.spark, self.address(name)).splitlines() for name in self.exports}
+
+        def is_listed_at(name: str) -> Column:
+            return F.col("_metadata.file_name").isin([path.rpartition("/")[2] for path in listed[name]])
+
+        paths = [path for name in listed for path in listed[name]]
+        records = self.spark.read.load(paths, "csv", text_fields(POSTING_COLUMNS), **CsvTable.options)
+        return (
+            records.withColumn("export_name", F.coalesce(*(F.when(is_listed_at(name), name) for name in listed)))
+            .fillna("", POSTING_COLUMNS)
+            .select("export_name", "url", F.length(F.concat(*POSTING_COLUMNS)).alias("chars"))
+        )
 
     def _newest_manifest(self) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.folder}/{LATEST_MANIFEST}") or "{}")

@@ -16,7 +16,7 @@ from postloom.plans.warehouse import Warehouse
 from postloom.queries.sql_terms import CONFORMED, SKILL_ENTRIES, SNAPSHOT_DAYS, filled, is_active
 from postloom.sources.tables import SCHEMAS, read_table
 from postloom.storage.journal import Journal
-from postloom.storage.scratch import scratch_folder
+from postloom.storage.scratch import ensure_partitioned, scratch_folder
 
 SCHEDULED_RUN_TIME = "09:30"
 
@@ -186,10 +186,12 @@ def current_handoff_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots, calendar = _snapshots(spark, data_dir)
     handoff = Handoff(spark, scratch_folder(spark, "handoff"))
     audits = Journal(spark, f"{handoff.folder}/audits", _AUDIT_SCHEMA)
-    for number, day in enumerate([*calendar.days, *calendar.days[-1:], *calendar.days[:1]], 1):
-        needed = Calendar([day, *calendar.before_each([day])])
-        handoff.publish([day], **_posting_sets(snapshots.where(F.col("snapshot_date").isin(needed.days)), needed))
-        audits.append(handoff.audit().withColumns({"publish_no": F.lit(number), "requested_date": F.lit(day)}))
+    # A publish takes four slices of the snapshots, and each would also read the days that share its files.
+    with ensure_partitioned(snapshots, "snapshots", "snapshot_date") as by_day:
+        for number, day in enumerate([*calendar.days, *calendar.days[-1:], *calendar.days[:1]], 1):
+            needed = Calendar([day, *calendar.before_each([day])])
+            handoff.publish([day], **_posting_sets(by_day.where(F.col("snapshot_date").isin(needed.days)), needed))
+            audits.append(handoff.audit().withColumns({"publish_no": F.lit(number), "requested_date": F.lit(day)}))
     return audits.read()
 
 

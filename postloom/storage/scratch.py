@@ -7,7 +7,7 @@ actions share may stay on the executors' disks instead; a lost part of that is c
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,13 @@ def partitioned_table(rows: DataFrame, purpose: str, partition_by: str) -> Itera
         files.remove_temporary_folder(spark, folder)
 
 
+def ensure_partitioned(scan: DataFrame, purpose: str, partition_by: str) -> AbstractContextManager[DataFrame]:
+    """A stored table as it is if its files are partitioned by that column, or else as a ``partitioned_table``."""
+    if all(f"/{partition_by}=" in path for path in scan.inputFiles()):
+        return nullcontext(scan)
+    return partitioned_table(scan, purpose, partition_by)
+
+
 @contextmanager
 def held_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
     """Yield ``rows`` such that the block's first action computes them and the later ones reuse them."""

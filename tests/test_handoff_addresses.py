@@ -8,7 +8,10 @@ import pytest
 
 from postloom.model import POSTING_COLUMNS
 from postloom.plans.handoff import Handoff
-from tests.support import DAY, frame
+from postloom.queries import history
+from postloom.sources.tables import read_table
+from postloom.storage.scratch import ensure_partitioned
+from tests.support import DAY, frame, metered, tuples, write_tables
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -52,6 +55,33 @@ def test_any_later_publish_finishes_a_switch_that_was_cut_short(handoff, monkeyp
     assert urls_at(handoff, "all_jobs") == ["new"]
 
 
+def test_one_scan_audits_all_exports_with_their_blank_and_repeated_urls(handoff, capsys):
+    publish(handoff, DAY, "ab", "ab", "", None)
+    counts = (4, 2, 4 * len("site1") + 2 * len("ab"), DAY)
+    assert tuples(handoff.audit()) == [("active_jobs", *counts), ("all_jobs", *counts), ("new_jobs", 0, 0, 0, DAY)]
+    handoff.audit().explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
+def test_the_snapshots_are_read_twice_however_many_publishes_follow(spark, tmp_path, monkeypatch):
+    rows = [{"snapshot_date": day, "url": url} for day in (DAY, NEXT_DAY) for url in ("a", "a", None)]
+    data_dir = write_tables(tmp_path, posting_snapshots=rows)
+    snapshots, rows_read = metered(read_table(spark, data_dir, "posting_snapshots"))
+    monkeypatch.setattr(history, "read_table", lambda *_: snapshots)
+    new_jobs = history.current_handoff_publish(spark, data_dir).where("export_name = 'new_jobs'")
+    assert tuples(new_jobs, "publish_no", "postings", "urls") == [(1, 3, 2), (2, 1, 1), (3, 1, 1), (4, 1, 1)]
+    assert rows_read.value == 2 * len(rows)
+
+
+def test_snapshots_that_are_stored_by_date_are_not_copied(spark, tmp_path):
+    rows = frame(spark, "posting_snapshots", [{"url": "a"}])
+    rows.write.parquet(f"{tmp_path}/posting_snapshots.parquet", partitionBy="snapshot_date")
+    snapshots = read_table(spark, str(tmp_path), "posting_snapshots")
+    with ensure_partitioned(snapshots, "snapshots", "snapshot_date") as by_day:
+        assert by_day is snapshots
+
+
 def test_there_is_nothing_to_audit_before_the_first_publish(handoff):
     with pytest.raises(FileNotFoundError):
         handoff.audit()
